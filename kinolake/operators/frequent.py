@@ -1,0 +1,57 @@
+"""Heavy hitters in one pass, with a shuffle that does not grow with the number of distinct values.
+
+Each task keeps a Misra-Gries summary of its rows. Such summaries can be added up without losing
+their guarantee (Agarwal et al., "Mergeable summaries", 2012).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kinolake.sources.scratch import materialize
+
+
+def frequent_values(rows: DataFrame, column: str, one_in: int) -> DataFrame:
+    """The values that fill at least one in ``one_in`` non-null rows, each with an ``estimate``.
+
+    No such value is missed, and none below three quarters of that share is reported. An estimate
+    is never too high, and too low by less than a quarter of the share.
+    """
+    counters = 4 * one_in
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary, seen = None, 0
+        for batch in batches:
+            seen += batch.num_rows
+            arrived = pa.Table.from_batches([batch])
+            merged = arrived if summary is None else pa.concat_tables([summary, arrived])
+            sums = merged.group_by("value", use_threads=False).aggregate([("weight", "sum")])
+            weights = sums["weight_sum"]
+            if len(weights) > counters:
+                weights = pc.subtract(weights, weights.sort("descending")[counters])
+            summary = pa.table([sums["value"], weights], schema=batch.schema)
+            summary = summary.filter(pc.greater(weights, 0))
+        if summary is not None:
+            yield from summary.to_batches()
+            # The task's number of rows travels with its summary, under the null value.
+            yield pa.RecordBatch.from_pylist([{"value": None, "weight": seen}], summary.schema)
+
+    value_type = rows.schema[column].dataType.simpleString()
+    summaries = materialize(
+        rows.where(F.col(column).isNotNull())
+        .select(F.col(column).alias("value"), F.lit(1).cast("bigint").alias("weight"))
+        .mapInArrow(summarise, f"value {value_type}, weight bigint"),
+        "summaries",
+    )
+    total = summaries.where(F.col("value").isNull()).agg(F.sum("weight")).scalar()
+    return (
+        summaries.where(F.col("value").isNotNull())
+        .groupBy(F.col("value").alias(column))
+        .agg(F.sum("weight").alias("estimate"))
+        .where(F.col("estimate") >= total / one_in - total / counters)
+    )
