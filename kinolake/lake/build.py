@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict
 
@@ -40,12 +41,14 @@ def build_lake(
     *,
     tables: Iterable[str] = TABLES,
     resume: bool = False,
+    allow_empty: bool = False,
 ) -> Lake:
     """Replace ``tables``, and those they are built from, with what ``scope`` selects.
 
-    A scope that selects no title raises ``EmptyTableError`` before anything in ``lake_dir`` is
-    touched. With ``resume``, tables that an earlier attempt completed for the same input folder
-    and scope are left alone. The journal calls the build finished once all seven are complete.
+    If the title dimension would be empty, ``EmptyTableError`` is raised before anything in
+    ``lake_dir`` is touched, unless ``allow_empty`` is set. With ``resume``, tables that an earlier
+    attempt completed for the same input folder and scope are left alone. The journal calls the
+    build finished once all seven are complete.
     """
     lake = Lake(spark, lake_dir)
     settings = {"input_dir": input_dir, "scope": asdict(scope)}
@@ -55,6 +58,8 @@ def build_lake(
 
     with Scratch(spark, "build") as scratch:
         contents = TableContents(Catalogue(spark, input_dir), lake, scope, pending, scratch)
+        if "movies_titles" in pending and not allow_empty:
+            contents.require_titles()
         lake.journal.begin(settings, resume=resume)
 
         def store(name: str) -> None:
@@ -73,8 +78,8 @@ def build_lake(
 class TableContents:
     """The rows that each of ``tables`` should hold, given the inputs and the tables upstream.
 
-    Creating it checks the inputs, so that a missing file, a missing column or an empty scope
-    stops a job while the lake is still intact.
+    Creating it opens the inputs, so that a missing file or column stops a job while the lake is
+    still intact.
     """
 
     def __init__(
@@ -86,6 +91,8 @@ class TableContents:
         scratch: Scratch,
     ) -> None:
         self._lake = lake
+        self._stored: dict[str, DataFrame] = {}
+        self._listing = threading.Lock()
         self._scope = scope
         sources = {
             "tmdb_movies": lambda: catalogue.table("tmdb_raw", DOCUMENT.names),
@@ -100,11 +107,15 @@ class TableContents:
                 titles = titles.where(scope.covers_language()).select(*star_schema.TITLE_COLUMNS)
             # The gate and both title tables share one pass over the two dumps.
             self._local_titles = scratch.materialize(titles)
-            require_rows(self._local_titles.where(scope.covers_language()), f"titles of {scope}")
+
+    def require_titles(self) -> None:
+        """The gate that keeps an empty result from replacing good data."""
+        kept = self._local_titles.where(self._scope.covers_language())
+        require_rows(kept, f"movies_titles for {self._scope}")
 
     def of(self, name: str) -> DataFrame:
         source = self._inputs.get(name)
-        stored = {upstream: self._lake.read(upstream) for upstream in UPSTREAM[name]}
+        stored = {upstream: self._read_once(upstream) for upstream in UPSTREAM[name]}
         titles, documents = stored.get("movies_titles"), stored.get("tmdb_movies")
         match name:
             case "movies_titles":
@@ -122,6 +133,13 @@ class TableContents:
             case "movies_crew_names":
                 return star_schema.movies_crew_names(source, stored["movies_principal_crew"])
 
+    def _read_once(self, name: str) -> DataFrame:
+        """Open an upstream table, listing its folders only for the first table that needs it."""
+        with self._listing:
+            if name not in self._stored:
+                self._stored[name] = self._lake.read(name)
+            return self._stored[name]
+
 
 def for_each_table(spark: SparkSession, tables: Iterable[str], job: Callable) -> dict:
     """Run ``job`` on each table after those upstream of it, independent tables side by side."""

@@ -70,6 +70,10 @@ class Journal:
             return record.attempt
         return None
 
+    def vouches_for(self, table: str) -> bool:
+        """True if the table is complete, or if there is no journal to say otherwise."""
+        return self.completed_in(table) is not None or not files.exists(self.spark, self.folder)
+
     def _store(self, name: str, record: Build | TableRecord) -> None:
         files.write_text(self.spark, f"{self.folder}/{name}.json", json.dumps(asdict(record)))
 

@@ -20,13 +20,9 @@ from kinolake.plans.direct import ratings_fact
 from kinolake.plans.movie_facts import contenders, kept_movies, most_voted_first
 from kinolake.scope import AWARD_SCOPE, WORLDWIDE, Scope
 from kinolake.sources.catalogue import Catalogue
-from kinolake.sources.schemas import BIGINT, STRING, TITLE_ID, schema
+from kinolake.sources.schemas import TITLE_ID
 from kinolake.sources.scratch import new_folder
-from kinolake.sources.tables import ParquetTable, literal_table
-
-_TABLE_CHANGES = schema(
-    table_name=STRING, rows_before=BIGINT, rows_after=BIGINT, rows_added=BIGINT, rows_removed=BIGINT
-)
+from kinolake.sources.tables import ParquetTable
 
 _MOVIES_BY_STATUS = """
     SELECT d.status, count(DISTINCT t.imdb_title_id) AS movie_count
@@ -38,7 +34,7 @@ _MOVIES_BY_STATUS = """
 
 def lake_build(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """Build all seven tables and count the rows and ids that each one holds."""
-    return _trial(spark, data_dir, scope).table_sizes()
+    return _trial(spark, data_dir, scope).status().drop("attempt")
 
 
 def lake_build_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +116,7 @@ def credits_folder_per_movie(
 
 def top_voted_movies(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """The award report: the ten most-voted movies, each with all its titles."""
-    return reports.top_voted(_trial(spark, data_dir, scope, "movies_ratings"), scope).drop("place")
+    return reports.top_voted(_fact(spark, data_dir, scope, "movies_ratings"), scope).drop("place")
 
 
 def top_voted_unknown_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +128,7 @@ def top_grossing_movies(
     spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE
 ) -> DataFrame:
     """The box-office report: the ten highest revenues, each with the movie's titles."""
-    lake = _trial(spark, data_dir, scope, "movies_finances")
+    lake = _fact(spark, data_dir, scope, "movies_finances")
     return reports.top_grossing(lake, scope).drop("place")
 
 
@@ -145,9 +141,7 @@ def awards_from_raw_files(
 
 def movies_by_status(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """The kept movies per production status, asked in SQL across two stored tables."""
-    tables = ("movies_titles", "tmdb_movies")
-    _trial(spark, data_dir, scope, *tables).create_views(*tables)
-    return spark.sql(_MOVIES_BY_STATUS)
+    return _trial(spark, data_dir, scope, "movies_titles", "tmdb_movies").sql(_MOVIES_BY_STATUS)
 
 
 def lake_sql_slice(
@@ -165,8 +159,7 @@ def lake_sql_slice(
 
 def lake_daily_run(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """What the day's deliveries change in each table of a freshly built lake."""
-    changes = run_daily(spark, data_dir, _trial(spark, data_dir, scope).path)
-    return literal_table(spark, changes, _TABLE_CHANGES)
+    return run_daily(spark, data_dir, _trial(spark, data_dir, scope).path)
 
 
 def ratings_refresh_one_scope(
@@ -183,6 +176,12 @@ def _trial(spark: SparkSession, data_dir: str, scope: Scope, *tables: str) -> La
     return build_lake(spark, data_dir, new_folder(spark, "lake"), scope, tables=tables or TABLES)
 
 
+def _fact(spark: SparkSession, data_dir: str, scope: Scope, table: str) -> Lake:
+    """A lake made just for a report. If no movie competes, the report is simply empty."""
+    folder = new_folder(spark, "lake")
+    return build_lake(spark, data_dir, folder, scope, tables=[table], allow_empty=True)
+
+
 def _stored(spark: SparkSession, data_dir: str, scope: Scope, table: str) -> DataFrame:
     return _trial(spark, data_dir, scope, table).read(table)
 

@@ -17,8 +17,9 @@ from kinolake.operators.joins import keep_matching, skew_join
 from kinolake.scope import Scope
 from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue, with_lake_names
-from kinolake.sources.schemas import DOCUMENT, TITLE_ID
+from kinolake.sources.schemas import BIGINT, DOCUMENT, STRING, TITLE_ID, schema
 from kinolake.sources.scratch import Scratch
+from kinolake.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +34,16 @@ class TableChange(NamedTuple):
     rows_removed: int
 
 
-def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> list[TableChange]:
+_TABLE_CHANGES = schema(table_name=STRING, **dict.fromkeys(TableChange._fields[1:], BIGINT))
+
+
+def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
     """Take in the day's title dump, crawl and rating changes, and update all seven tables.
 
     The deliveries are merged into master tables below ``lake_dir``, which the first run loads from
     the inputs. The lake then equals a fresh build on them, for the scope it was built with. Only
     partitions whose rows differ are rewritten. After a stop, running again completes the update.
+    Returns a :class:`TableChange` row for each table.
     """
     lake = Lake(spark, lake_dir)
     build = lake.journal.current()
@@ -48,6 +53,7 @@ def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> list[TableC
     catalogue = _take_in_deliveries(Catalogue(spark, input_dir), lake.path)
     with Scratch(spark, "daily") as scratch:
         contents = TableContents(catalogue, lake, scope, TABLES, scratch)
+        contents.require_titles()
         lake.journal.begin(build.settings, resume=True)
 
         def update(name: str) -> TableChange:
@@ -57,7 +63,7 @@ def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> list[TableC
 
         changes = for_each_table(spark, TABLES, update)
     lake.journal.finish()
-    return [changes[name] for name in TABLES]
+    return literal_table(spark, [changes[name] for name in TABLES], _TABLE_CHANGES)
 
 
 def refresh_ratings(lake: Lake, updates: DataFrame, scope: Scope) -> None:

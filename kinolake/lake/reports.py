@@ -53,12 +53,8 @@ def award_lists(lake: Lake, scope: Scope = WORLDWIDE, k: int = 10) -> DataFrame:
 
 def ratings_by_year(lake: Lake, region: str, first_year: int, last_year: int) -> DataFrame:
     """Movies, votes and mean rating of one region, year by year, taking each movie once."""
-    lake.create_views("movies_ratings")
-    bounds = {"region": region, "first_year": first_year, "last_year": last_year}
-    return lake.spark.sql(_RATINGS_BY_YEAR, args=bounds)
+    return lake.sql(_RATINGS_BY_YEAR, region=region, first_year=first_year, last_year=last_year)
 
 
 def _admitted(lake: Lake, fact: str, scope: Scope) -> DataFrame:
-    lake.create_views(fact)
-    rows = lake.spark.table(fact)
-    return rows.where(scope.covers_partition() & in_report_language(scope.language))
+    return lake.view(fact).where(scope.covers_partition() & in_report_language(scope.language))

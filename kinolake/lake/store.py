@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from kinolake.lake.journal import Journal
 from kinolake.lake.layouts import LAYOUTS, REGION_AND_YEAR, TABLES
 from kinolake.operators.joins import union_all
-from kinolake.sources.schemas import INT, STRING, schema
-from kinolake.sources.tables import ParquetTable, literal_table
+from kinolake.sources.schemas import BOOLEAN, INT, STRING, schema
+from kinolake.sources.tables import ParquetTable, empty_table, literal_table
+
+_TABLE_IDS = schema(table_name=STRING, id=STRING)
+_TABLE_STATES = schema(table_name=STRING, readable=BOOLEAN, attempt=INT)
 
 
 class IncompleteTableError(RuntimeError):
-    """A table is half written, or is left over from an earlier build."""
+    """A table is missing, half written, or left over from an earlier build."""
 
 
 class Lake:
@@ -33,10 +36,18 @@ class Lake:
     def is_complete(self, name: str) -> bool:
         return self.journal.completed_in(name) is not None and self.table(name).exists()
 
+    def is_readable(self, name: str) -> bool:
+        """True for a complete table. Without a journal, as when another tool built the lake,
+        every table that exists is trusted.
+        """
+        return self.table(name).exists() and self.journal.vouches_for(name)
+
+    def readable_tables(self) -> list[str]:
+        return [name for name in TABLES if self.is_readable(name)]
+
     def read(self, name: str) -> DataFrame:
-        """A table's rows. Tables that another tool wrote, without a journal, are trusted."""
-        if self.journal.current() and not self.is_complete(name):
-            raise IncompleteTableError(f"{name} in {self.path} is not complete; rerun the job")
+        if not self.is_readable(name):
+            raise IncompleteTableError(f"{name} in {self.path} is missing or incomplete")
         return self.table(name).read()
 
     @contextmanager
@@ -46,31 +57,45 @@ class Lake:
         yield self.table(name)
         self.journal.mark(name, complete=True)
 
-    def create_views(self, *names: str) -> None:
-        """Make tables, by default all seven, available to SQL under their names."""
-        for name in names or TABLES:
-            self.read(name).createOrReplaceTempView(name)
-
-    def table_sizes(self) -> DataFrame:
-        """Per table, its ``row_count`` and the ``id_count`` of distinct ids in its first column."""
-        ids = union_all(
-            self.read(name).select(
-                F.lit(name).alias("table_name"),
-                F.col(layout.schema.names[0]).cast("string").alias("id"),
-            )
-            for name, layout in LAYOUTS.items()
-        )
-        sizes = ids.groupBy("table_name").agg(
-            F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count")
-        )
-        names = self.spark.tvf.explode(F.lit(list(TABLES))).toDF("table_name")
-        return names.join(sizes, "table_name", "left").fillna(0)
+    def view(self, name: str) -> DataFrame:
+        """Read a table and make it available to SQL under its name."""
+        rows = self.read(name)
+        rows.createOrReplaceTempView(name)
+        return rows
+
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run SQL on the readable tables. ``parameters`` fill markers such as ``:region``."""
+        for name in self.readable_tables():
+            self.view(name)
+        return self.spark.sql(statement, args=parameters)
 
     def status(self) -> DataFrame:
-        """:meth:`table_sizes` with the ``attempt`` of the build that completed each table."""
-        attempts = [(name, self.journal.completed_in(name)) for name in TABLES]
-        recorded = literal_table(self.spark, attempts, schema(table_name=STRING, attempt=INT))
-        return self.table_sizes().join(recorded, "table_name")
+        """Per table: ``row_count``, the ``id_count`` of distinct ids in its first column, and the
+        ``attempt`` of the build that completed it. All are null for a table that cannot be read.
+        """
+        readable = self.readable_tables()
+        ids = [
+            self.table(name)
+            .read()
+            .select(F.lit(name), F.col(LAYOUTS[name].schema.names[0]).cast("string"))
+            .toDF(*_TABLE_IDS.names)
+            for name in readable
+        ]
+        sizes = (
+            union_all([empty_table(self.spark, _TABLE_IDS), *ids])
+            .groupBy("table_name")
+            .agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count"))
+        )
+        states = [(name, name in readable, self.journal.completed_in(name)) for name in TABLES]
+        counts = [
+            F.when(F.col("readable"), F.zeroifnull(count)).alias(count)
+            for count in ("row_count", "id_count")
+        ]
+        return (
+            literal_table(self.spark, states, _TABLE_STATES)
+            .join(sizes, "table_name", "left")
+            .select("table_name", *counts, "attempt")
+        )
 
     def partition_sizes(self) -> DataFrame:
         """Rows per table, region and year. A table with another layout has one row, with nulls."""

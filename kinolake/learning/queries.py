@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinolake.learning import estimates, segments
+from kinolake.learning import estimates, recommendations, segments
 from kinolake.sources.catalogue import Catalogue
 
 
@@ -30,3 +30,9 @@ def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of similar movies, so that like is compared with like."""
     inputs = Catalogue(spark, data_dir)
     return segments.segment_movies(inputs.movies(), inputs.ratings())
+
+
+def similar_movies_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A more-like-this list of ten for every movie, from its overview, genres and makers."""
+    inputs = Catalogue(spark, data_dir)
+    return recommendations.more_like_this(inputs.movies(), inputs.credits(), inputs.documents())

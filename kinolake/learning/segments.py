@@ -33,5 +33,8 @@ def segment_movies(
     points = points.withColumn("traits", array_to_vector("traits"))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
-    k_means = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01, predictionCol="segment")
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="segment"
+    )
     return k_means.fit(scaled).transform(scaled).select(TITLE_ID, "segment")

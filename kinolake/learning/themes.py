@@ -1,0 +1,50 @@
+"""Latent themes: the few directions in which features tend to occur together.
+
+This is a truncated singular value decomposition by randomised subspace iteration (Halko,
+Martinsson and Tropp, 2011). Both matrix products are joins and aggregations. Features are hashed
+to a fixed number of slots, so the basis has the same size for any amount of data.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kinolake.operators.joins import skew_join
+from kinolake.sources.schemas import TITLE_ID
+
+THEMES = 32
+_SLOTS = 2**13
+
+
+def learn_themes(features: DataFrame, passes: int = 2, seed: int = 7) -> DataFrame:
+    """Each movie's ``themes`` vector, from rows of movie, ``feature`` number and ``weight``.
+
+    The dot product of two such vectors approximates that of the two movies' features.
+    """
+    entries = features.select(TITLE_ID, F.pmod("feature", F.lit(_SLOTS)).alias("slot"), "weight")
+    basis = np.random.default_rng(seed).standard_normal((_SLOTS, THEMES))
+    for _ in range(passes):
+        loadings = _weighted_sum(skew_join(entries, _project(entries, basis), TITLE_ID), "slot")
+        basis = _orthonormal(loadings.toArrow())
+    return _project(entries, basis)
+
+
+def _project(entries: DataFrame, basis: np.ndarray) -> DataFrame:
+    table = pa.table({"slot": np.arange(_SLOTS), "themes": list(basis)})
+    rows = entries.join(F.broadcast(entries.sparkSession.createDataFrame(table)), "slot")
+    return _weighted_sum(rows, TITLE_ID)
+
+
+def _weighted_sum(rows: DataFrame, key: str) -> DataFrame:
+    sums = ", ".join(f"sum(weight * themes[{theme}])" for theme in range(THEMES))
+    return rows.groupBy(key).agg(F.expr(f"array({sums})").cast("array<float>").alias("themes"))
+
+
+def _orthonormal(loadings: pa.Table) -> np.ndarray:
+    matrix = np.zeros((_SLOTS, THEMES))
+    values = loadings["themes"].combine_chunks().flatten().to_numpy()
+    matrix[loadings["slot"].to_numpy()] = values.reshape(-1, THEMES)
+    return np.linalg.svd(matrix, full_matrices=False)[0]

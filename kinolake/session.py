@@ -39,28 +39,33 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a SQL setting for the length of a block, then put the caller's back.
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put the caller's back.
 
     Threads may hold the same setting at once; the last one to leave restores it.
     """
-    held = (spark, key, value)
     with _settings_lock:
-        if not _holders[held]:
-            _callers_values[held] = spark.conf.get(key, None)
-            spark.conf.set(key, value)
-        _holders[held] += 1
+        for key, value in settings.items():
+            if not _holders[spark, key]:
+                _callers_values[spark, key] = spark.conf.get(key, None)
+                spark.conf.set(key, value)
+            _holders[spark, key] += 1
     try:
         yield
     finally:
         with _settings_lock:
-            _holders[held] -= 1
-            if not _holders[held]:
-                del _holders[held]
-                if (before := _callers_values.pop(held)) is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, before)
+            for key in settings:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    _restore(spark, key)
+
+
+def _restore(spark: SparkSession, key: str) -> None:
+    del _holders[spark, key]
+    if (value := _callers_values.pop((spark, key))) is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def run_concurrently(

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinolake.operators.joins import union_all
 from kinolake.session import run_concurrently
 from kinolake.sources import files
 from kinolake.sources.documents import read_crawl, read_documents
@@ -101,6 +102,13 @@ class Catalogue:
         run_concurrently(self.spark, store, names)
         return Catalogue(self.spark, folder)
 
+    def row_counts(self, names: Sequence[str] = BUILD_INPUTS) -> DataFrame:
+        """The ``row_count`` of each input."""
+        return union_all(
+            self.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for name in names
+        )
+
     def titles(self) -> DataFrame:
         """One row per title of any kind."""
         columns = [name for name in INPUT_SCHEMAS["title_basics"].names if name != "endyear"]

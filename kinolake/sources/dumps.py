@@ -14,8 +14,10 @@ from kinolake.sources.schemas import STRING
 
 NULL_MARKER = "\\N"
 
-# Titles may open with a quote that never closes, so quoting is off.
-_LAYOUT = {"sep": "\t", "header": "true", "quote": "", "encoding": "UTF-8"}
+# Titles may open with a quote that never closes, so quoting is off. Spark always has some quote
+# character (NUL, if none is given), so it gets the one that no field can contain: a line break.
+_NO_QUOTING = "\r"
+_LAYOUT = {"sep": "\t", "header": "true", "quote": _NO_QUOTING, "encoding": "UTF-8"}
 
 
 class MissingColumnError(ValueError):
@@ -35,7 +37,7 @@ def read_dump(
     Other columns are skipped, and a field that does not fit its type is null. ``quoted`` is for
     files that were re-exported by a tool that encloses fields in double quotes.
     """
-    layout = {**_LAYOUT, "quote": '"' if quoted else ""}
+    layout = {**_LAYOUT, "quote": '"' if quoted else _NO_QUOTING}
     header = spark.read.options(**layout).csv(path).columns
     spelling = {name.lower(): name for name in header}
     missing = [name for name in schema.names if name.lower() not in spelling]

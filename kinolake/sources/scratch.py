@@ -41,16 +41,21 @@ class Scratch:
     """Intermediate tables that are needed only inside a ``with`` block."""
 
     def __init__(self, spark: SparkSession, label: str) -> None:
-        self._folder = OwnedFolder(spark, new_folder(spark, label))
+        self._spark = spark
+        self._label = label
+        self._tables: list[OwnedFolder] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        while self._tables:
+            self._tables.pop().remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        return _write_and_read(self._folder.spark, rows, f"{self._folder.path}/{_unique('table')}")
+        folder = OwnedFolder(self._spark, new_folder(self._spark, self._label))
+        self._tables.append(folder)
+        return _write_and_read(self._spark, rows, folder.path)
 
 
 def _shared_root(spark: SparkSession) -> str:

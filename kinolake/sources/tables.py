@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinolake.session import session_setting
+from kinolake.session import session_settings
 from kinolake.sources import files
 from kinolake.sources.scratch import Scratch
 
+# Keeps adaptive execution from handing thousands of small folders to a single task.
+_SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB"}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,8 +44,11 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows, with folder values restored to their declared types and positions."""
-        declared = self.layout.schema
-        return self.spark.read.schema(declared).parquet(self.path).select(*declared.names)
+        reader = self.spark.read.schema(self.layout.schema)
+        if not self.layout.partition_by:
+            return reader.parquet(self.path)
+        with _one_listing_job(self.spark, levels=len(self.layout.partition_by)):
+            return reader.parquet(self.path).select(*self.layout.schema.names)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else empty_table(self.spark, self.layout.schema)
@@ -59,9 +65,11 @@ class ParquetTable:
         return self._write(rows, "append")
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> ParquetTable:
+        if missing := set(self.layout.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.path} lack {', '.join(sorted(missing))}")
         folders, order = self.layout.partition_by, self.layout.sort_by
-        rows = rows.select(*self.layout.schema.names).to(self.layout.schema)
-        with Scratch(self.spark, "write") as scratch, spread_small_writes(self.spark):
+        rows = rows.to(self.layout.schema)
+        with Scratch(self.spark, "write") as scratch, session_settings(self.spark, _SPREAD_WRITES):
             if order and not folders:
                 # Ranges are found by sampling, which would otherwise compute the rows twice.
                 rows = scratch.materialize(rows).repartitionByRange(*order)
@@ -74,9 +82,13 @@ class ParquetTable:
         return self
 
 
-def spread_small_writes(spark: SparkSession) -> AbstractContextManager[None]:
-    """Keep adaptive execution from handing thousands of small folders to a single task."""
-    return session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "128KB")
+def _one_listing_job(spark: SparkSession, levels: int) -> AbstractContextManager[None]:
+    """List a table's folders in one job with a task per core, not in one job per region."""
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    settings = {f"{discovery}.parallelism": str(spark.sparkContext.defaultParallelism)}
+    if levels > 1:
+        settings[f"{discovery}.threshold"] = "4"
+    return session_settings(spark, settings)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kinolake.session import session_setting
+from kinolake.session import session_settings
 from kinolake.sources.scratch import Scratch
 
 # State has a row for every title or film, which is more than an executor's heap should hold.
@@ -53,9 +52,7 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._handle)
         )
-        with ExitStack() as settings:
-            for key, value in _STATE_SETTINGS.items():
-                settings.enter_context(session_setting(self.spark, key, value))
+        with session_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 from collections import Counter
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -39,6 +43,12 @@ def write_rows(path: Path, name: str, rows: list) -> None:
     pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(declared)), path)
 
 
+def write_gzip(path: Path, *lines: str) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
+    return str(path)
+
+
 def write_inputs(folder: Path, **tables: list) -> str:
     """Write all nine inputs as typed tables. Those not given are empty."""
     for name in INPUT_SCHEMAS:
@@ -75,6 +85,25 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert all(map(_close, row, wanted_row)), f"{row} instead of {wanted_row}"
 
 
+@contextmanager
+def started_ahead(request, check: Callable) -> Iterator[dict[str, Future]]:
+    """Run ``check`` on the parameters of all selected tests that use the requesting fixture.
+
+    Small Spark jobs mostly wait for each other's stages, so running several at once shortens the
+    suite a good deal. Each test then only waits for the outcome under its own name.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {test.name: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended up with."""
     result.collect()
