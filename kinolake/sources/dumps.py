@@ -67,7 +67,7 @@ def write_dump(rows: DataFrame, path: str) -> None:
         **_LAYOUT,
         nullValue=NULL_MARKER,
         compression="gzip",
-        escapeQuotes=False,
+        comment=_NO_QUOTING,  # Otherwise a row that starts with "#" would be quoted.
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     ).csv(path, mode="overwrite")
