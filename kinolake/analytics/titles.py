@@ -32,11 +32,12 @@ def shared_titles(movies: DataFrame, akas: DataFrame) -> DataFrame:
     name = ["region", "start_year", "plain_title"]
     return (
         _regional_akas(movies.where(F.col("start_year").isNotNull()), akas)
+        .where(F.trim("title") != "")
         .withColumn("plain_title", plain_title("title"))
         .groupBy(*name)
         .agg(F.sort_array(F.collect_set(TITLE_ID)).alias("imdb_title_ids"))
         .withColumn("movie_count", F.size("imdb_title_ids").cast("bigint"))
-        .where((F.col("movie_count") > 1) & (F.col("plain_title") != ""))
+        .where(F.col("movie_count") > 1)
         .select(*name, "movie_count", "imdb_title_ids")
     )
 

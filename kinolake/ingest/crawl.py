@@ -22,8 +22,9 @@ from kinolake.sources.scratch import Scratch
 from kinolake.sources.tables import Layout, ParquetTable
 from kinolake.sources.versioned import VersionedTable
 
-COMPACTED_FILES = Layout(schema(*schema(file_name=STRING, readable=BOOLEAN), *DOCUMENT))
-QUARANTINED_FILES = Layout(schema(*TMDB_FILES, reject_reason=STRING))
+_FILE = schema(file_name=STRING, readable=BOOLEAN)
+COMPACTED_FILES = Layout(schema(*_FILE, *DOCUMENT), compact=True)
+QUARANTINED_FILES = Layout(schema(*TMDB_FILES, reject_reason=STRING), compact=True)
 STORED_DOCUMENT = schema(*DOCUMENT, fetched_at=TIMESTAMP, file_name=STRING)
 
 # Numbers are first read as variants, so that text in a number field costs only that field.

@@ -21,7 +21,7 @@ def title_dump_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that the next dump inserts, updates or deletes."""
     catalogue = Catalogue(spark, data_dir)
     table = title_dump.title_table(spark, new_folder(spark, "titles"))
-    table.load_once(catalogue.table("title_basics"))
+    table.replace(catalogue.table("title_basics"))
     return title_dump.merge(table, title_dump.parse_lines(catalogue.table("title_dump_lines")))
 
 
@@ -34,7 +34,7 @@ def tmdb_documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document table after the crawl has been merged into it."""
     catalogue, folder = Catalogue(spark, data_dir), new_folder(spark, "documents")
     table = crawl.document_table(spark, f"{folder}/documents")
-    table.load_once(catalogue.table("tmdb_raw", DOCUMENT.names))
+    table.replace(catalogue.table("tmdb_raw", DOCUMENT.names))
     crawl.upsert(table, catalogue.table("tmdb_files"), f"{folder}/quarantine")
     return table.read().drop("file_name")
 
@@ -43,7 +43,7 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings table after the rating changes, with what happened to each title."""
     catalogue = Catalogue(spark, data_dir)
     table = ratings.rating_table(spark, new_folder(spark, "ratings"))
-    table.load_once(catalogue.table("title_ratings"))
+    table.replace(catalogue.table("title_ratings"))
     before = table.read()
     ratings.upsert(table, catalogue.table("rating_updates"))
     return ratings.outcomes(before, table.read())

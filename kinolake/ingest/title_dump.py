@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from kinolake.operators.joins import drop_matching
 from kinolake.sources.dumps import NULL_MARKER
-from kinolake.sources.schemas import BIGINT, INT, STRING, TITLE_BASICS, schema
+from kinolake.sources.schemas import BIGINT, INT, STRING, TITLE_BASICS, TITLE_DUMP_LINES, schema
 from kinolake.sources.scratch import Scratch, materialize
 from kinolake.sources.tables import Layout, ParquetTable
 from kinolake.sources.versioned import VersionedTable
 
 ACCEPTED_LINES = Layout(schema(*TITLE_BASICS, line_no=BIGINT))
-REJECTED_LINES = Layout(schema(line_no=BIGINT, line_text=STRING, reject_reason=STRING))
+REJECTED_LINES = Layout(schema(*TITLE_DUMP_LINES, reject_reason=STRING), compact=True)
 
 _VALUES = TITLE_BASICS.names[1:]
 _TITLE_ID = r"\Att[0-9]+\z"

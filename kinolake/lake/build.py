@@ -53,14 +53,18 @@ def build_lake(
     lake = Lake(spark, lake_dir)
     settings = {"input_dir": input_dir, "scope": asdict(scope)}
     pending = _with_upstream(tables)
-    if resume and lake.journal.has_settings(settings):
+    resuming = resume and lake.journal.has_settings(settings)
+    if resuming:
         pending = {name for name in pending if not lake.is_complete(name)}
 
     with Scratch(spark, "build") as scratch:
         contents = TableContents(Catalogue(spark, input_dir), lake, scope, pending, scratch)
         if "movies_titles" in pending and not allow_empty:
             contents.require_titles()
-        lake.journal.begin(settings, resume=resume)
+        if resuming:
+            lake.journal.reopen()
+        else:
+            lake.journal.begin(settings)
 
         def store(name: str) -> None:
             rows = contents.of(name)

@@ -42,14 +42,14 @@ class Journal:
     def current(self) -> Build | None:
         return self._load("build", Build)
 
-    def begin(self, settings: dict, *, resume: bool) -> None:
-        """Continue the recorded build if asked to and its settings match; else start a new one."""
-        if resume and self.has_settings(settings):
-            recorded = self.current()
-            build = replace(recorded, attempt=recorded.attempt + 1, finished=False)
-        else:
-            build = Build(uuid.uuid4().hex, settings)
-        self._store("build", build)
+    def begin(self, settings: dict) -> None:
+        """Start a new build. From now on, no table of an earlier one counts as complete."""
+        self._store("build", Build(uuid.uuid4().hex, settings))
+
+    def reopen(self, **more_settings: object) -> None:
+        """Start another attempt at the recorded build. Its complete tables stay complete."""
+        build = self.current()
+        self._store("build", Build(build.id, build.settings | more_settings, build.attempt + 1))
 
     def finish(self) -> None:
         self._store("build", replace(self.current(), finished=True))

@@ -32,7 +32,7 @@ LAYOUTS = {
         region=STRING,
         start_year=INT,
     ),
-    "tmdb_movies": Layout(DOCUMENT),
+    "tmdb_movies": Layout(DOCUMENT, compact=True),
     "movies_titles_details": _by_region_and_year(
         imdb_title_id=STRING,
         title=STRING,

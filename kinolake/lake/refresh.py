@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinolake.ingest import crawl, ratings, title_dump
+from kinolake.ingest.masters import take_in_deliveries
+from kinolake.ingest.ratings import newest_readings
 from kinolake.lake.build import TableContents, for_each_table
 from kinolake.lake.layouts import TABLES
 from kinolake.lake.store import IncompleteTableError, Lake
 from kinolake.operators.changes import row_balance
 from kinolake.operators.joins import keep_matching, skew_join
 from kinolake.scope import Scope
-from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue, with_lake_names
-from kinolake.sources.schemas import BIGINT, DOCUMENT, STRING, TITLE_ID, schema
+from kinolake.sources.schemas import BIGINT, STRING, TITLE_ID, schema
 from kinolake.sources.scratch import Scratch
 from kinolake.sources.tables import literal_table
 
@@ -40,21 +41,25 @@ _TABLE_CHANGES = schema(table_name=STRING, **dict.fromkeys(TableChange._fields[1
 def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
     """Take in the day's title dump, crawl and rating changes, and update all seven tables.
 
-    The deliveries are merged into master tables below ``lake_dir``, which the first run loads from
-    the inputs. The lake then equals a fresh build on them, for the scope it was built with. Only
-    partitions whose rows differ are rewritten. After a stop, running again completes the update.
-    Returns a :class:`TableChange` row for each table.
+    The deliveries are merged into master tables below ``lake_dir``, which the first run after a
+    build loads from the inputs. The lake then equals a fresh build on them, for the scope it was
+    built with. Only partitions whose rows differ are rewritten. After a stop, running again
+    completes the update. Returns a :class:`TableChange` row for each table.
     """
     lake = Lake(spark, lake_dir)
     build = lake.journal.current()
     if build is None:
         raise IncompleteTableError(f"{lake.path} holds no build to bring up to date")
     scope = Scope(**build.settings["scope"])
-    catalogue = _take_in_deliveries(Catalogue(spark, input_dir), lake.path)
+    catalogue = take_in_deliveries(
+        Catalogue(spark, input_dir),
+        masters_dir=f"{lake.path}/masters/{build.id}",
+        quarantine_dir=f"{lake.path}/quarantine/{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S}",
+    )
     with Scratch(spark, "daily") as scratch:
         contents = TableContents(catalogue, lake, scope, TABLES, scratch)
         contents.require_titles()
-        lake.journal.begin(build.settings, resume=True)
+        lake.journal.reopen(updated_from=input_dir)
 
         def update(name: str) -> TableChange:
             change = _synchronise(lake, name, contents.of(name), scratch)
@@ -69,11 +74,12 @@ def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
 def refresh_ratings(lake: Lake, updates: DataFrame, scope: Scope) -> None:
     """Put the newest of ``updates`` into the scope's partitions of the ratings fact.
 
-    The files of all other partitions are neither read nor written.
+    The files of all other partitions are neither read nor written. If the write is stopped, the
+    fact counts as incomplete until the next daily run or resumed build has replaced it.
     """
     stored = lake.read("movies_ratings").where(scope.covers_partition())
     measures = ["imdb_total_votes", "imdb_avg_rating"]
-    newest = with_lake_names(ratings.newest_readings(updates)).select(
+    newest = with_lake_names(newest_readings(updates)).select(
         TITLE_ID, F.struct(*measures).alias("reading")
     )
     current = F.coalesce("reading", F.struct(*measures))
@@ -86,35 +92,6 @@ def refresh_ratings(lake: Lake, updates: DataFrame, scope: Scope) -> None:
             table.replace_partitions(refreshed)
 
 
-def _take_in_deliveries(catalogue: Catalogue, lake_dir: str) -> Catalogue:
-    spark, masters, quarantine = catalogue.spark, f"{lake_dir}/masters", f"{lake_dir}/quarantine"
-
-    def title_basics() -> DataFrame:
-        table = title_dump.title_table(spark, f"{masters}/titles")
-        table.load_once(catalogue.table("title_basics"))
-        lines = title_dump.ingest(
-            catalogue.table("title_dump_lines"), f"{masters}/title_dump", f"{quarantine}/title_dump"
-        )
-        title_dump.merge(table, lines)
-        return table.read()
-
-    def tmdb_raw() -> DataFrame:
-        table = crawl.document_table(spark, f"{masters}/documents")
-        table.load_once(catalogue.table("tmdb_raw", DOCUMENT.names))
-        crawl.upsert(table, catalogue.table("tmdb_files"), f"{quarantine}/crawl")
-        return table.read()
-
-    def title_ratings() -> DataFrame:
-        table = ratings.rating_table(spark, f"{masters}/ratings")
-        table.load_once(catalogue.table("title_ratings"))
-        ratings.upsert(table, catalogue.table("rating_updates"))
-        return table.read()
-
-    merges = {"title_basics": title_basics, "tmdb_raw": tmdb_raw, "title_ratings": title_ratings}
-    merged = run_concurrently(spark, lambda merge: merge(), merges.values())
-    return catalogue.with_tables(**dict(zip(merges, merged)))
-
-
 def _synchronise(lake: Lake, name: str, wanted: DataFrame, scratch: Scratch) -> TableChange:
     """Make a stored table hold exactly ``wanted``, writing as little as possible."""
     folders = lake.table(name).layout.partition_by

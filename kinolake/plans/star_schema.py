@@ -42,10 +42,10 @@ def with_documents(rows: DataFrame, documents: DataFrame, **fields: str) -> Data
 
 def with_ratings(rows: DataFrame, ratings: DataFrame, documents: DataFrame) -> DataFrame:
     """Add the votes and average ratings of both sources. Either source may be missing."""
-    documented = with_documents(
-        rows, documents, tmdb_total_votes="vote_count", tmdb_avg_rating="vote_average"
+    rated = skew_join(rows, ratings, TITLE_ID, "left")
+    return with_documents(
+        rated, documents, tmdb_total_votes="vote_count", tmdb_avg_rating="vote_average"
     )
-    return skew_join(documented, ratings, TITLE_ID, "left")
 
 
 def movies_titles(titles: DataFrame, scope: Scope) -> DataFrame:

@@ -66,6 +66,9 @@ class Catalogue:
     def raw_path(self, name: str) -> str:
         return f"{self.folder}/{RAW_PATHS[name]}"
 
+    def has(self, name: str) -> bool:
+        return bool(self.typed_path(name)) or files.exists(self.spark, self.raw_path(name))
+
     def table(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         """An input under its delivered column names, limited to ``columns`` if any are given."""
         declared = INPUT_SCHEMAS[name]
@@ -96,7 +99,7 @@ class Catalogue:
         """
 
         def store(name: str) -> None:
-            layout = Layout(INPUT_SCHEMAS[name])
+            layout = Layout(INPUT_SCHEMAS[name], compact=True)
             ParquetTable(self.spark, f"{folder}/{name}.parquet", layout).replace(self.table(name))
 
         run_concurrently(self.spark, store, names)

@@ -26,7 +26,7 @@ class MissingColumnError(ValueError):
 
 def read_dump_untyped(spark: SparkSession, path: str) -> DataFrame:
     """A dump as delivered: the header's columns, all of them text, with null markers in place."""
-    return spark.read.options(**_LAYOUT).csv(path)
+    return spark.read.options(**_LAYOUT).csv(path).fillna("")
 
 
 def read_dump(

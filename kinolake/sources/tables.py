@@ -23,12 +23,15 @@ class Layout:
     """A table's columns, the ones that name its folders, and the ones that order its rows.
 
     Without folders, ``sort_by`` orders the table as a whole, so that each file covers its own range
-    of keys. With folders, it orders the rows inside each file.
+    of keys. With folders, it orders the rows inside each file. ``compact`` spends a shuffle on
+    files of even size, for rows that come from many tiny files or from one huge one; tables with
+    folders or an order are compact anyway.
     """
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    compact: bool = False
 
 
 @dataclass(frozen=True)
@@ -73,7 +76,7 @@ class ParquetTable:
             if order and not folders:
                 # Ranges are found by sampling, which would otherwise compute the rows twice.
                 rows = scratch.materialize(rows).repartitionByRange(*order)
-            else:
+            elif folders or self.layout.compact:
                 # Small folders get one file each; a large folder is written by many tasks.
                 rows = rows.hint("rebalance", *folders)
             if order:

@@ -13,6 +13,7 @@ from kinolake.operators.joins import drop_matching, skew_join
 from kinolake.sources import files
 from kinolake.sources.tables import conform, empty_table
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _VERSION_NAME = rf"([0-9]{{9}})-(?:{_SNAPSHOT}|{_CHANGES})"
@@ -69,11 +70,6 @@ class VersionedTable:
         """Make ``rows`` the whole content. Columns that they lack are null."""
         self._write(rows, _SNAPSHOT)
 
-    def load_once(self, rows: DataFrame) -> None:
-        """Fill the table with ``rows`` unless it has been written before."""
-        if not self.exists():
-            self.replace(rows)
-
     def upsert(self, changes: DataFrame) -> None:
         """Let ``changes`` replace all stored rows that have their keys."""
         if 0 < len(self.current_folders()) <= self.max_changes:
@@ -104,9 +100,7 @@ class VersionedTable:
         in_use = self.current_folders()
         last = max((int(name.split("-")[0]) for name in self._version_names()), default=0)
         folder = files.OwnedFolder(self.spark, f"{self.path}/{last + 1:09d}-{kind}")
-        conform(rows, self.schema).hint("rebalance").write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-        ).parquet(folder.path)
+        conform(rows, self.schema).write.options(**_MARK_SUCCESS).parquet(folder.path)
         for outdated in self._written.keys() - set(in_use):
             self._written.pop(outdated).remove()
         self._written[folder.path] = folder

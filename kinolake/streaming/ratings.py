@@ -115,7 +115,7 @@ class RegionalLeaders(StreamJob):
         self._standings = VersionedTable(spark, f"{folder}/standings", _STANDING, [TITLE_ID])
         self._leaders = VersionedTable(spark, f"{folder}/leaders", _LEADER, ["region"])
         if not self._leaders.exists():
-            self._standings.load_once(field.withColumnRenamed("imdb_total_votes", "votes"))
+            self._standings.replace(field.withColumnRenamed("imdb_total_votes", "votes"))
             self._publish()
 
     def prepare(self, feed: DataFrame) -> DataFrame:

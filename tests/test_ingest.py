@@ -40,7 +40,7 @@ def test_rejected_lines_are_quarantined_with_their_text(spark, tmp_path):
 def test_a_dump_is_applied_once(spark, tmp_path):
     table = title_dump.title_table(spark, str(tmp_path))
     before = [stored_title(f"tt{number}", "Old") for number in range(1, 5)]
-    table.load_once(spark.createDataFrame(before, TITLE_BASICS))
+    table.replace(spark.createDataFrame(before, TITLE_BASICS))
     delivery = lines(
         spark,
         line("tt1", "Old"),
@@ -67,7 +67,7 @@ def test_a_dump_is_applied_once(spark, tmp_path):
 
 def test_old_and_broken_files_displace_nothing(spark, tmp_path):
     table, quarantine = crawl.document_table(spark, str(tmp_path / "films")), str(tmp_path / "bad")
-    table.load_once(spark.createDataFrame([(1, 5), (1, 6), (None, 7)], "id bigint, revenue bigint"))
+    table.replace(spark.createDataFrame([(1, 5), (1, 6), (None, 7)], "id bigint, revenue bigint"))
     newer = [("a", TUESDAY, '{"id": 1, "revenue": 8}'), ("b", TUESDAY, '{"id": 1, "revenue": "?"}')]
     older = [("c", MONDAY, '{"id": 1, "revenue": 9}'), ("d", MONDAY, '{"id": 2, "revenue": 3}')]
     broken = [("e", TUESDAY, '{"id": 2, "revenue": 4'), ("f", TUESDAY, '{"id": "2"}')]
@@ -83,7 +83,7 @@ def test_old_and_broken_files_displace_nothing(spark, tmp_path):
 
 def test_a_late_batch_does_not_undo_newer_ratings(spark, tmp_path):
     table = ratings.rating_table(spark, str(tmp_path))
-    table.load_once(spark.createDataFrame([("tt1", 5.0, 50), ("tt2", 6.0, 60)], TITLE_RATINGS))
+    table.replace(spark.createDataFrame([("tt1", 5.0, 50), ("tt2", 6.0, 60)], TITLE_RATINGS))
     newer = [(1, "tt1", 7.0, 70, TUESDAY, TUESDAY), (2, "tt1", None, 40, TUESDAY, TUESDAY)]
     late = [(3, "tt1", 9.0, 90, MONDAY, TUESDAY), (4, "tt3", 8.0, 80, MONDAY, TUESDAY)]
     for batch in (newer, late, newer):

@@ -278,8 +278,8 @@ def test_a_stopped_daily_run_completes_and_then_changes_nothing(spark, raw_dir,
     }
     assert rows_of(lake.read("movies_crew_names"), "imdb_name_id") == {("nm1",): 1, ("nm3",): 1}
     assert ("tt6",) in rows_of(lake.read("movies_titles_details"), "imdb_title_id")
-    for delivery, reason in {"title_dump": "bad_number", "crawl": "unreadable"}.items():
-        quarantine = spark.read.parquet(f"{lake.path}/quarantine/{delivery}")
+    for delivery, reason in {"title_dump_lines": "bad_number", "tmdb_files": "unreadable"}.items():
+        quarantine = spark.read.parquet(f"{lake.path}/quarantine/*/{delivery}")
         assert set(rows_of(quarantine, "reject_reason")) == {(reason,)}
 
     before = {name: file_states(Path(lake.path, name)) for name in TABLES}
