@@ -106,6 +106,28 @@ def studio_shares(movies: DataFrame, documents: DataFrame) -> DataFrame:
     return skew_join(per_studio, per_year, "start_year").select(*per_studio.columns, share)
 
 
+def franchises(movies: DataFrame, ratings: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each collection of two or more dated movies: its span, its revenue, and the rating of its
+    latest rated movie less that of its first.
+    """
+    members = documents.select(TITLE_ID, F.col("belongs_to_collection.id").alias("collection_id"))
+    facts = _dated(movies).join(ratings, TITLE_ID, "left").join(finances(documents), TITLE_ID)
+    rating = F.col("imdb_avg_rating")
+    position = F.when(rating.isNotNull(), F.struct("start_year", TITLE_ID))
+    return (
+        skew_join(members.dropna().distinct(), facts, TITLE_ID)
+        .groupBy("collection_id")
+        .agg(
+            F.count("*").alias("movie_count"),
+            F.min("start_year").alias("first_year"),
+            F.max("start_year").alias("last_year"),
+            F.sum("revenue").alias("total_revenue"),
+            (F.max_by(rating, position) - F.min_by(rating, position)).alias("rating_change"),
+        )
+        .where(F.col("movie_count") > 1)
+    )
+
+
 def _dated(movies: DataFrame) -> DataFrame:
     return movies.where(F.col("start_year").isNotNull())
 

@@ -103,11 +103,12 @@ def resolve_known_for(people: DataFrame, titles: DataFrame, credits: DataFrame)
         .withColumn(TITLE_ID, F.explode(F.array_distinct(F.array_remove("items", ""))))
         .withColumn("list_place", F.array_position("items", F.col(TITLE_ID)).cast("int"))
     )
+    details = ("primary_title", "title_type")
     credited = credits.select(NAME_ID, TITLE_ID).distinct().withColumn("credited", F.lit(True))
     return (
         skew_join(entries, titles.withColumn("listed", F.lit(True)), TITLE_ID, "left")
         .join(credited, [NAME_ID, TITLE_ID], "left")
-        .select(NAME_ID, TITLE_ID, "list_place", "listed", "primary_title", "title_type", "credited")
+        .select(NAME_ID, TITLE_ID, "list_place", "listed", *details, "credited")
         .fillna(False)
     )
 

@@ -133,6 +133,13 @@ def studio_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_office.studio_shares(inputs.movies(), inputs.documents("production_companies"))
 
 
+def franchise_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each series of movies earned, and whether its rating held up."""
+    inputs = Catalogue(spark, data_dir)
+    documents = inputs.documents("belongs_to_collection")
+    return box_office.franchises(inputs.movies(), inputs.ratings(), documents)
+
+
 def regional_display_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one title to show for each movie in each region."""
     inputs = Catalogue(spark, data_dir)

@@ -76,9 +76,8 @@ def daily_leaders(
     run_dates = materialize(
         updates.select(utc_date("received_at").alias("run_date")).distinct(), "run-dates"
     )
-    first_run, last_run = (
-        F.lit(day).cast("date") for day in run_dates.agg(F.min("run_date"), F.max("run_date")).first()
-    )
+    extremes = run_dates.agg(F.min("run_date"), F.max("run_date")).first()
+    first_run, last_run = (F.lit(day).cast("date") for day in extremes)
 
     votes = F.col("imdb_total_votes").alias("votes")
     first_seen = F.date_add(utc_date(shifted("received_at", -run_time)), 1)
@@ -125,11 +124,11 @@ def weekly_gainers(
     )
     closings = latest_per_key(counted, [TITLE_ID, "week_start"], READING_VERSION)
     previous = F.lag("closing_votes").over(Window.partitionBy(TITLE_ID).orderBy("week_start"))
-    gain = F.col("closing_votes").cast("bigint") - F.coalesce(previous, "imdb_total_votes", F.lit(0))
+    opening_votes = F.coalesce(previous, "imdb_total_votes", F.lit(0))
     gains = (
         closings.join(movies, TITLE_ID, "left_semi")
         .join(ratings, TITLE_ID, "left")
-        .withColumn("gain", gain)
+        .withColumn("gain", F.col("closing_votes").cast("bigint") - opening_votes)
     )
     return top_k_per_group(gains, ["week_start"], most_voted_first("gain"), k).select(
         "week_start", "place", TITLE_ID, "closing_votes", "gain"

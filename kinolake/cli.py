@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kinolake.lake import reports
+from kinolake.lake.audit import InconsistentLakeError, require_consistent
 from kinolake.lake.build import build_lake
 from kinolake.lake.layouts import TABLES
 from kinolake.lake.refresh import refresh_ratings, run_daily
@@ -17,14 +18,26 @@ from kinolake.lake.store import IncompleteTableError, Lake
 from kinolake.operators.checks import EmptyTableError
 from kinolake.registry import all_queries
 from kinolake.scope import Scope
-from kinolake.session import start_session
+from kinolake.session import size_shuffles, start_session
+from kinolake.sources import files
 from kinolake.sources.catalogue import Catalogue
 from kinolake.sources.dumps import MissingColumnError
 from kinolake.sources.scratch import release_scratch
 
 log = logging.getLogger("kinolake")
 
-_REPORTS = {"votes": reports.top_voted, "revenue": reports.top_grossing, "both": reports.award_lists}
+_REPORTS = {
+    "votes": reports.top_voted,
+    "revenue": reports.top_grossing,
+    "both": reports.award_lists,
+}
+_FAILED_CHECKS = (
+    EmptyTableError,
+    FileNotFoundError,
+    IncompleteTableError,
+    InconsistentLakeError,
+    MissingColumnError,
+)
 _SCOPE_OPTIONS = ("year", "region", "language", "include_unknown_language")
 
 
@@ -41,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_session(dict(setting.split("=", 1) for setting in arguments.conf))
     try:
         execute(spark, arguments)
-    except (EmptyTableError, IncompleteTableError, MissingColumnError) as error:
+    except _FAILED_CHECKS as error:
         log.error("%s", error)
         return 1
     finally:
@@ -51,6 +64,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a parsed command, and show or save its result."""
+    source = arguments.input_dir if "input_dir" in arguments else arguments.lake_dir
+    size_shuffles(spark, files.total_bytes(spark, source))
     result = arguments.run(spark, arguments)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -67,7 +82,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     )
 
     scoped = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
-    scoped.add_argument("--year", help="a start year; blank for all")
+    scoped.add_argument("--year", type=year, help="a start year; blank for all")
     scoped.add_argument("--region", help="a region code such as US; blank for all")
     scoped.add_argument("--language", help="the language of titles (default: en)")
     scoped.add_argument("--include-unknown-language", action="store_true")
@@ -93,10 +108,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     add(_daily, "input_dir", "lake_dir")
     add(_refresh_ratings, "input_dir", "lake_dir", with_scope=True)
     add(_status, "lake_dir")
+    add(_audit, "lake_dir")
     add(_sql, "lake_dir", "statement")
     add(_convert, "input_dir", "typed_dir")
     query = add(_query, "name", "input_dir", with_scope=True)
-    query.add_argument("--output-dir", help="where a publishing or streaming query keeps its tables")
+    query.add_argument("--output-dir", help="where a publishing or streaming query stores tables")
+    query.add_argument("--every", help="keep a streaming query running, such as every '5 minutes'")
     commands.add_parser("list", help="List the named queries.")
 
     arguments = parser.parse_args(argv)
@@ -105,6 +122,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return arguments
 
 
+def year(setting: str) -> int | None:
+    return Scope(year=setting).year
+
+
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Build the lake's tables from the inputs."""
     lake = build_lake(
@@ -140,6 +161,11 @@ def _status(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return Lake(spark, arguments.lake_dir).status()
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Check that the stored tables fit together."""
+    return require_consistent(Lake(spark, arguments.lake_dir))
+
+
 def _sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run SQL on the lake's tables."""
     return Lake(spark, arguments.lake_dir).sql(arguments.statement)
@@ -164,11 +190,12 @@ def _check_query(parser: argparse.ArgumentParser, arguments: argparse.Namespace)
 
 
 def _query_options(arguments: argparse.Namespace) -> dict:
-    options = {"output_dir": arguments.output_dir} if arguments.output_dir else {}
+    given = {"output_dir": arguments.output_dir, "every": arguments.every}
+    options = {name: value for name, value in given.items() if value}
     if any(name in arguments for name in _SCOPE_OPTIONS):
         options["scope"] = _scope(arguments)
     return options
 
 
 def _scope(arguments: argparse.Namespace) -> Scope:
-    return Scope(**{name: value for name, value in vars(arguments).items() if name in _SCOPE_OPTIONS})
+    return Scope(**{name: vars(arguments)[name] for name in _SCOPE_OPTIONS if name in arguments})

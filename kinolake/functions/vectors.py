@@ -1,0 +1,18 @@
+"""Arithmetic on arrays of a known length, spelt out per element so that Spark compiles it."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def vector_sum(vector: str, length: int, weight: str | None = None) -> Column:
+    """Aggregate: the element-wise sum of a column of arrays, each times its ``weight`` column."""
+    factor = f"`{weight}` * " if weight else ""
+    sums = ", ".join(f"sum({factor}`{vector}`[{index}])" for index in range(length))
+    return F.expr(f"array({sums})")
+
+
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two columns of arrays."""
+    return F.expr(" + ".join(f"`{left}`[{index}] * `{right}`[{index}]" for index in range(length)))

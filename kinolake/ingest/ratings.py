@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinolake.functions.dates import shifted
 from kinolake.operators.changes import latest_per_key, newer_than_stored
 from kinolake.sources.schemas import BIGINT, READING_VERSION, TIMESTAMP, TITLE_RATINGS, schema
 from kinolake.sources.versioned import VersionedTable
 
+LATE_AFTER = timedelta(hours=24)
+
 # A rating that came from the dump has no time and no update id.
 STORED_RATING = schema(*TITLE_RATINGS, observed_at=TIMESTAMP, update_id=BIGINT)
 
@@ -17,6 +22,10 @@ def rating_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, STORED_RATING, key=["tconst"])
 
 
+def is_late() -> Column:
+    return F.col("received_at") > shifted("observed_at", LATE_AFTER)
+
+
 def newest_readings(updates: DataFrame, *summaries: Column) -> DataFrame:
     """Each title's last observed reading, corrections winning. Arrival order plays no part."""
     readings = updates.select(*STORED_RATING.names)

@@ -10,6 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from kinolake.lake import reports
+from kinolake.lake.audit import audit
 from kinolake.lake.build import build_lake
 from kinolake.lake.layouts import CREDITS_FOLDER_PER_MOVIE, TABLES
 from kinolake.lake.refresh import refresh_ratings, run_daily
@@ -42,6 +43,11 @@ def lake_build_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trial(spark, data_dir, WORLDWIDE).partition_sizes()
 
 
+def lake_audit(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
+    """Build all seven tables and check that they fit together."""
+    return audit(_trial(spark, data_dir, scope))
+
+
 def movies_titles(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """The stored title dimension."""
     return _stored(spark, data_dir, scope, "movies_titles")

@@ -1,13 +1,10 @@
-"""Estimates of what a movie does not report: its revenue, its rating and its genre."""
+"""Estimates of what a movie does not report: its revenue and its rating."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinolake.functions.text import words
 from kinolake.learning.features import held_out, regress
 from kinolake.operators.joins import skew_join
 from kinolake.plans import movie_facts
@@ -15,7 +12,6 @@ from kinolake.sources.schemas import NAME_ID, TITLE_ID
 from kinolake.sources.scratch import materialize
 
 _CRAFTS = ("director", "writer", "performer", "other")
-_WORD_SLOTS = 2**16
 
 
 def estimate_revenue(movies: DataFrame, ratings: DataFrame, documents: DataFrame) -> DataFrame:
@@ -82,32 +78,3 @@ def _track_records(rated: DataFrame, credits: DataFrame, prior_movies: int = 3)
         .groupBy(TITLE_ID)
         .agg(*[F.avg(F.when(F.col(name), record)).alias(f"{name}_record") for name in _CRAFTS])
     )
-
-
-def predict_genre(movies: DataFrame, documents: DataFrame) -> DataFrame:
-    """The likeliest genre of each movie that has an overview, by naive Bayes on its words.
-
-    A movie with several documents is read from its longest overview. A training movie is an
-    example of each of its genres.
-    """
-    overviews = movie_facts.longest_overviews(documents).where(F.col("overview") != "")
-    described = materialize(
-        movies.join(overviews, TITLE_ID).select(
-            TITLE_ID, held_out().alias("held_out"), "genres", words("overview").alias("words")
-        ),
-        "overviews",
-    )
-    bag = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_SLOTS, binary=True)
-    described = bag.transform(described)
-    training = movie_facts.by_genre(described.where(~F.col("held_out")))
-
-    if training.isEmpty():
-        predicted = described.withColumn("predicted_genre", F.lit(None).cast("string"))
-    else:
-        numbering = StringIndexer(inputCol="genre", outputCol="label").fit(training)
-        model = NaiveBayes(modelType="complement").fit(numbering.transform(training))
-        naming = IndexToString(
-            inputCol="prediction", outputCol="predicted_genre", labels=numbering.labels
-        )
-        predicted = naming.transform(model.transform(described))
-    return predicted.select(TITLE_ID, "held_out", "predicted_genre")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinolake.learning import estimates, recommendations, segments
+from kinolake.learning import estimates, genres, recommendations, segments
 from kinolake.sources.catalogue import Catalogue
 
 
@@ -23,7 +23,7 @@ def rating_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_from_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genres learned from plot overviews, so that movies without one can enter the genre awards."""
     inputs = Catalogue(spark, data_dir)
-    return estimates.predict_genre(inputs.movies(), inputs.documents())
+    return genres.predict_genre(inputs.movies(), inputs.documents())
 
 
 def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinolake.functions.vectors import vector_sum
 from kinolake.operators.joins import skew_join
 from kinolake.sources.schemas import TITLE_ID
 
@@ -39,8 +40,8 @@ def _project(entries: DataFrame, basis: np.ndarray) -> DataFrame:
 
 
 def _weighted_sum(rows: DataFrame, key: str) -> DataFrame:
-    sums = ", ".join(f"sum(weight * themes[{theme}])" for theme in range(THEMES))
-    return rows.groupBy(key).agg(F.expr(f"array({sums})").cast("array<float>").alias("themes"))
+    total = vector_sum("themes", THEMES, weight="weight")
+    return rows.groupBy(key).agg(total.cast("array<float>").alias("themes"))
 
 
 def _orthonormal(loadings: pa.Table) -> np.ndarray:

@@ -15,9 +15,9 @@ Order = Sequence[Column | str]
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, numbered in ``place``. Each task forwards only its own first ``k``."""
-    return rows.orderBy(*order).limit(k).withColumn(
-        "place", F.row_number().over(Window.orderBy(*order))
-    )
+    first = rows.orderBy(*order).limit(k).coalesce(1)
+    # Within a single partition these ids count up from 0 in row order.
+    return first.withColumn("place", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_k_per_group(

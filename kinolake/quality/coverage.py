@@ -18,12 +18,8 @@ def preview_scopes(movies: DataFrame, akas: DataFrame, scope: Scope) -> DataFram
     ``aka_rows`` counts akas in any language, ``title_rows`` the rows of the title dimension, and
     ``movie_count`` its movies. All four answers come from one pass.
     """
-    in_language = F.coalesce(scope.covers_language(), F.lit(False))
-    spellings = (
-        akas.where(WORLDWIDE.covers_region())
-        .groupBy(TITLE_ID, "region", F.when(in_language, F.struct("language", "title")).alias("kept"))
-        .count()
-    )
+    kept = F.when(scope.covers_language(), F.struct("language", "title")).alias("kept")
+    spellings = akas.where(WORLDWIDE.covers_region()).groupBy(TITLE_ID, "region", kept).count()
     regions = {"here": scope.covers_region(), "anywhere": F.lit(True)}
     per_movie = spellings.groupBy(TITLE_ID).agg(
         *[

@@ -72,8 +72,8 @@ def _worth_comparing(names: DataFrame, searches: DataFrame) -> DataFrame:
 
     def halves(length: Column) -> list[Column]:
         front = (length / 2).cast("int")
-        parts = (F.left("name", front), F.right("name", length - front))
-        return [F.xxhash64("start_year", length, F.lit(side), part) for side, part in enumerate(parts)]
+        parts = enumerate([F.left("name", front), F.right("name", length - front)])
+        return [F.xxhash64("start_year", length, F.lit(side), part) for side, part in parts]
 
     length = F.length("name")
     near_lengths = [half for change in (-1, 0, 1) for half in halves(length + change)]

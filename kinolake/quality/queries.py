@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinolake.quality import coverage, integrity, linking, profile
+from kinolake.quality import coverage, feed, integrity, linking, plausibility, profile
 from kinolake.scope import AWARD_SCOPE, Scope
 from kinolake.sources.catalogue import DUMPS, Catalogue
 
@@ -46,6 +46,17 @@ def tmdb_conflicting_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.conflicting_documents(Catalogue(spark, data_dir).table("tmdb_raw"))
 
 
+def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Input values that cannot be true, such as a death before birth, to report to the source."""
+    return plausibility.implausible(Catalogue(spark, data_dir))
+
+
+def rating_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rating updates, and how many were repeated, late, incomplete or unknown."""
+    catalogue = Catalogue(spark, data_dir)
+    return feed.feed_health(catalogue.rating_updates(), catalogue.titles())
+
+
 def scope_preview(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """The size of each of the four ways to set year and region, before a long build."""
     catalogue = Catalogue(spark, data_dir)

@@ -27,6 +27,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
+
 _settings_lock = threading.Lock()
 _holders: Counter[tuple] = Counter()
 _callers_values: dict[tuple, str | None] = {}
@@ -38,6 +41,17 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("kinolake").config(map=merged).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Choose the number of shuffle partitions for an input, unless the user has set one.
+
+    The number errs on the high side, since adaptive execution merges partitions that are small.
+    """
+    key = "spark.sql.shuffle.partitions"
+    if spark.conf.get(key, None) is None:
+        needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_SHUFFLE_PARTITIONS)
+        spark.conf.set(key, max(needed, 2 * spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's back.

@@ -79,6 +79,8 @@ class Catalogue:
             return self.spark.read.schema(wanted).parquet(typed)
 
         path = self.raw_path(name)
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"found neither {path} nor {self.folder}/{name}.parquet")
         match name:
             case "tmdb_raw":
                 return read_documents(self.spark, path, wanted)

@@ -95,7 +95,7 @@ class VotingBursts(StreamJob):
 
 
 def activity_by_genre(updates: DataFrame, movies: DataFrame) -> DataFrame:
-    """Summarise logged updates per day and genre. A title shrinks to a row a day before the join."""
+    """Summarise updates per day and genre. A title shrinks to one row a day before the join."""
     per_title = updates.groupBy("observed_date", F.col("tconst").alias(TITLE_ID)).agg(
         F.count("*").alias("updates"),
         F.count("averagerating").alias("ratings"),

@@ -55,9 +55,9 @@ class StreamJob(ABC):
         with session_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
-    def catch_up(self, feed: DataFrame) -> DataFrame:
-        """Work off everything that has arrived since the last run, and return the result."""
-        self.start(feed).awaitTermination()
+    def run(self, feed: DataFrame, every: str | None = None) -> DataFrame:
+        """:meth:`start` the stream, wait until it ends, and return the result."""
+        self.start(feed, every).awaitTermination()
         return self.read()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,8 @@
 """Each streaming job, run until it has caught up with what ``data_dir`` has received.
 
 Given the same ``output_dir`` again, a job resumes from its saved progress. Without one, it starts
-from the beginning in a new scratch folder.
+from the beginning in a new scratch folder. With ``every``, such as ``"5 minutes"``, it keeps
+looking for new input until it is stopped.
 """
 
 from __future__ import annotations
@@ -25,55 +26,59 @@ _AWARD_YEAR = replace(AWARD_SCOPE, region=None)
 
 
 def stream_tmdb_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The newest document of each crawled film, with broken files set aside."""
     folder, feed = _folder(spark, output_dir), crawl_feed(Catalogue(spark, data_dir))
     jobs = [NewestDocuments(spark, f"{folder}/newest"), BrokenFiles(spark, f"{folder}/quarantine")]
-    documents, _ = run_concurrently(spark, lambda job: job.catch_up(feed), jobs)
+    documents, _ = run_concurrently(spark, lambda job: job.run(feed, every), jobs)
     return documents
 
 
 def stream_rating_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Every rating update exactly once, with late arrivals marked."""
     job = RatingLog(spark, _folder(spark, output_dir))
-    return job.catch_up(rating_feed(Catalogue(spark, data_dir)))
+    return job.run(rating_feed(Catalogue(spark, data_dir)), every)
 
 
 def stream_latest_ratings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Each title's current rating and its range so far."""
     job = LatestRatings(spark, _folder(spark, output_dir))
-    return job.catch_up(rating_feed(Catalogue(spark, data_dir)))
+    return job.run(rating_feed(Catalogue(spark, data_dir)), every)
 
 
 def stream_top_voted_movies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scope: Scope = _AWARD_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    scope: Scope = _AWARD_YEAR,
 ) -> DataFrame:
     """The award year's current top ten in every region."""
     inputs = Catalogue(spark, data_dir)
     field = releases(inputs.movies().join(inputs.ratings(), TITLE_ID, "left"), inputs.akas(), scope)
-    return RegionalLeaders(spark, _folder(spark, output_dir), field).catch_up(rating_feed(inputs))
+    return RegionalLeaders(spark, _folder(spark, output_dir), field).run(rating_feed(inputs), every)
 
 
 def stream_daily_rating_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Readings, movies and mean rating per day and genre."""
     inputs = Catalogue(spark, data_dir)
     job = DailyActivity(spark, _folder(spark, output_dir), inputs.movies())
-    return job.catch_up(rating_feed(inputs))
+    return job.run(rating_feed(inputs), every)
 
 
 def stream_voting_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Bursts of rating activity on one title, which may signal a voting campaign."""
     job = VotingBursts(spark, _folder(spark, output_dir))
-    return job.catch_up(rating_feed(Catalogue(spark, data_dir)))
+    return job.run(rating_feed(Catalogue(spark, data_dir)), every)
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinolake.functions.dates import shifted, utc_date
-from kinolake.ingest.ratings import newest_readings
+from kinolake.functions.dates import utc_date
+from kinolake.ingest.ratings import is_late, newest_readings
 from kinolake.operators.ranking import top_k_per_group
 from kinolake.plans.movie_facts import most_voted_first
 from kinolake.sources.schemas import (
@@ -27,8 +27,6 @@ from kinolake.sources.tables import Layout, ParquetTable
 from kinolake.sources.versioned import VersionedTable
 from kinolake.streaming.job import StreamJob
 
-LATE_AFTER = timedelta(hours=24)
-
 _LOG = Layout(
     schema(*RATING_UPDATES, observed_date=DATE, late=BOOLEAN),
     partition_by=("observed_date",),
@@ -60,8 +58,7 @@ class RatingLog(StreamJob):
         self._table = ParquetTable(spark, f"{folder}/log", _LOG)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        late = F.col("received_at") > shifted("observed_at", LATE_AFTER)
-        return feed.withColumns({"observed_date": utc_date("observed_at"), "late": late})
+        return feed.withColumns({"observed_date": utc_date("observed_at"), "late": is_late()})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.land(batch)

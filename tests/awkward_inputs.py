@@ -18,6 +18,8 @@ TITLES = [
     *["Café", "Café", "CAFÉ", "夜行", "\U0001f3ac cut", "～ cut", None],
 ]
 GENRES = ["Drama", "Drama,Comedy", "Comedy,Drama,Drama", "Action,,War", " Drama", ",", None]
+REGIONS = ["US", "US", "US", "GB", "NA", None]
+LANGUAGES = ["en", "en", "en", "EN", "fr", None]
 YEARS = [2021] * 8 + [2020, 2020, 2019, 2015, 2012, 2011, 1999, None]
 RATINGS = [1.0, 6.5, 6.5, 7.1, 10.0, None]
 VOTES = [0, 5, 5, 5, 120, 120, 9000, 2**31 - 1, None]
@@ -52,10 +54,11 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def title(tconst: str) -> tuple:
         kind = pick(["movie"] * 12 + ["Movie", "short", None])
         adult, runtime = pick([0] * 14 + [1, 1992, None]), pick([0, 1, 90, 90, 20000, None])
-        return (tconst, kind, *random.choices(TITLES, k=2), adult, pick(YEARS), None, runtime, pick(GENRES))
+        names = random.choices(TITLES, k=2)
+        return (tconst, kind, *names, adult, pick(YEARS), None, runtime, pick(GENRES))
 
     def aka(ordering: int) -> tuple:
-        place = pick(["US", "US", "US", "GB", "NA", None]), pick(["en", "en", "en", "EN", "fr", None])
+        place = pick(REGIONS), pick(LANGUAGES)
         notes = pick(["working", "display", None]), None, pick([0, 1, None])
         return (any_of(title_ids), ordering, pick(TITLES), *place, *notes)
 
@@ -83,6 +86,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             "vote_count": pick(VOTES),
             "title": pick(TITLES),
             "production_companies": pick([companies, companies, [None], [], None]),
+            "belongs_to_collection": companies[0] if companies[0]["name"] == "A" else None,
         }
 
     def crawled(number: int) -> tuple:
@@ -91,13 +95,15 @@ def awkward_tables(seed: int) -> dict[str, list]:
         if random.random() < 0.4:
             fields[pick(DOCUMENT.names)] = pick(["unknown", "12", True, 1.5, [1], {"a": 1}])
         body = json.dumps(fields, indent=pick([None, 2]), ensure_ascii=pick([True, False]))
-        broken = [body[: random.randrange(len(body))], body + "}", f"[{body}]", body * 2, "", "null"]
+        cut_off = body[: random.randrange(len(body))]
+        broken = [cut_off, body + "}", f"[{body}]", body * 2, "", "null"]
         body = pick([body] * 20 + broken + ['{"status_code": 404}'])
         return (f"crawl/{number}.json", MIDNIGHT + timedelta(hours=pick(range(4))), body)
 
     def update(update_id: int) -> tuple:
         day = MIDNIGHT + timedelta(days=pick([0, 0, 0, 1, 1, 15]))
-        observed = day + timedelta(minutes=30 * pick(range(-9, 15)), microseconds=pick([0, 0, 0, 1]))
+        minutes = 30 * pick(range(-9, 15))
+        observed = day + timedelta(minutes=minutes, microseconds=pick([0, 0, 0, 1]))
         delay = timedelta(hours=pick([0, 0, 1, 7, 24, 25, 120]))
         tconst = any_of(title_ids[: pick([4, 40])])
         return (update_id, tconst, pick(RATINGS), pick(VOTES), observed, observed + delay)
@@ -110,7 +116,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     titles = [(title_ids[0], "movie", "Night Train", None, 0, 2021, None, 90, "Drama")]
     titles += [title(tconst) for tconst in title_ids[1:]]
-    next_dump = with_repeats(titles[:80] + [title(t) for t in [*title_ids[:15], "tt5000", "tt5001"]])
+    revised = [title(tconst) for tconst in [*title_ids[:15], "tt5000", "tt5001"]]
+    next_dump = with_repeats(titles[:80] + revised)
     return {
         "title_basics": titles,
         "title_akas": with_repeats([aka(ordering) for ordering in range(400)]),

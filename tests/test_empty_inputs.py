@@ -15,6 +15,7 @@ FIXED_ROWS = {
 GATED = {
     "awards_from_raw_files",
     "finances_of_all_regions",
+    "lake_audit",
     "lake_build",
     "lake_build_worldwide",
     "lake_daily_run",

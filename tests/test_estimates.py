@@ -33,7 +33,7 @@ def test_people_per_region_and_year(spark, folder):
 def test_vote_quantiles_are_values_near_their_rank(spark, folder):
     exact = connect(folder).sql(f"""
         SELECT genre, list(numvotes ORDER BY numvotes)
-        FROM (SELECT tconst, unnest(list_distinct(string_split(genres, ','))) AS genre FROM {MOVIES})
+        FROM (SELECT *, unnest(list_distinct(string_split(genres, ','))) AS genre FROM {MOVIES})
         JOIN title_ratings USING (tconst)
         WHERE genre <> '' AND numvotes IS NOT NULL
         GROUP BY genre

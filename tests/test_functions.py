@@ -38,7 +38,8 @@ def test_match_title_touches_only_ascii(spark):
 
 
 def test_words_come_from_any_script(spark):
-    assert_maps(spark, text.words("value"), {"Été, 2 nights\nनिरो!": ["été", "2", "nights", "निरो"]})
+    cases = {"Été, 2 nights\nनिरो!": ["été", "2", "nights", "निरो"]}
+    assert_maps(spark, text.words("value"), cases)
 
 
 def test_strict_date_accepts_only_real_days(spark):

@@ -79,8 +79,8 @@ def test_separation_starts_at_the_most_voted_movie(spark, request, inputs):
     folder = request.getfixturevalue(inputs)
     database = connect(folder)
     links = database.sql(CREW_SQL).fetchall()
-    votes = dict(database.sql("SELECT tconst, coalesce(numvotes, -1) FROM title_ratings").fetchall())
-    teams = teams_of(links)
+    rated = database.sql("SELECT tconst, coalesce(numvotes, -1) FROM title_ratings")
+    teams, votes = teams_of(links), dict(rated.fetchall())
     reached = distances(teams, teams[min(teams, key=lambda movie: (-votes.get(movie, -1), movie))])
 
     expected = Counter((person, reached.get(person)) for person in {person for _, person in links})

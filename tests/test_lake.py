@@ -12,6 +12,7 @@ import pytest
 
 from kinolake import AWARD_SCOPE, WORLDWIDE, Scope, cli
 from kinolake.lake import reports
+from kinolake.lake.audit import InconsistentLakeError, audit, require_consistent
 from kinolake.lake.build import build_lake
 from kinolake.lake.layouts import TABLES
 from kinolake.lake.refresh import refresh_ratings, run_daily
@@ -245,6 +246,19 @@ def test_a_cut_off_journal_record_is_not_trusted(built, tmp_path):
     assert set(TABLES) - set(lake.readable_tables()) == {"movies_titles"}
 
 
+def test_the_audit_finds_tables_of_different_builds(built, worldwide, tmp_path):
+    lake = copy_of(built, tmp_path)
+    for name in ("movies_ratings", "movies_crew_names"):
+        lake.table(name).replace(worldwide.read(name))
+    assert set(rows_of(audit(lake).where("violations > 0"), "rule", "violations")) == {
+        ("ratings_match_titles", 2),
+        ("facts_have_the_same_rows", 2),
+        ("people_are_credited_once", 1),
+    }
+    with pytest.raises(InconsistentLakeError, match="ratings_match_titles: 2"):
+        require_consistent(lake)
+
+
 def test_refreshing_ratings_touches_one_partition(spark, raw_dir, worldwide, tmp_path):
     lake = copy_of(worldwide, tmp_path)
     before = file_states(Path(lake.path, "movies_ratings"))
@@ -270,7 +284,7 @@ def test_a_stopped_daily_run_completes_and_then_changes_nothing(spark, raw_dir,
     run_daily(spark, raw_dir, lake.path)
 
     assert lake.journal.current().finished
-    assert set(rows_of(reports.award_lists(lake), "report", "place", "imdb_title_id", "amount")) == {
+    assert set(rows_of(reports.award_lists(lake).drop("title"))) == {
         ("votes", 1, "tt3", 6000),
         ("votes", 2, "tt1", 950),
         ("revenue", 1, "tt1", 3 * 2**31),

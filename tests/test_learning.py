@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from kinolake.learning import estimates, queries, recommendations
 from kinolake.learning.features import held_out
+from kinolake.learning.genres import predict_genre
 from kinolake.sources.catalogue import Catalogue
 from tests.support import connect, write_inputs
 
 MOVIES = "(FROM title_basics WHERE titletype = 'movie' AND isadult = 0)"
+DOCUMENTED = f"SELECT tconst FROM {MOVIES} JOIN tmdb_raw ON imdb_id = tconst"
 
 
 def error_ratio(truth, predicted, is_held_out):
@@ -43,10 +45,11 @@ def test_rating_forecast_beats_the_mean(spark, sample_dir):
 def test_predicted_genres_beat_the_commonest_genre(spark, sample_dir):
     listed = connect(sample_dir).sql(f"SELECT tconst, string_split(genres, ',') FROM {MOVIES}")
     genres = dict(listed.fetchall())
-    rows = [row for row in queries.genre_from_overview(spark, sample_dir).collect() if genres[row[0]]]
-    training = Counter(genre for movie, tested, _ in rows if not tested for genre in genres[movie])
+    predicted = queries.genre_from_overview(spark, sample_dir).collect()
+    rows = [(genres[movie], tested, guess) for movie, tested, guess in predicted if genres[movie]]
+    training = Counter(genre for truth, tested, _ in rows if not tested for genre in truth)
     ((commonest, _),) = training.most_common(1)
-    advantage = [(genre in genres[m]) - (commonest in genres[m]) for m, tested, genre in rows if tested]
+    advantage = [(guess in truth) - (commonest in truth) for truth, tested, guess in rows if tested]
     assert np.mean(advantage) > 0.1
 
 
@@ -57,8 +60,7 @@ def test_held_out_revenues_do_not_affect_estimates(spark, awkward_dir):
         predictions(estimates.estimate_revenue(inputs.movies(), inputs.ratings(), documents))
         for documents in (inputs.documents(), inputs.documents().withColumn("revenue", altered))
     )
-    funded = f"SELECT tconst FROM {MOVIES} JOIN tmdb_raw ON imdb_id = tconst WHERE budget > 0"
-    assert first.keys() == ids(awkward_dir, funded)
+    assert first.keys() == ids(awkward_dir, f"{DOCUMENTED} WHERE budget > 0")
     assert np.isfinite(list(first.values())).all()
     assert second == pytest.approx(first)
 
@@ -82,11 +84,10 @@ def test_held_out_genres_do_not_affect_predictions(spark, awkward_dir):
     inputs = Catalogue(spark, awkward_dir)
     altered = F.when(held_out(), "Secret").otherwise(F.col("genres"))
     first, second = (
-        predictions(estimates.predict_genre(movies, inputs.documents()))
+        predictions(predict_genre(movies, inputs.documents()))
         for movies in (inputs.movies(), inputs.movies().withColumn("genres", altered))
     )
-    described = f"SELECT tconst FROM {MOVIES} JOIN tmdb_raw ON imdb_id = tconst WHERE overview <> ''"
-    assert first.keys() == ids(awkward_dir, described)
+    assert first.keys() == ids(awkward_dir, f"{DOCUMENTED} WHERE overview <> ''")
     assert None not in first.values()
     assert second == first
 
@@ -102,7 +103,8 @@ def test_models_with_one_movie_or_nothing_to_learn_from(spark, tmp_path, tconst,
         tmdb_raw=[{"imdb_id": tconst, "budget": 3, "revenue": 9, "overview": "..."}],
     )
     models = (queries.revenue_estimates, queries.rating_forecast, queries.genre_from_overview)
-    assert [predictions(model(spark, folder))[tconst] for model in models] == pytest.approx(expected)
+    found = [predictions(model(spark, folder))[tconst] for model in models]
+    assert found == pytest.approx(expected)
     assert predictions(queries.movie_segments(spark, folder)) == {tconst: 0}
 
 
@@ -138,7 +140,8 @@ def test_recommendations_come_close_to_an_exhaustive_search(spark, sample_dir):
     np.fill_diagonal(cosines, 0)
 
     lists = queries.similar_movies_learned(spark, sample_dir).toPandas()
-    chosen = [np.searchsorted(movies, list(lists[c])) for c in ("imdb_title_id", "similar_title_id")]
+    sides = (lists.imdb_title_id, lists.similar_title_id)
+    chosen = [np.searchsorted(movies, list(side)) for side in sides]
     assert len(lists) == 10 * len(movies)
     assert cosines[tuple(chosen)].mean() > 0.9 * np.sort(cosines)[:, -10:].mean()
 

@@ -47,7 +47,8 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(skewed):
         return joined.groupBy("key").agg(F.max("value"), F.max("count"))
 
     sizes = skewed.groupBy("key").count()
-    plain, split = summarise(skewed.join(sizes, "key")), summarise(joins.skew_join(skewed, sizes, "key"))
+    plain = summarise(skewed.join(sizes, "key"))
+    split = summarise(joins.skew_join(skewed, sizes, "key"))
     assert "skew=true" not in final_plan(plain)
     assert "skew=true" in final_plan(split)
     assert rows_of(split) == rows_of(plain)

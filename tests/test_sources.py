@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from kinolake.session import run_concurrently, session_settings
+from kinolake.session import run_concurrently, session_settings, size_shuffles
 from kinolake.sources import documents, dumps, files, scratch
 from kinolake.sources.catalogue import DUMPS, Catalogue
 from kinolake.sources.schemas import INPUT_SCHEMAS, INT, STRING, TITLE_RATINGS, schema
@@ -80,7 +80,8 @@ def test_dump_lines_are_numbered_in_file_order(spark, tmp_path):
 
 
 def test_unreadable_documents_become_null_rows(spark, tmp_path):
-    whole = json.dumps({"id": 1, "overview": "a\nb", "cast": [{"id": 9}], "budget": 2**33}, indent=2)
+    document = {"id": 1, "overview": "a\nb", "cast": [{"id": 9}], "budget": 2**33}
+    whole = json.dumps(document, indent=2)
     (tmp_path / "whole.json").write_text(whole)
     (tmp_path / "two.json").write_text('[{"id": 2}, {"id": 2}]')
     for length in range(1, len(whole)):
@@ -102,7 +103,8 @@ def test_replace_ignores_the_sessions_overwrite_mode(spark, tmp_path):
     table.replace(pairs(spark, ("a", 1), ("b", 1)))
     untouched = file_states(tmp_path / "key=a")
 
-    assert set(rows_of(table.replace_partitions(pairs(spark, ("b", 2))).read())) == {("a", 1), ("b", 2)}
+    table.replace_partitions(pairs(spark, ("b", 2)))
+    assert set(rows_of(table.read())) == {("a", 1), ("b", 2)}
     assert file_states(tmp_path / "key=a") == untouched
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         assert set(rows_of(table.replace(pairs(spark, ("c", 3))).read())) == {("c", 3)}
@@ -158,6 +160,15 @@ def test_scratch_lies_in_the_checkpoint_folder_and_is_removed(spark):
     assert not files.exists(spark, path)
 
 
+def test_shuffles_are_sized_by_the_input_unless_set(spark):
+    session, key = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 2**40)
+    assert session.conf.get(key) == "8"
+    session.conf.unset(key)
+    size_shuffles(session, 2**40)
+    assert session.conf.get(key) == "16384"
+
+
 def test_concurrent_jobs_leave_the_callers_settings(spark):
     key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
     before = spark.conf.get(key, None)

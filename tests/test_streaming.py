@@ -23,7 +23,7 @@ FEEDS = ("rating_updates", "tmdb_files")
 
 @pytest.fixture(scope="class")
 def interrupted_runs(request, spark, tmp_path_factory):
-    """Feed each job in three parts. Its second batch is applied, but fails before it is recorded."""
+    """Feed each job in three parts. The second is applied, but fails before it is recorded."""
     tables, root = awkward_tables(seed=2), tmp_path_factory.mktemp("streams")
     handle, failed = StreamJob._handle, set()
 
