@@ -1,6 +1,6 @@
 """The analyses, run on the inputs in ``data_dir``.
 
-Those that publish a table replace ``output_dir``, or write to a new scratch folder without one.
+Those that publish a table replace their own folder below ``output_dir``, by default in scratch.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def top_voted_by_region_year(
     winners = awards.most_voted_per_region_and_year(
         inputs.movies(), inputs.akas(), inputs.ratings(), WORLDWIDE
     )
-    return _publish(winners, output_dir, **_WINNERS_LAYOUT)
+    return _publish(winners, "top_voted", output_dir, **_WINNERS_LAYOUT)
 
 
 def top_grossing_by_region_year(
@@ -52,7 +52,7 @@ def top_grossing_by_region_year(
     winners = awards.top_grossing_per_region_and_year(
         inputs.movies(), inputs.akas(), inputs.documents(), WORLDWIDE
     )
-    return _publish(winners, output_dir, **_WINNERS_LAYOUT)
+    return _publish(winners, "top_grossing", output_dir, **_WINNERS_LAYOUT)
 
 
 def award_shortlist_details(
@@ -106,7 +106,8 @@ def movie_serving_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish one flat record per movie, for readers that cannot afford joins."""
-    return _publish(serving.serving_records(Catalogue(spark, data_dir)), output_dir)
+    records = serving.serving_records(Catalogue(spark, data_dir))
+    return _publish(records, "movie_records", output_dir)
 
 
 def return_on_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def known_for_titles_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every title's rating as versions with validity periods."""
     updates = Catalogue(spark, data_dir).table("rating_updates")
-    return _publish(timeline.rating_versions(updates), output_dir)
+    return _publish(timeline.rating_versions(updates), "ratings_history", output_dir)
 
 
 def daily_top_voted_backfill(
@@ -215,7 +216,9 @@ def approx_most_credited_people(spark: SparkSession, data_dir: str) -> DataFrame
     return estimates.most_credited(inputs.credits(), inputs.people())
 
 
-def _publish(rows: DataFrame, output_dir: str | None, **layout: tuple[str, ...]) -> DataFrame:
+def _publish(
+    rows: DataFrame, name: str, output_dir: str | None, **layout: tuple[str, ...]
+) -> DataFrame:
     spark = rows.sparkSession
-    path = output_dir or new_folder(spark, "analysis")
+    path = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
     return ParquetTable(spark, path, Layout(rows.schema, **layout)).replace(rows).read()

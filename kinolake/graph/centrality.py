@@ -11,7 +11,7 @@ from kinolake.operators.joins import distinct_keys, keep_matching, skew_join, un
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
 from kinolake.sources.scratch import Scratch, materialize
 
-# Passes that run as one Spark job. They share the shuffled edges, and a failure repeats no more.
+# Longer chains of passes take more time to plan than they save in writes.
 _PASSES_PER_CHECKPOINT = 2
 
 

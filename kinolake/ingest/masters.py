@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ class _Master(NamedTuple):
     open_table: Callable[[SparkSession, str], VersionedTable]
     delivery_name: str
     merge: Callable[[VersionedTable, DataFrame, str], object]
-    columns: Sequence[str] = ()
+    columns: tuple[str, ...] = ()
 
 
 def _merge_title_dump(table: VersionedTable, lines: DataFrame, quarantine_path: str) -> None:
@@ -36,7 +36,7 @@ def _merge_ratings(table: VersionedTable, updates: DataFrame, _quarantine_path:
 
 _MASTERS = (
     _Master("title_basics", title_dump.title_table, "title_dump_lines", _merge_title_dump),
-    _Master("tmdb_raw", crawl.document_table, "tmdb_files", crawl.upsert, DOCUMENT.names),
+    _Master("tmdb_raw", crawl.document_table, "tmdb_files", crawl.upsert, tuple(DOCUMENT.names)),
     _Master("title_ratings", ratings.rating_table, "rating_updates", _merge_ratings),
 )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +52,10 @@ def build_lake(
     """
     lake = Lake(spark, lake_dir)
     settings = {"input_dir": input_dir, "scope": asdict(scope)}
-    pending = _with_upstream(tables)
+    pending = sorted(_with_upstream(tables), key=TABLES.index)
     resuming = resume and lake.journal.has_settings(settings)
     if resuming:
-        pending = {name for name in pending if not lake.is_complete(name)}
+        pending = [name for name in pending if not lake.is_complete(name)]
 
     with Scratch(spark, "build") as scratch:
         contents = TableContents(Catalogue(spark, input_dir), lake, scope, pending, scratch)
@@ -72,7 +72,7 @@ def build_lake(
                 table.replace(rows)
             log.info("stored %s", table.path)
 
-        for_each_table(spark, pending, store)
+        run_concurrently(spark, store, pending, after=UPSTREAM)
 
     if all(map(lake.is_complete, TABLES)):
         lake.journal.finish()
@@ -145,15 +145,5 @@ class TableContents:
             return self._stored[name]
 
 
-def for_each_table(spark: SparkSession, tables: Iterable[str], job: Callable) -> dict:
-    """Run ``job`` on each table after those upstream of it, independent tables side by side."""
-    waiting, results = set(tables), {}
-    while waiting:
-        ready = sorted(name for name in waiting if waiting.isdisjoint(UPSTREAM[name]))
-        results.update(zip(ready, run_concurrently(spark, job, ready)))
-        waiting.difference_update(ready)
-    return results
-
-
 def _with_upstream(tables: Iterable[str]) -> set[str]:
     return {needed for name in tables for needed in (name, *_with_upstream(UPSTREAM[name]))}

@@ -40,19 +40,19 @@ class Journal:
         self.folder = folder
 
     def current(self) -> Build | None:
-        return self._load("build", Build)
+        return self._load("build", Build) or self._load("build-copy", Build)
 
     def begin(self, settings: dict) -> None:
         """Start a new build. From now on, no table of an earlier one counts as complete."""
-        self._store("build", Build(uuid.uuid4().hex, settings))
+        self._store_build(Build(uuid.uuid4().hex, settings))
 
     def reopen(self, **more_settings: object) -> None:
         """Start another attempt at the recorded build. Its complete tables stay complete."""
         build = self.current()
-        self._store("build", Build(build.id, build.settings | more_settings, build.attempt + 1))
+        self._store_build(Build(build.id, build.settings | more_settings, build.attempt + 1))
 
     def finish(self) -> None:
-        self._store("build", replace(self.current(), finished=True))
+        self._store_build(replace(self.current(), finished=True))
 
     def has_settings(self, settings: dict) -> bool:
         build = self.current()
@@ -74,6 +74,11 @@ class Journal:
         """True if the table is complete, or if there is no journal to say otherwise."""
         return self.completed_in(table) is not None or not files.exists(self.spark, self.folder)
 
+    def _store_build(self, build: Build) -> None:
+        # Written twice in turn, so that one whole record exists at any moment.
+        self._store("build", build)
+        self._store("build-copy", build)
+
     def _store(self, name: str, record: Build | TableRecord) -> None:
         files.write_text(self.spark, f"{self.folder}/{name}.json", json.dumps(asdict(record)))
 

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +16,19 @@ from kinolake.lake.build import build_lake
 from kinolake.lake.layouts import CREDITS_FOLDER_PER_MOVIE, TABLES
 from kinolake.lake.refresh import refresh_ratings, run_daily
 from kinolake.lake.store import Lake
+from kinolake.operators.checks import EmptyTableError
 from kinolake.operators.joins import keep_matching
 from kinolake.operators.ranking import top_k
 from kinolake.plans.direct import ratings_fact
 from kinolake.plans.movie_facts import contenders, kept_movies, most_voted_first
 from kinolake.scope import AWARD_SCOPE, WORLDWIDE, Scope
 from kinolake.sources.catalogue import Catalogue
-from kinolake.sources.schemas import TITLE_ID
+from kinolake.sources.schemas import BIGINT, BOOLEAN, INT, TITLE_ID, schema
 from kinolake.sources.scratch import new_folder
-from kinolake.sources.tables import ParquetTable
+from kinolake.sources.tables import ParquetTable, literal_table
+
+# Two sound settings, and between them a mistyped year and an attempt at SQL injection.
+_GUARD_DRILL = (Scope(2021, "US"), Scope(1800, "US"), Scope(2021, "US OR TRUE"), Scope(2020, "US"))
 
 _MOVIES_BY_STATUS = """
     SELECT d.status, count(DISTINCT t.imdb_title_id) AS movie_count
@@ -43,6 +48,33 @@ def lake_build_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trial(spark, data_dir, WORLDWIDE).partition_sizes()
 
 
+def lake_rebuild_other_scope(
+    spark: SparkSession,
+    data_dir: str,
+    earlier: Scope = Scope(region="US"),
+    scope: Scope = Scope(year=2021),
+) -> DataFrame:
+    """Rehearse a change of settings: the title dimension once ``scope`` has replaced another."""
+    lake = _trial(spark, data_dir, earlier, "movies_titles")
+    build_lake(spark, data_dir, lake.path, scope, tables=["movies_titles"])
+    return lake.read("movies_titles")
+
+
+def lake_empty_scope_guard(
+    spark: SparkSession, data_dir: str, scopes: Sequence[Scope] = _GUARD_DRILL
+) -> DataFrame:
+    """Rehearse a series of settings: whether each is accepted, and the titles stored afterwards."""
+    lake, runs = Lake(spark, new_folder(spark, "lake")), []
+    for run_no, scope in enumerate(scopes, start=1):
+        try:
+            build_lake(spark, data_dir, lake.path, scope, tables=["movies_titles"])
+            accepted = True
+        except EmptyTableError:
+            accepted = False
+        runs.append((run_no, accepted, lake.table("movies_titles").read_or_empty().count()))
+    return literal_table(spark, runs, schema(run_no=INT, accepted=BOOLEAN, stored_rows=BIGINT))
+
+
 def lake_audit(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """Build all seven tables and check that they fit together."""
     return audit(_trial(spark, data_dir, scope))

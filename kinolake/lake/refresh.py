@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from kinolake.ingest.masters import take_in_deliveries
 from kinolake.ingest.ratings import newest_readings
-from kinolake.lake.build import TableContents, for_each_table
+from kinolake.lake.build import UPSTREAM, TableContents
 from kinolake.lake.layouts import TABLES
 from kinolake.lake.store import IncompleteTableError, Lake
 from kinolake.operators.changes import row_balance
 from kinolake.operators.joins import keep_matching, skew_join
 from kinolake.scope import Scope
+from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue, with_lake_names
 from kinolake.sources.schemas import BIGINT, STRING, TITLE_ID, schema
 from kinolake.sources.scratch import Scratch
@@ -66,9 +67,9 @@ def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
             log.info("%s", change)
             return change
 
-        changes = for_each_table(spark, TABLES, update)
+        changes = run_concurrently(spark, update, TABLES, after=UPSTREAM)
     lake.journal.finish()
-    return literal_table(spark, [changes[name] for name in TABLES], _TABLE_CHANGES)
+    return literal_table(spark, changes, _TABLE_CHANGES)
 
 
 def refresh_ratings(lake: Lake, updates: DataFrame, scope: Scope) -> None:

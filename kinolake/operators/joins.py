@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 Keys = str | Sequence[str]
 
 _SHUFFLE_TAG = "_shuffle_tag"
+# Bounds the list that every task gets. Cooler keys are joined just the same, without salt.
+_MAX_SALTED_KEYS = 1000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -48,13 +50,39 @@ def drop_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return skew_join(rows, distinct_keys(others, on), on, "left_anti").select(*rows.columns)
 
 
-def left_join_many(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
+def left_join_many(
+    left: DataFrame, right: DataFrame, key: str, rows_per_shard: int = 100_000
+) -> DataFrame:
     """A left join whose right side may hold any number of rows per key.
 
-    Spark cannot split the right side of an outer join, so the matches come from an inner join
-    and the unmatched rows are added to them.
+    Spark cannot split the right side of an outer join, so its hot keys are salted: their rows are
+    dealt into shards, and each left row with such a key meets all of its shards. The salt is the
+    partition that a row came from, which also separates identical rows and survives a retry.
     """
-    return union_all([skew_join(left, right, on), drop_matching(left, right, on)])
+    shards, shard_count = F.col("_shards"), _shard_count(right, key, rows_per_shard)
+    dealt = right.withColumns({"_salt": F.spark_partition_id() % shard_count, "_hit": F.lit(True)})
+    copied = left.withColumn("_shards", shard_count).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), shards - 1))
+    )
+    return (
+        copied.join(dealt, [key, "_salt"], "left")
+        .where(F.col("_hit").isNotNull() | (shards == 1))
+        .drop("_shards", "_salt", "_hit")
+    )
+
+
+def _shard_count(rows: DataFrame, key: str, rows_per_shard: int) -> Column:
+    """How many shards a row's key needs: 1, except for the hottest keys of ``rows``."""
+    needed = F.ceil(F.count("*") / rows_per_shard).cast("int").alias("shards")
+    hottest = (
+        rows.groupBy(key)
+        .agg(needed)
+        .where(F.col(key).isNotNull() & (F.col("shards") > 1))
+        .orderBy(F.desc("shards"), key)
+        .limit(_MAX_SALTED_KEYS)
+    )
+    by_key = hottest.agg(F.map_from_entries(F.collect_list(F.struct(key, "shards")))).scalar()
+    return F.coalesce(F.try_element_at(by_key, F.col(key)), F.lit(1))
 
 
 def look_up_few(rows: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:

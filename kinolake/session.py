@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -20,8 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A region holds some 130 year folders: too few to be worth a listing job of their own.
+    # A table or region holds some 130 year folders: too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -83,12 +84,25 @@ def _restore(spark: SparkSession, key: str) -> None:
 
 
 def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    job: Callable[[Item], Result],
+    items: Iterable[Item],
+    after: Mapping[Item, Iterable[Item]] | None = None,
 ) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that one job's tail leaves no core idle.
+    """Run a Spark job for each item side by side, so that one job's tail leaves no core idle.
 
-    Every job runs to its end before the first failure, if there is one, is raised.
+    An item waits for the earlier items that ``after`` lists for it, and fails if they do. All
+    other jobs run to their end before the first failure is raised.
     """
+    futures: dict[Item, Future] = {}
+
+    def run(item: Item) -> Result:
+        for earlier in (after or {}).get(item, ()):
+            if earlier in futures:
+                futures[earlier].result()
+        return job(item)
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [future.result() for future in futures]
+        for item in items:
+            futures[item] = pool.submit(inheritable_thread_target(spark)(run), item)
+    return [future.result() for future in futures.values()]

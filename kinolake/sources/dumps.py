@@ -62,7 +62,7 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_dump(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder of dump parts. Text must hold no tab or line break."""
+    """Write a new folder of dump parts. Text must hold no tab or line break."""
     rows.write.options(
         **_LAYOUT,
         nullValue=NULL_MARKER,
@@ -70,4 +70,4 @@ def write_dump(rows: DataFrame, path: str) -> None:
         comment=_NO_QUOTING,  # Otherwise a row that starts with "#" would be quoted.
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-    ).csv(path, mode="overwrite")
+    ).csv(path)

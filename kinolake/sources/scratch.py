@@ -8,21 +8,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinolake.sources.files import OwnedFolder
 
-_application_folders: dict[str, OwnedFolder] = {}
+_folders_by_application: dict[str, dict[str, OwnedFolder]] = defaultdict(dict)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage. It lasts until :func:`release_scratch`."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        path = f"{_shared_root(spark)}/{_unique('kinolake')}"
-        _application_folders.setdefault(application, OwnedFolder(spark, path))
-    return f"{_application_folders[application].path}/{_unique(label)}"
+    folders, root = _folders_by_application[spark.sparkContext.applicationId], _shared_root(spark)
+    if root not in folders:
+        folders.setdefault(root, OwnedFolder(spark, f"{root}/{_unique('kinolake')}"))
+    return f"{folders[root].path}/{_unique(label)}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -32,8 +32,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate tables, once their results have been consumed."""
-    folder = _application_folders.pop(spark.sparkContext.applicationId, None)
-    if folder is not None:
+    for folder in _folders_by_application.pop(spark.sparkContext.applicationId, {}).values():
         folder.remove()
 
 

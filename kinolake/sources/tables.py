@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -65,7 +66,11 @@ class ParquetTable:
         return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> ParquetTable:
-        return self._write(rows, "append")
+        """Add ``rows`` to the table."""
+        # Jobs share one folder of pending files unless their attempt ids differ. This job would
+        # then also publish what a killed one left there, and so double its rows.
+        own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+        return self._write(rows, "append", **own_attempt)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> ParquetTable:
         if missing := set(self.layout.schema.names) - set(rows.columns):

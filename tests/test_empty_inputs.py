@@ -9,6 +9,7 @@ from tests.support import started_ahead
 FIXED_ROWS = {
     "check_non_empty": 1,
     "input_column_profile": 32,
+    "lake_empty_scope_guard": 4,
     "scope_preview": 4,
     "title_exclusion_funnel": 8,
 }
@@ -19,6 +20,7 @@ GATED = {
     "lake_build",
     "lake_build_worldwide",
     "lake_daily_run",
+    "lake_rebuild_other_scope",
     "movies_by_status",
     "movies_crew_names",
     "movies_finances",
@@ -32,7 +34,7 @@ GATED = {
 @pytest.fixture(scope="module")
 def runs(request, spark, empty_dir):
     def run(name):
-        return all_queries()[name](spark.newSession(), empty_dir).collect()
+        return all_queries()[name](spark.newSession(), empty_dir).drop("run_no").collect()
 
     with started_ahead(request, run) as outcomes:
         yield outcomes

@@ -112,7 +112,7 @@ def test_communities_of_the_sample_are_modular_and_within_networks(spark, sample
     assert modularity(teams_of(links), {person: label for person, label, _ in rows}) > 0.6
 
 
-@pytest.mark.parametrize("prolific_above", [1, 12, 1000])
+@pytest.mark.parametrize("prolific_above", [1, 6, 12, 1000])
 def test_similar_crews_are_exact_wherever_prolific_begins(spark, prolific_above):
     random, links = Random(4), []
     for movie in range(120):

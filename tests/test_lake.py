@@ -185,13 +185,17 @@ def test_a_movie_is_an_entry_in_each_of_its_regions(worldwide):
     assert entries == [(1, "tt3", "US"), (2, "tt1", "GB"), (3, "tt1", "US")]
 
 
+def test_reports_do_not_sort_all_entries(worldwide):
+    plan = final_plan(reports.top_voted(worldwide, k=2))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 def test_scoped_reports_read_only_their_partitions(worldwide, tmp_path):
     lake = copy_of(worldwide, tmp_path)
     for path in Path(lake.path, "movies_ratings", "region=US").rglob("*.parquet"):
         path.write_bytes(b"not readable as Parquet")
 
-    report = reports.top_voted(lake, Scope(region="GB"))
-    assert "TakeOrderedAndProject" in final_plan(report)
+    assert rows_of(reports.top_voted(lake, Scope(region="GB")), "imdb_title_id") == {("tt1",): 1}
     assert rows_of(reports.ratings_by_year(lake, "GB", 2012, 2021)) == {(2021, 2, 1, 900, 7.5): 1}
 
 
@@ -222,19 +226,22 @@ def test_a_rebuild_leaves_nothing_of_another_scope(spark, raw_dir, built, worldw
     assert contents(lake) == contents(built)
 
 
-def test_a_stopped_build_resumes_without_redoing_or_trusting(spark, raw_dir, built, tmp_path):
+@pytest.mark.parametrize(
+    "unfinished", [["movies_ratings"], ["movies_principal_crew", "movies_crew_names"]]
+)
+def test_a_stopped_build_redoes_only_the_unfinished(spark, raw_dir, built, tmp_path, unfinished):
     lake = Lake(spark, str(tmp_path))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
-        stop_while_writing(patch, "movies_ratings")
+        stop_while_writing(patch, unfinished[0])
         build_lake(spark, raw_dir, lake.path, AWARD_SCOPE)
     assert not lake.journal.current().finished
     with pytest.raises(IncompleteTableError):
-        reports.top_voted(lake)
+        lake.read(unfinished[0])
 
     titles = file_states(tmp_path / "movies_titles")
     build_lake(spark, raw_dir, lake.path, AWARD_SCOPE, resume=True)
     second = {name for name in TABLES if lake.journal.completed_in(name) == 2}
-    assert second == {"movies_ratings", "movies_crew_names"}
+    assert second == set(unfinished)
     assert file_states(tmp_path / "movies_titles") == titles
     assert lake.journal.current().finished
     assert contents(lake) == contents(built)
@@ -242,7 +249,8 @@ def test_a_stopped_build_resumes_without_redoing_or_trusting(spark, raw_dir, bui
 
 def test_a_cut_off_journal_record_is_not_trusted(built, tmp_path):
     lake = copy_of(built, tmp_path)
-    Path(lake.journal.folder, "movies_titles.json").write_text('{"build_id": "')
+    for record in ("build.json", "movies_titles.json"):
+        Path(lake.journal.folder, record).write_text('{"')
     assert set(TABLES) - set(lake.readable_tables()) == {"movies_titles"}
 
 

@@ -54,11 +54,14 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert rows_of(split) == rows_of(plain)
 
 
-def test_left_join_many_splits_a_hot_key_on_the_right(small_cluster, skewed):
-    keys = small_cluster.range(1100).toDF("key")
-    joined = joins.left_join_many(keys, skewed, "key")
-    assert "skew=true" in final_plan(joined.agg(F.max("value")))
-    assert rows_of(joined) == rows_of(keys.join(skewed, "key", "left"))
+@pytest.mark.parametrize("value", ["value", "7"])
+def test_left_join_many_spreads_a_hot_key_on_the_right(small_cluster, skewed, value):
+    keys, right = small_cluster.range(1100).toDF("key"), skewed.withColumn("value", F.expr(value))
+    joined = joins.left_join_many(keys, right, "key", rows_per_shard=1000)
+    assert rows_of(joined) == rows_of(keys.join(right, "key", "left"))
+
+    per_task = rows_of(joined.select("key", F.spark_partition_id()))
+    assert max(per_task.values()) <= 20_000 / 2
 
 
 def test_joins_keep_repeats_and_never_match_nulls(spark):

@@ -64,14 +64,16 @@ def test_untyped_dump_keeps_the_null_marker(spark, tmp_path):
 @pytest.mark.parametrize("name", DUMPS)
 def test_dumps_survive_writing_and_reading(spark, awkward_dir, tmp_path, name):
     rows = Catalogue(spark, awkward_dir).table(name)
-    dumps.write_dump(rows, str(tmp_path))
-    assert rows_of(dumps.read_dump(spark, str(tmp_path), INPUT_SCHEMAS[name])) == rows_of(rows)
+    path = str(tmp_path / "dump")
+    dumps.write_dump(rows, path)
+    assert rows_of(dumps.read_dump(spark, path, INPUT_SCHEMAS[name])) == rows_of(rows)
 
 
 def test_control_characters_survive_in_dumps(spark, tmp_path):
     rows = pairs(spark, *[(text, 1) for text in ["#a", "\0a", "a\0", "\\\0", '""', " ", "\x1f"]])
-    dumps.write_dump(rows, str(tmp_path))
-    assert rows_of(dumps.read_dump(spark, str(tmp_path), PAIRS)) == rows_of(rows)
+    path = str(tmp_path / "dump")
+    dumps.write_dump(rows, path)
+    assert rows_of(dumps.read_dump(spark, path, PAIRS)) == rows_of(rows)
 
 
 def test_dump_lines_are_numbered_in_file_order(spark, tmp_path):
@@ -110,6 +112,13 @@ def test_replace_ignores_the_sessions_overwrite_mode(spark, tmp_path):
         assert set(rows_of(table.replace(pairs(spark, ("c", 3))).read())) == {("c", 3)}
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_pending(spark, tmp_path):
+    pending = tmp_path / "_temporary" / "0" / "task_202205020700_0001_m_000000"
+    pairs(spark, ("a", 1)).write.parquet(str(pending))
+    table = ParquetTable(spark, str(tmp_path), Layout(PAIRS))
+    assert rows_of(table.append(pairs(spark, ("a", 1))).read()) == {("a", 1): 1}
+
+
 def test_rows_must_have_all_declared_columns(spark, tmp_path):
     with pytest.raises(ValueError, match="value"):
         ParquetTable(spark, str(tmp_path), Layout(PAIRS)).replace(pairs(spark).drop("value"))
