@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinolake.operators.joins import distinct_keys, skew_join
@@ -61,7 +61,7 @@ def communities(crew: DataFrame, passes: int = 5) -> DataFrame:
             .groupBy(NAME_ID)
             .agg(
                 F.sum(F.col("colleagues").cast("double")).alias("links"),
-                F.min_by(TITLE_ID, F.xxhash64(TITLE_ID)).alias("label"),
+                F.min(F.xxhash64(TITLE_ID)).alias("label"),
             )
         )
         all_links = labels.agg(F.sum("links")).first()[0]
@@ -71,18 +71,16 @@ def communities(crew: DataFrame, passes: int = 5) -> DataFrame:
 
 
 def _move(crew: DataFrame, labels: DataFrame, all_links: float) -> DataFrame:
+    """One pass. ``links`` counts a person's colleagues, once for each movie shared with them."""
     members = skew_join(crew, labels, NAME_ID)
     present = members.groupBy(TITLE_ID, "label").count()
     majority = present.groupBy(TITLE_ID).agg(
-        F.max(F.struct("count", F.xxhash64("label"), "label")).alias("majority")
+        _best("label", F.col("count")).alias("proposal"), F.max("count").alias("support")
     )
     stay = F.struct(F.col("label").alias("option"), (F.col("count") - 1).alias("shared"))
-    follow = F.struct(
-        F.col("majority.label").alias("option"), F.col("majority.count").alias("shared")
-    )
-    options = F.when(F.col("majority.label") == F.col("label"), F.array(stay)).otherwise(
-        F.array(stay, follow)
-    )
+    follow = F.struct(F.col("proposal").alias("option"), F.col("support").alias("shared"))
+    agrees = F.col("proposal") == F.col("label")
+    options = F.when(agrees, F.array(stay)).otherwise(F.array(stay, follow))
     ties = (
         skew_join(members, skew_join(present, majority, TITLE_ID), [TITLE_ID, "label"])
         .select(NAME_ID, "links", "label", F.inline(options))
@@ -97,10 +95,15 @@ def _move(crew: DataFrame, labels: DataFrame, all_links: float) -> DataFrame:
     return (
         skew_join(ties, volumes, "option")
         .groupBy(NAME_ID, "links")
-        .agg(F.max(F.struct(gain, staying, "option"))["option"].alias("label"))
+        .agg(_best("option", gain).alias("label"))
     )
 
 
+def _best(label: str, score: Column) -> Column:
+    """Aggregate: the label with the highest score. Ties go by a lot that is fixed per label."""
+    return F.max_by(label, score + F.hash(label) * 1e-16)
+
+
 def _name_groups(labels: DataFrame, kind: str) -> DataFrame:
     """Replace arbitrary labels by each group's least member, and add the group's size."""
     labels = materialize(labels, kind)

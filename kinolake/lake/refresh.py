@@ -14,7 +14,7 @@ from kinolake.ingest.ratings import newest_readings
 from kinolake.lake.build import UPSTREAM, TableContents
 from kinolake.lake.layouts import TABLES
 from kinolake.lake.store import IncompleteTableError, Lake
-from kinolake.operators.changes import row_balance
+from kinolake.operators.changes import fingerprint, row_balance
 from kinolake.operators.joins import keep_matching, skew_join
 from kinolake.scope import Scope
 from kinolake.session import run_concurrently
@@ -120,9 +120,10 @@ def _synchronise(lake: Lake, name: str, wanted: DataFrame, scratch: Scratch) ->
 
 def _changes_per_folder(stored: DataFrame, wanted: DataFrame, folder: Column) -> DataFrame:
     surplus = F.col("after") - F.col("before")
+    row = fingerprint(stored.columns).alias("row")
     return (
-        row_balance(stored, wanted)
-        .groupBy(folder)
+        row_balance(stored.select(folder, row), wanted.select(folder, row))
+        .groupBy("folder")
         .agg(
             F.sum("before").alias("before"),
             F.sum("after").alias("after"),

@@ -35,6 +35,13 @@ def newer_than_stored(
     return rows.join(known, list(keys), "left").where(is_newer).select(*rows.columns)
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that stand in for a row when only equality matters, to keep a shuffle narrow."""
+    # Hashing skips nulls, so their positions are hashed as well.
+    parts = [*columns, *[F.isnull(name) for name in columns]]
+    return F.struct(*[F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)])
+
+
 def row_balance(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every distinct row of two tables, with its numbers of copies in ``before`` and ``after``.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,55 +34,58 @@ def top_k_per_group(
     return rows.withColumn("place", place.over(window)).where(F.col("place") <= k)
 
 
-def running_total(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: Column
-) -> DataFrame:
-    """Add ``running``, the weight up to and including each row, and ``total``, its group's weight.
+def number_rows(rows: DataFrame, order: Order) -> DataFrame:
+    """Number all rows from 1 in ``place``, by an order without ties, in a single shuffle.
 
-    ``order`` must tell all rows of a group apart. The rows are cut into ranges of equal size, each
-    range is summed on its own, and only the per-range totals are accumulated across a group. The
-    ranges come from sampling, so they are written down once for both uses.
+    Each range of the sort numbers its own rows, and is then shifted by the sizes of the ranges
+    before it. Ranges come from sampling, so the sorted rows are written down once for both steps.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()),
-        "ranges",
-    ).withColumn("_piece", F.struct("_range", *group))
-    whole_group = Window.partitionBy(*[F.col("_piece")[name] for name in group])
-    up_to_range = whole_group.orderBy("_piece._range")
+    positions = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(positions), "sorted")
+    # One row per shuffle partition, however many rows there are.
+    sizes = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).toArrow().sort_by("_range")
+    range_no, size, first_serial = (column.to_numpy() for column in sizes.columns)
+    first_place = size.cumsum() - size + 1
+    shifts = pa.table({"_range": range_no, "_shift": first_place - first_serial})
+    return ranges.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range").select(
+        (F.col("_serial") + F.col("_shift")).alias("place"), *rows.columns
+    )
+
+
+def value_distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group and distinct value, with the rows ``tied`` on it, those ``at_most`` as
+    great, and the group's ``total``.
+
+    Ties collapse before the shuffle. The values are then cut into ranges of equal size, so that a
+    large group falls into many pieces. Each piece is summed on its own, and only the pieces'
+    totals are accumulated across the group.
+    """
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("tied"))
+    piece = F.struct(*group, F.spark_partition_id().alias("range_no"))
+    pieces = materialize(
+        counts.repartitionByRange(*group, value).withColumn("_piece", piece), "pieces"
+    )
+
+    whole_group = Window.partitionBy(*[f"_piece.{name}" for name in group])
+    earlier = whole_group.orderBy("_piece.range_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranges.groupBy("_piece")
-        .agg(F.sum(weight).alias("_weight"))
+        pieces.groupBy("_piece")
+        .agg(F.sum("tied").alias("size"))
         .select(
             "_piece",
-            (F.sum("_weight").over(up_to_range) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(whole_group).alias("total"),
+            F.zeroifnull(F.sum("size").over(earlier)).alias("_offset"),
+            F.sum("size").over(whole_group).alias("total"),
         )
     )
-    up_to_row = (
-        Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    within_piece = F.sum("tied").over(Window.partitionBy("_piece").orderBy(value))
+    at_most = (F.col("_offset") + F.col("_within")).alias("at_most")
     return (
-        ranges.withColumn("_local", F.sum(weight).over(up_to_row))
+        pieces.withColumn("_within", within_piece)
         .join(offsets, "_piece")
-        .select(*rows.columns, (F.col("_offset") + F.col("_local")).alias("running"), "total")
+        .select(*group, value, "tied", at_most, "total")
     )
 
 
-def number_rows(rows: DataFrame, order: Order) -> DataFrame:
-    """Number all rows from 1 in ``place``, by an order without ties."""
-    numbered = running_total(rows, [], order, F.lit(1))
-    return numbered.select(F.col("running").alias("place"), *rows.columns)
-
-
-def value_distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with the rows ``tied`` on it, those ``at_most`` as
-    great, and the group's ``total``. Ties collapse before the shuffle.
-    """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("tied"))
-    cumulative = running_total(counts, group, [value], F.col("tied"))
-    return cumulative.withColumnRenamed("running", "at_most")
-
-
 def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add the ``at_most`` and ``total`` of :func:`value_distribution` to every row.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinolake.operators import joins, ranking
-from kinolake.operators.changes import latest_per_key, newer_than_stored, row_balance
+from kinolake.operators.changes import fingerprint, latest_per_key, newer_than_stored, row_balance
 from kinolake.operators.checks import EmptyTableError, require_rows
 from kinolake.operators.frequent import frequent_values
 from tests.support import final_plan, rows_of
@@ -140,6 +140,12 @@ def test_row_balance_compares_multisets(spark):
     assert set(rows_of(row_balance(before, after))) == {(1, 2, 1), (None, 1, 1), (2, 0, 1)}
 
 
+def test_fingerprints_tell_apart_where_nulls_and_boundaries_are(spark):
+    values = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc")]
+    rows = spark.createDataFrame(values * 2, "left string, right string")
+    assert rows.select(fingerprint(rows.columns)).distinct().count() == len(values)
+
+
 def test_require_rows_names_the_empty_table(spark):
     require_rows(spark.range(1), "titles")
     with pytest.raises(EmptyTableError, match="titles"):
