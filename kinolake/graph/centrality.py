@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinolake.graph.network import Network, degree
 from kinolake.operators.joins import distinct_keys, keep_matching, skew_join, union_all
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
 from kinolake.sources.scratch import Scratch, materialize
@@ -42,21 +43,15 @@ def influence(crew: DataFrame, passes: int = 10, damping: float = 0.85) -> DataF
     A person's score is split among their movies, and a movie's total among its people. The scores
     start at 1 and always add up to the number of people.
     """
-    movie_count = F.count("*").alias("movie_count")
     with Scratch(crew.sparkSession, "influence") as scratch:
         crew = scratch.materialize(crew)
-        scores = crew.groupBy(NAME_ID).agg(movie_count, F.lit(1.0).alias("influence"))
-        for done in range(passes):
-            if done and done % _PASSES_PER_CHECKPOINT == 0:
-                scores = scratch.materialize(scores)
-            payouts = (
-                skew_join(crew, scores, NAME_ID)
-                .groupBy(TITLE_ID)
-                .agg(F.avg(F.col("influence") / F.col("movie_count")).alias("payout"))
-            )
-            scores = (
-                skew_join(crew, payouts, TITLE_ID)
-                .groupBy(NAME_ID)
-                .agg(movie_count, (1 - damping + damping * F.sum("payout")).alias("influence"))
-            )
-        return materialize(scores, "influence")
+        scores = crew.groupBy(NAME_ID).agg(degree(), F.lit(1.0).alias("influence"))
+        payout = F.avg(F.col("influence") / F.col("degree")).alias("payout")
+        score = (1 - damping + damping * F.sum("payout")).alias("influence")
+        with Network(crew) as network:
+            for done in range(passes):
+                if done and done % _PASSES_PER_CHECKPOINT == 0:
+                    scores = scratch.materialize(scores)
+                payouts = network.from_people(scores).groupBy(TITLE_ID).agg(degree(), payout)
+                scores = network.from_movies(payouts).groupBy(NAME_ID).agg(degree(), score)
+            return materialize(scores.withColumnRenamed("degree", "movie_count"), "influence")

@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinolake.graph.network import Network, degree
 from kinolake.operators.joins import distinct_keys, skew_join
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
 from kinolake.sources.scratch import Scratch, materialize
@@ -50,52 +51,54 @@ def communities(crew: DataFrame, passes: int = 5) -> DataFrame:
 
     This is label propagation that seeks modularity (Barber and Clark, 2009). Everyone starts in
     the circle of one of their movies. In each pass a movie proposes its majority's circle, and
-    each person stays or follows a proposal, whichever gains the most. The gain discounts large
-    circles, which keeps a person who works with everybody from pulling all circles into one.
+    each person follows the proposal that gains the most. The gain discounts large circles, which
+    keeps a person who works with everybody from pulling all circles into one.
     """
     with Scratch(crew.sparkSession, "communities") as scratch:
         crew = scratch.materialize(crew)
-        colleagues = crew.groupBy(TITLE_ID).agg((F.count("*") - 1).alias("colleagues"))
-        labels = scratch.materialize(
-            skew_join(crew, colleagues, TITLE_ID)
-            .groupBy(NAME_ID)
-            .agg(
-                F.sum(F.col("colleagues").cast("double")).alias("links"),
-                F.min(F.xxhash64(TITLE_ID)).alias("label"),
+        with Network(crew) as network:
+            labels = scratch.materialize(
+                network.from_movies(crew.groupBy(TITLE_ID).agg(degree()))
+                .groupBy(NAME_ID)
+                .agg(
+                    F.sum(F.col("degree") - 1.0).alias("ties"),
+                    F.min(F.xxhash64(TITLE_ID)).alias("label"),
+                    degree(),
+                )
             )
+            all_ties = labels.agg(F.sum("ties")).first()[0]
+            for _ in range(passes if all_ties else 0):
+                labels = scratch.materialize(_move(network, labels, all_ties))
+        return _name_groups(labels.select(NAME_ID, "label"), "community")
+
+
+def _move(network: Network, labels: DataFrame, all_ties: float) -> DataFrame:
+    """One pass. ``ties`` counts a person's colleagues, once for each movie shared with them."""
+    proposals = (
+        network.from_people(labels)
+        .groupBy(TITLE_ID, "label")
+        .count()
+        .groupBy(TITLE_ID)
+        .agg(
+            _best("label", F.col("count")).alias("proposal"),
+            F.max("count").alias("support"),
+            F.sum("count").alias("degree"),
         )
-        all_links = labels.agg(F.sum("links")).first()[0]
-        for _ in range(passes if all_links else 0):
-            labels = scratch.materialize(_move(crew, labels, all_links))
-        return _name_groups(labels.drop("links"), "community")
-
-
-def _move(crew: DataFrame, labels: DataFrame, all_links: float) -> DataFrame:
-    """One pass. ``links`` counts a person's colleagues, once for each movie shared with them."""
-    members = skew_join(crew, labels, NAME_ID)
-    present = members.groupBy(TITLE_ID, "label").count()
-    majority = present.groupBy(TITLE_ID).agg(
-        _best("label", F.col("count")).alias("proposal"), F.max("count").alias("support")
     )
-    stay = F.struct(F.col("label").alias("option"), (F.col("count") - 1).alias("shared"))
-    follow = F.struct(F.col("proposal").alias("option"), F.col("support").alias("shared"))
-    agrees = F.col("proposal") == F.col("label")
-    options = F.when(agrees, F.array(stay)).otherwise(F.array(stay, follow))
-    ties = (
-        skew_join(members, skew_join(present, majority, TITLE_ID), [TITLE_ID, "label"])
-        .select(NAME_ID, "links", "label", F.inline(options))
-        .groupBy(NAME_ID, "links", "label", "option")
-        .agg(F.sum("shared").alias("shared"))
+    volumes = labels.groupBy(F.col("label").alias("proposal")).agg(F.sum("ties").alias("volume"))
+    offers = (
+        network.from_movies(skew_join(proposals, volumes, "proposal"))
+        .groupBy(NAME_ID, "proposal", "volume")
+        .agg(F.sum("support").alias("support"), F.count("*").alias("movies"))
     )
-
-    volumes = labels.groupBy(F.col("label").alias("option")).agg(F.sum("links").alias("volume"))
-    staying = F.col("option") == F.col("label")
-    links_of_others = F.col("volume") - F.when(staying, F.col("links")).otherwise(0)
-    gain = F.col("shared") - F.col("links") * links_of_others / all_links
+    # People are no reason for themselves to stay, so they are taken out of their own circle.
+    own = (F.col("proposal") == F.col("label")).cast("int")
+    found = F.col("support") - own * F.col("movies")
+    by_chance = F.col("ties") * (F.col("volume") - own * F.col("ties")) / all_ties
     return (
-        skew_join(ties, volumes, "option")
-        .groupBy(NAME_ID, "links")
-        .agg(_best("option", gain).alias("label"))
+        skew_join(offers, labels, NAME_ID)
+        .groupBy(NAME_ID, "ties", "degree")
+        .agg(_best("proposal", found - by_chance).alias("label"))
     )
 
 

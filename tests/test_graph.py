@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinolake.graph import centrality, groups, queries, similarity
-from tests.support import connect, rows_of
+from kinolake.graph.network import Network, degree
+from tests.support import connect, final_plan, rows_of
 
 CREW_SQL = """
     SELECT DISTINCT tconst, nconst FROM title_principals JOIN title_basics USING (tconst)
@@ -57,6 +59,19 @@ def chain(length):
     return [(f"m{n}", f"p{n + step}") for n in range(length) for step in (0, 1)]
 
 
+def test_a_hot_persons_links_are_spread_and_not_shuffled_again(spark):
+    links = chain(20) + [(f"m{movie}", "star") for movie in range(600)]
+    crew = as_crew(spark, links)
+    with Network(crew, links_per_shard=10) as network:
+        passed = network.from_people(crew.groupBy("imdb_name_id").agg(degree()))
+        above_cached_links = final_plan(passed).split("InMemoryTableScan")[0]
+        per_task = rows_of(passed.select("imdb_name_id", F.spark_partition_id()))
+
+        assert rows_of(passed, *crew.columns) == Counter(links)
+        assert "Exchange" not in above_cached_links
+        assert max(per_task.values()) < 600 or spark.sparkContext.defaultParallelism == 1
+
+
 def test_networks_follow_long_chains_and_keep_loners(spark):
     links = chain(150) + [("solo1", "alone"), ("solo2", "alone"), ("duo", "a"), ("duo", "b")]
     assert rows_of(groups.networks(as_crew(spark, links))) == networks_of(links)
