@@ -123,6 +123,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
 
 
 def year(setting: str) -> int | None:
+    """The type of ``--year``: a number, or blank."""
     return Scope(year=setting).year
 
 

@@ -34,6 +34,7 @@ _LENIENT_FIELDS = ", ".join(
 
 
 def document_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored film documents. Rows of the initial load have no time and no file name."""
     return VersionedTable(spark, path, STORED_DOCUMENT, key=["id"])
 
 

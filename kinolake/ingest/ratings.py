@@ -14,15 +14,16 @@ from kinolake.sources.versioned import VersionedTable
 
 LATE_AFTER = timedelta(hours=24)
 
-# A rating that came from the dump has no time and no update id.
 STORED_RATING = schema(*TITLE_RATINGS, observed_at=TIMESTAMP, update_id=BIGINT)
 
 
 def rating_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored ratings. Those that came from the dump have no time and no update id."""
     return VersionedTable(spark, path, STORED_RATING, key=["tconst"])
 
 
 def is_late() -> Column:
+    """True for an update that took longer than :data:`LATE_AFTER` to arrive."""
     return F.col("received_at") > shifted("observed_at", LATE_AFTER)
 
 

@@ -21,6 +21,7 @@ _NUMBER = r"\A[0-9]{1,9}\z"
 
 
 def title_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The stored titles, as of the last dump that was merged."""
     return VersionedTable(spark, path, TITLE_BASICS, key=["tconst"])
 
 

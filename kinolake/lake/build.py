@@ -118,6 +118,7 @@ class TableContents:
         require_rows(kept, f"movies_titles for {self._scope}")
 
     def of(self, name: str) -> DataFrame:
+        """The plan of a table. The tables upstream of it must have been stored by now."""
         source = self._inputs.get(name)
         stored = {upstream: self._read_once(upstream) for upstream in UPSTREAM[name]}
         titles, documents = stored.get("movies_titles"), stored.get("tmdb_movies")

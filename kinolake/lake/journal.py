@@ -23,6 +23,8 @@ class Build:
 
 @dataclass(frozen=True)
 class TableRecord:
+    """The attempt that last wrote to a table, and whether it got to the end."""
+
     build_id: str
     attempt: int
     complete: bool

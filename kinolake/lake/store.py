@@ -31,6 +31,7 @@ class Lake:
         self.journal = Journal(spark, f"{self.path}/_journal")
 
     def table(self, name: str) -> ParquetTable:
+        """A table's folder, whatever state the journal says it is in."""
         return ParquetTable(self.spark, f"{self.path}/{name}", LAYOUTS[name])
 
     def is_complete(self, name: str) -> bool:
@@ -46,6 +47,7 @@ class Lake:
         return [name for name in TABLES if self.is_readable(name)]
 
     def read(self, name: str) -> DataFrame:
+        """A table's rows. Raises :class:`IncompleteTableError` rather than return some of them."""
         if not self.is_readable(name):
             raise IncompleteTableError(f"{name} in {self.path} is missing or incomplete")
         return self.table(name).read()
@@ -65,8 +67,12 @@ class Lake:
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL on the readable tables. ``parameters`` fill markers such as ``:region``."""
-        for name in self.readable_tables():
-            self.view(name)
+        for name in TABLES:
+            if self.is_readable(name):
+                self.view(name)
+            else:
+                # A view left by another lake must not stand in for a missing table.
+                self.spark.catalog.dropTempView(name)
         return self.spark.sql(statement, args=parameters)
 
     def status(self) -> DataFrame:

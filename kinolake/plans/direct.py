@@ -10,19 +10,23 @@ from kinolake.sources.catalogue import Catalogue
 
 
 def title_dimension(catalogue: Catalogue, scope: Scope = WORLDWIDE) -> DataFrame:
+    """The rows of ``movies_titles``."""
     titles = star_schema.local_titles(catalogue.movies(), catalogue.akas(), scope)
     return star_schema.movies_titles(titles, scope)
 
 
 def document_fields(catalogue: Catalogue) -> DataFrame:
+    """The rows of ``tmdb_movies``."""
     return star_schema.tmdb_movies(catalogue.table("tmdb_raw"))
 
 
 def ratings_fact(catalogue: Catalogue, scope: Scope = WORLDWIDE) -> DataFrame:
+    """The rows of ``movies_ratings``."""
     titles = title_dimension(catalogue, scope)
     return star_schema.movies_ratings(titles, catalogue.ratings(), document_fields(catalogue))
 
 
 def finance_fact(catalogue: Catalogue, scope: Scope = WORLDWIDE) -> DataFrame:
+    """The rows of ``movies_finances``."""
     titles = title_dimension(catalogue, scope)
     return star_schema.movies_finances(titles, document_fields(catalogue))

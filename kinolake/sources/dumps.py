@@ -1,7 +1,8 @@
 r"""Catalogue dumps: gzipped, tab-separated UTF-8 with a header, ``\N`` for null and no quoting.
 
 A dump is one file or a folder of parts that share a header. Gzip cannot be split, so each file is
-read by one task and very large dumps should be delivered in parts.
+unpacked by one task. The lines of a large single file are then parsed by many, but very large
+dumps should be delivered in parts.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from kinolake.sources import files
 from kinolake.sources.schemas import STRING
 
 NULL_MARKER = "\\N"
@@ -18,6 +20,7 @@ NULL_MARKER = "\\N"
 # character (NUL, if none is given), so it gets the one that no field can contain: a line break.
 _NO_QUOTING = "\r"
 _LAYOUT = {"sep": "\t", "header": "true", "quote": _NO_QUOTING, "encoding": "UTF-8"}
+_LINES_PER_BLOCK = 4096
 
 
 class MissingColumnError(ValueError):
@@ -30,7 +33,12 @@ def read_dump_untyped(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dump(
-    spark: SparkSession, path: str, schema: StructType, *, quoted: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    *,
+    quoted: bool = False,
+    large_file_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """The columns of ``schema``, found in the header by name, whatever their order or case.
 
@@ -45,20 +53,25 @@ def read_dump(
         raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
 
     types = {field.name.lower(): field.dataType for field in schema}
-    in_file_order = [StructField(name, types.get(name.lower(), STRING)) for name in header]
-    rows = (
-        spark.read.options(**layout, nullValue=NULL_MARKER, enforceSchema=False)
-        .schema(StructType(in_file_order))
-        .csv(path)
-    )
+    columns = StructType([StructField(name, types.get(name.lower(), STRING)) for name in header])
+    options = {**layout, "nullValue": NULL_MARKER}
+    if files.file_bytes(spark, path) > large_file_bytes:
+        rows = _parse_lines(read_dump_lines(spark, path), columns, options)
+    else:
+        rows = spark.read.options(**options, enforceSchema=False).schema(columns).csv(path)
     return rows.select(*[F.col(spelling[name.lower()]).alias(name) for name in schema.names])
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of one dump file. ``line_no`` rises in file order and may have gaps."""
-    return spark.read.text(path).select(
+    """The unparsed lines of one dump file, dealt out in blocks so that many tasks can parse them.
+
+    ``line_no`` starts at 1, rises in file order and may have gaps.
+    """
+    lines = spark.read.text(path).select(
         (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line_text")
     )
+    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
+    return lines.withColumn("block", block).hint("rebalance", "block").drop("block")
 
 
 def write_dump(rows: DataFrame, path: str) -> None:
@@ -71,3 +84,9 @@ def write_dump(rows: DataFrame, path: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     ).csv(path)
+
+
+def _parse_lines(lines: DataFrame, columns: StructType, options: dict[str, str]) -> DataFrame:
+    body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    # A generator keeps later filters, and with them the parsing, from moving below the shuffle.
+    return body.select(F.inline(F.array(F.from_csv("line_text", columns.toDDL(), options))))

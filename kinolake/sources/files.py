@@ -15,6 +15,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
+def file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a single file; 0 for a folder or a pattern."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder; 0 if it is missing."""
     system, location = _resolve(spark, path)

@@ -4,6 +4,7 @@ The catalogue, with its truncated document and its damaged dump line, is made up
 """
 
 import json
+import re
 from collections import Counter
 from pathlib import Path
 from shutil import copytree
@@ -18,6 +19,7 @@ from kinolake.lake.layouts import TABLES
 from kinolake.lake.refresh import refresh_ratings, run_daily
 from kinolake.lake.store import IncompleteTableError, Lake
 from kinolake.operators.checks import EmptyTableError
+from kinolake.registry import all_queries
 from kinolake.sources.catalogue import BUILD_INPUTS, RAW_PATHS, Catalogue
 from kinolake.sources.dumps import MissingColumnError
 from kinolake.sources.tables import ParquetTable
@@ -351,3 +353,8 @@ def test_wrong_query_arguments_are_refused_before_spark_starts(words):
 def test_queries_are_listed_with_their_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert "The award report" in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == all_queries().keys()

@@ -13,7 +13,7 @@ from kinolake.sources.catalogue import DUMPS, Catalogue
 from kinolake.sources.schemas import INPUT_SCHEMAS, INT, STRING, TITLE_RATINGS, schema
 from kinolake.sources.tables import Layout, ParquetTable
 from kinolake.sources.versioned import VersionedTable
-from tests.support import file_states, rows_of, write_gzip
+from tests.support import file_states, final_plan, rows_of, write_gzip
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 PAIRS = schema(key=STRING, value=INT)
@@ -35,6 +35,14 @@ def test_dump_columns_are_bound_by_header_name(spark, tmp_path):
     assert set(rows_of(rows)) == {("tt1", 7.5, 12), ("tt2", None, None)}
 
 
+def test_a_large_dump_file_is_parsed_after_a_shuffle_with_the_same_result(spark, tmp_path):
+    lines = ['"Open\t1', "\\N\t\\N", "", "short", "a\t2\textra", " #b\\\tmany", "\0c\t3", "\t4"]
+    path = write_gzip(tmp_path / "a.tsv.gz", "Key\tvalue", *lines * 1000)
+    spread = dumps.read_dump(spark, path, PAIRS, large_file_bytes=0)
+    assert rows_of(spread) == rows_of(dumps.read_dump(spark, path, PAIRS))
+    assert "from_csv" not in final_plan(spread.where("value > 1")).split("Exchange")[-1]
+
+
 def test_missing_dump_column_is_reported(spark, tmp_path):
     path = write_gzip(tmp_path / "ratings.tsv.gz", "tconst\taverageRating", "tt1\t7.5")
     with pytest.raises(dumps.MissingColumnError, match="numvotes"):
