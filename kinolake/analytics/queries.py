@@ -20,7 +20,7 @@ from kinolake.analytics import (
 from kinolake.plans.movie_facts import contenders
 from kinolake.scope import AWARD_SCOPE, WORLDWIDE, Scope
 from kinolake.sources.catalogue import Catalogue
-from kinolake.sources.scratch import new_folder
+from kinolake.sources.scratch import output_folder
 from kinolake.sources.tables import Layout, ParquetTable
 
 # Ten rows per year are too few for a folder of their own, so years are only sorted.
@@ -220,5 +220,5 @@ def _publish(
     rows: DataFrame, name: str, output_dir: str | None, **layout: tuple[str, ...]
 ) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+    path = output_folder(spark, output_dir, name)
     return ParquetTable(spark, path, Layout(rows.schema, **layout)).replace(rows).read()

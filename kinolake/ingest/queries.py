@@ -1,4 +1,7 @@
-"""Trial runs of the deliveries in ``data_dir``, against stored tables in a new scratch folder."""
+"""Trial runs of the deliveries in ``data_dir``, against stored tables in a new scratch folder.
+
+The daily run applies the same merges for good. The two plain loads can be kept in ``output_dir``.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kinolake.ingest import crawl, ratings, title_dump
 from kinolake.sources.catalogue import Catalogue
 from kinolake.sources.schemas import DOCUMENT
-from kinolake.sources.scratch import new_folder
+from kinolake.sources.scratch import new_folder, output_folder
 
 
-def title_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_dump_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every line of the next title dump, typed or with the reason why it was set aside."""
-    folder = new_folder(spark, "title-dump")
+    folder = output_folder(spark, output_dir, "title_dump")
     lines = Catalogue(spark, data_dir).table("title_dump_lines")
     return title_dump.ingest(lines, f"{folder}/titles", f"{folder}/quarantine").drop("line_text")
 
@@ -25,9 +30,12 @@ def title_dump_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_dump.merge(table, title_dump.parse_lines(catalogue.table("title_dump_lines")))
 
 
-def tmdb_files_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def tmdb_files_compact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The crawl as one typed table that accounts for every file."""
-    return crawl.compact(Catalogue(spark, data_dir).table("tmdb_files"), new_folder(spark, "crawl"))
+    files = Catalogue(spark, data_dir).table("tmdb_files")
+    return crawl.compact(files, output_folder(spark, output_dir, "compacted_crawl"))
 
 
 def tmdb_documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

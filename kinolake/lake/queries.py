@@ -24,7 +24,7 @@ from kinolake.plans.movie_facts import contenders, kept_movies, most_voted_first
 from kinolake.scope import AWARD_SCOPE, WORLDWIDE, Scope
 from kinolake.sources.catalogue import Catalogue
 from kinolake.sources.schemas import BIGINT, BOOLEAN, INT, TITLE_ID, schema
-from kinolake.sources.scratch import new_folder
+from kinolake.sources.scratch import new_folder, output_folder
 from kinolake.sources.tables import ParquetTable, literal_table
 
 # Two sound settings, and between them a mistyped year and an attempt at SQL injection.
@@ -81,7 +81,7 @@ def lake_audit(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -
 
 
 def movies_titles(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
-    """The stored title dimension."""
+    """The title dimension: the distinct English titles of the movies of one year and region."""
     return _stored(spark, data_dir, scope, "movies_titles")
 
 
@@ -93,29 +93,29 @@ def tmdb_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def movies_titles_details(
     spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE
 ) -> DataFrame:
-    """The stored details dimension."""
+    """The details dimension: every local title in scope with its movie's attributes and plot."""
     return _stored(spark, data_dir, scope, "movies_titles_details")
 
 
 def movies_ratings(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
-    """The stored ratings fact."""
+    """The ratings fact: the votes and average ratings of both sources beside each kept title."""
     return _stored(spark, data_dir, scope, "movies_ratings")
 
 
 def movies_finances(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
-    """The stored finance fact."""
+    """The finance fact: revenue and budget beside each kept title."""
     return _stored(spark, data_dir, scope, "movies_finances")
 
 
 def movies_principal_crew(
     spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE
 ) -> DataFrame:
-    """The stored credits dimension."""
+    """The credits dimension: the principal cast and crew of the kept movies."""
     return _stored(spark, data_dir, scope, "movies_principal_crew")
 
 
 def movies_crew_names(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
-    """The stored people dimension."""
+    """The people dimension: everyone who is credited on a kept movie."""
     return _stored(spark, data_dir, scope, "movies_crew_names")
 
 
@@ -136,20 +136,26 @@ def people_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credits_folder_per_kept_movie(
-    spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE
+    spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE, output_dir: str | None = None
 ) -> DataFrame:
     """The credits dimension, stored in one folder per movie for tools that expect it so."""
     catalogue = Catalogue(spark, data_dir)
-    return _credit_folders(catalogue, kept_movies(catalogue.movies(), catalogue.akas(), scope))
+    kept = kept_movies(catalogue.movies(), catalogue.akas(), scope)
+    return _credit_folders(catalogue, kept, output_folder(spark, output_dir, "credits"))
 
 
 def credits_folder_per_movie(
-    spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE, longlist: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = AWARD_SCOPE,
+    output_dir: str | None = None,
+    k: int = 50,
 ) -> DataFrame:
-    """The jury's handout: a folder of credits for each of the most-voted movies in scope."""
+    """The jury's handout: a folder of credits for each of the fifty most-voted movies in scope."""
     catalogue = Catalogue(spark, data_dir)
     field = contenders(catalogue.movies(), catalogue.akas(), catalogue.ratings(), scope)
-    return _credit_folders(catalogue, top_k(field, most_voted_first(), longlist))
+    longlist = top_k(field, most_voted_first(), k)
+    return _credit_folders(catalogue, longlist, output_folder(spark, output_dir, "longlist"))
 
 
 def top_voted_movies(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
@@ -224,7 +230,6 @@ def _stored(spark: SparkSession, data_dir: str, scope: Scope, table: str) -> Dat
     return _trial(spark, data_dir, scope, table).read(table)
 
 
-def _credit_folders(catalogue: Catalogue, movies: DataFrame) -> DataFrame:
-    spark = catalogue.spark
-    table = ParquetTable(spark, new_folder(spark, "credits"), CREDITS_FOLDER_PER_MOVIE)
+def _credit_folders(catalogue: Catalogue, movies: DataFrame, path: str) -> DataFrame:
+    table = ParquetTable(catalogue.spark, path, CREDITS_FOLDER_PER_MOVIE)
     return table.replace(keep_matching(catalogue.credits(), movies, TITLE_ID)).read()

@@ -12,13 +12,16 @@ from kinolake.sources.schemas import DOCUMENT
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_documents(spark: SparkSession, folder: str, schema: StructType = DOCUMENT) -> DataFrame:
+def read_documents(
+    spark: SparkSession, folder: str, schema: StructType = DOCUMENT, mode: str = "PERMISSIVE"
+) -> DataFrame:
     """One row per document. A file holds one document or an array of them.
 
-    An unreadable file becomes a row of nulls. The declared schema spares a pass over every file.
+    An unreadable file becomes a row of nulls, unless ``mode`` is ``DROPMALFORMED`` or ``FAILFAST``.
+    The declared schema spares a pass over every file.
     """
     return spark.read.json(
-        folder, schema, multiLine=True, encoding="UTF-8", recursiveFileLookup=True
+        folder, schema, mode=mode, multiLine=True, encoding="UTF-8", recursiveFileLookup=True
     )
 
 

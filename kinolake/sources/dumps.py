@@ -32,6 +32,11 @@ def read_dump_untyped(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_LAYOUT).csv(path).fillna("")
 
 
+def read_dump_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """A dump that has no declared schema yet. Guessing the types costs an extra pass over it."""
+    return spark.read.options(**_LAYOUT, nullValue=NULL_MARKER, inferSchema=True).csv(path)
+
+
 def read_dump(
     spark: SparkSession,
     path: str,

@@ -25,6 +25,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{folders[root].path}/{_unique(label)}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """A result's own folder below ``output_dir``, or a new scratch folder if none is given."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, and return them as a table without lineage."""
     return _write_and_read(rows.sparkSession, rows, new_folder(rows.sparkSession, label))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinolake.functions.dates import utc_date
 from kinolake.ingest.ratings import is_late, newest_readings
+from kinolake.operators.joins import distinct_keys
 from kinolake.operators.ranking import top_k_per_group
 from kinolake.plans.movie_facts import most_voted_first
 from kinolake.sources.schemas import (
@@ -66,8 +67,11 @@ class RatingLog(StreamJob):
     def land(self, batch: DataFrame) -> list[date]:
         """Append the prepared updates that are new, and return all days that the batch touches."""
         days = [day for (day,) in batch.select("observed_date").distinct().collect()]
+        ids = distinct_keys(batch, "update_id")
+        # Asked this way, a small batch is looked up in the log without shuffling the log.
+        redelivered = self.read_days(days).join(ids, "update_id", "left_semi")
         arrivals = batch.dropDuplicates(["update_id"])
-        self._table.append(arrivals.join(self.read_days(days), "update_id", "left_anti"))
+        self._table.append(arrivals.join(redelivered, "update_id", "left_anti"))
         return days
 
     def read(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -62,6 +63,12 @@ def test_quotes_are_plain_text_unless_asked_for(spark, tmp_path):
     assert ("Closed", 2) in rows_of(dumps.read_dump(spark, path, PAIRS, quoted=True))
 
 
+def test_types_can_be_inferred_past_null_markers(spark, tmp_path):
+    path = write_gzip(tmp_path / "a.tsv.gz", "key\tvalue", "a\t\\N", "\\N\t7")
+    rows = dumps.read_dump_inferred(spark, path)
+    assert (rows.schema, rows.collect()) == (PAIRS, [("a", None), (None, 7)])
+
+
 def test_untyped_dump_keeps_the_null_marker(spark, tmp_path):
     path = write_gzip(tmp_path / "a.tsv.gz", "key\tValue", " a\\b \t\\N", "#c\t007")
     rows = dumps.read_dump_untyped(spark, path)
@@ -101,6 +108,20 @@ def test_unreadable_documents_become_null_rows(spark, tmp_path):
     assert rows == {(1, "a\nb", 2**33): 1, (2, None, None): 2, (None, None, None): len(whole) - 1}
 
 
+def test_unreadable_documents_can_stop_the_job(spark, tmp_path):
+    (tmp_path / "cut.json").write_text('{"id": 1,')
+    with pytest.raises(JOB_FAILURE):
+        documents.read_documents(spark, str(tmp_path), mode="FAILFAST").collect()
+
+
+def test_each_file_of_a_sorted_table_covers_its_own_range(spark, tmp_path):
+    rows = spark.range(40_000).selectExpr("md5(string(id)) AS key", "1 AS value")
+    ParquetTable(spark, str(tmp_path), Layout(PAIRS, sort_by=("key",))).replace(rows)
+    parts = sorted(tmp_path.glob("*.parquet"))
+    keys = [key for part in parts for key in pq.read_table(part)["key"].to_pylist()]
+    assert len(parts) > 1 and len(keys) == 40_000 and keys == sorted(keys)
+
+
 def test_partition_values_keep_their_types_and_nulls(spark, tmp_path):
     rows = pairs(spark, ("NA", 1), ("007", 2), ("a/b=c", 3), (None, 4))
     table = ParquetTable(spark, str(tmp_path), Layout(PAIRS, partition_by=("key",)))
