@@ -97,17 +97,18 @@ def repeated_roles(movies: DataFrame, credits: DataFrame) -> DataFrame:
 
 def resolve_known_for(people: DataFrame, titles: DataFrame, credits: DataFrame) -> DataFrame:
     """One row per entry of a person's known-for list, checked against titles and credits."""
-    items = F.split("known_for_titles", ",")
+    items = F.posexplode(F.split("known_for_titles", ",")).alias("index", TITLE_ID)
+    credited = credits.groupBy(NAME_ID, TITLE_ID).agg(F.lit(True).alias("credited"))
     entries = (
-        people.select(NAME_ID, items.alias("items"))
-        .withColumn(TITLE_ID, F.explode(F.array_distinct(F.array_remove("items", ""))))
-        .withColumn("list_place", F.array_position("items", F.col(TITLE_ID)).cast("int"))
+        people.select(NAME_ID, items)
+        .where(F.col(TITLE_ID) != "")
+        .groupBy(NAME_ID, TITLE_ID)
+        .agg((F.min("index") + 1).alias("list_place"))
+        .join(credited, [NAME_ID, TITLE_ID], "left")
     )
     details = ("primary_title", "title_type")
-    credited = credits.select(NAME_ID, TITLE_ID).distinct().withColumn("credited", F.lit(True))
     return (
         skew_join(entries, titles.withColumn("listed", F.lit(True)), TITLE_ID, "left")
-        .join(credited, [NAME_ID, TITLE_ID], "left")
         .select(NAME_ID, TITLE_ID, "list_place", "listed", *details, "credited")
         .fillna(False)
     )

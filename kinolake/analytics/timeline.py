@@ -12,7 +12,6 @@ from kinolake.operators.changes import latest_per_key
 from kinolake.operators.ranking import top_k_per_group
 from kinolake.plans.movie_facts import most_voted_first
 from kinolake.sources.schemas import READING_VERSION, TITLE_ID
-from kinolake.sources.scratch import materialize
 
 
 def rating_versions(updates: DataFrame) -> DataFrame:
@@ -73,11 +72,10 @@ def daily_leaders(
     votes hold for a span of run dates, and only the best ``k`` movies with the same span can ever
     place. Just those are laid out day by day, instead of every movie on every day.
     """
-    run_dates = materialize(
-        updates.select(utc_date("received_at").alias("run_date")).distinct(), "run-dates"
-    )
-    extremes = run_dates.agg(F.min("run_date"), F.max("run_date")).first()
-    first_run, last_run = (F.lit(day).cast("date") for day in extremes)
+    # One value per calendar day, however long the feed is.
+    days = [day for (day,) in updates.select(utc_date("received_at")).distinct().collect()]
+    run_dates = F.lit(days).cast("array<date>")
+    first_run, last_run = F.array_min(run_dates), F.array_max(run_dates)
 
     votes = F.col("imdb_total_votes").alias("votes")
     first_seen = F.date_add(utc_date(shifted("received_at", -run_time)), 1)
@@ -102,11 +100,9 @@ def daily_leaders(
         )
         .where(F.col("votes").isNotNull() & (F.col("since") <= F.col("until")))
     )
-    standings = (
-        top_k_per_group(spans, ["since", "until"], most_voted_first("votes"), k)
-        .select(F.explode(F.sequence("since", "until")).alias("run_date"), TITLE_ID, "votes")
-        .join(run_dates, "run_date", "left_semi")
-    )
+    finalists = top_k_per_group(spans, ["since", "until"], most_voted_first("votes"), k)
+    covered = F.filter(run_dates, lambda day: day.between(F.col("since"), F.col("until")))
+    standings = finalists.select(F.explode(covered).alias("run_date"), TITLE_ID, "votes")
     return top_k_per_group(standings, ["run_date"], most_voted_first("votes"), k).select(
         "run_date", "place", TITLE_ID, "votes"
     )

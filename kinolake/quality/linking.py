@@ -7,6 +7,8 @@ Each pattern keeps only its best movie, so popular titles never multiply into pa
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,16 +88,18 @@ def _worth_comparing(names: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def _with_patterns(names: DataFrame, *edits) -> DataFrame:
+def _with_patterns(names: DataFrame, *edits: Callable[[Column], Column]) -> DataFrame:
     """One row per name and pattern: the name itself, and each of ``edits`` at every position."""
-    position = F.col("position")
+    position, pattern = F.col("position"), F.col("pattern")
     patterns = F.when(position == 0, F.array("name")).otherwise(
         F.array(*[edit(position) for edit in edits])
     )
     return (
         names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("name") + 1)))
         .withColumns({"pattern": F.explode(patterns), "edits": (position > 0).cast("int")})
-        .where(F.col("pattern").isNotNull())
+        .where(pattern.isNotNull())
+        # A long name has many patterns, so they travel as digests.
+        .withColumn("pattern", F.when(F.length(pattern) >= 32, F.md5(pattern)).otherwise(pattern))
     )
 
 

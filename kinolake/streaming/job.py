@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kinolake.session import session_settings
+from kinolake.session import run_concurrently, session_settings
 from kinolake.sources.scratch import Scratch
 
 # State has a row for every title or film, which is more than an executor's heap should hold.
@@ -65,3 +67,16 @@ class StreamJob(ABC):
         # again, and on the job's own session, where adaptive execution can split hot keys.
         with Scratch(self.spark, "batch") as scratch:
             self.apply(scratch.materialize(batch), batch_id)
+
+
+def run_together(jobs: Sequence[StreamJob], feed: DataFrame, every: str | None = None) -> None:
+    """Run several jobs on one feed. If one of them fails, none goes on running unnoticed."""
+    streams = [job.start(feed, every) for job in jobs]
+    if every:
+        while all(stream.isActive for stream in streams):
+            time.sleep(1)
+        # The one that ended goes first, so that its error is the one reported.
+        streams.sort(key=lambda stream: stream.isActive)
+        for stream in streams:
+            stream.stop()
+    run_concurrently(feed.sparkSession, StreamingQuery.awaitTermination, streams)

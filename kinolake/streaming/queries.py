@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinolake.plans.movie_facts import releases
 from kinolake.scope import AWARD_SCOPE, Scope
-from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue
 from kinolake.sources.schemas import TITLE_ID
 from kinolake.sources.scratch import new_folder
 from kinolake.streaming.activity import DailyActivity, VotingBursts
 from kinolake.streaming.documents import BrokenFiles, NewestDocuments
 from kinolake.streaming.feeds import crawl_feed, rating_feed
+from kinolake.streaming.job import run_together
 from kinolake.streaming.ratings import LatestRatings, RatingLog, RegionalLeaders
 
 _AWARD_YEAR = replace(AWARD_SCOPE, region=None)
@@ -30,9 +30,9 @@ def stream_tmdb_files(
 ) -> DataFrame:
     """The newest document of each crawled film, with broken files set aside."""
     folder, feed = _folder(spark, output_dir), crawl_feed(Catalogue(spark, data_dir))
-    jobs = [NewestDocuments(spark, f"{folder}/newest"), BrokenFiles(spark, f"{folder}/quarantine")]
-    documents, _ = run_concurrently(spark, lambda job: job.run(feed, every), jobs)
-    return documents
+    documents = NewestDocuments(spark, f"{folder}/newest")
+    run_together([documents, BrokenFiles(spark, f"{folder}/quarantine")], feed, every)
+    return documents.read()
 
 
 def stream_rating_log(

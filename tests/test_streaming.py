@@ -12,8 +12,8 @@ from kinolake.sources.catalogue import RAW_PATHS, Catalogue
 from kinolake.streaming import queries
 from kinolake.streaming.documents import BrokenFiles
 from kinolake.streaming.feeds import rating_feed
-from kinolake.streaming.job import StreamJob
-from kinolake.streaming.ratings import LatestRatings
+from kinolake.streaming.job import StreamJob, run_together
+from kinolake.streaming.ratings import LatestRatings, RatingLog
 from tests.awkward_inputs import awkward_tables
 from tests.support import assert_matches_sql, rows_of, started_ahead, utc, write_rows
 
@@ -100,6 +100,18 @@ def test_a_running_stream_works_off_a_backlog_in_batches(spark, tmp_path, delive
     assert rows_of(job.read(), "tconst", "numvotes") == {("tt1", 30): 1}
 
 
+def test_one_failing_job_ends_the_others_that_run_with_it(spark, tmp_path, deliver):
+    class FailingLog(RatingLog):
+        def apply(self, batch, batch_id):
+            raise OSError("the disk is full")
+
+    deliver(0)
+    jobs = [RatingLog(spark, str(tmp_path / "sound")), FailingLog(spark, str(tmp_path / "failing"))]
+    with pytest.raises(StreamingQueryException, match="disk is full"):
+        run_together(jobs, rating_feed(Catalogue(spark, str(tmp_path))), "1 second")
+    assert spark.streams.active == []
+
+
 def test_a_crawl_of_single_files_is_taken_in_and_quarantined(spark, tmp_path):
     # The three files, one of them cut off, are made up for the test.
     night = tmp_path / RAW_PATHS["tmdb_files"] / "2022-05-02"
