@@ -51,37 +51,46 @@ def partnerships(movies: DataFrame, ratings: DataFrame, credits: DataFrame) -> D
     performers = roles.where(~F.col("directs")).select(
         TITLE_ID, F.col(NAME_ID).alias("performer_id")
     )
-    facts = (
-        performers.groupBy(TITLE_ID)
-        .agg(F.count("*").alias("cast_size"))
-        .join(movies, TITLE_ID)
-        .join(ratings, TITLE_ID, "left")
+    casts = performers.groupBy(TITLE_ID).agg(F.count("*").alias("cast_size"))
+    facts = casts.join(movies, TITLE_ID).join(ratings, TITLE_ID, "left")
+    directed = _without_largest_movie(skew_join(roles.where("directs"), facts, TITLE_ID))
+
+    pair, rating = ["director_id", "performer_id"], F.col("imdb_avg_rating")
+    elsewhere = (
+        skew_join(directed, performers, TITLE_ID)
+        .where(F.col("director_id") != F.col("performer_id"))
+        .groupBy(*pair, "largest")
+        .agg(*_count_and_span(), F.sum(rating).alias("points"), F.count(rating).alias("rated"))
+        .withColumn(TITLE_ID, F.col("largest")[TITLE_ID])
     )
-    directed = skew_join(roles.where("directs"), facts, TITLE_ID).select(
-        F.col(NAME_ID).alias("director_id"),
-        F.struct("cast_size", TITLE_ID, "start_year", "imdb_avg_rating").alias("movie"),
-    )
-    largest = directed.groupBy("director_id").agg(F.max("movie").alias("largest"))
-    others = skew_join(directed, largest, "director_id").where(F.col("movie") != F.col("largest"))
-
-    pair = ["director_id", "performer_id"]
-    met = materialize(
-        skew_join(others.select("director_id", "largest", "movie.*"), performers, TITLE_ID).where(
-            F.col("director_id") != F.col("performer_id")
-        ),
-        "partners",
-    )
-    met_in_largest = met.select(*pair, "largest.*").distinct()
-    met_in_largest = skew_join(met_in_largest, performers, [TITLE_ID, "performer_id"], "left_semi")
+    in_cast = performers.withColumn("in_largest", F.lit(True))
+    extra = F.when(F.col("in_largest"), F.col("largest"))
+    points = F.zeroifnull("points") + F.zeroifnull(extra["imdb_avg_rating"])
+    rated = F.col("rated") + extra["imdb_avg_rating"].isNotNull().cast("int")
     return (
-        met.drop("largest")
-        .unionByName(met_in_largest)
-        .groupBy(*pair)
-        .agg(*_count_and_span(), F.avg("imdb_avg_rating").alias("mean_rating"))
+        skew_join(elsewhere, in_cast, [TITLE_ID, "performer_id"], "left")
+        .select(
+            *pair,
+            (F.col("movie_count") + extra.isNotNull().cast("int")).alias("movie_count"),
+            F.least("first_year", extra["start_year"]).alias("first_year"),
+            F.greatest("last_year", extra["start_year"]).alias("last_year"),
+            F.try_divide(points, rated).alias("mean_rating"),
+        )
         .where(F.col("movie_count") > 1)
     )
 
 
+def _without_largest_movie(directed: DataFrame) -> DataFrame:
+    """Each director's other movies, with the one of the ``largest`` cast beside them."""
+    movies = directed.select(
+        F.col(NAME_ID).alias("director_id"),
+        F.struct("cast_size", TITLE_ID, "start_year", "imdb_avg_rating").alias("movie"),
+    )
+    largest = movies.groupBy("director_id").agg(F.max("movie").alias("largest"))
+    others = skew_join(movies, largest, "director_id").where(F.col("movie") != F.col("largest"))
+    return others.select("director_id", "largest", "movie.*")
+
+
 def repeated_roles(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """Performers who played a character of the same name in several movies."""
     roles = (

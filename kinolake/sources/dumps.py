@@ -79,7 +79,7 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.withColumn("block", block).hint("rebalance", "block").drop("block")
 
 
-def write_dump(rows: DataFrame, path: str) -> None:
+def write_dump(rows: DataFrame, path: str, **options: str) -> None:
     """Write a new folder of dump parts. Text must hold no tab or line break."""
     rows.write.options(
         **_LAYOUT,
@@ -88,6 +88,7 @@ def write_dump(rows: DataFrame, path: str) -> None:
         comment=_NO_QUOTING,  # Otherwise a row that starts with "#" would be quoted.
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
+        **options,
     ).csv(path)
 
 
