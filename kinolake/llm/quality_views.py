@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-import math
 import string
-import zlib
-from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinolake.llm.batches import chunked_udf, struct_array
+from kinolake.llm.batches import (
+    chunked_udf,
+    eight_bytes,
+    flat_bytes,
+    run_heads,
+    scramble,
+    struct_array,
+    true_runs,
+)
 from kinolake.llm.rows import text_or_empty
 from kinolake.llm.spans import let
 
@@ -20,6 +26,7 @@ VIEWS = ("content", "metadata")
 
 _BYTE_CLASSES = [string.ascii_lowercase, string.ascii_uppercase, string.digits, *string.punctuation]
 _WORD_SLOTS = 64
+_SHORT_LINE = 30
 _CATEGORY_SLOTS = {"source": 64, "lang": 16}
 
 
@@ -50,37 +57,72 @@ def _one_hot(value: Column, slots: int) -> Column:
 
 
 def _measure(texts: pa.Array) -> pa.Array:
-    class_of_byte = np.full(256, len(_BYTE_CLASSES))
-    for number, members in enumerate(_BYTE_CLASSES):
-        class_of_byte[list(members.encode())] = number
-    class_of_byte[0x80:] = len(_BYTE_CLASSES) + 1
-    encoded, features = texts.cast(pa.large_binary()).to_pylist(), pa.list_(pa.float32())
+    """All features lie between 0 and about 1, so that one penalty suits them all."""
+    text, bounds = flat_bytes(texts)
+    words, counts = _word_hashes(text, bounds)
+    content = np.hstack([_character_mix(text, bounds), _word_use(words, counts)])
     return struct_array(
-        content=pa.array([_content(text, class_of_byte) for text in encoded], features),
-        layout=pa.array([_layout(text) for text in encoded], features),
+        content=_as_lists(content, pa.array(counts == 0)), layout=_as_lists(_layout(text, bounds))
     )
 
 
-def _content(text: bytes, class_of_byte: np.ndarray) -> np.ndarray | None:
-    """Shares between 0 and 1. Square roots let a rare symbol count without drowning the rest."""
-    if not (words := text.lower().split()):
-        return None
-    counts = Counter(words)
-    characters = np.bincount(class_of_byte, np.bincount(np.frombuffer(text, np.uint8), None, 256))
-    occurrences = np.fromiter(counts.values(), np.int64, len(counts))
-    slots = np.fromiter(map(zlib.crc32, counts), np.int64, len(counts)) % _WORD_SLOTS
-    repetition = [
-        1 - len(counts) / len(words),
-        (len(words) - 1 - len(set(zip(words, words[1:])))) / len(words),
-        sum(map(bytes.__eq__, words, words[1:])) / len(words),
-        (occurrences.max() - 1) / len(words),
+def _character_mix(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Shares of the byte classes. Square roots let a rare symbol count beside the letters."""
+    classes = np.zeros((256, len(_BYTE_CLASSES) + 2))
+    for number, members in enumerate(_BYTE_CLASSES):
+        classes[list(members.encode()), number] = 1
+    classes[: ord(" ") + 1, -2] = classes[0x7F:, -1] = 1
+    counts = np.array([np.bincount(text[a:b], minlength=256) for a, b in pairwise(bounds)])
+    return np.sqrt(counts @ classes / np.maximum(np.diff(bounds), 1)[:, None])
+
+
+def _word_hashes(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the length and both ends of every word, and the number of words in each text."""
+    starts, ends = true_runs(text > ord(" "), bounds)
+    view = eight_bytes(np.frombuffer(text.tobytes().lower() + bytes(8), np.uint8), ">u8")
+    used = np.minimum(ends - starts, 8)
+    head, tail = (view[at] >> (64 - 8 * used).view(np.uint64) for at in (starts, ends - used))
+    hashes = scramble(scramble(scramble(ends - starts) + head) + tail)
+    return hashes, np.diff(np.searchsorted(starts, bounds))
+
+
+def _word_use(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Four measures of repetition, and the shares of the hashed vocabulary."""
+    rows = len(counts)
+    owners = np.repeat(np.arange(rows), counts)
+    follows = ~run_heads(owners)
+
+    def repeats(hashes: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        firsts = np.flatnonzero(run_heads(np.sort(of << 40 | (hashes >> 24).view(np.int64))))
+        return of[firsts], np.diff(firsts, append=len(hashes)) - 1
+
+    of_words, previous = repeats(words, owners), np.roll(words, 1)
+    of_pairs = repeats(scramble(scramble(previous) + words)[follows], owners[follows])
+    commonest = np.zeros(rows, np.int64)
+    np.maximum.at(commonest, *of_words)
+    slots = owners * _WORD_SLOTS + (words % _WORD_SLOTS).view(np.int64)
+    tallies = [
+        np.bincount(*of_words, rows),
+        np.bincount(*of_pairs, rows),
+        np.bincount(owners[follows & (words == previous)], minlength=rows),
+        commonest,
+        np.bincount(slots, minlength=rows * _WORD_SLOTS).reshape(rows, -1),
     ]
-    vocabulary = np.bincount(slots, occurrences, _WORD_SLOTS) / len(words)
-    return np.concatenate([np.sqrt(characters / len(text)), repetition, vocabulary], dtype="f4")
+    return np.column_stack(tallies) / np.maximum(counts, 1)[:, None]
+
+
+def _layout(text: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The size of each page, and the number and lengths of its non-empty lines."""
+    starts, ends = true_runs(text != ord("\n"), bounds)
+    sizes, lines = np.diff(bounds), np.diff(np.searchsorted(starts, bounds))
+    owners, longest = np.repeat(np.arange(len(lines)), lines), np.zeros_like(sizes)
+    np.maximum.at(longest, owners, ends - starts)
+    short = np.bincount(owners[ends - starts < _SHORT_LINE], minlength=len(lines))
+    per_line = 1 / np.maximum(lines, 1)
+    magnitudes = np.log1p([sizes, lines, sizes * per_line, longest]) / 10
+    return np.column_stack([*magnitudes, longest / (sizes + 1), short * per_line])
 
 
-def _layout(text: bytes) -> list[float]:
-    lengths = [len(line) for line in text.split(b"\n")]
-    sizes = (len(text), len(lengths), len(text) / len(lengths), max(lengths))
-    shares = (max(lengths) / (len(text) + 1), sum(size < 30 for size in lengths) / len(lengths))
-    return [*(math.log1p(size) / 10 for size in sizes), *shares]
+def _as_lists(matrix: np.ndarray, missing: pa.Array | None = None) -> pa.Array:
+    bounds = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.astype(np.float32).ravel(), mask=missing)

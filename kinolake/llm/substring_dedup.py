@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from kinolake.llm.batches import (
     binary_array,
     covered,
+    eight_bytes,
     flat_bytes,
     lists_by_owner,
     map_groups,
@@ -44,7 +45,7 @@ from kinolake.llm.batches import (
 )
 from kinolake.llm.parcels import PARCELS, pack, records_of, unpack
 from kinolake.llm.rows import texts_of
-from kinolake.llm.suffix_sort import CoveredText, eight_bytes
+from kinolake.llm.suffix_sort import CoveredText
 from kinolake.operators.joins import union_all
 from kinolake.session import session_settings
 from kinolake.sources.scratch import materialize

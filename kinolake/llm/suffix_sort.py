@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from kinolake.llm.batches import run_heads
+from kinolake.llm.batches import eight_bytes, run_heads
 
 # A perfect difference cover: every residue of the period is the difference of two of its members.
 PERIOD = 31
@@ -25,11 +25,6 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order.items
 
 
-def eight_bytes(text: np.ndarray, dtype: str = "<u8") -> np.ndarray:
-    """A view of the eight bytes at every position of a text as one integer."""
-    return np.ndarray(max(len(text) - 7, 0), dtype, text, strides=(1,))
-
-
 class CoveredText:
     """A text with the ranks of those suffixes that start on the difference cover.
 
