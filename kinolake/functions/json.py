@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kinolake.functions.binding import let
 
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# A key that no text can hold, since it did not exist when the text was written.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
-def parse_json(text: str, schema: str) -> Column:
-    """The one complete JSON value in ``text``, typed by a DDL schema, or null if it is not that.
-
-    ``from_json`` stops reading after the first value and returns what it could salvage from
-    broken ones. Parsing the text inside an envelope makes it read to the very end.
-    """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), F.col(text), F.lit('],"closed":true}')),
-        f"values array<{schema}>, closed boolean, malformed string",
-        _STRICT_SYNTAX,
-    )
-
-    def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["malformed"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The one complete JSON object in ``text``, or null if the text is anything else."""
+    return let(parse_objects(text, schema), lambda found: F.when(F.size(found) == 1, found[0]))
 
-    # The lambda names the parsed envelope, so the text is parsed once for all three tests.
-    return F.transform(F.array(envelope), only_value)[0]
 
+def parse_objects(text: Column, schema: T.StructType) -> Column:
+    """The complete, comma-separated JSON objects in ``text``, or null if it is anything else.
 
-def finite_number(variant: Column) -> Column:
-    """A JSON number as a double. Text, even text made of digits, gives null."""
-    value = F.try_variant_get(variant, "$", "double")
-    is_number = F.schema_of_variant(variant).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number & (F.abs(value) < float("inf")), value)
+    A value that does not fit its field is null and costs no other field. Text is never a number,
+    a whole number may be written as ``12.0``, and a string field takes the JSON text of any value.
+    """
+    declared = {field.name: field.dataType for field in schema}
+    as_text = dict.fromkeys(declared, T.StringType())
+    lenient = {
+        name: T.DoubleType() if kind == T.LongType() else kind for name, kind in declared.items()
+    }
 
+    def fitted(value: Column, written: Column | None = None) -> Column:
+        return F.struct(*(_fit(name, kind, value, written) for name, kind in declared.items()))
 
-def whole_number(variant: Column) -> Column:
-    """A JSON number as a bigint, or null if it has a fraction or does not fit."""
-    value = F.try_variant_get(variant, "$", "bigint")
-    return F.when(value == finite_number(variant), value)
+    # Spark flags bad syntax and mistyped fields alike. Text that it flags is therefore read again:
+    # with fields that accept any value, to judge the syntax, and for the fields that do fit.
+    salvaged = F.coalesce(_read(text, lenient)[_SEAL], F.array())
+    return F.coalesce(
+        F.transform(_if_sound(_read(text, declared)), lambda value: fitted(value)),
+        let(
+            _if_sound(_read(text, as_text)),
+            lambda texts: F.zip_with(F.slice(salvaged, 1, F.array_size(texts)), texts, fitted),
+        ),
+    )
 
 
 def string_array(text: str) -> Column:
@@ -51,3 +57,39 @@ def string_array(text: str) -> Column:
     item = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+"' + space
     array = rf"\A{space}\[{space}(?:{item}(?:,{space}{item})*+)?\]{space}\z"
     return F.when(F.col(text).rlike(array), F.from_json(text, "array<string>"))
+
+
+def _read(text: Column, types: dict[str, T.DataType]) -> Column:
+    """Parse the text as the head of an array that ends with the seal.
+
+    ``from_json`` stops after the first value and salvages what it can from broken ones. It reaches
+    the seal only if the text closes all that it opens, and nothing else.
+    """
+    fields = ", ".join(f"`{name}`: {kind.simpleString()}" for name, kind in types.items())
+    return F.from_json(
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, malformed string",
+        _STRICT_SYNTAX,
+    )
+
+
+def _if_sound(envelope: Column) -> Column:
+    def unsealed(parsed: Column) -> Column:
+        objects = parsed[_SEAL]
+        sealed = F.try_element_at(objects, F.lit(-1))[_SEAL]
+        sound = parsed["malformed"].isNull() & sealed & F.forall(objects, F.isnotnull)
+        return F.when(sound, F.slice(objects, 1, F.size(objects) - 1))
+
+    return let(envelope, unsealed)
+
+
+def _fit(name: str, kind: T.DataType, parsed: Column, written: Column | None) -> Column:
+    value = parsed[name]
+    if kind == T.StringType() and written is not None:
+        value = written[name]
+    elif kind == T.DoubleType():
+        value = F.when(F.abs(value) < float("inf"), value)
+    elif kind == T.LongType() and written is not None:
+        exact = written[name].try_cast("decimal(38, 18)")
+        value = F.when((value == exact) & (exact % 1 == 0), exact.try_cast(kind))
+    return value.alias(name)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from kinolake.functions.json import finite_number, parse_json, whole_number
+from kinolake.functions.json import parse_object
 from kinolake.operators.changes import latest_per_key, newer_than_stored
 from kinolake.sources.schemas import (
-    BIGINT,
     BOOLEAN,
     CRAWL_VERSION,
     DOCUMENT,
@@ -27,11 +25,6 @@ COMPACTED_FILES = Layout(schema(*_FILE, *DOCUMENT), compact=True)
 QUARANTINED_FILES = Layout(schema(*TMDB_FILES, reject_reason=STRING), compact=True)
 STORED_DOCUMENT = schema(*DOCUMENT, fetched_at=TIMESTAMP, file_name=STRING)
 
-# Numbers are first read as variants, so that text in a number field costs only that field.
-_LENIENT_FIELDS = ", ".join(
-    f"{field.name} {'string' if field.dataType == STRING else 'variant'}" for field in DOCUMENT
-)
-
 
 def document_table(spark: SparkSession, path: str) -> VersionedTable:
     """The stored film documents. Rows of the initial load have no time and no file name."""
@@ -40,12 +33,10 @@ def document_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Add the ten document fields to each file, and ``readable``: it is one whole JSON object."""
-    parsed = files.withColumn("document", parse_json("body", f"struct<{_LENIENT_FIELDS}>"))
-    return parsed.select(
-        *files.columns,
-        F.col("document").isNotNull().alias("readable"),
-        *[_typed(field).alias(field.name) for field in DOCUMENT],
-    )
+    # A generator keeps later filters from being pushed down, each with its own copy of the parsing.
+    document = F.explode(F.array(parse_object(F.col("body"), DOCUMENT)))
+    readable = F.col("document").isNotNull().alias("readable")
+    return files.withColumn("document", document).select(*files.columns, readable, "document.*")
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -69,10 +60,11 @@ def compact(files: DataFrame, path: str) -> DataFrame:
     return table.replace(parse_files(files)).read()
 
 
-def upsert(table: VersionedTable, files: DataFrame, quarantine_path: str) -> None:
+def upsert(table: VersionedTable, files: DataFrame, quarantine_path: str) -> DataFrame:
     """Let each document's newest file replace its stored rows, unless they are newer still.
 
-    Files that are unreadable or lack an id displace nothing and go to the quarantine.
+    Files that are unreadable or lack an id displace nothing and go to the quarantine. Returns
+    the documents that were stored.
     """
     rejected = F.col("reject_reason").isNotNull()
     with Scratch(table.spark, "crawl") as scratch:
@@ -80,11 +72,4 @@ def upsert(table: VersionedTable, files: DataFrame, quarantine_path: str) -> Non
         quarantine = ParquetTable(table.spark, quarantine_path, QUARANTINED_FILES)
         quarantine.replace(judged.where(rejected))
         newest = newest_documents(judged.where(~rejected))
-        table.upsert(newer_than_stored(newest, table.read(), ["id"], CRAWL_VERSION))
-
-
-def _typed(field: StructField) -> Column:
-    value = F.col("document")[field.name]
-    if field.dataType == STRING:
-        return value
-    return whole_number(value) if field.dataType == BIGINT else finite_number(value)
+        return table.upsert(newer_than_stored(newest, table.read(), ["id"], CRAWL_VERSION))

@@ -33,13 +33,13 @@ def newest_readings(updates: DataFrame, *summaries: Column) -> DataFrame:
     return latest_per_key(readings, ["tconst"], READING_VERSION, *summaries)
 
 
-def upsert(table: VersionedTable, updates: DataFrame) -> None:
-    """Store each title's newest reading, nulls and falling totals included.
+def upsert(table: VersionedTable, updates: DataFrame) -> DataFrame:
+    """Store each title's newest reading, nulls and falling totals included; return those stored.
 
     A batch that is delivered again, or late, never displaces a newer reading.
     """
     newest = newest_readings(updates)
-    table.upsert(newer_than_stored(newest, table.read(), ["tconst"], READING_VERSION))
+    return table.upsert(newer_than_stored(newest, table.read(), ["tconst"], READING_VERSION))
 
 
 def outcomes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -30,6 +30,9 @@ RAW_PATHS = {
     "tmdb_files": "deliveries/crawl",
     "rating_updates": "deliveries/ratings",
     "title_dump_lines": "deliveries/title.basics.tsv.gz",
+    "aka_changes": "deliveries/akas",
+    "credit_changes": "deliveries/credits",
+    "name_changes": "deliveries/names",
 }
 
 
@@ -48,12 +51,15 @@ class Catalogue:
     """The inputs in ``folder``.
 
     Each one is a typed table, ``<name>.parquet``, or else lies in its raw form at its place in
-    :data:`RAW_PATHS`. Nothing is opened until a job asks for it.
+    :data:`RAW_PATHS`. Nothing is opened until a job asks for it. ``quoted_dumps`` and
+    ``document_mode`` are passed on to the readers of raw files.
     """
 
     spark: SparkSession
     folder: str
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    quoted_dumps: bool = False
+    document_mode: str = "PERMISSIVE"
 
     def with_tables(self, **tables: DataFrame) -> Catalogue:
         """The same catalogue with some inputs replaced, such as by their merged state."""
@@ -73,8 +79,8 @@ class Catalogue:
         """An input under its delivered column names, limited to ``columns`` if any are given."""
         declared = INPUT_SCHEMAS[name]
         wanted = schema(*[declared[column] for column in columns or declared.names])
-        if name in self.overrides:
-            return self.overrides[name].select(*wanted.names)
+        if (replaced := self.overrides.get(name)) is not None:
+            return replaced.select(*wanted.names)
         if typed := self.typed_path(name):
             return self.spark.read.schema(wanted).parquet(typed)
 
@@ -83,15 +89,15 @@ class Catalogue:
             raise FileNotFoundError(f"found neither {path} nor {self.folder}/{name}.parquet")
         match name:
             case "tmdb_raw":
-                return read_documents(self.spark, path, wanted)
+                return read_documents(self.spark, path, wanted, self.document_mode)
             case "tmdb_files":
                 return read_crawl(self.spark, path).select(*wanted.names)
-            case "rating_updates":
+            case "rating_updates" | "aka_changes" | "credit_changes" | "name_changes":
                 return self.spark.read.schema(wanted).parquet(path)
             case "title_dump_lines":
                 return read_dump_lines(self.spark, path).select(*wanted.names)
             case _:
-                return read_dump(self.spark, path, wanted)
+                return read_dump(self.spark, path, wanted, quoted=self.quoted_dumps)
 
     def convert(self, folder: str, names: Sequence[str] = BUILD_INPUTS) -> Catalogue:
         """Store inputs as typed tables in ``folder`` and return the catalogue of that folder.

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from kinolake.functions.binding import let
+from kinolake.functions.json import parse_objects
+from kinolake.sources.files import listed_files
 from kinolake.sources.schemas import DOCUMENT
 
+DOCUMENT_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
+
 # The fixed schema of Spark's binary file source.
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -15,30 +20,65 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def read_documents(
     spark: SparkSession, folder: str, schema: StructType = DOCUMENT, mode: str = "PERMISSIVE"
 ) -> DataFrame:
-    """One row per document. A file holds one document or an array of them.
+    """One row per document. A file holds one document or an array of them, and nothing else.
 
-    An unreadable file becomes a row of nulls, unless ``mode`` is ``DROPMALFORMED`` or ``FAILFAST``.
-    The declared schema spares a pass over every file.
+    Any other file, even an empty one, becomes a row of nulls. With ``mode`` set to
+    ``DROPMALFORMED`` it is skipped, and with ``FAILFAST`` it fails the job.
     """
-    return spark.read.json(
-        folder, schema, mode=mode, multiLine=True, encoding="UTF-8", recursiveFileLookup=True
+    complaint = F.concat(F.lit("unreadable document: "), "file_name")
+    outcomes = [F.array(F.lit(None)), F.array(), F.raise_error(complaint)]
+    unreadable = outcomes[DOCUMENT_MODES.index(mode)].cast(ArrayType(schema))
+    body = F.btrim("body", F.lit(" \t\r\n"))
+    is_array = F.col("body").startswith("[") & F.col("body").endswith("]")
+    listed = F.when(is_array, F.substring("body", 2, F.length("body") - 2)).otherwise(F.col("body"))
+    objects = parse_objects(listed, schema)
+    documents = F.coalesce(
+        let(objects, lambda found: F.when(is_array | (F.size(found) == 1), found)),
+        F.when(F.col("body").rlike(r"\A\[[ \t\r\n]*\]\z"), F.array()),
+        unreadable,
     )
+    files = read_crawl(spark, folder).withColumn("body", body)
+    return files.select(F.explode(documents).alias("document")).select("document.*")
 
 
 def read_crawl(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a crawl, unparsed: ``file_name``, ``fetched_at`` and ``body``."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return _as_crawl(files)
+    """Every file of a crawl, unparsed: ``file_name``, ``fetched_at`` and ``body``."""
+    files = _scan(spark, folder)
+    return _as_crawl(files).unionByName(_skipped(files))
+
+
+def empty_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of :func:`read_crawl` for files of zero bytes. Their time is unknown."""
+    return _skipped(_scan(spark, folder))
 
 
 def stream_crawl(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """:func:`read_crawl` as a stream of the files that appear in the folder."""
+    """:func:`read_crawl` as a stream of the files that appear in the folder, but for empty ones."""
     files = spark.readStream.load(
         folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **options
     )
     return _as_crawl(files)
 
 
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+
+
+def _skipped(files: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives them no row, so the listing is compared."""
+    scanned = files.select(F.input_file_name().alias("uri"))
+    path = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
+    return (
+        listed_files(files)
+        .join(scanned, "uri", "left_anti")
+        .select(
+            F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("file_name"),
+            F.lit(None).cast("timestamp").alias("fetched_at"),
+            F.lit("").alias("body"),
+        )
+    )
+
+
 def _as_crawl(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_name"),

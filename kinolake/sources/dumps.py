@@ -1,17 +1,19 @@
 r"""Catalogue dumps: gzipped, tab-separated UTF-8 with a header, ``\N`` for null and no quoting.
 
 A dump is one file or a folder of parts that share a header. Gzip cannot be split, so each file is
-unpacked by one task. The lines of a large single file are then parsed by many, but very large
-dumps should be delivered in parts.
+read by one task, and very large dumps should be delivered in parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from kinolake.sources import files
 from kinolake.sources.schemas import STRING
 
 NULL_MARKER = "\\N"
@@ -20,7 +22,8 @@ NULL_MARKER = "\\N"
 # character (NUL, if none is given), so it gets the one that no field can contain: a line break.
 _NO_QUOTING = "\r"
 _LAYOUT = {"sep": "\t", "header": "true", "quote": _NO_QUOTING, "encoding": "UTF-8"}
-_LINES_PER_BLOCK = 4096
+_OFFSET_BITS = 42
+_BLOCK_BITS = 12
 
 
 class MissingColumnError(ValueError):
@@ -38,17 +41,13 @@ def read_dump_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dump(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    *,
-    quoted: bool = False,
-    large_file_bytes: int = 16 * 2**20,
+    spark: SparkSession, path: str, schema: StructType, *, quoted: bool = False
 ) -> DataFrame:
     """The columns of ``schema``, found in the header by name, whatever their order or case.
 
-    Other columns are skipped, and a field that does not fit its type is null. ``quoted`` is for
-    files that were re-exported by a tool that encloses fields in double quotes.
+    Other columns and blank lines are skipped, and a field that does not fit its type is null.
+    ``quoted`` is for files that were re-exported by a tool that encloses fields in double quotes,
+    with a backslash before each quote and backslash inside.
     """
     layout = {**_LAYOUT, "quote": '"' if quoted else _NO_QUOTING}
     header = spark.read.options(**layout).csv(path).columns
@@ -59,28 +58,43 @@ def read_dump(
 
     types = {field.name.lower(): field.dataType for field in schema}
     columns = StructType([StructField(name, types.get(name.lower(), STRING)) for name in header])
-    options = {**layout, "nullValue": NULL_MARKER}
-    if files.file_bytes(spark, path) > large_file_bytes:
-        rows = _parse_lines(read_dump_lines(spark, path), columns, options)
-    else:
-        rows = spark.read.options(**options, enforceSchema=False).schema(columns).csv(path)
+    reader = spark.read.options(**layout, nullValue=NULL_MARKER, enforceSchema=False)
+    rows = reader.csv(path, columns)
     return rows.select(*[F.col(spelling[name.lower()]).alias(name) for name in schema.names])
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of one dump file, dealt out in blocks so that many tasks can parse them.
+    """The unparsed lines of a dump, dealt out in blocks so that many tasks can parse them.
 
-    ``line_no`` starts at 1, rises in file order and may have gaps.
+    ``line_no`` rises with gaps through each file, and from part to part in the order of their
+    names, in which ``part-9`` comes before ``part-10``.
     """
-    lines = spark.read.text(path).select(
-        (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("line_text")
+    text = spark.read.text(path)
+    parts = pa.array(sorted(text.inputFiles(), key=_by_name_and_number), pa.string())
+    # One row per file of the listing that this session already holds.
+    numbered = spark.createDataFrame(pa.table({"uri": parts, "part": np.arange(len(parts))}))
+    # A line has a byte at least, so counting on from a split's offset never reaches the next split.
+    within_part = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33
+    lines = text.select(
+        F.input_file_name().alias("uri"),
+        within_part.alias("offset"),
+        F.col("value").alias("line_text"),
+    )
+    line_no = F.shiftleft("part", _OFFSET_BITS) + F.col("offset") + 1
+    return (
+        lines.join(F.broadcast(numbered), "uri")
+        .select(line_no.alias("line_no"), "line_text")
+        .withColumn("block", F.shiftright("line_no", _BLOCK_BITS))
+        .hint("rebalance", "block")
+        .drop("block")
     )
-    block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    return lines.withColumn("block", block).hint("rebalance", "block").drop("block")
 
 
-def write_dump(rows: DataFrame, path: str, **options: str) -> None:
+def write_dump(rows: DataFrame, path: str, *, quoted: bool = False, **options: str) -> None:
     """Write a new folder of dump parts. Text must hold no tab or line break."""
+    if quoted:
+        texts = [name for name, kind in rows.dtypes if kind == "string"]
+        rows = rows.withColumns({name: _enclosed_if_needed(F.col(name)) for name in texts})
     rows.write.options(
         **_LAYOUT,
         nullValue=NULL_MARKER,
@@ -92,7 +106,10 @@ def write_dump(rows: DataFrame, path: str, **options: str) -> None:
     ).csv(path)
 
 
-def _parse_lines(lines: DataFrame, columns: StructType, options: dict[str, str]) -> DataFrame:
-    body = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    # A generator keeps later filters, and with them the parsing, from moving below the shuffle.
-    return body.select(F.inline(F.array(F.from_csv("line_text", columns.toDDL(), options))))
+def _enclosed_if_needed(text: Column) -> Column:
+    escaped = F.regexp_replace(text, r'(["\\])', r"\\$1")
+    return F.when(text.contains('"'), F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(text)
+
+
+def _by_name_and_number(name: str) -> list[str | int]:
+    return [int(part) if at % 2 else part for at, part in enumerate(re.split("([0-9]+)", name))]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -15,12 +15,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isDirectory()
 
 
-def file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a single file; 0 for a folder or a pattern."""
-    system, location = _resolve(spark, path)
-    return system.getFileStatus(location).getLen() if system.isFile(location) else 0
-
-
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder; 0 if it is missing."""
     system, location = _resolve(spark, path)
@@ -35,6 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def partition_folder(spark: SparkSession, column: str, value: object) -> str:
+    """The name that Spark gives to the folder of a partition value."""
+    naming = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return naming.getPartitionPathString(column, None if value is None else str(value))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if it is missing."""
     system, location = _resolve(spark, path)

@@ -89,6 +89,8 @@ RATING_UPDATES = schema(
     received_at=TIMESTAMP,
 )
 TITLE_DUMP_LINES = schema(line_no=BIGINT, line_text=STRING)
+# What precedes the new values of a changed aka, credit or person.
+_CHANGE = schema(change_id=BIGINT, received_at=TIMESTAMP, deleted=BOOLEAN)
 
 INPUT_SCHEMAS = {
     "title_basics": TITLE_BASICS,
@@ -100,6 +102,9 @@ INPUT_SCHEMAS = {
     "tmdb_files": TMDB_FILES,
     "rating_updates": RATING_UPDATES,
     "title_dump_lines": TITLE_DUMP_LINES,
+    "aka_changes": schema(*_CHANGE, *TITLE_AKAS),
+    "credit_changes": schema(*_CHANGE, *TITLE_PRINCIPALS),
+    "name_changes": schema(*_CHANGE, *NAME_BASICS),
 }
 
 # Of two readings of a rating, or two crawls of a film, the greater in these columns is the newer.

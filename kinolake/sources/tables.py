@@ -6,8 +6,9 @@ import secrets
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +35,10 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     compact: bool = False
 
+    def folder(self) -> Column:
+        """A row's partition values as one key that is never null, and constant without folders."""
+        return F.struct(*self.partition_by or [F.lit(0)])
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -43,6 +48,17 @@ class ParquetTable:
     path: str
     layout: Layout
 
+    @classmethod
+    def discover(cls, spark: SparkSession, path: str) -> ParquetTable:
+        """Any stored table, with its folder values as text and its other types as in its files."""
+        as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
+        with session_settings(spark, as_text):
+            rows = spark.read.parquet(path, mergeSchema=True)
+        steps = rows.inputFiles()[0].split("/")
+        folders = {unquote(step).partition("=")[0] for step in steps if "=" in step}
+        partition_by = tuple(name for name in rows.columns if name in folders)
+        return cls(spark, path, Layout(rows.schema, partition_by))
+
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
@@ -57,13 +73,32 @@ class ParquetTable:
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else empty_table(self.spark, self.layout.schema)
 
+    def read_partitions(self, partitions: Sequence[tuple] | None) -> DataFrame:
+        """The rows of the partitions with these values, or of all. No other folder is listed."""
+        if partitions is None:
+            return self.read()
+        paths = [path for path in map(self._path_of, partitions) if files.exists(self.spark, path)]
+        if not paths:
+            return empty_table(self.spark, self.layout.schema)
+        reader = self.spark.read.schema(self.layout.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.layout.schema.names)
+
     def replace(self, rows: DataFrame) -> ParquetTable:
         """Make ``rows`` the whole content. No earlier partition survives."""
         return self._write(rows, "overwrite", partitionOverwriteMode="static")
 
-    def replace_partitions(self, rows: DataFrame) -> ParquetTable:
-        """Replace the partitions that ``rows`` fall into and leave all other files untouched."""
-        return self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def replace_partitions(self, rows: DataFrame, emptying: Sequence[tuple] = ()) -> ParquetTable:
+        """Replace the partitions that ``rows`` fall into and leave all other files untouched.
+
+        Those of ``emptying`` that get no rows end up with none. ``rows`` may come from the table.
+        """
+        before = {path: files.list_names(self.spark, path) for path in map(self._path_of, emptying)}
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        nothing = empty_table(self.spark, self.layout.schema).drop(*self.layout.partition_by)
+        for path, names in before.items():
+            if names and files.list_names(self.spark, path) == names:
+                nothing.write.parquet(path, "overwrite")
+        return self
 
     def append(self, rows: DataFrame) -> ParquetTable:
         """Add ``rows`` to the table."""
@@ -72,6 +107,17 @@ class ParquetTable:
         own_attempt = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
         return self._write(rows, "append", **own_attempt)
 
+    def save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        """Write rows that are already spread over tasks as they should be over files."""
+        folders, order = self.layout.partition_by, self.layout.sort_by
+        if order:
+            rows = rows.sortWithinPartitions(*folders, *order)
+        rows.write.options(**options).partitionBy(*folders).parquet(self.path, mode)
+
+    def _path_of(self, partition: tuple) -> str:
+        steps = zip(self.layout.partition_by, partition, strict=True)
+        return "/".join([self.path, *(files.partition_folder(self.spark, *step) for step in steps)])
+
     def _write(self, rows: DataFrame, mode: str, **options: str) -> ParquetTable:
         if missing := set(self.layout.schema.names) - set(rows.columns):
             raise ValueError(f"rows for {self.path} lack {', '.join(sorted(missing))}")
@@ -79,14 +125,13 @@ class ParquetTable:
         rows = rows.to(self.layout.schema)
         with Scratch(self.spark, "write") as scratch, session_settings(self.spark, _SPREAD_WRITES):
             if order and not folders:
-                # Ranges are found by sampling, which would otherwise compute the rows twice.
+                # Ranges are found by sampling, which would otherwise compute the rows twice. The
+                # copy also lets a sorted table be replaced by rows that were read from it.
                 rows = scratch.materialize(rows).repartitionByRange(*order)
             elif folders or self.layout.compact:
                 # Small folders get one file each; a large folder is written by many tasks.
                 rows = rows.hint("rebalance", *folders)
-            if order:
-                rows = rows.sortWithinPartitions(*folders, *order)
-            rows.write.options(**options).partitionBy(*folders).parquet(self.path, mode)
+            self.save(rows, mode, **options)
         return self
 
 

@@ -13,7 +13,7 @@ from kinolake.operators.joins import drop_matching, skew_join
 from kinolake.sources import files
 from kinolake.sources.tables import conform, empty_table
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _VERSION_NAME = rf"([0-9]{{9}})-(?:{_SNAPSHOT}|{_CHANGES})"
@@ -24,7 +24,7 @@ class VersionedTable:
 
     Every write goes to a new folder, which counts only once Spark has marked it ``_SUCCESS``. A
     job that stops midway therefore leaves the table as it was. An upsert writes just the changed
-    rows; after ``max_changes`` of them, the next one is folded into a new snapshot.
+    rows; more than ``max_changes`` such batches are folded into a new snapshot.
 
     There must be one writer at a time. It removes outdated folders that it wrote itself, keeping
     one generation for readers that are still running.
@@ -70,12 +70,12 @@ class VersionedTable:
         """Make ``rows`` the whole content. Columns that they lack are null."""
         self._write(rows, _SNAPSHOT)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Let ``changes`` replace all stored rows that have their keys."""
-        if 0 < len(self.current_folders()) <= self.max_changes:
-            self._write(changes, _CHANGES)
-        else:
-            self._write(self._overlay(self.read(), conform(changes, self.schema)), _SNAPSHOT)
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Let ``changes`` replace all stored rows that have their keys; return them as stored."""
+        applied = self._write(changes, _CHANGES if self.exists() else _SNAPSHOT)
+        if len(self.current_folders()) > 1 + self.max_changes:
+            self._write(self.read(), _SNAPSHOT)
+        return self._scan([applied])
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return drop_matching(rows, changes, self.key).unionByName(changes)
@@ -96,11 +96,12 @@ class VersionedTable:
         names = files.list_names(self.spark, self.path)
         return [name for name in names if re.fullmatch(_VERSION_NAME, name)]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str) -> str:
         in_use = self.current_folders()
         last = max((int(name.split("-")[0]) for name in self._version_names()), default=0)
         folder = files.OwnedFolder(self.spark, f"{self.path}/{last + 1:09d}-{kind}")
-        conform(rows, self.schema).write.options(**_MARK_SUCCESS).parquet(folder.path)
+        conform(rows, self.schema).write.options(**MARK_SUCCESS).parquet(folder.path)
         for outdated in self._written.keys() - set(in_use):
             self._written.pop(outdated).remove()
         self._written[folder.path] = folder
+        return folder.path

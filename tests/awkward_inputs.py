@@ -38,7 +38,7 @@ MIDNIGHT = utc("2022-05-08 00:00")
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """All nine inputs. The first title and the first person hold about a third of the rows."""
+    """All inputs. The first title and the first person hold about a third of the rows."""
     random = Random(seed)
     pick = random.choice
     title_ids = [f"tt{number}" for number in random.sample(range(1, 2000), 90)]
@@ -114,11 +114,23 @@ def awkward_tables(seed: int) -> dict[str, list]:
             fields[pick([0, 2, 4, 5, 7])] = pick(["x", "-1", " 1", "007", "1234567890", "٣", ""])
         return "\t".join(pick([fields] * 10 + [fields[:-1], [*fields, ""], [""], ["tconst", "x"]]))
 
+    def changes(records: list[tuple]) -> list:
+        rows = []
+        for change_id, record in enumerate(random.sample(records, len(records))):
+            received = MIDNIGHT + timedelta(days=pick(range(-6, 1)), hours=pick([5, 7]))
+            rows.append((change_id, received, random.random() < 0.3, *record))
+        return with_repeats(rows)
+
+    def revisions(stored: list[tuple], key_length: int, new: list[tuple]) -> list:
+        chosen = random.sample(stored, 25) + new
+        altered = [row[:key_length] + pick(stored)[key_length:] for row in chosen[5:] * 2]
+        return changes(chosen + altered)
+
     titles = [(title_ids[0], "movie", "Night Train", None, 0, 2021, None, 90, "Drama")]
     titles += [title(tconst) for tconst in title_ids[1:]]
     revised = [title(tconst) for tconst in [*title_ids[:15], "tt5000", "tt5001"]]
     next_dump = with_repeats(titles[:80] + revised)
-    return {
+    tables = {
         "title_basics": titles,
         "title_akas": with_repeats([aka(ordering) for ordering in range(400)]),
         "title_ratings": [(t, pick(RATINGS), pick(VOTES)) for t in [*title_ids[:75], "tt0"]],
@@ -129,3 +141,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "rating_updates": with_repeats([update(update_id) for update_id in range(400)]),
         "title_dump_lines": [(3 * n, dump_line(row)) for n, row in enumerate(next_dump)],
     }
+    return tables | {
+        "aka_changes": revisions(tables["title_akas"], 2, [aka(n) for n in range(400, 440)]),
+        "credit_changes": revisions(
+            tables["title_principals"], 2, [credit(n) for n in range(900, 930)]
+        ),
+        "name_changes": revisions(tables["name_basics"], 1, [person("nm0"), person("nm5000")]),
+    }

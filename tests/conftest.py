@@ -18,11 +18,12 @@ _QUICK_LAUNCH = "-Djdk.lang.Process.launchMechanism=VFORK" if os.uname().sysname
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = start_session(
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.codegen.cache.maxEntries": "5000",

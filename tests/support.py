@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -50,7 +51,7 @@ def write_gzip(path: Path, *lines: str) -> str:
 
 
 def write_inputs(folder: Path, **tables: list) -> str:
-    """Write all nine inputs as typed tables. Those not given are empty."""
+    """Write all inputs as typed tables. Those not given are empty."""
     for name in INPUT_SCHEMAS:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
@@ -110,11 +111,36 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def operator_outputs(spark, operators: str) -> Iterator[list[int]]:
+    """Note how many rows come out of each plan operator whose name matches, within the block."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return [execution.executionId() for execution in _items(history.executionsList())]
+
+    earlier, counts = set(executions()), []
+    yield counts
+    for execution in set(executions()) - earlier:
+        values = {pair._1(): pair._2() for pair in _items(history.executionMetrics(execution))}
+        for node in _items(history.planGraph(execution).allNodes()):
+            for metric in _items(node.metrics()) if re.search(operators, node.name()) else ():
+                if metric.name() == "number of output rows":
+                    counts.append(int(values.get(metric.accumulatorId(), "0").replace(",", "")))
+
+
 def file_states(folder: Path) -> dict[Path, int]:
     """Every file below a folder with its time of change, to show that nothing was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def _items(collection) -> Iterator:
+    items = collection.iterator()
+    while items.hasNext():
+        yield items.next()
+
+
 def _plain(value):
     if isinstance(value, list):
         return tuple(value)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kinolake import Scope
 from kinolake.functions import dates, text
-from kinolake.functions.json import finite_number, parse_json, string_array, whole_number
+from kinolake.functions.json import parse_object, string_array
+from kinolake.sources.schemas import BIGINT, DOUBLE, STRING, schema
 from tests.support import utc
 
 
@@ -57,20 +58,27 @@ def test_days_and_weeks_turn_at_midnight_utc(spark):
     assert_maps(spark, dates.week_start("value"), weeks, "timestamp")
 
 
-def test_parse_json_needs_exactly_one_complete_value(spark):
+def test_parse_object_needs_exactly_one_complete_object(spark):
     document = '{"id": 7, "nested": {"id": [1, "}"]}, "text": "a\\"b"}'
     cut_off = [document[:length] for length in range(len(document))]
     junk = [document + "x", document * 2, f"{document},{document}", f"[{document}]", "{'id': 7}"]
-    cases = {f"\n {document} \n": 7, "null": None, **dict.fromkeys(cut_off + junk)}
-    assert_maps(spark, parse_json("value", "struct<id: int>")["id"], cases)
+    escapes = ['{"id":2}],"x":[1', '{"id":2}]}', '{"id":2}],"x":[{}']
+    cases = {f"\n {document} \n": 7, "null": None, **dict.fromkeys(cut_off + junk + escapes)}
+    assert_maps(spark, parse_object(F.col("value"), schema(id=BIGINT))["id"], cases)
 
 
-def test_only_numbers_that_fit_become_numbers(spark):
-    value = F.parse_json("value")
-    others = dict.fromkeys(['"12"', "true", "null", "[1]", "1e999"])
+def test_only_numbers_that_fit_become_numbers_and_other_fields_survive(spark):
+    def parsed(kind):
+        text = F.concat(F.lit('{"a": 1, "number": '), "value", F.lit(', "z": "ok"}'))
+        return parse_object(text, schema(a=BIGINT, number=kind, z=STRING))
+
+    others = dict.fromkeys(['"12"', '""', '"NaN"', "true", "null", "[1]", "1e999", '{"a":1,"a":2}'])
     whole = {"12": 12, "12.0": 12, "1e3": 1000, str(2**63 - 1): 2**63 - 1, str(2**63): None}
-    assert_maps(spark, whole_number(value), {**whole, "1.5": None, **others})
-    assert_maps(spark, finite_number(value), {"12": 12.0, "6.9": 6.9, "1e-7": 1e-7, **others})
+    for kind, numbers in [
+        (BIGINT, {**whole, "1.5": None, "1e-30": None, **others}),
+        (DOUBLE, {"12": 12.0, "6.9": 6.9, "1e-7": 1e-7, **others}),
+    ]:
+        assert_maps(spark, parsed(kind), {text: (1, n, "ok") for text, n in numbers.items()})
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

@@ -1,6 +1,7 @@
 """Readers, stored tables and scratch space. All file contents, broken ones too, are made up."""
 
 import json
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,7 +15,7 @@ from kinolake.sources.catalogue import DUMPS, Catalogue
 from kinolake.sources.schemas import INPUT_SCHEMAS, INT, STRING, TITLE_RATINGS, schema
 from kinolake.sources.tables import Layout, ParquetTable
 from kinolake.sources.versioned import VersionedTable
-from tests.support import file_states, final_plan, rows_of, write_gzip
+from tests.support import file_states, rows_of, write_gzip
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 PAIRS = schema(key=STRING, value=INT)
@@ -36,12 +37,18 @@ def test_dump_columns_are_bound_by_header_name(spark, tmp_path):
     assert set(rows_of(rows)) == {("tt1", 7.5, 12), ("tt2", None, None)}
 
 
-def test_a_large_dump_file_is_parsed_after_a_shuffle_with_the_same_result(spark, tmp_path):
-    lines = ['"Open\t1', "\\N\t\\N", "", "short", "a\t2\textra", " #b\\\tmany", "\0c\t3", "\t4"]
-    path = write_gzip(tmp_path / "a.tsv.gz", "Key\tvalue", *lines * 1000)
-    spread = dumps.read_dump(spark, path, PAIRS, large_file_bytes=0)
-    assert rows_of(spread) == rows_of(dumps.read_dump(spark, path, PAIRS))
-    assert "from_csv" not in final_plan(spread.where("value > 1")).split("Exchange")[-1]
+@pytest.mark.parametrize("rows", [1, 18_000])
+def test_blank_lines_are_skipped_at_any_file_size(spark, tmp_path, rows):
+    filler = [f"{'x' * 1000}\t0"] * rows
+    lines = ["", "Key\tvalue", '"Open\t1', "  ", "", "short", "a\t2\textra", *filler, "\t"]
+    (tmp_path / "a.tsv").write_text("\n".join(lines))
+    found = dumps.read_dump(spark, str(tmp_path / "a.tsv"), PAIRS)
+    assert rows_of(found.select(F.left("key", F.lit(5)), "value")) == {
+        ('"Open', 1): 1,
+        ("short", None): 1,
+        ("a", 2): 1,
+        ("xxxxx", 0): rows,
+    }
 
 
 def test_missing_dump_column_is_reported(spark, tmp_path):
@@ -76,12 +83,21 @@ def test_untyped_dump_keeps_the_null_marker(spark, tmp_path):
     assert set(rows_of(rows)) == {(" a\\b ", "\\N"), ("#c", "007")}
 
 
+@pytest.mark.parametrize("quoted", [False, True])
 @pytest.mark.parametrize("name", DUMPS)
-def test_dumps_survive_writing_and_reading(spark, awkward_dir, tmp_path, name):
+def test_dumps_survive_writing_and_reading(spark, awkward_dir, tmp_path, name, quoted):
     rows = Catalogue(spark, awkward_dir).table(name)
     path = str(tmp_path / "dump")
-    dumps.write_dump(rows, path)
-    assert rows_of(dumps.read_dump(spark, path, INPUT_SCHEMAS[name])) == rows_of(rows)
+    dumps.write_dump(rows, path, quoted=quoted)
+    read_back = dumps.read_dump(spark, path, INPUT_SCHEMAS[name], quoted=quoted)
+    assert rows_of(read_back) == rows_of(rows)
+
+
+def test_every_mix_of_quotes_backslashes_and_spaces_survives_quoting(spark, tmp_path):
+    mixes = ["".join(mix) for size in range(1, 6) for mix in product('"\\ a', repeat=size)]
+    rows, path = pairs(spark, *[(mix, 1) for mix in mixes]), str(tmp_path / "dump")
+    dumps.write_dump(rows, path, quoted=True)
+    assert rows_of(dumps.read_dump(spark, path, PAIRS, quoted=True)) == rows_of(rows)
 
 
 def test_control_characters_survive_in_dumps(spark, tmp_path):
@@ -96,6 +112,30 @@ def test_dump_lines_are_numbered_in_file_order(spark, tmp_path):
     assert [row.line_text for row in lines.orderBy("line_no").collect()] == ["z", "", "a\tb"]
 
 
+def test_dump_lines_are_numbered_by_part_and_split_whatever_their_sizes(spark, tmp_path):
+    sizes = {"part-1": 3, "part-2 é": 900, "part-10": 40, "part-11": 500}
+    expected = [f"{part} {number}" for part, size in sizes.items() for number in range(size)]
+    for part, size in sizes.items():
+        (tmp_path / part).write_text("\n".join(f"{part} {number}" for number in range(size)))
+    splits = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, splits):
+        lines = dumps.read_dump_lines(spark, str(tmp_path)).collect()
+    assert len(dict(lines)) == len(lines) and [text for _, text in sorted(lines)] == expected
+
+
+def test_every_file_is_accounted_for(spark, tmp_path):
+    (tmp_path / "a b+%").mkdir()
+    bodies = {"a b+%/none": "", "blank": " \n", "junk": '{"id":6} junk', "a b+%/sound": '{"id":7}'}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body)
+    folder = str(tmp_path)
+    assert rows_of(documents.read_documents(spark, folder), "id") == {(None,): 3, (7,): 1}
+    assert rows_of(documents.read_documents(spark, folder, mode="DROPMALFORMED"), "id") == {(7,): 1}
+    assert rows_of(documents.read_crawl(spark, folder), "file_name", "body") == {
+        (f"file:{folder}/{name}", body): 1 for name, body in bodies.items()
+    }
+
+
 def test_unreadable_documents_become_null_rows(spark, tmp_path):
     document = {"id": 1, "overview": "a\nb", "cast": [{"id": 9}], "budget": 2**33}
     whole = json.dumps(document, indent=2)
@@ -141,6 +181,18 @@ def test_replace_ignores_the_sessions_overwrite_mode(spark, tmp_path):
         assert set(rows_of(table.replace(pairs(spark, ("c", 3))).read())) == {("c", 3)}
 
 
+def test_one_partition_can_be_emptied_without_touching_the_others(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), Layout(PAIRS, partition_by=("key",)))
+    table.replace(pairs(spark, ("a", 1), ("b/=", 1), ("c", 1), (None, 1)))
+    untouched = file_states(tmp_path / "key=a")
+    some = table.read_partitions([("b/=",), (None,), ("x",)])
+    assert set(rows_of(some)) == {("b/=", 1), (None, 1)}
+
+    table.replace_partitions(pairs(spark, ("c", 2)), emptying=[("b/=",), ("c",), (None,)])
+    assert set(rows_of(table.read())) == {("a", 1), ("c", 2)}
+    assert file_states(tmp_path / "key=a") == untouched
+
+
 def test_an_append_does_not_publish_what_a_killed_job_left_pending(spark, tmp_path):
     pending = tmp_path / "_temporary" / "0" / "task_202205020700_0001_m_000000"
     pairs(spark, ("a", 1)).write.parquet(str(pending))
@@ -161,7 +213,7 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path):
         table.upsert(pairs(spark, *changes))
         expected = [row for row in expected if row[0] not in dict(changes)] + changes
         assert sorted(rows_of(table.read()).elements(), key=str) == sorted(expected, key=str)
-    assert files.list_names(spark, str(tmp_path)) == ["000000004-snapshot", "000000005-changes"]
+    assert files.list_names(spark, str(tmp_path)) == ["000000005-snapshot", "000000006-changes"]
 
 
 def test_unfinished_versions_are_ignored(spark, tmp_path):
@@ -193,8 +245,7 @@ def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
 def test_scratch_lies_in_the_checkpoint_folder_and_is_removed(spark):
     with scratch.Scratch(spark, "test") as space:
         (path, *_) = space.materialize(spark.range(3)).inputFiles()
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        assert root.removeprefix("file:") in path
+        assert spark.conf.get("spark.checkpoint.dir") in path
     assert not files.exists(spark, path)
 
 
