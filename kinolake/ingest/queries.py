@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinolake.ingest import crawl, ratings, title_dump
+from kinolake.ingest import crawl, ratings, records, title_dump
+from kinolake.operators.joins import union_all
+from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue
 from kinolake.sources.schemas import DOCUMENT
 from kinolake.sources.scratch import new_folder, output_folder
@@ -57,6 +59,20 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.outcomes(before, table.read())
 
 
+def catalogue_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivered changes make of each aka, credit and person that they name."""
+    catalogue = Catalogue(spark, data_dir)
+
+    def merge(kind: records.RecordKind) -> DataFrame:
+        table = kind.table(spark, new_folder(spark, kind.input_name))
+        table.replace(catalogue.table(kind.input_name))
+        before = table.read()
+        applied = records.merge(table, catalogue.table(kind.delivery_name))
+        return records.outcomes(kind, before, applied)
+
+    return union_all(run_concurrently(spark, merge, records.RECORD_KINDS))
+
+
 def typed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits, the largest dump, after conversion to a typed table."""
     typed = Catalogue(spark, data_dir).convert(new_folder(spark, "typed"), ["title_principals"])

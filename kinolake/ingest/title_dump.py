@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinolake.operators.changes import differing_columns
 from kinolake.operators.joins import drop_matching
 from kinolake.sources.dumps import NULL_MARKER
 from kinolake.sources.schemas import BIGINT, INT, STRING, TITLE_BASICS, TITLE_DUMP_LINES, schema
@@ -82,9 +83,6 @@ def changes(stored: DataFrame, parsed: DataFrame) -> DataFrame:
         F.max_by(F.struct(*_VALUES), accepted_at).alias("new"), F.count("*").alias("mentions")
     )
     old, new = F.col("old"), F.col("new")
-    differing = F.array_compact(
-        F.array(*[F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(_VALUES)])
-    )
     kind = (
         F.when(F.col("mentions").isNull(), "delete")
         .when(old.isNull() & new.isNotNull(), "insert")
@@ -98,7 +96,7 @@ def changes(stored: DataFrame, parsed: DataFrame) -> DataFrame:
         .select(
             "tconst",
             "change_kind",
-            F.when(old != new, differing).otherwise(F.array()).alias("changed_columns"),
+            differing_columns(old, new, _VALUES).alias("changed_columns"),
             "new.*",
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ def newer_than_stored(
     return rows.join(known, list(keys), "left").where(is_newer).select(*rows.columns)
 
 
+def differing_columns(old: Column, new: Column, names: Iterable[str]) -> Column:
+    """The fields, in alphabetical order, in which two structs differ; none if one is null."""
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(names)]
+    return F.when(old != new, F.array_compact(F.array(*differing))).otherwise(F.array())
+
+
 def fingerprint(columns: Sequence[str]) -> Column:
     """128 bits that stand in for a row when only equality matters, to keep a shuffle narrow."""
     # Hashing skips nulls, so their positions are hashed as well.

@@ -1,14 +1,17 @@
 """Merging deliveries, also twice and out of order. The damaged lines and files are made up."""
 
-from kinolake.ingest import crawl, ratings, title_dump
+from kinolake.ingest import crawl, ratings, records, title_dump
+from kinolake.ingest.queries import title_dump_merge
+from kinolake.sources.catalogue import RAW_PATHS
 from kinolake.sources.schemas import (
+    INPUT_SCHEMAS,
     RATING_UPDATES,
     TITLE_BASICS,
     TITLE_DUMP_LINES,
     TITLE_RATINGS,
     TMDB_FILES,
 )
-from tests.support import rows_of, utc
+from tests.support import rows_of, utc, write_gzip, write_rows
 
 MONDAY, TUESDAY = utc("2022-05-02 12:00"), utc("2022-05-03 12:00")
 
@@ -91,3 +94,28 @@ def test_a_late_batch_does_not_undo_newer_ratings(spark, tmp_path):
 
     stored = table.read().select(*TITLE_RATINGS.names).orderBy("tconst")
     assert stored.collect() == [("tt1", None, 40), ("tt2", 6.0, 60), ("tt3", 8.0, 80)]
+
+
+def test_the_later_part_of_a_dump_wins_whatever_its_size(spark, tmp_path):
+    parts = tmp_path / RAW_PATHS["title_dump_lines"]
+    write_rows(tmp_path / "title_basics.parquet", "title_basics", [stored_title("tt1", "NEW")])
+    write_gzip(parts / "part-0.gz", line("tt1", "OLD"))
+    write_gzip(parts / "part-1.gz", line("tt1", "NEW"), *(line("tt2", str(n)) for n in range(500)))
+    assert rows_of(title_dump_merge(spark, str(tmp_path))) == {("tt2", "insert", ()): 1}
+
+
+def test_an_older_change_neither_revives_nor_alters_a_record(spark, tmp_path):
+    people = records.RECORD_KINDS[-1]
+    table = people.table(spark, str(tmp_path))
+
+    def merge(*changes):
+        rows = [(n, MONDAY, name is None, who, name, *[None] * 4) for n, who, name in changes]
+        records.merge(table, spark.createDataFrame(rows, INPUT_SCHEMAS[people.delivery_name]))
+        return set(rows_of(table.read().where(records.is_live()), "nconst", "primaryname"))
+
+    assert merge((1, "nm1", "Ana"), (2, "nm2", "Bo")) == {("nm1", "Ana"), ("nm2", "Bo")}
+    assert merge((6, "nm1", None), (7, "nm2", "Bob")) == {("nm2", "Bob")}
+    assert merge((3, "nm1", "Ann"), (4, "nm2", None), (5, "nm3", "Cy")) == {
+        ("nm2", "Bob"),
+        ("nm3", "Cy"),
+    }
