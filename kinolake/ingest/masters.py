@@ -1,56 +1,141 @@
-"""The master tables: three of the inputs, with every delivery so far merged into them."""
+"""The master tables: the six inputs of a build, with every delivery so far merged into them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kinolake.ingest import crawl, ratings, title_dump
+from kinolake.ingest import crawl, ratings, records, title_dump
+from kinolake.operators.joins import drop_matching, union_all
 from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue
-from kinolake.sources.schemas import DOCUMENT
+from kinolake.sources.schemas import INPUT_SCHEMAS
 from kinolake.sources.scratch import new_folder
 from kinolake.sources.versioned import VersionedTable
 
 
 class _Master(NamedTuple):
-    """An input, the table that stores it, its delivery, and how to merge the one into the other."""
+    """How an input is stored and merged. ``version`` is set in the rows that a delivery brought.
+
+    ``merge`` takes the table, the delivery and a quarantine path. It returns the ids of the titles,
+    documents or people that it changed.
+    """
 
-    input_name: str
-    open_table: Callable[[SparkSession, str], VersionedTable]
     delivery_name: str
-    merge: Callable[[VersionedTable, DataFrame, str], object]
-    columns: tuple[str, ...] = ()
+    open_table: Callable[[SparkSession, str], VersionedTable]
+    merge: Callable[[VersionedTable, DataFrame, str], DataFrame]
+    version: str | None
 
 
-def _merge_title_dump(table: VersionedTable, lines: DataFrame, quarantine_path: str) -> None:
+def _merge_title_dump(table: VersionedTable, lines: DataFrame, quarantine_path: str) -> DataFrame:
     accepted_path = new_folder(table.spark, "title-dump")
-    title_dump.merge(table, title_dump.ingest(lines, accepted_path, quarantine_path))
+    parsed = title_dump.ingest(lines, accepted_path, quarantine_path)
+    return title_dump.merge(table, parsed).select("tconst")
+
+
+def _merge_crawl(table: VersionedTable, files: DataFrame, quarantine_path: str) -> DataFrame:
+    return crawl.upsert(table, files, quarantine_path).select("id")
+
+
+def _merge_ratings(table: VersionedTable, updates: DataFrame, _quarantine_path: str) -> DataFrame:
+    return ratings.upsert(table, updates).select("tconst")
+
+
+def _merge_records(table: VersionedTable, changes: DataFrame, _quarantine_path: str) -> DataFrame:
+    return records.merge(table, changes).select(table.key[0])
+
+
+_MASTERS = {
+    "title_basics": _Master("title_dump_lines", title_dump.title_table, _merge_title_dump, None),
+    "tmdb_raw": _Master("tmdb_files", crawl.document_table, _merge_crawl, "file_name"),
+    "title_ratings": _Master("rating_updates", ratings.rating_table, _merge_ratings, "update_id"),
+    **{
+        kind.input_name: _Master(kind.delivery_name, kind.table, _merge_records, "change_id")
+        for kind in records.RECORD_KINDS
+    },
+}
+DELIVERIES = tuple(master.delivery_name for master in _MASTERS.values())
+
+
+def deliveries_in(catalogue: Catalogue, names: Iterable[str] = DELIVERIES) -> dict[str, DataFrame]:
+    """Those of the named deliveries that have arrived."""
+    return {name: catalogue.table(name) for name in names if catalogue.has(name)}
+
+
+class Masters(Mapping[str, DataFrame]):
+    """The current rows of each input, kept below ``folder``.
+
+    A master is loaded when it is first needed, from the catalogue that ``origin`` gives for it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, origin: Callable[[str], Catalogue]
+    ) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._origin = origin
+        self._tables = {
+            name: master.open_table(spark, f"{folder}/{name}") for name, master in _MASTERS.items()
+        }
+        self._loading = {name: threading.Lock() for name in _MASTERS}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self.table(name).read()
+        return rows.where(records.is_live()) if "deleted" in rows.columns else rows
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(_MASTERS)
+
+    def __len__(self) -> int:
+        return len(_MASTERS)
+
+    def catalogue(self) -> Catalogue:
+        return Catalogue(self._spark, self._folder, self)
+
+    def is_loaded(self, name: str) -> bool:
+        return self._tables[name].exists()
 
+    def table(self, name: str) -> VersionedTable:
+        with self._loading[name]:
+            if not self.is_loaded(name):
+                self._tables[name].replace(self._read_input(name, self._origin(name)))
+        return self._tables[name]
 
-def _merge_ratings(table: VersionedTable, updates: DataFrame, _quarantine_path: str) -> None:
-    ratings.upsert(table, updates)
+    def reload(self, name: str, catalogue: Catalogue) -> None:
+        """Put a new copy of an input underneath what deliveries have brought.
 
+        The titles are left as they are, since each of their deliveries is a complete dump.
+        """
+        table, version = self._tables[name], _MASTERS[name].version
+        if version:
+            delivered = table.read().where(F.col(version).isNotNull())
+            others = drop_matching(self._read_input(name, catalogue), delivered, table.key)
+            table.replace(union_all([others, delivered]))
 
-_MASTERS = (
-    _Master("title_basics", title_dump.title_table, "title_dump_lines", _merge_title_dump),
-    _Master("tmdb_raw", crawl.document_table, "tmdb_files", crawl.upsert, tuple(DOCUMENT.names)),
-    _Master("title_ratings", ratings.rating_table, "rating_updates", _merge_ratings),
-)
+    def take_in(
+        self, deliveries: Mapping[str, DataFrame], quarantine_dir: str
+    ) -> dict[str, DataFrame]:
+        """Merge deliveries. Returns, for each input that changed, the ids that changed in it.
 
+        An empty delivery counts as missing, so that an empty dump deletes nothing.
+        """
 
-def take_in_deliveries(catalogue: Catalogue, masters_dir: str, quarantine_dir: str) -> Catalogue:
-    """Merge whichever deliveries have arrived, and return the catalogue as it is afterwards."""
+        def merge(name: str) -> DataFrame | None:
+            master = _MASTERS[name]
+            delivery = deliveries.get(master.delivery_name)
+            if delivery is None or delivery.isEmpty():
+                return None
+            quarantine_path = f"{quarantine_dir}/{master.delivery_name}"
+            changed = master.merge(self.table(name), delivery, quarantine_path)
+            return None if changed.isEmpty() else changed
 
-    def update(master: _Master) -> tuple[str, DataFrame]:
-        table = master.open_table(catalogue.spark, f"{masters_dir}/{master.input_name}")
-        if not table.exists():
-            table.replace(catalogue.table(master.input_name, master.columns))
-        if catalogue.has(master.delivery_name):
-            delivery = catalogue.table(master.delivery_name)
-            master.merge(table, delivery, f"{quarantine_dir}/{master.delivery_name}")
-        return master.input_name, table.read()
+        changes = zip(_MASTERS, run_concurrently(self._spark, merge, _MASTERS))
+        return {name: ids for name, ids in changes if ids is not None}
 
-    return catalogue.with_tables(**dict(run_concurrently(catalogue.spark, update, _MASTERS)))
+    def _read_input(self, name: str, catalogue: Catalogue) -> DataFrame:
+        stored = self._tables[name].schema.names
+        return catalogue.table(name, [each for each in INPUT_SCHEMAS[name].names if each in stored])

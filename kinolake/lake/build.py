@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Collection, Iterable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinolake.lake.contents import INPUTS, UPSTREAM, TableContents
 from kinolake.lake.layouts import TABLES
-from kinolake.lake.store import Lake
-from kinolake.operators.checks import require_rows
-from kinolake.plans import star_schema
+from kinolake.lake.store import IncompleteTableError, Lake
 from kinolake.scope import WORLDWIDE, Scope
 from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue
@@ -21,17 +19,6 @@ from kinolake.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-# The stored tables that each table is built from.
-UPSTREAM = {
-    "movies_titles": (),
-    "tmdb_movies": (),
-    "movies_titles_details": ("tmdb_movies",),
-    "movies_ratings": ("movies_titles", "tmdb_movies"),
-    "movies_finances": ("movies_titles", "tmdb_movies"),
-    "movies_principal_crew": ("movies_titles",),
-    "movies_crew_names": ("movies_principal_crew",),
-}
-
 
 def build_lake(
     spark: SparkSession,
@@ -42,27 +29,61 @@ def build_lake(
     tables: Iterable[str] = TABLES,
     resume: bool = False,
     allow_empty: bool = False,
+    quoted_dumps: bool = False,
+    document_mode: str = "PERMISSIVE",
+    credits_per_movie: bool = False,
+    keep_inputs: bool = False,
 ) -> Lake:
-    """Replace ``tables``, and those they are built from, with what ``scope`` selects.
-
-    If the title dimension would be empty, ``EmptyTableError`` is raised before anything in
-    ``lake_dir`` is touched, unless ``allow_empty`` is set. With ``resume``, tables that an earlier
-    attempt completed for the same input folder and scope are left alone. The journal calls the
-    build finished once all seven are complete.
+    """Replace ``tables`` with what ``scope`` selects from the inputs.
+
+    If only some tables are named and the lake holds a build of the same scope, that build goes on:
+    they are rebuilt from its stored tables, only the inputs that they read themselves are opened,
+    and all others stay readable, except those built from a rebuilt one. Otherwise a new build
+    starts, which includes the tables that the named ones are built from. With ``resume``, tables
+    that an earlier attempt completed with the same settings are left alone.
+
+    Nothing is written if the title dimension would be empty (unless ``allow_empty`` is set), if an
+    input or a stored table is missing, or if ``document_mode`` is ``FAILFAST`` and a document is
+    unreadable. ``quoted_dumps`` is for dumps that enclose fields in double quotes, and
+    ``credits_per_movie`` stores a folder of credits for each movie. With ``keep_inputs`` the lake
+    gets its own copy of the inputs, so that daily runs never go back to ``input_dir``.
     """
-    lake = Lake(spark, lake_dir)
-    settings = {"input_dir": input_dir, "scope": asdict(scope)}
-    pending = sorted(_with_upstream(tables), key=TABLES.index)
+    lake, tables = Lake(spark, lake_dir), set(tables)
+    origin = {"folder": input_dir, "quoted_dumps": quoted_dumps, "document_mode": document_mode}
+    settings = {"origin": origin, "scope": asdict(scope), "credits_per_movie": credits_per_movie}
+    earlier = lake.journal.current()
     resuming = resume and lake.journal.has_settings(settings)
+    rebuilding = earlier and earlier.settings["scope"] == asdict(scope) and tables < set(TABLES)
+
     if resuming:
-        pending = [name for name in pending if not lake.is_complete(name)]
+        tables = {name for name in _with_upstream(tables) if not lake.is_complete(name)}
+    elif rebuilding:
+        tables |= _with_upstream(tables) & _built_from(tables)
+        _require_stored(lake, {needed for name in tables for needed in UPSTREAM[name]} - tables)
+    else:
+        tables = _with_upstream(tables)
+    pending = sorted(tables, key=TABLES.index)
 
     with Scratch(spark, "build") as scratch:
-        contents = TableContents(Catalogue(spark, input_dir), lake, scope, pending, scratch)
+        catalogue = Catalogue(spark, **origin)
+        names = sorted({needed for name in pending for needed in INPUTS[name]})
+        mastered = [n for n in names if (resuming or rebuilding) and lake.masters().is_loaded(n)]
+        unmastered = [name for name in names if name not in mastered]
+        inputs = _open(catalogue, unmastered, scratch) | _through_masters(lake, catalogue, mastered)
+        contents = TableContents(catalogue.with_tables(**inputs), lake, scope)
+        contents.share_titles(pending, scratch)
         if "movies_titles" in pending and not allow_empty:
             contents.require_titles()
-        if resuming:
-            lake.journal.reopen()
+
+        if resuming or rebuilding:
+            new_credits = "movies_principal_crew" in tables
+            layout = {"credits_per_movie": credits_per_movie} if new_credits else {}
+            lake.journal.reopen(
+                settings=earlier.settings | layout,
+                origins=earlier.origins | dict.fromkeys(unmastered, origin),
+            )
+            for name in tables | _built_from(tables):
+                lake.journal.mark(name, complete=False)
         else:
             lake.journal.begin(settings)
 
@@ -73,78 +94,42 @@ def build_lake(
             log.info("stored %s", table.path)
 
         run_concurrently(spark, store, pending, after=UPSTREAM)
-
+    if keep_inputs:
+        run_concurrently(spark, lake.masters().table, unmastered)
     if all(map(lake.is_complete, TABLES)):
         lake.journal.finish()
     return lake
 
 
-class TableContents:
-    """The rows that each of ``tables`` should hold, given the inputs and the tables upstream.
+def _open(catalogue: Catalogue, names: list[str], scratch: Scratch) -> dict[str, DataFrame]:
+    """Open inputs now, so that whatever is wrong with them shows while the lake is intact."""
 
-    Creating it opens the inputs, so that a missing file or column stops a job while the lake is
-    still intact.
-    """
+    def open_input(name: str) -> DataFrame:
+        if name != "tmdb_raw":
+            return catalogue.table(name)
+        documents = catalogue.table(name, DOCUMENT.names)
+        strict = catalogue.document_mode == "FAILFAST"
+        return scratch.materialize(documents) if strict else documents
 
-    def __init__(
-        self,
-        catalogue: Catalogue,
-        lake: Lake,
-        scope: Scope,
-        tables: Collection[str],
-        scratch: Scratch,
-    ) -> None:
-        self._lake = lake
-        self._stored: dict[str, DataFrame] = {}
-        self._listing = threading.Lock()
-        self._scope = scope
-        sources = {
-            "tmdb_movies": lambda: catalogue.table("tmdb_raw", DOCUMENT.names),
-            "movies_ratings": catalogue.ratings,
-            "movies_principal_crew": catalogue.credits,
-            "movies_crew_names": catalogue.people,
-        }
-        self._inputs = {name: read() for name, read in sources.items() if name in tables}
-        if "movies_titles" in tables or "movies_titles_details" in tables:
-            titles = star_schema.local_titles(catalogue.movies(), catalogue.akas(), scope)
-            if "movies_titles_details" not in tables:
-                titles = titles.where(scope.covers_language()).select(*star_schema.TITLE_COLUMNS)
-            # The gate and both title tables share one pass over the two dumps.
-            self._local_titles = scratch.materialize(titles)
-
-    def require_titles(self) -> None:
-        """The gate that keeps an empty result from replacing good data."""
-        kept = self._local_titles.where(self._scope.covers_language())
-        require_rows(kept, f"movies_titles for {self._scope}")
-
-    def of(self, name: str) -> DataFrame:
-        """The plan of a table. The tables upstream of it must have been stored by now."""
-        source = self._inputs.get(name)
-        stored = {upstream: self._read_once(upstream) for upstream in UPSTREAM[name]}
-        titles, documents = stored.get("movies_titles"), stored.get("tmdb_movies")
-        match name:
-            case "movies_titles":
-                return star_schema.movies_titles(self._local_titles, self._scope)
-            case "tmdb_movies":
-                return star_schema.tmdb_movies(source)
-            case "movies_titles_details":
-                return star_schema.movies_titles_details(self._local_titles, documents)
-            case "movies_ratings":
-                return star_schema.movies_ratings(titles, source, documents)
-            case "movies_finances":
-                return star_schema.movies_finances(titles, documents)
-            case "movies_principal_crew":
-                return star_schema.movies_principal_crew(source, titles)
-            case "movies_crew_names":
-                return star_schema.movies_crew_names(source, stored["movies_principal_crew"])
-
-    def _read_once(self, name: str) -> DataFrame:
-        """Open an upstream table, listing its folders only for the first table that needs it."""
-        with self._listing:
-            if name not in self._stored:
-                self._stored[name] = self._lake.read(name)
-            return self._stored[name]
+    return dict(zip(names, run_concurrently(catalogue.spark, open_input, names)))
+
+
+def _through_masters(lake: Lake, catalogue: Catalogue, names: list[str]) -> dict[str, DataFrame]:
+    """Inputs with their deliveries on top, so that a rebuild never undoes a daily run."""
+    for name in filter(catalogue.has, names):
+        lake.journal.note_lagging(table for table in TABLES if name in INPUTS[table])
+        lake.masters().reload(name, catalogue)
+    return {name: lake.masters()[name] for name in names}
+
+
+def _require_stored(lake: Lake, names: Collection[str]) -> None:
+    if missing := sorted(name for name in names if not lake.is_complete(name)):
+        raise IncompleteTableError(f"{', '.join(missing)} in {lake.path} must be built first")
 
 
 def _with_upstream(tables: Iterable[str]) -> set[str]:
     return {needed for name in tables for needed in (name, *_with_upstream(UPSTREAM[name]))}
+
+
+def _built_from(tables: set[str]) -> set[str]:
+    return {name for name in TABLES if tables & _with_upstream(UPSTREAM[name])}

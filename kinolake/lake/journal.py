@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
@@ -13,12 +14,18 @@ from kinolake.sources import files
 
 @dataclass(frozen=True)
 class Build:
-    """One build of the lake. It keeps its ``id`` over all the attempts that it takes."""
+    """One build of the lake. It keeps its ``id`` over all attempts, rebuilds and daily runs.
+
+    ``origins`` has the inputs that a rebuild took from elsewhere than ``settings`` says. The
+    ``lagging`` tables may not show all that has been merged into the master tables.
+    """
 
     id: str
     settings: dict
     attempt: int = 1
     finished: bool = False
+    origins: dict = field(default_factory=dict)
+    lagging: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -48,13 +55,17 @@ class Journal:
         """Start a new build. From now on, no table of an earlier one counts as complete."""
         self._store_build(Build(uuid.uuid4().hex, settings))
 
-    def reopen(self, **more_settings: object) -> None:
+    def reopen(self, **changes: object) -> None:
         """Start another attempt at the recorded build. Its complete tables stay complete."""
         build = self.current()
-        self._store_build(Build(build.id, build.settings | more_settings, build.attempt + 1))
+        self._store_build(replace(build, attempt=build.attempt + 1, finished=False, **changes))
 
-    def finish(self) -> None:
-        self._store_build(replace(self.current(), finished=True))
+    def finish(self, **changes: object) -> None:
+        self._store_build(replace(self.current(), finished=True, **changes))
+
+    def note_lagging(self, tables: Iterable[str]) -> None:
+        build = self.current()
+        self._store_build(replace(build, lagging=sorted({*build.lagging, *tables})))
 
     def has_settings(self, settings: dict) -> bool:
         build = self.current()

@@ -10,11 +10,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinolake.ingest.masters import deliveries_in
 from kinolake.lake import reports
 from kinolake.lake.audit import audit
 from kinolake.lake.build import build_lake
 from kinolake.lake.layouts import CREDITS_FOLDER_PER_MOVIE, TABLES
-from kinolake.lake.refresh import refresh_ratings, run_daily
+from kinolake.lake.refresh import apply_deliveries, refresh_ratings
 from kinolake.lake.store import Lake
 from kinolake.operators.checks import EmptyTableError
 from kinolake.operators.joins import keep_matching
@@ -202,8 +203,10 @@ def lake_sql_slice(
 
 
 def lake_daily_run(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
-    """What the day's deliveries change in each table of a freshly built lake."""
-    return run_daily(spark, data_dir, _trial(spark, data_dir, scope).path)
+    """What a new title dump, crawl and ratings change in each table of a freshly built lake."""
+    kinds = ("title_dump_lines", "tmdb_files", "rating_updates")
+    deliveries = deliveries_in(Catalogue(spark, data_dir), kinds)
+    return apply_deliveries(_trial(spark, data_dir, scope), deliveries)
 
 
 def ratings_refresh_one_scope(

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinolake.ingest.masters import take_in_deliveries
-from kinolake.ingest.ratings import newest_readings
-from kinolake.lake.build import UPSTREAM, TableContents
+from kinolake.ingest import ratings
+from kinolake.ingest.masters import deliveries_in
+from kinolake.lake.contents import INPUTS, UPSTREAM, TableContents
 from kinolake.lake.layouts import TABLES
-from kinolake.lake.store import IncompleteTableError, Lake
+from kinolake.lake.store import Lake
 from kinolake.operators.changes import fingerprint, row_balance
-from kinolake.operators.joins import keep_matching, skew_join
+from kinolake.operators.checks import EmptyTableError
+from kinolake.operators.joins import drop_matching, keep_matching, skew_join, union_all
 from kinolake.scope import Scope
 from kinolake.session import run_concurrently
 from kinolake.sources.catalogue import Catalogue, with_lake_names
-from kinolake.sources.schemas import BIGINT, STRING, TITLE_ID, schema
+from kinolake.sources.schemas import BIGINT, NAME_ID, STRING, TITLE_ID, schema
 from kinolake.sources.scratch import Scratch
 from kinolake.sources.tables import literal_table
 
@@ -37,97 +39,149 @@ class TableChange(NamedTuple):
 
 
 _TABLE_CHANGES = schema(table_name=STRING, **dict.fromkeys(TableChange._fields[1:], BIGINT))
+# The ids through which a table's changed rows reach the tables that are built from it.
+_PASSED_ON = {"movies_titles": TITLE_ID, "tmdb_movies": "imdb_id", "movies_principal_crew": NAME_ID}
 
 
 def run_daily(spark: SparkSession, input_dir: str, lake_dir: str) -> DataFrame:
-    """Take in the day's title dump, crawl and rating changes, and update all seven tables.
-
-    The deliveries are merged into master tables below ``lake_dir``, which the first run after a
-    build loads from the inputs. The lake then equals a fresh build on them, for the scope it was
-    built with. Only partitions whose rows differ are rewritten. After a stop, running again
-    completes the update. Returns a :class:`TableChange` row for each table.
-    """
+    """:func:`apply_deliveries` for whichever deliveries lie in ``input_dir``."""
     lake = Lake(spark, lake_dir)
-    build = lake.journal.current()
-    if build is None:
-        raise IncompleteTableError(f"{lake.path} holds no build to bring up to date")
-    scope = Scope(**build.settings["scope"])
-    catalogue = take_in_deliveries(
-        Catalogue(spark, input_dir),
-        masters_dir=f"{lake.path}/masters/{build.id}",
-        quarantine_dir=f"{lake.path}/quarantine/{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S}",
-    )
-    with Scratch(spark, "daily") as scratch:
-        contents = TableContents(catalogue, lake, scope, TABLES, scratch)
-        contents.require_titles()
-        lake.journal.reopen(updated_from=input_dir)
+    lake.require_build()
+    return apply_deliveries(lake, deliveries_in(Catalogue(spark, input_dir)))
 
-        def update(name: str) -> TableChange:
-            change = _synchronise(lake, name, contents.of(name), scratch)
-            log.info("%s", change)
-            return change
 
-        changes = run_concurrently(spark, update, TABLES, after=UPSTREAM)
-    lake.journal.finish()
-    return literal_table(spark, changes, _TABLE_CHANGES)
+def apply_deliveries(lake: Lake, deliveries: Mapping[str, DataFrame]) -> DataFrame:
+    """Merge deliveries into the lake's master tables, and bring the seven tables in line.
+
+    The lake then equals a fresh build on the masters. Only the titles and people that a merge
+    changed are recomputed, and only partitions whose rows differ are rewritten. The journal notes
+    which tables may lag behind the masters, as after a stop; the next run compares those in full.
+    Returns a :class:`TableChange` row for each table.
+    """
+    build, masters = lake.require_build(), lake.masters()
+    lake.journal.reopen(lagging=TABLES)
+    run = f"{datetime.now(timezone.utc):%Y-%m-%dT%H%M%S}-{build.attempt}"
+    changed_ids = masters.take_in(deliveries, f"{lake.path}/quarantine/{run}")
+
+    contents = TableContents(masters.catalogue(), lake, Scope(**build.settings["scope"]))
+    damaged = {name for name in TABLES if not lake.is_complete(name)}
+    doubtful = {*build.lagging, *damaged, *(n for n in TABLES if damaged & set(UPSTREAM[n]))}
+    with Scratch(lake.spark, "daily") as scratch:
+        update = _Update(lake, contents, changed_ids, doubtful, scratch).of_table
+        # The titles go first, because nothing may be written if they would end up empty.
+        changes = [update(TABLES[0])]
+        changes += run_concurrently(lake.spark, update, TABLES[1:], after=UPSTREAM)
+    lake.journal.finish(lagging=())
+    return literal_table(lake.spark, changes, _TABLE_CHANGES)
 
 
 def refresh_ratings(lake: Lake, updates: DataFrame, scope: Scope) -> None:
-    """Put the newest of ``updates`` into the scope's partitions of the ratings fact.
+    """Merge ``updates`` into the ratings master, and show it in the scope's part of the fact.
 
-    The files of all other partitions are neither read nor written. If the write is stopped, the
-    fact counts as incomplete until the next daily run or resumed build has replaced it.
+    The master keeps each title's newest reading, so neither a late batch nor a daily run undoes
+    one. Other partitions are neither read nor written; the next daily run brings them up to date.
+    If the write is stopped, the fact counts as incomplete until that run or a rebuild.
     """
     stored = lake.read("movies_ratings").where(scope.covers_partition())
+    if lake.journal.current():
+        lake.journal.note_lagging(["movies_ratings"])
+        master = lake.masters().table("title_ratings")
+    else:
+        master = ratings.rating_table(lake.spark, f"{lake.path}/masters/readings")
+    ratings.upsert(master, updates)
+
     measures = ["imdb_total_votes", "imdb_avg_rating"]
-    newest = with_lake_names(newest_readings(updates)).select(
-        TITLE_ID, F.struct(*measures).alias("reading")
-    )
+    delivered = with_lake_names(master.read().where(F.col("update_id").isNotNull()))
+    readings = delivered.select(TITLE_ID, F.struct(*measures).alias("reading"))
     current = F.coalesce("reading", F.struct(*measures))
-    refreshed = skew_join(stored, newest, TITLE_ID, "left").withColumns(
+    refreshed = skew_join(stored, readings, TITLE_ID, "left").withColumns(
         {measure: current[measure] for measure in measures}
     )
-    with Scratch(lake.spark, "refresh") as scratch:
-        refreshed = scratch.materialize(refreshed.drop("reading"))
-        with lake.writing("movies_ratings") as table:
-            table.replace_partitions(refreshed)
-
-
-def _synchronise(lake: Lake, name: str, wanted: DataFrame, scratch: Scratch) -> TableChange:
-    """Make a stored table hold exactly ``wanted``, writing as little as possible."""
-    folders = lake.table(name).layout.partition_by
-    folder = (F.struct(*folders) if folders else F.lit(name)).alias("folder")
-    intact = lake.is_complete(name)
-    wanted = scratch.materialize(wanted)
-    stored = lake.read(name) if intact else wanted.limit(0)
-
-    per_folder = scratch.materialize(_changes_per_folder(stored, wanted, folder))
-    totals = [F.zeroifnull(F.sum(count)) for count in ("before", "after", "added", "removed")]
-    *counts, emptied_folders = per_folder.agg(*totals, F.count_if(F.col("after") == 0)).first()
-    change = TableChange(name, *counts)
-    if intact and not change.rows_added and not change.rows_removed:
+    with lake.writing("movies_ratings") as table:
+        table.replace_partitions(refreshed)
+
+
+class _Update:
+    """One run's pass over the tables. Each table that changes is added to ``changed_ids``."""
+
+    def __init__(
+        self,
+        lake: Lake,
+        contents: TableContents,
+        changed_ids: dict[str, DataFrame],
+        doubtful: set[str],
+        scratch: Scratch,
+    ) -> None:
+        self._lake = lake
+        self._contents = contents
+        self._changed_ids = changed_ids
+        self._doubtful = doubtful
+        self._scratch = scratch
+
+    def of_table(self, name: str) -> TableChange:
+        causes = [
+            self._changed_ids[n] for n in INPUTS[name] + UPSTREAM[name] if n in self._changed_ids
+        ]
+        intact = self._lake.is_complete(name)
+        before = self._lake.read(name).count() if intact else 0
+        if not intact:
+            added, removed = self._rebuild(name), 0
+        elif name in self._doubtful:
+            added, removed = self._correct(name, None, before)
+        elif causes:
+            key = self._lake.table(name).layout.schema.names[0]
+            added, removed = self._correct(name, union_all(c.toDF(key) for c in causes), before)
+        else:
+            added = removed = 0
+        change = TableChange(name, before, before + added - removed, added, removed)
+        log.info("%s", change)
         return change
 
-    with lake.writing(name) as table:
-        # Spark can drop a partition only by replacing the table.
-        if intact and folders and not emptied_folders:
-            changed = per_folder.where(F.col("added") + F.col("removed") > 0)
-            table.replace_partitions(keep_matching(wanted.select("*", folder), changed, "folder"))
-        else:
-            table.replace(wanted)
-    return change
-
-
-def _changes_per_folder(stored: DataFrame, wanted: DataFrame, folder: Column) -> DataFrame:
-    surplus = F.col("after") - F.col("before")
-    row = fingerprint(stored.columns).alias("row")
-    return (
-        row_balance(stored.select(folder, row), wanted.select(folder, row))
-        .groupBy("folder")
-        .agg(
-            F.sum("before").alias("before"),
-            F.sum("after").alias("after"),
-            F.sum(F.greatest(surplus, F.lit(0))).alias("added"),
-            F.sum(F.greatest(-surplus, F.lit(0))).alias("removed"),
-        )
-    )
+    def _rebuild(self, name: str) -> int:
+        if name == "movies_titles":
+            self._contents.require_titles()
+        with self._lake.writing(name) as table:
+            return table.replace(self._contents.of(name)).read().count()
+
+    def _correct(self, name: str, ids: DataFrame | None, rows_before: int) -> tuple[int, int]:
+        """Recompute the rows of ``ids``, or all rows; return how many were added and removed."""
+        table = self._lake.table(name)
+        stored = table.read() if ids is None else keep_matching(table.read(), ids, ids.columns)
+        wanted = self._scratch.materialize(self._contents.of(name, ids))
+        passed_on = F.col(_PASSED_ON[name]) if name in _PASSED_ON else F.lit("")
+        identity = [
+            table.layout.folder().alias("_folder"),
+            passed_on.alias("id"),
+            fingerprint(stored.columns).alias("row"),
+        ]
+        balance = row_balance(stored.select(*identity), wanted.select(*identity))
+        balance = balance.select("_folder", "id", (F.col("after") - F.col("before")).alias("gain"))
+        differences = self._scratch.materialize(balance.where("gain != 0"))
+
+        # One row per changed folder, which is less than Spark's own listing of the table holds.
+        gains = (F.sum(F.greatest(sign * F.col("gain"), F.lit(0))) for sign in (1, -1))
+        folders = differences.groupBy("_folder").agg(*gains).collect()
+        added, removed = (sum(folder[column] for folder in folders) for column in (1, 2))
+        if name == "movies_titles" and rows_before + added == removed:
+            raise EmptyTableError("the deliveries would leave movies_titles without rows")
+        if folders:
+            self._changed_ids[name] = differences.select("id")
+            rows = keep_matching(wanted.select("*", identity[0]), differences, "_folder")
+            self._rewrite(name, rows, ids, [tuple(folder[0]) for folder in folders])
+        return added, removed
+
+    def _rewrite(
+        self, name: str, rows: DataFrame, ids: DataFrame | None, partitions: list[tuple]
+    ) -> None:
+        """Make ``partitions`` hold ``rows``, beside their stored rows of other ids."""
+        with self._lake.writing(name) as table:
+            partitioned = bool(table.layout.partition_by)
+            if ids is not None and name == "tmdb_movies":
+                rows = self._contents.of(name)
+            elif ids is not None:
+                stored = table.read_partitions(partitions if partitioned else None)
+                rows = union_all([drop_matching(stored, ids, ids.columns), rows])
+            if partitioned:
+                table.replace_partitions(rows, emptying=partitions)
+            else:
+                table.replace(rows)

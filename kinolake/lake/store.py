@@ -8,9 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinolake.lake.journal import Journal
-from kinolake.lake.layouts import LAYOUTS, REGION_AND_YEAR, TABLES
+from kinolake.ingest.masters import Masters
+from kinolake.lake.journal import Build, Journal
+from kinolake.lake.layouts import CREDITS_FOLDER_PER_MOVIE, LAYOUTS, REGION_AND_YEAR, TABLES
 from kinolake.operators.joins import union_all
+from kinolake.sources.catalogue import Catalogue
 from kinolake.sources.schemas import BOOLEAN, INT, STRING, schema
 from kinolake.sources.tables import ParquetTable, empty_table, literal_table
 
@@ -32,7 +34,24 @@ class Lake:
 
     def table(self, name: str) -> ParquetTable:
         """A table's folder, whatever state the journal says it is in."""
-        return ParquetTable(self.spark, f"{self.path}/{name}", LAYOUTS[name])
+        build = self.journal.current() if name == "movies_principal_crew" else None
+        per_movie = build and build.settings.get("credits_per_movie")
+        layout = CREDITS_FOLDER_PER_MOVIE if per_movie else LAYOUTS[name]
+        return ParquetTable(self.spark, f"{self.path}/{name}", layout)
+
+    def require_build(self) -> Build:
+        if build := self.journal.current():
+            return build
+        raise IncompleteTableError(f"{self.path} holds no build")
+
+    def masters(self) -> Masters:
+        """The inputs of the current build, as its deliveries have left them."""
+        build = self.require_build()
+
+        def origin(name: str) -> Catalogue:
+            return Catalogue(self.spark, **build.origins.get(name, build.settings["origin"]))
+
+        return Masters(self.spark, f"{self.path}/masters/{build.id}", origin)
 
     def is_complete(self, name: str) -> bool:
         return self.journal.completed_in(name) is not None and self.table(name).exists()

@@ -17,5 +17,5 @@ def require_rows(rows: DataFrame, description: str) -> None:
 
 
 def row_presence(rows: DataFrame) -> DataFrame:
-    """The same test as a result row, for monitoring: ``row_count`` and ``has_rows``."""
-    return rows.agg(F.count("*").alias("row_count"), (F.count("*") > 0).alias("has_rows"))
+    """The same test as a result row, for monitoring: ``has_rows``. It stops at the first row."""
+    return rows.limit(1).agg((F.count("*") > 0).alias("has_rows"))

@@ -1,6 +1,6 @@
 """Equi-joins that keep working when one key holds a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side that it measures to be small, and
+None of them forces the broadcast of a side. Spark broadcasts one that it measures to be small, and
 otherwise adaptive execution cuts oversized partitions into several tasks.
 """
 
@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Keys = str | Sequence[str]
 
 _SHUFFLE_TAG = "_shuffle_tag"
-# Bounds the list that every task gets. Cooler keys are joined just the same, without salt.
-_MAX_SALTED_KEYS = 1000
+_MAX_SHARDS = 100_000
+_SAMPLED_PER_SHARD = 200
+_BUNDLE_ROWS = 1000
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -50,39 +52,63 @@ def drop_matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return skew_join(rows, distinct_keys(others, on), on, "left_anti").select(*rows.columns)
 
 
+def find_hot_keys(rows: DataFrame, key: str, rows_per_shard: int = 100_000) -> pa.Table:
+    """The keys with more rows than one task should get, and the ``shards`` that each needs.
+
+    A shard is also a fixed share of all rows at least, which bounds the list for any input. Counts
+    are estimated from a sample; they decide how evenly a join is spread, never its result.
+    """
+    share = min(_SAMPLED_PER_SHARD / rows_per_shard, 1.0)
+    counts = rows.select(key).dropna().sample(share, seed=0).groupBy(key).count()
+    total = counts.agg(F.sum("count")).scalar()
+    shard_size = F.greatest(F.lit(rows_per_shard * share), total / _MAX_SHARDS)
+    shards = F.ceil(F.col("count") / shard_size).cast("int").alias("shards")
+    return counts.select(key, shards).where("shards > 1").toArrow()
+
+
 def left_join_many(
-    left: DataFrame, right: DataFrame, key: str, rows_per_shard: int = 100_000
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot_keys: pa.Table | None = None,
+    *,
+    unique_left: bool = False,
 ) -> DataFrame:
     """A left join whose right side may hold any number of rows per key.
 
-    Spark cannot split the right side of an outer join, so its hot keys are salted: their rows are
-    dealt into shards, and each left row with such a key meets all of its shards. The salt is the
-    partition that a row came from, which also separates identical rows and survives a retry.
+    Spark cannot split the right side of an outer join, so its ``hot_keys``, found here unless they
+    are given, are salted: their rows are dealt into shards by a hash, and each left row with such a
+    key meets all of its shards. Equal rows travel as counted bundles, which are dealt singly.
+
+    A ``unique_left`` side has no hot keys of its own, and so keeps a partitioning that it has.
     """
-    shards, shard_count = F.col("_shards"), _shard_count(right, key, rows_per_shard)
-    dealt = right.withColumns({"_salt": F.spark_partition_id() % shard_count, "_hit": F.lit(True)})
-    copied = left.withColumn("_shards", shard_count).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), shards - 1))
+    if hot_keys is None:
+        hot_keys = find_hot_keys(right, key)
+    if not len(hot_keys):
+        return left.join(right, key, "left") if unique_left else skew_join(left, right, key, "left")
+
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_keys).toDF(key, "_shards"))
+    shards, copies, first = F.col("_shards"), F.col("_copies"), F.col("_first")
+    bundles = (
+        right.join(hot, key)
+        .groupBy(*right.columns, shards)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_BUNDLE_ROWS))))
+        .withColumn("_salt", F.pmod(F.hash(*right.columns, first), shards))
+        .withColumn("_copies", F.least(copies - first, F.lit(_BUNDLE_ROWS)))
+        .drop("_shards", "_first")
     )
+    unsalted = {"_copies": F.lit(1), "_salt": F.lit(0)}
+    singles = right.join(hot, key, "left_anti").withColumns(unsalted)
+    salts = F.explode(F.sequence(F.lit(0), F.coalesce(shards - 1, F.lit(0))))
     return (
-        copied.join(dealt, [key, "_salt"], "left")
-        .where(F.col("_hit").isNotNull() | (shards == 1))
-        .drop("_shards", "_salt", "_hit")
-    )
-
-
-def _shard_count(rows: DataFrame, key: str, rows_per_shard: int) -> Column:
-    """How many shards a row's key needs: 1, except for the hottest keys of ``rows``."""
-    needed = F.ceil(F.count("*") / rows_per_shard).cast("int").alias("shards")
-    hottest = (
-        rows.groupBy(key)
-        .agg(needed)
-        .where(F.col(key).isNotNull() & (F.col("shards") > 1))
-        .orderBy(F.desc("shards"), key)
-        .limit(_MAX_SALTED_KEYS)
+        left.join(hot, key, "left")
+        .withColumn("_salt", salts)
+        .join(singles.unionByName(bundles), [key, "_salt"], "left")
+        .where(copies.isNotNull() | shards.isNull())
+        .withColumn("_copy", F.explode_outer(F.sequence(F.lit(1), copies)))
+        .drop("_shards", "_salt", "_copies", "_copy")
     )
-    by_key = hottest.agg(F.map_from_entries(F.collect_list(F.struct(key, "shards")))).scalar()
-    return F.coalesce(F.try_element_at(by_key, F.col(key)), F.lit(1))
 
 
 def look_up_few(rows: DataFrame, dimension: DataFrame, on: Keys) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from kinolake.operators.joins import skew_join
 from kinolake.plans import star_schema
 from kinolake.scope import WORLDWIDE, Scope
 from kinolake.sources.catalogue import Catalogue
+from kinolake.sources.schemas import DOCUMENT, TITLE_ID
 
 
 def title_dimension(catalogue: Catalogue, scope: Scope = WORLDWIDE) -> DataFrame:
@@ -17,16 +19,29 @@ def title_dimension(catalogue: Catalogue, scope: Scope = WORLDWIDE) -> DataFrame
 
 def document_fields(catalogue: Catalogue) -> DataFrame:
     """The rows of ``tmdb_movies``."""
-    return star_schema.tmdb_movies(catalogue.table("tmdb_raw"))
+    return star_schema.tmdb_movies(catalogue.table("tmdb_raw", DOCUMENT.names))
+
+
+def title_documents(catalogue: Catalogue) -> star_schema.TitleDocuments:
+    return star_schema.TitleDocuments(document_fields(catalogue))
 
 
 def ratings_fact(catalogue: Catalogue, scope: Scope = WORLDWIDE) -> DataFrame:
     """The rows of ``movies_ratings``."""
-    titles = title_dimension(catalogue, scope)
-    return star_schema.movies_ratings(titles, catalogue.ratings(), document_fields(catalogue))
+    movies = catalogue.movies().where(scope.covers_year())
+    rated = star_schema.rated_movies(movies, catalogue.ratings(), title_documents(catalogue))
+    return _for_each_title(rated, catalogue, scope).select(*star_schema.RATING_COLUMNS)
 
 
 def finance_fact(catalogue: Catalogue, scope: Scope = WORLDWIDE) -> DataFrame:
     """The rows of ``movies_finances``."""
-    titles = title_dimension(catalogue, scope)
-    return star_schema.movies_finances(titles, document_fields(catalogue))
+    movies, documents = catalogue.movies().where(scope.covers_year()), title_documents(catalogue)
+    financed = documents.add_to(movies, star_schema.DOCUMENT_MONEY, one_per_title=True)
+    return _for_each_title(financed, catalogue, scope).select(*star_schema.FINANCE_COLUMNS)
+
+
+def _for_each_title(movies: DataFrame, catalogue: Catalogue, scope: Scope) -> DataFrame:
+    """Titles are the widest and most numerous rows, so they are thinned first and joined last."""
+    akas = catalogue.akas().where(scope.covers_region() & scope.covers_language())
+    titles = akas.select(TITLE_ID, "title", "region", "language").distinct()
+    return skew_join(titles, movies, TITLE_ID)

@@ -38,6 +38,11 @@ def document_ratings(documents: DataFrame) -> DataFrame:
     return rated.groupBy(TITLE_ID).agg(best).select(TITLE_ID, "best.*")
 
 
+def overviews(documents: DataFrame) -> DataFrame:
+    """Each title's distinct, non-empty ``overview`` texts."""
+    return documents.where(F.col("overview") != "").select(TITLE_ID, "overview").distinct()
+
+
 def longest_overviews(documents: DataFrame) -> DataFrame:
     """Per title, the longest ``overview`` among its documents, ties by least text."""
     longest = F.min(F.struct(-F.length("overview"), "overview"))["overview"].alias("overview")

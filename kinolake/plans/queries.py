@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinolake.operators import checks, joins
 from kinolake.plans import star_schema
-from kinolake.plans.direct import document_fields, finance_fact, ratings_fact, title_dimension
+from kinolake.plans.direct import (
+    document_fields,
+    finance_fact,
+    ratings_fact,
+    title_dimension,
+    title_documents,
+)
 from kinolake.plans.entries import BY_VOTES, has_revenue, in_report_language
 from kinolake.scope import AWARD_SCOPE, WORLDWIDE, Scope
 from kinolake.sources.catalogue import Catalogue
@@ -65,17 +71,14 @@ def join_movies_akas(spark: SparkSession, data_dir: str) -> DataFrame:
         catalogue.movies().select(TITLE_ID, "primary_title", "start_year"),
         catalogue.akas().drop("is_original_title"),
         TITLE_ID,
+        unique_left=True,
     )
 
 
 def join_movies_akas_tmdb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie and aka with the overview and release date of each of its documents."""
-    return star_schema.with_documents(
-        join_movies_akas(spark, data_dir),
-        project_document_fields(spark, data_dir),
-        overview="overview",
-        release_date="release_date",
-    )
+    documents = title_documents(Catalogue(spark, data_dir))
+    return documents.add_to(join_movies_akas(spark, data_dir), star_schema.DOCUMENT_STORY)
 
 
 def join_titles_tmdb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +90,7 @@ def join_titles_ratings_tmdb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every movie, with or without akas, beside the ratings of both sources."""
     catalogue = Catalogue(spark, data_dir)
     movies = catalogue.movies().select(TITLE_ID, "primary_title", "start_year")
-    return star_schema.with_ratings(movies, catalogue.ratings(), document_fields(catalogue))
+    return star_schema.rated_movies(movies, catalogue.ratings(), title_documents(catalogue))
 
 
 def join_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +143,7 @@ def top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def check_non_empty(spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE) -> DataFrame:
     """Whether a build of ``scope`` would pass the gate against empty results."""
-    return checks.row_presence(title_dimension(Catalogue(spark, data_dir), scope))
+    return checks.row_presence(filter_scope(spark, data_dir, scope).where(scope.covers_language()))
 
 
 def _never_broadcast(catalogue: Catalogue, *inputs: str) -> Catalogue:

@@ -7,14 +7,25 @@ money over them.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinolake.operators.joins import keep_matching, left_join_many, skew_join
+from kinolake.operators.joins import find_hot_keys, keep_matching, left_join_many, skew_join
 from kinolake.scope import Scope
 from kinolake.sources.schemas import DOCUMENT, NAME_ID, TITLE_ID
 
 TITLE_COLUMNS = (TITLE_ID, "title", "is_adult", "language", "region", "start_year")
+RATING_COLUMNS = (
+    *(TITLE_ID, "title", "region", "language", "start_year"),
+    *("imdb_total_votes", "imdb_avg_rating", "tmdb_total_votes", "tmdb_avg_rating"),
+)
+FINANCE_COLUMNS = (TITLE_ID, "title", "language", "region", "start_year", "revenue", "budget")
+
+DOCUMENT_STORY = {"overview": "overview", "release_date": "release_date"}
+DOCUMENT_RATING = {"tmdb_total_votes": "vote_count", "tmdb_avg_rating": "vote_average"}
+DOCUMENT_MONEY = {"revenue": "revenue", "budget": "budget"}
 
 
 def local_titles(movies: DataFrame, akas: DataFrame, scope: Scope) -> DataFrame:
@@ -30,22 +41,32 @@ def distinct_titles(titles: DataFrame) -> DataFrame:
     return titles.select(*TITLE_COLUMNS).distinct()
 
 
-def with_documents(rows: DataFrame, documents: DataFrame, **fields: str) -> DataFrame:
-    """Add document fields, given as ``new_name="field"``, to rows that have a title id.
+class TitleDocuments:
+    """Film documents, ready to be joined to titles. Titles with very many are found just once."""
 
-    A row is repeated for each document of its title, and has nulls if there is none.
-    """
-    chosen = [F.col(source).alias(name) for name, source in fields.items()]
-    by_title = documents.select(F.col("imdb_id").alias(TITLE_ID), *chosen)
-    return left_join_many(rows, by_title, TITLE_ID)
+    def __init__(self, documents: DataFrame) -> None:
+        self._rows = documents.withColumnRenamed("imdb_id", TITLE_ID)
+        self._hot_titles = find_hot_keys(self._rows, TITLE_ID)
 
+    def add_to(
+        self, rows: DataFrame, fields: Mapping[str, str], *, one_per_title: bool = False
+    ) -> DataFrame:
+        """Add document fields, given as ``{new name: field}``, to rows that have a title id.
+
+        A row is repeated for each document of its title, and has nulls if there is none.
+        """
+        chosen = [F.col(source).alias(name) for name, source in fields.items()]
+        by_title = self._rows.select(TITLE_ID, *chosen)
+        return left_join_many(rows, by_title, TITLE_ID, self._hot_titles, unique_left=one_per_title)
 
-def with_ratings(rows: DataFrame, ratings: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add the votes and average ratings of both sources. Either source may be missing."""
-    rated = skew_join(rows, ratings, TITLE_ID, "left")
-    return with_documents(
-        rated, documents, tmdb_total_votes="vote_count", tmdb_avg_rating="vote_average"
-    )
+
+def rated_movies(movies: DataFrame, ratings: DataFrame, documents: TitleDocuments) -> DataFrame:
+    """Movies beside the figures of both sources, either of which may be missing.
+
+    Movies and ratings are unique by id, so all three inputs meet in one partitioning.
+    """
+    rated = movies.join(ratings, TITLE_ID, "left")
+    return documents.add_to(rated, DOCUMENT_RATING, one_per_title=True)
 
 
 def movies_titles(titles: DataFrame, scope: Scope) -> DataFrame:
@@ -58,11 +79,9 @@ def tmdb_movies(documents: DataFrame) -> DataFrame:
     return documents.select(*DOCUMENT.names)
 
 
-def movies_titles_details(titles: DataFrame, documents: DataFrame) -> DataFrame:
+def movies_titles_details(titles: DataFrame, documents: TitleDocuments) -> DataFrame:
     """The details dimension: all :func:`local_titles`, with overview and release date."""
-    return with_documents(
-        titles, documents, overview="overview", release_date="release_date"
-    ).select(
+    return documents.add_to(titles, DOCUMENT_STORY).select(
         TITLE_ID,
         "title",
         "original_title",
@@ -79,17 +98,15 @@ def movies_titles_details(titles: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def movies_ratings(titles: DataFrame, ratings: DataFrame, documents: DataFrame) -> DataFrame:
+def movies_ratings(titles: DataFrame, ratings: DataFrame, documents: TitleDocuments) -> DataFrame:
     """The ratings fact: both sources' figures beside each row of the title dimension."""
-    keys = [TITLE_ID, "title", "region", "language", "start_year"]
-    return with_ratings(titles.select(*keys), ratings, documents).select(
-        *keys, "imdb_total_votes", "imdb_avg_rating", "tmdb_total_votes", "tmdb_avg_rating"
-    )
+    rated = skew_join(titles, ratings, TITLE_ID, "left")
+    return documents.add_to(rated, DOCUMENT_RATING).select(*RATING_COLUMNS)
 
 
-def movies_finances(titles: DataFrame, documents: DataFrame) -> DataFrame:
+def movies_finances(titles: DataFrame, documents: TitleDocuments) -> DataFrame:
     """The finance fact: revenue and budget beside each row of the title dimension."""
-    return with_documents(titles.drop("is_adult"), documents, revenue="revenue", budget="budget")
+    return documents.add_to(titles, DOCUMENT_MONEY).select(*FINANCE_COLUMNS)
 
 
 def movies_principal_crew(credits: DataFrame, titles: DataFrame) -> DataFrame:

@@ -10,18 +10,21 @@ from pathlib import Path
 from shutil import copytree
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kinolake import AWARD_SCOPE, WORLDWIDE, Scope, cli
+from kinolake.ingest.masters import Masters, deliveries_in
 from kinolake.lake import reports
 from kinolake.lake.audit import InconsistentLakeError, audit, require_consistent
 from kinolake.lake.build import build_lake
 from kinolake.lake.layouts import TABLES
-from kinolake.lake.refresh import refresh_ratings, run_daily
+from kinolake.lake.refresh import apply_deliveries, refresh_ratings, run_daily
 from kinolake.lake.store import IncompleteTableError, Lake
 from kinolake.operators.checks import EmptyTableError
 from kinolake.registry import all_queries
 from kinolake.sources.catalogue import BUILD_INPUTS, RAW_PATHS, Catalogue
 from kinolake.sources.dumps import MissingColumnError
+from kinolake.sources.schemas import RATING_UPDATES
 from kinolake.sources.tables import ParquetTable
 from tests.support import file_states, final_plan, rows_of, utc, write_gzip, write_rows
 
@@ -76,12 +79,15 @@ DUMPS = {
 }
 
 
+def dump_lines(text: str) -> list[str]:
+    return [line.strip().replace("|", "\t") for line in text.strip().splitlines()]
+
+
 @pytest.fixture(scope="module")
 def raw_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("raw")
     for name, text in DUMPS.items():
-        lines = [line.strip().replace("|", "\t") for line in text.strip().splitlines()]
-        write_gzip(folder / RAW_PATHS[name], *lines)
+        write_gzip(folder / RAW_PATHS[name], *dump_lines(text))
 
     harbour = {"imdb_id": "tt1", "revenue": 3 * 2**31, "vote_count": 4, "vote_average": 6.0}
     bodies = {
@@ -118,6 +124,19 @@ def contents(lake: Lake) -> dict:
     return {name: rows_of(lake.read(name)) for name in TABLES}
 
 
+def table_states(lake: Lake) -> dict:
+    return {name: file_states(Path(lake.path, name)) for name in TABLES}
+
+
+def votes(lake: Lake, region: str = "US") -> dict:
+    rows = lake.read("movies_ratings").where(Scope(region=region).covers_region())
+    return dict(rows.select("imdb_title_id", "imdb_total_votes").collect())
+
+
+def reading(spark, update_id: int, time: str, total: int):
+    return spark.createDataFrame([(update_id, "tt1", 7.0, total, *[utc(time)] * 2)], RATING_UPDATES)
+
+
 def stop_while_writing(patch: pytest.MonkeyPatch, name: str) -> None:
     """Make the write of one table leave wrong rows behind and then fail."""
     write = ParquetTable._write
@@ -249,6 +268,57 @@ def test_a_stopped_build_redoes_only_the_unfinished(spark, raw_dir, built, tmp_p
     assert contents(lake) == contents(built)
 
 
+def test_one_fact_is_rebuilt_from_stored_tables_and_its_own_dump(spark, built, tmp_path):
+    lake, inputs = copy_of(built, tmp_path), tmp_path / "inputs"
+    write_gzip(inputs / RAW_PATHS["title_ratings"], "tconst\taverageRating\tnumVotes", "tt2\t5\t7")
+    before = table_states(lake)
+    run_command(spark, "build", str(inputs), lake.path, "--tables", "movies_ratings")
+
+    assert lake.readable_tables() == list(TABLES) and lake.journal.current().finished
+    after = table_states(lake)
+    assert [name for name in TABLES if after[name] != before[name]] == ["movies_ratings"]
+    assert votes(lake) == {"tt1": None, "tt2": 7}
+
+
+def test_a_rebuild_needs_its_stored_tables_and_outdates_those_built_from_it(
+    spark, raw_dir, built, tmp_path
+):
+    lake = copy_of(built, tmp_path)
+    build_lake(spark, raw_dir, lake.path, AWARD_SCOPE, tables=["movies_titles"])
+    assert lake.readable_tables() == list(TABLES[:3])
+    before = file_states(lake.path)
+    with pytest.raises(IncompleteTableError, match="movies_principal_crew"):
+        build_lake(spark, raw_dir, lake.path, AWARD_SCOPE, tables=["movies_crew_names"])
+    assert file_states(lake.path) == before
+
+
+def test_quoting_and_the_credits_layout_are_build_options(spark, raw_dir, built, tmp_path):
+    quoted, lake = copytree(raw_dir, tmp_path / "raw"), Lake(spark, str(tmp_path / "lake"))
+    for name in ("title_basics", "title_principals"):
+        text = DUMPS[name].replace('"Quiet', r'"\"Quiet"').replace('["Pilot"]', r'"[\"Pilot\"]"')
+        write_gzip(quoted / RAW_PATHS[name], *dump_lines(text))
+    options = ["--year", "2021", "--region", "US", "--quoted-dumps", "--credits-per-movie"]
+    run_command(spark, "build", str(quoted), lake.path, *options)
+    assert contents(lake) == contents(built)
+    folders = Path(lake.path, "movies_principal_crew").glob("*=*")
+    assert {folder.name for folder in folders} == {"imdb_title_id=tt1", "imdb_title_id=tt2"}
+
+    run_daily(spark, str(quoted), lake.path)
+    credited = rows_of(lake.read("movies_principal_crew"), "imdb_title_id")
+    assert credited == {("tt1",): 2, ("tt3",): 1}
+
+
+def test_unreadable_documents_can_be_dropped_or_refused(spark, raw_dir, built, tmp_path):
+    lake = copy_of(built, tmp_path)
+    before = file_states(lake.path)
+    with pytest.raises(PySparkException, match="unreadable document: .*2.json"):
+        run_command(spark, "build", raw_dir, lake.path, "--document-mode", "failfast")
+    assert file_states(lake.path) == before
+
+    build_lake(spark, raw_dir, lake.path, tables=["tmdb_movies"], document_mode="DROPMALFORMED")
+    assert rows_of(lake.read("tmdb_movies"), "id") == {(1,): 1, (2,): 1}
+
+
 def test_a_cut_off_journal_record_is_not_trusted(built, tmp_path):
     lake = copy_of(built, tmp_path)
     for record in ("build.json", "movies_titles.json"):
@@ -286,6 +356,55 @@ def test_refreshing_ratings_touches_one_partition(spark, raw_dir, worldwide, tmp
     }
 
 
+def test_nothing_undoes_a_newer_reading(spark, raw_dir, worldwide, tmp_path):
+    lake = copy_of(worldwide, tmp_path)
+    refresh_ratings(lake, reading(spark, 2, "2022-05-03 12:00", 200), AWARD_SCOPE)
+    refresh_ratings(lake, reading(spark, 1, "2022-05-02 12:00", 100), AWARD_SCOPE)
+    assert (votes(lake, "US")["tt1"], votes(lake, "GB")["tt1"]) == (200, 900)
+    run_daily(spark, str(tmp_path / "no deliveries"), lake.path)
+    assert (votes(lake, "US")["tt1"], votes(lake, "GB")["tt1"]) == (200, 200)
+    build_lake(spark, raw_dir, lake.path, tables=["movies_ratings"])
+    assert votes(lake) == {"tt1": 200, "tt2": None, "tt3": 5000}
+
+
+def test_one_changed_rating_costs_only_that_movies_partitions(spark, raw_dir, tmp_path):
+    inputs = copytree(raw_dir, tmp_path / "raw")
+    lake = build_lake(spark, str(inputs), str(tmp_path / "lake"))
+    for name in set(DUMPS) - {"title_ratings"}:
+        (inputs / RAW_PATHS[name]).write_text("no longer readable")
+    before = table_states(lake)
+    changes = apply_deliveries(lake, {"rating_updates": reading(spark, 1, "2022-05-02 12:00", 1)})
+
+    assert set(rows_of(changes.where("rows_added > 0"))) == {("movies_ratings", 8, 8, 6, 6)}
+    after = table_states(lake)
+    written = {path for name in TABLES for path in after[name].keys() - before[name].keys()}
+    assert {path.parts[-4:-1] for path in written} == {
+        ("movies_ratings", f"region={region}", "start_year=2021") for region in ("US", "GB")
+    }
+
+
+def test_several_daily_runs_equal_a_fresh_build(spark, awkward_dir, tmp_path):
+    scope, inputs = Scope(year=2021), copytree(awkward_dir, tmp_path / "inputs")
+    lake = build_lake(spark, str(inputs), str(tmp_path / "lake"), scope, keep_inputs=True)
+    for table in inputs.iterdir():
+        table.write_text("no longer readable")
+    deliveries = deliveries_in(Catalogue(spark, awkward_dir))
+    dump = {"title_dump_lines": deliveries.pop("title_dump_lines")}
+    halves = [
+        {name: rows.where(f"pmod(hash(*), 2) = {half}") for name, rows in deliveries.items()}
+        for half in range(2)
+    ]
+    for day in (halves[0], dump | halves[1]):
+        apply_deliveries(lake, day)
+
+    at_once = Masters(spark, str(tmp_path / "masters"), lambda _: Catalogue(spark, awkward_dir))
+    at_once.take_in(deliveries | dump, str(tmp_path / "quarantine"))
+    for name, rows in at_once.items():
+        rows.write.parquet(str(tmp_path / "merged" / f"{name}.parquet"))
+    fresh = build_lake(spark, str(tmp_path / "merged"), str(tmp_path / "fresh"), scope)
+    assert contents(lake) == contents(fresh)
+
+
 def test_a_stopped_daily_run_completes_and_then_changes_nothing(spark, raw_dir, built, tmp_path):
     lake = copy_of(built, tmp_path)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):

@@ -1,5 +1,6 @@
 """The general operators against brute force, and their plans on skewed data."""
 
+import re
 import statistics
 from collections import Counter
 from random import Random
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from kinolake.operators import joins, ranking
 from kinolake.operators.changes import fingerprint, latest_per_key, newer_than_stored, row_balance
 from kinolake.operators.checks import EmptyTableError, require_rows
-from kinolake.operators.frequent import frequent_values
 from tests.support import final_plan, rows_of
 
 
@@ -54,14 +54,30 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_does_not(skewed):
     assert rows_of(split) == rows_of(plain)
 
 
+@pytest.mark.parametrize("files", [1, 8])
 @pytest.mark.parametrize("value", ["value", "7"])
-def test_left_join_many_spreads_a_hot_key_on_the_right(small_cluster, skewed, value):
-    keys, right = small_cluster.range(1100).toDF("key"), skewed.withColumn("value", F.expr(value))
-    joined = joins.left_join_many(keys, right, "key", rows_per_shard=1000)
+def test_left_join_many_spreads_a_hot_key_on_the_right(small_cluster, skewed, value, files):
+    keys = small_cluster.range(1101).select(F.nullif(F.col("id") % 1100, F.lit(5)).alias("key"))
+    right = skewed.withColumn("value", F.expr(value)).coalesce(files)
+    joined = joins.left_join_many(keys, right, "key", joins.find_hot_keys(right, "key", 1000))
     assert rows_of(joined) == rows_of(keys.join(right, "key", "left"))
 
     per_task = rows_of(joined.select("key", F.spark_partition_id()))
-    assert max(per_task.values()) <= 20_000 / 2
+    assert max(per_task.values()) <= 2 * 20_000 / 2
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    rows = spark.range(30_000).select((F.col("id") % 3000).alias("key"))
+    assert joins.find_hot_keys(rows, "key", rows_per_shard=4)["shards"].to_pylist() == [3] * 3000
+
+
+def test_filters_pass_through_a_salted_join(spark, skewed, tmp_path):
+    skewed.write.parquet(str(tmp_path / "right"))
+    right = spark.read.parquet(str(tmp_path / "right"))
+    hot_keys = joins.find_hot_keys(right, "key", 1000)
+    joined = joins.left_join_many(spark.range(5).toDF("key"), right, "key", hot_keys)
+    scans = re.findall(r"PushedFilters: \[(.*?)\]", final_plan(joined.where("value > 0")))
+    assert len(scans) == 2 and all("GreaterThan(value,0)" in scan for scan in scans)
 
 
 def test_joins_keep_repeats_and_never_match_nulls(spark):
@@ -150,17 +166,3 @@ def test_require_rows_names_the_empty_table(spark):
     require_rows(spark.range(1), "titles")
     with pytest.raises(EmptyTableError, match="titles"):
         require_rows(spark.range(0), "titles")
-
-
-def test_frequent_values_keep_their_bounds_when_counters_run_out(spark):
-    total, one_in = 200_000, 50
-    harmonic = F.floor(100_000 / (1 + F.pmod(F.xxhash64("id"), F.lit(100_000))))
-    value = F.when(F.col("id") % 2 == 0, harmonic).otherwise(-F.col("id")).cast("string")
-    rows = spark.range(total, numPartitions=3).select(value.alias("name"))
-    truth = dict(rows.groupBy("name").count().where(F.col("count") > 1).collect())
-
-    found = dict(frequent_values(rows, "name", one_in).collect())
-    share = total / one_in
-    assert {name for name, count in truth.items() if count >= share} <= found.keys()
-    assert all(truth[name] >= 0.75 * share for name in found)
-    assert all(0 < truth[name] - estimate < share / 4 for name, estimate in found.items())

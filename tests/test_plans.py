@@ -30,10 +30,27 @@ def test_scope_and_columns_reach_the_scans(spark, sample_dir, explain):
         "tconst,titletype,isadult,startyear",
         "titleid,title,region,language",
         "imdb_id,revenue,budget",
-        "imdb_id",
     }
 
 
+def test_a_filter_on_revenue_reaches_the_document_scan(spark, sample_dir, explain):
+    assert "IsNotNull(revenue)" in explain(queries.filter_known_revenue(spark, sample_dir))
+
+
+def test_the_worldwide_fact_shuffles_titles_twice_and_its_other_inputs_together(
+    spark, sample_dir, explain
+):
+    plan = explain(queries.movies_ratings_worldwide(spark, sample_dir))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) <= 6 and sum("title#" in columns for columns in shuffled) == 2
+    assert "Subquery" not in plan
+
+
+def test_the_emptiness_check_stops_at_the_first_row(spark, sample_dir, explain):
+    plan = explain(queries.check_non_empty(spark, sample_dir))
+    assert "LocalLimit" in plan and plan.count("HashAggregate (") == 2
+
+
 @pytest.mark.parametrize("query", [queries.movies_ratings_worldwide, queries.join_sort_merge])
 def test_worldwide_facts_broadcast_nothing(spark, sample_dir, explain, query):
     plan = explain(query(spark, sample_dir))
