@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinolake.operators.frequent import frequent_values
 from kinolake.operators.joins import look_up_few, skew_join
 from kinolake.plans import movie_facts
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
@@ -52,8 +51,11 @@ def vote_quantiles(movies: DataFrame, ratings: DataFrame, accuracy: int = 10_000
 
 
 def most_credited(credits: DataFrame, people: DataFrame, one_in: int = 5000) -> DataFrame:
-    """Everyone who holds at least one in ``one_in`` credits, and nobody with half as many."""
-    frequent = materialize(frequent_values(credits, NAME_ID, one_in), "most-credited")
-    return look_up_few(frequent, people, NAME_ID).select(
-        NAME_ID, "primary_name", F.col("estimate").alias("credit_count")
-    )
+    """Everyone who holds at least one in ``one_in`` credits.
+
+    Counting inside each task first makes exact counts about as cheap as a sketch.
+    """
+    counts = credits.groupBy(NAME_ID).agg(F.count("*").alias("credit_count"))
+    is_frequent = F.col("credit_count") * one_in >= credits.agg(F.count("*")).scalar()
+    frequent = materialize(counts.where(is_frequent), "most-credited")
+    return look_up_few(frequent, people, NAME_ID).select(NAME_ID, "primary_name", "credit_count")

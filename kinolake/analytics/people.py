@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinolake.functions.json import string_array
-from kinolake.operators.joins import skew_join
+from kinolake.operators.joins import keep_matching, skew_join
 from kinolake.plans.movie_facts import is_director, is_performer
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
 from kinolake.sources.scratch import materialize
@@ -38,9 +38,9 @@ def careers(
 def partnerships(movies: DataFrame, ratings: DataFrame, credits: DataFrame) -> DataFrame:
     """Directors and performers who share at least two movies, and how those were received.
 
-    Of two shared movies, at least one is not the director's largest. So that movie's cast is never
-    paired with the director; it is only looked up for the partners found elsewhere. One title with
-    an enormous list of credits thus costs no more than its own rows.
+    People with a single movie cannot qualify and are left out. Those who had the same role on
+    exactly the same movies form a team, for which one member stands in while pairs are sought. Only
+    teams that do share two movies are expanded to their members.
     """
     roles = materialize(
         skew_join(credits.where(is_director() | is_performer()), movies, TITLE_ID)
@@ -48,6 +48,32 @@ def partnerships(movies: DataFrame, ratings: DataFrame, credits: DataFrame) -> D
         .distinct(),
         "roles",
     )
+    teams = materialize(_teams(roles), "teams")
+    leaders = teams.where(F.col(NAME_ID) == F.col("leader"))
+    leading = keep_matching(roles, leaders, [NAME_ID, "directs"])
+    pairs = _repeated_pairs(materialize(leading, "leading-roles"), movies, ratings)
+    for side, directs in (("director_id", True), ("performer_id", False)):
+        members = teams.where(F.col("directs") == directs).withColumnRenamed("leader", side)
+        expanded = skew_join(pairs, members, side).withColumn(side, F.col(NAME_ID))
+        pairs = expanded.select(*pairs.columns)
+    return pairs.where(F.col("director_id") != F.col("performer_id"))
+
+
+def _teams(roles: DataFrame) -> DataFrame:
+    """Everyone with several movies in a role, and the ``leader`` of those with the same movies."""
+    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), TITLE_ID)) for seed in (1, 2)]
+    movies = F.struct(F.count("*").alias("count"), *fingerprint).alias("movies")
+    regulars = roles.groupBy(NAME_ID, "directs").agg(movies).where("movies.count > 1")
+    leaders = regulars.groupBy("directs", "movies").agg(F.min(NAME_ID).alias("leader"))
+    return skew_join(regulars, leaders, ["directs", "movies"]).drop("movies")
+
+
+def _repeated_pairs(roles: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The pairs of a director and a performer on at least two movies.
+
+    Of two shared movies, at least one is not the director's largest. So that movie's cast is never
+    paired with the director; it is only looked up for the partners found elsewhere.
+    """
     performers = roles.where(~F.col("directs")).select(
         TITLE_ID, F.col(NAME_ID).alias("performer_id")
     )
@@ -58,7 +84,6 @@ def partnerships(movies: DataFrame, ratings: DataFrame, credits: DataFrame) -> D
     pair, rating = ["director_id", "performer_id"], F.col("imdb_avg_rating")
     elsewhere = (
         skew_join(directed, performers, TITLE_ID)
-        .where(F.col("director_id") != F.col("performer_id"))
         .groupBy(*pair, "largest")
         .agg(*_count_and_span(), F.sum(rating).alias("points"), F.count(rating).alias("rated"))
         .withColumn(TITLE_ID, F.col("largest")[TITLE_ID])

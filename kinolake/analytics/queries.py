@@ -5,6 +5,8 @@ Those that publish a table replace their own folder below ``output_dir``, by def
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kinolake.analytics import (
@@ -17,12 +19,16 @@ from kinolake.analytics import (
     timeline,
     titles,
 )
+from kinolake.analytics.history import RatingHistory
+from kinolake.ingest.masters import Masters, deliveries_in
 from kinolake.plans.movie_facts import contenders
 from kinolake.scope import AWARD_SCOPE, WORLDWIDE, Scope
 from kinolake.sources.catalogue import Catalogue
-from kinolake.sources.scratch import output_folder
+from kinolake.sources.scratch import new_folder, output_folder
 from kinolake.sources.tables import Layout, ParquetTable
 
+_NOMINATION_DAY = datetime(2022, 5, 16, 7, tzinfo=timezone.utc)
+
 # Ten rows per year are too few for a folder of their own, so years are only sorted.
 _WINNERS_LAYOUT = {"partition_by": ("region",), "sort_by": ("start_year", "place")}
 
@@ -110,6 +116,17 @@ def movie_serving_records(
     return _publish(records, "movie_records", output_dir)
 
 
+def serving_store_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the records of the inputs, and then the changes that all deliveries make to them."""
+    inputs, store = Catalogue(spark, data_dir), output_folder(spark, output_dir, "serving_exports")
+    serving.export_changes(serving.serving_records(inputs), store)
+    masters = Masters(spark, new_folder(spark, "masters"), lambda _: inputs)
+    masters.take_in(deliveries_in(inputs), new_folder(spark, "quarantine"))
+    return serving.export_changes(serving.serving_records(masters.catalogue()), store)
+
+
 def return_on_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's profit, return on budget and place by profit within its year."""
     inputs = Catalogue(spark, data_dir)
@@ -183,6 +200,19 @@ def ratings_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _publish(timeline.rating_versions(updates), "ratings_history", output_dir)
 
 
+def ratings_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = AWARD_SCOPE,
+    output_dir: str | None = None,
+    instant: datetime = _NOMINATION_DAY,
+) -> DataFrame:
+    """Store the history of ratings, and look up every movie's rating and place at one instant."""
+    inputs = Catalogue(spark, data_dir)
+    history = RatingHistory(spark, output_folder(spark, output_dir, "rating_history"))
+    return history.store(inputs.table("rating_updates")).standings(inputs, instant, scope)
+
+
 def daily_top_voted_backfill(
     spark: SparkSession, data_dir: str, scope: Scope = AWARD_SCOPE
 ) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from kinolake.operators.joins import skew_join
 from kinolake.plans.movie_facts import finances, is_director, is_performer
+from kinolake.sources import files
 from kinolake.sources.catalogue import Catalogue
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
+from kinolake.sources.versioned import MARK_SUCCESS
 
 
 def serving_records(catalogue: Catalogue) -> DataFrame:
@@ -37,6 +39,38 @@ def serving_records(catalogue: Catalogue) -> DataFrame:
     )
 
 
+def export_changes(records: DataFrame, folder: str) -> DataFrame:
+    """Export what a store must insert, update or delete to hold ``records``, and return it.
+
+    Each sync gets a numbered folder with its ``changes`` and, as the basis of the next one, its
+    ``records``. It counts once ``changes/_SUCCESS`` exists, so a stopped sync is simply done again.
+    Apply the exports in the order of their numbers. The first one inserts everything.
+    """
+    spark = records.sparkSession
+    finished = (
+        int(name)
+        for name in reversed(files.list_names(spark, folder))
+        if name.isdecimal() and files.exists(spark, f"{folder}/{name}/changes/_SUCCESS")
+    )
+    last = next(finished, 0)
+    reader, target = spark.read.schema(records.schema), f"{folder}/{last + 1:09d}"
+    exported = reader.parquet(f"{folder}/{last:09d}/records") if last else records.limit(0)
+    records.write.parquet(f"{target}/records", "overwrite")
+
+    values = F.struct(*records.drop(TITLE_ID).columns)
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    changes = (
+        reader.parquet(f"{target}/records")
+        .select(TITLE_ID, values.alias("new"))
+        .join(exported.select(TITLE_ID, values.alias("old")), TITLE_ID, "full")
+        .where(~old.eqNullSafe(new))
+        .select(TITLE_ID, kind.alias("change_kind"), "new.*")
+    )
+    changes.write.options(**MARK_SUCCESS).parquet(f"{target}/changes", "overwrite")
+    return spark.read.schema(changes.schema).parquet(f"{target}/changes")
+
+
 def _billing(movies: DataFrame, credits: DataFrame, people: DataFrame) -> DataFrame:
     """Each movie's named directors and performers, in the order of their first credits."""
     billed = (

@@ -12,16 +12,27 @@ from kinolake.operators.changes import latest_per_key
 from kinolake.operators.ranking import top_k_per_group
 from kinolake.plans.movie_facts import most_voted_first
 from kinolake.sources.schemas import READING_VERSION, TITLE_ID
+from kinolake.sources.scratch import materialize
 
 
 def rating_versions(updates: DataFrame) -> DataFrame:
-    """Each title's average rating as versions that are valid from one instant to the next.
+    """Each title's average rating as versions that are valid from one instant to the next."""
+    return versions_of(rating_readings(updates))
+
+
+def rating_readings(updates: DataFrame) -> DataFrame:
+    """The updates that carry a rating, each title and instant once, corrections winning."""
+    rated = updates.where(F.col("averagerating").isNotNull()).drop("received_at")
+    return latest_per_key(rated, ["tconst", "observed_at"], ["update_id"])
+
+
+def versions_of(readings: DataFrame) -> DataFrame:
+    """The versions that :func:`rating_readings` form.
 
     No task sees all readings of a title. They are merged hour by hour first; after that only the
     first and last version of each hour can still join a neighbour.
     """
-    rated = updates.where(F.col("averagerating").isNotNull()).drop("received_at")
-    readings = latest_per_key(rated, ["tconst", "observed_at"], ["update_id"]).select(
+    readings = readings.select(
         "tconst",
         time_slot("observed_at", HOUR).alias("section"),
         F.col("observed_at").alias("valid_from"),
@@ -72,10 +83,10 @@ def daily_leaders(
     votes hold for a span of run dates, and only the best ``k`` movies with the same span can ever
     place. Just those are laid out day by day, instead of every movie on every day.
     """
-    # One value per calendar day, however long the feed is.
-    days = [day for (day,) in updates.select(utc_date("received_at")).distinct().collect()]
-    run_dates = F.lit(days).cast("array<date>")
-    first_run, last_run = F.array_min(run_dates), F.array_max(run_dates)
+    arrivals = updates.select(utc_date("received_at").alias("run_date"))
+    runs = materialize(arrivals.distinct(), "run-dates")
+    extent = runs.agg(F.min("run_date"), F.max("run_date")).first()
+    first_run, last_run = (F.lit(day).cast("date") for day in extent)
 
     votes = F.col("imdb_total_votes").alias("votes")
     first_seen = F.date_add(utc_date(shifted("received_at", -run_time)), 1)
@@ -101,8 +112,11 @@ def daily_leaders(
         .where(F.col("votes").isNotNull() & (F.col("since") <= F.col("until")))
     )
     finalists = top_k_per_group(spans, ["since", "until"], most_voted_first("votes"), k)
-    covered = F.filter(run_dates, lambda day: day.between(F.col("since"), F.col("until")))
-    standings = finalists.select(F.explode(covered).alias("run_date"), TITLE_ID, "votes")
+    standings = (
+        finalists.withColumn("year", F.explode(F.sequence(F.year("since"), F.year("until"))))
+        .join(runs.withColumn("year", F.year("run_date")), "year")
+        .where(F.col("run_date").between(F.col("since"), F.col("until")))
+    )
     return top_k_per_group(standings, ["run_date"], most_voted_first("votes"), k).select(
         "run_date", "place", TITLE_ID, "votes"
     )

@@ -6,9 +6,12 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kinolake.analytics import serving
+from kinolake.analytics.history import RatingHistory
 from kinolake.lake import reports
 from kinolake.lake.audit import InconsistentLakeError, require_consistent
 from kinolake.lake.build import build_lake
@@ -19,10 +22,12 @@ from kinolake.operators.checks import EmptyTableError
 from kinolake.registry import all_queries
 from kinolake.scope import Scope
 from kinolake.session import size_shuffles, start_session
-from kinolake.sources import files
+from kinolake.sources import compaction, files
 from kinolake.sources.catalogue import Catalogue
+from kinolake.sources.documents import DOCUMENT_MODES
 from kinolake.sources.dumps import MissingColumnError
 from kinolake.sources.scratch import release_scratch
+from kinolake.sources.tables import ParquetTable
 
 log = logging.getLogger("kinolake")
 
@@ -102,6 +107,16 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     build = add(_build, "input_dir", "lake_dir", with_scope=True)
     build.add_argument("--resume", action="store_true", help="keep tables that are complete")
     build.add_argument("--tables", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
+    build.add_argument("--quoted-dumps", action="store_true", help="fields may stand in quotes")
+    build.add_argument(
+        "--document-mode",
+        type=str.upper,
+        choices=DOCUMENT_MODES,
+        default=DOCUMENT_MODES[0],
+        help="keep an unreadable document as nulls, drop it, or fail",
+    )
+    build.add_argument("--credits-per-movie", action="store_true", help="in a folder for each")
+    build.add_argument("--keep-inputs", action="store_true", help="copy the inputs into the lake")
     report = add(_report, "lake_dir", with_scope=True)
     report.add_argument("--by", choices=_REPORTS, default="votes")
     report.add_argument("--top", type=int, default=10)
@@ -111,6 +126,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     add(_audit, "lake_dir")
     add(_sql, "lake_dir", "statement")
     add(_convert, "input_dir", "typed_dir")
+    add(_sync, "lake_dir", "export_dir")
+    add(_compact, "input_dir").add_argument(
+        "--target-mib", type=int, default=compaction.TARGET_BYTES >> 20, help="the size of a file"
+    )
+    add(_as_of, "input_dir", "history_dir", with_scope=True).add_argument("instant", type=instant)
     query = add(_query, "name", "input_dir", with_scope=True)
     query.add_argument("--output-dir", help="where a publishing or streaming query stores tables")
     query.add_argument("--every", help="keep a streaming query running, such as every '5 minutes'")
@@ -127,15 +147,28 @@ def year(setting: str) -> int | None:
     return Scope(year=setting).year
 
 
+def instant(setting: str) -> datetime:
+    """The type of a moment in ISO 8601 form. Without an offset it is in UTC."""
+    moment = datetime.fromisoformat(setting)
+    return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def _build(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Build the lake's tables from the inputs."""
+    scope, earlier = _scope(arguments), Lake(spark, arguments.lake_dir).journal.current()
+    if earlier and arguments.tables is not TABLES and not _has_scope(arguments):
+        scope = Scope(**earlier.settings["scope"])
     lake = build_lake(
         spark,
         arguments.input_dir,
         arguments.lake_dir,
-        _scope(arguments),
+        scope,
         tables=arguments.tables,
         resume=arguments.resume,
+        quoted_dumps=arguments.quoted_dumps,
+        document_mode=arguments.document_mode,
+        credits_per_movie=arguments.credits_per_movie,
+        keep_inputs=arguments.keep_inputs,
     )
     return lake.status()
 
@@ -177,6 +210,27 @@ def _convert(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return Catalogue(spark, arguments.input_dir).convert(arguments.typed_dir).row_counts()
 
 
+def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Export the movie records that changed since the last export."""
+    records = serving.serving_records(Lake(spark, arguments.lake_dir).masters().catalogue())
+    return serving.export_changes(records, arguments.export_dir).groupBy("change_kind").count()
+
+
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Merge the small files of any Parquet table."""
+    table = ParquetTable.discover(spark, arguments.input_dir)
+    compaction.compact(table, arguments.target_mib << 20)
+    return compaction.file_counts(table)
+
+
+def _as_of(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    """Show the ratings and award places of a past instant, from a stored history."""
+    history = RatingHistory(spark, arguments.history_dir)
+    inputs = Catalogue(spark, arguments.input_dir)
+    standings = history.standings(inputs, arguments.instant, _scope(arguments))
+    return standings.orderBy(standings["award_place"].asc_nulls_last())
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a named query on the inputs."""
     return all_queries()[arguments.name](spark, arguments.input_dir, **_query_options(arguments))
@@ -193,10 +247,14 @@ def _check_query(parser: argparse.ArgumentParser, arguments: argparse.Namespace)
 def _query_options(arguments: argparse.Namespace) -> dict:
     given = {"output_dir": arguments.output_dir, "every": arguments.every}
     options = {name: value for name, value in given.items() if value}
-    if any(name in arguments for name in _SCOPE_OPTIONS):
+    if _has_scope(arguments):
         options["scope"] = _scope(arguments)
     return options
 
 
+def _has_scope(arguments: argparse.Namespace) -> bool:
+    return any(name in arguments for name in _SCOPE_OPTIONS)
+
+
 def _scope(arguments: argparse.Namespace) -> Scope:
     return Scope(**{name: vars(arguments)[name] for name in _SCOPE_OPTIONS if name in arguments})

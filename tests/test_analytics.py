@@ -3,8 +3,11 @@
 from datetime import date, timedelta
 
 from kinolake.analytics import queries
+from kinolake.analytics.history import RatingHistory
+from kinolake.analytics.serving import export_changes
 from kinolake.quality.queries import link_unmatched_documents
-from tests.support import rows_of, utc, write_inputs
+from kinolake.sources.schemas import RATING_UPDATES
+from tests.support import operator_outputs, rows_of, utc, write_inputs
 
 
 def movie(tconst, title="A", year=2021):
@@ -66,6 +69,48 @@ def test_a_movie_with_thousands_of_directors_and_actors_is_not_paired(spark, tmp
     assert partnerships.collect() == [("nm1", "nm2", 2, 2001, 2005, 7.5)]
 
 
+def test_many_directors_are_not_paired_with_whole_casts(spark, tmp_path):
+    size, movies = 300, ["tt1", "tt2"]
+    people = [(f"nm{n}", "director", movies) for n in range(size)] + [("nm0", "actor", movies)]
+    people += [(f"{m}-{n}", "actor", [m, f"{m}0"]) for m in movies for n in range(size)]
+    credits = [(m, n, name, role) for n, (name, role, on) in enumerate(people) for m in on]
+    titles = [movie(tconst) for tconst in ("tt1", "tt2", "tt10", "tt20")]
+    folder = write_inputs(tmp_path, title_basics=titles, title_principals=credits)
+    with operator_outputs(spark, "Join") as made:
+        found = rows_of(queries.director_actor_partnerships(spark, folder))
+    assert found == {(f"nm{n}", "nm0", 2, 2021, 2021, None): 1 for n in range(1, size)}
+    assert 0 < max(made) <= len(credits)
+
+
+def test_the_history_answers_any_instant_without_the_feed(spark, tmp_path):
+    hours = [utc(f"2022-05-02 0{hour}:00") for hour in range(5)]
+    figures = [(7.0, 10), (7.0, None), (None, 99), (6.0, 30)]
+    updates = [(n, "tt1", *pair, hours[n + 1], hours[4]) for n, pair in enumerate(figures)]
+    RatingHistory(spark, str(tmp_path)).store(spark.createDataFrame(updates, RATING_UPDATES))
+    answers = [list(rows_of(RatingHistory(spark, str(tmp_path)).as_of(hour))) for hour in hours]
+    assert answers == [
+        [],
+        [("tt1", 7.0, 10, hours[1])],
+        [("tt1", 7.0, None, hours[1])],
+        [("tt1", 7.0, None, hours[1])],
+        [("tt1", 6.0, 30, hours[4])],
+    ]
+
+
+def test_a_stopped_sync_loses_no_change(spark, tmp_path):
+    def sync(*rows):
+        records = spark.createDataFrame(list(rows), "imdb_title_id string, names array<string>")
+        return set(rows_of(export_changes(records, str(tmp_path))))
+
+    assert len(sync(("tt1", ["a", "b"]), ("tt2", None), ("tt3", []))) == 3
+    current = [("tt1", ["b", "a"]), ("tt2", None), ("tt4", None)]
+    changes = {("tt1", "update", ("b", "a")), ("tt3", "delete", None), ("tt4", "insert", None)}
+    assert sync(*current) == changes
+    (tmp_path / "000000002" / "changes" / "_SUCCESS").unlink()
+    assert sync(*current) == changes
+    assert sync(*current) == set()
+
+
 def test_one_edit_anywhere_in_a_short_or_long_title_still_links(spark, tmp_path):
     titles = {"tt1": "xyz", "tt2": "abcdefghijklmnopqrstuvwxyz01234\U0001f3ac"}
     near = [
