@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinolake.graph.network import Network, degree
-from kinolake.operators.joins import distinct_keys, keep_matching, skew_join, union_all
+from kinolake.operators.joins import keep_matching, skew_join, union_all
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
 from kinolake.sources.scratch import Scratch, materialize
 
@@ -16,22 +14,29 @@ from kinolake.sources.scratch import Scratch, materialize
 def separation(crew: DataFrame, origins: DataFrame) -> DataFrame:
     """The fewest shared movies, as ``degrees``, from each person to the makers of ``origins``.
 
-    It is null where no chain exists. The search goes breadth first to any depth, and each step
-    carries on with only the rows of people not yet reached.
+    It is null where no chain exists. The search goes breadth first to any depth. The links are laid
+    out once, and a level shuffles and writes only the people that it reaches.
     """
+    movie = [TITLE_ID, F.col(f"{TITLE_ID}_degree").alias("degree")]
+    person = [NAME_ID, F.col(f"{NAME_ID}_degree").alias("degree")]
     with Scratch(crew.sparkSession, "separation") as scratch:
-        remaining, frontier, levels = crew, origins, []
-        for depth in count():
-            reached = distinct_keys(keep_matching(remaining, frontier, TITLE_ID), NAME_ID)
-            marked = scratch.materialize(
-                skew_join(remaining, reached.withColumn("degrees", F.lit(depth)), NAME_ID, "left")
-            )
-            frontier = marked.where(F.col("degrees").isNotNull())
-            if frontier.isEmpty():
-                everyone = union_all([*levels, marked]).select(NAME_ID, "degrees").distinct()
-                return materialize(everyone, "degrees")
-            levels.append(frontier)
-            remaining = marked.where(F.col("degrees").isNull()).drop("degrees")
+        links = crew
+        for side in (TITLE_ID, NAME_ID):
+            links = skew_join(links, crew.groupBy(side).agg(degree().alias(f"{side}_degree")), side)
+        links = scratch.materialize(links)
+        makers = keep_matching(links, origins, TITLE_ID).select(*person).distinct()
+        levels = [scratch.materialize(makers)]
+        with Network(links) as network:
+            while not levels[-1].isEmpty():
+                movies = network.from_people(levels[-1]).select(*movie).distinct()
+                colleagues = network.from_movies(movies).select(*person).distinct()
+                # A colleague who is not new belongs to this level or to the one before.
+                known = union_all(levels[-2:])
+                levels.append(scratch.materialize(colleagues.join(known, NAME_ID, "left_anti")))
+
+        reached = (level.withColumn("degrees", F.lit(depth)) for depth, level in enumerate(levels))
+        everyone = union_all([links.select(NAME_ID), *reached]).groupBy(NAME_ID)
+        return materialize(everyone.agg(F.min("degrees").alias("degrees")), "degrees")
 
 
 def influence(crew: DataFrame, passes: int = 10, damping: float = 0.85) -> DataFrame:

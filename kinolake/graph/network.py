@@ -51,7 +51,7 @@ class Network:
         shard = F.pmod(F.hash(TITLE_ID, NAME_ID), self._shards).alias("shard")
         links = (
             skew_join(crew, crew.groupBy(side).agg(degree()), side)
-            .select(TITLE_ID, NAME_ID, shard)
+            .select(*crew.columns, shard)
             .repartition(partitions, side, "shard")
             .sortWithinPartitions(side, "shard")
             .persist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinolake.graph import centrality, groups, queries, similarity
 from kinolake.graph.network import Network, degree
-from tests.support import connect, final_plan, rows_of
+from tests.support import connect, final_plan, operator_outputs, rows_of
 
 CREW_SQL = """
     SELECT DISTINCT tconst, nconst FROM title_principals JOIN title_basics USING (tconst)
@@ -89,6 +89,14 @@ def test_separation_takes_the_shortest_way(spark):
     assert degrees == {"far": None, **distances(teams_of(links), ["p0", "p1"])}
 
 
+def test_a_level_of_separation_writes_only_its_frontier(spark):
+    elsewhere = [(f"far{movie}", f"extra{n}") for movie in range(40) for n in range(50)]
+    origin = spark.createDataFrame([("m0",)], "imdb_title_id string")
+    with operator_outputs(spark, "InsertInto") as written:
+        centrality.separation(as_crew(spark, chain(6) + elsewhere), origin)
+    assert len(elsewhere) < sum(written) < 1.1 * len(elsewhere)
+
+
 @pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir"])
 def test_separation_starts_at_the_most_voted_movie(spark, request, inputs):
     folder = request.getfixturevalue(inputs)
@@ -137,6 +145,20 @@ def test_similar_crews_are_exact_wherever_prolific_begins(spark, prolific_above)
     links += [(f"copy{movie}", f"p{person}") for movie in range(20) for person in (0, 1, 2, 99)]
     links += [("epic", f"p{person}") for person in range(80)]
 
+    crew = as_crew(spark, links)
+    found = similarity.similar_crews(crew, prolific_above=prolific_above, tile_size=8)
+    assert rows_of(found) == nearest_crews(links)
+
+
+def test_mixed_crews_from_a_small_pool_are_not_all_paired(spark):
+    random, movies = Random(6), 800
+    links = [(f"m{m}", f"p{p}") for m in range(movies) for p in random.sample(range(40), 15)]
+    with operator_outputs(spark, "Join|Arrow") as made:
+        assert rows_of(similarity.similar_crews(as_crew(spark, links))) == nearest_crews(links)
+    assert 0 < max(made) < movies**2 / 4
+
+
+def nearest_crews(links):
     teams, expected = teams_of(links), Counter()
     for movie, team in teams.items():
         neighbours = sorted(
@@ -146,6 +168,4 @@ def test_similar_crews_are_exact_wherever_prolific_begins(spark, prolific_above)
         )
         for place, (score, other, shared) in enumerate(neighbours[:5], start=1):
             expected[movie, place, other, shared, -score] += 1
-
-    found = similarity.similar_crews(as_crew(spark, links), prolific_above=prolific_above)
-    assert rows_of(found) == expected
+    return expected
