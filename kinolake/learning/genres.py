@@ -1,81 +1,59 @@
 """Genres learned from the words of plot overviews.
 
 The model is naive Bayes, written in terms of *lift*: how much more often a word occurs in a genre
-than it would by chance. Lifts are shrunk towards 1, so that the many words seen only once or twice
-say next to nothing; plain additive smoothing lets them drown out the telling words.
+than it would by chance. Each word starts with some imaginary occurrences that are spread over the
+genres by chance, so that the many words seen only once or twice say next to nothing. The lift of a
+word that a genre never had is then the same for all genres. It drops out of the comparison, and the
+model is a sparse table of the pairs that were seen, for any number of words and genres.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinolake.functions.text import words
-from kinolake.functions.vectors import vector_sum
 from kinolake.learning.features import held_out
+from kinolake.operators.joins import skew_join
 from kinolake.plans import movie_facts
 from kinolake.sources.schemas import TITLE_ID
 from kinolake.sources.scratch import materialize
 
-# Together these bound the model, which is broadcast, to 32 MB of weights.
-_WORD_SLOTS = 2**17
-_MAX_GENRES = 64
-
 
-def predict_genre(movies: DataFrame, documents: DataFrame, prior_count: float = 3.0) -> DataFrame:
+def predict_genre(movies: DataFrame, documents: DataFrame, prior_count: float = 60.0) -> DataFrame:
     """The likeliest genre of each movie that has an overview; null if there is nothing to learn.
 
-    A movie with several documents is read from its longest overview. A training movie is an
-    example of each of its genres.
+    A movie is read from all its distinct overviews. A training movie is an example of each of its
+    genres.
     """
-    overviews = movie_facts.longest_overviews(documents).where(F.col("overview") != "")
-    slots = F.transform(words("overview"), lambda word: F.pmod(F.hash(word), F.lit(_WORD_SLOTS)))
-    described = materialize(
-        movies.join(overviews, TITLE_ID).select(
-            TITLE_ID, held_out().alias("held_out"), "genres", slots.alias("slots")
+    overviews = materialize(
+        skew_join(movie_facts.overviews(documents), movies, TITLE_ID).select(
+            TITLE_ID, held_out().alias("held_out"), "genres", words("overview").alias("words")
         ),
         "overviews",
     )
-    training = movie_facts.by_genre(described.where(~F.col("held_out")))
-    genres = (
-        training.groupBy("genre")
-        .agg(F.count("*").alias("movies"), F.sum(F.size("slots")).alias("words"))
-        .orderBy(F.desc("movies"), "genre")
-        .take(_MAX_GENRES)
+    training = movie_facts.by_genre(overviews.where(~F.col("held_out")))
+    genres = materialize(
+        training.groupBy("genre").agg(
+            F.log(F.count_distinct(TITLE_ID)).alias("prior"), F.sum(F.size("words")).alias("length")
+        ),
+        "genres",
     )
-    if not genres:
-        unknown = F.lit(None).cast("string").alias("predicted_genre")
-        return described.select(TITLE_ID, "held_out", unknown)
-
-    priors = F.lit([math.log(genre.movies) for genre in genres])
-    scores = F.zip_with("evidence", priors, lambda lift, prior: F.coalesce(lift + prior, prior))
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    names = F.lit([genre.genre for genre in genres])
-    return (
-        described.withColumn("slot", F.explode_outer("slots"))
-        .join(F.broadcast(_log_lifts(training, genres, prior_count)), "slot", "left")
-        .groupBy(TITLE_ID, "held_out")
-        .agg(vector_sum("lifts", len(genres)).alias("evidence"))
-        .withColumn("scores", scores)
-        .select(TITLE_ID, "held_out", F.element_at(names, best).alias("predicted_genre"))
+    share = F.col("length") / genres.agg(F.sum("length")).scalar()
+    occurrences = training.select(F.explode("words").alias("word"), "genre")
+    seen = occurrences.groupBy("word", "genre").count()
+    lifts = skew_join(seen, genres, "genre").select(
+        "word", "genre", "prior", F.log1p(F.col("count") / (prior_count * share)).alias("lift")
     )
 
-
-def _log_lifts(training: DataFrame, genres: list[Row], prior_count: float) -> DataFrame:
-    """Per word ``slot``, the logarithm of its lift in each of ``genres``."""
-    per_genre = [F.count_if(F.col("genre") == genre.genre) for genre in genres]
-    counts = (
-        training.select(F.explode("slots").alias("slot"), "genre")
-        .groupBy("slot")
-        .agg(F.array(*per_genre).alias("seen"))
-        .withColumn("total", F.aggregate("seen", F.lit(0.0), lambda total, seen: total + seen))
-    )
-    all_words = max(sum(genre.words for genre in genres), 1)
-    lifts = F.zip_with(
-        "seen",
-        F.lit([genre.words / all_words for genre in genres]),
-        lambda seen, share: F.log((seen + prior_count) / (F.col("total") * share + prior_count)),
+    tokens = overviews.select(TITLE_ID, F.explode("words").alias("word"))
+    # Rounding keeps the order of summation out of ties.
+    cost = F.round(-F.max("prior") - F.sum("lift"), 9).alias("cost")
+    costs = skew_join(tokens, lifts, "word").groupBy(TITLE_ID, "genre").agg(cost)
+    best = costs.groupBy(TITLE_ID).agg(F.min(F.struct("cost", "genre")).alias("best"))
+    # Of the genres for which no word speaks, only the commonest can win.
+    commonest = genres.agg(F.min(F.struct((-F.col("prior")).alias("cost"), "genre"))).scalar()
+    described = overviews.select(TITLE_ID, "held_out").distinct()
+    return described.join(best, TITLE_ID, "left").select(
+        TITLE_ID, "held_out", F.least("best", commonest)["genre"].alias("predicted_genre")
     )
-    return counts.select("slot", lifts.cast("array<float>").alias("lifts"))

@@ -92,6 +92,18 @@ def test_held_out_genres_do_not_affect_predictions(spark, awkward_dir):
     assert second == first
 
 
+def test_any_number_of_genres_is_learned_from_all_overviews(spark, tmp_path):
+    genres = {f"tt{number}": f"Genre{number // 10}" for number in range(800)}
+    movies = [(key, "movie", "A", "A", 0, 2021, None, 90, name) for key, name in genres.items()]
+    documents = [
+        {"imdb_id": tconst, "overview": overview}
+        for tconst, name in genres.items()
+        for overview in (f"of {name}", "the longest overview says nothing")
+    ]
+    folder = write_inputs(tmp_path, title_basics=movies, tmdb_raw=documents)
+    assert predictions(queries.genre_from_overview(spark, folder)) == genres
+
+
 @pytest.mark.parametrize(
     ("tconst", "expected"), [("tt10", [None, None, None]), ("tt12", [np.log(9), 6.5, "Drama"])]
 )
@@ -143,7 +155,8 @@ def test_recommendations_come_close_to_an_exhaustive_search(spark, sample_dir):
     sides = (lists.imdb_title_id, lists.similar_title_id)
     chosen = [np.searchsorted(movies, list(side)) for side in sides]
     assert len(lists) == 10 * len(movies)
-    assert cosines[tuple(chosen)].mean() > 0.9 * np.sort(cosines)[:, -10:].mean()
+    assert list(lists.similarity) == pytest.approx(cosines[tuple(chosen)], abs=0.05)
+    assert (cosines[tuple(chosen)] >= np.sort(cosines)[chosen[0], -10] - 1e-6).mean() > 0.93
 
 
 def test_every_movie_gets_a_full_list_of_others(spark, awkward_dir):
