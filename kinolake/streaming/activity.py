@@ -1,7 +1,8 @@
 """Watching the rating feed: activity per day and genre, and bursts on single titles.
 
-Both jobs keep a :class:`RatingLog` and recompute just the days that a batch touches from it. That
-is how a late or repeated update corrects an earlier day exactly.
+Both jobs keep a :class:`RatingLog` to tell new updates from repeated ones. They summarise only the
+new ones and merge the result into stored summaries, so a late update corrects an earlier day
+exactly without that day's updates being read again.
 """
 
 from __future__ import annotations
@@ -14,27 +15,24 @@ from pyspark.sql import functions as F
 
 from kinolake.functions.dates import HOUR, shifted, time_slot, utc_date
 from kinolake.functions.text import unpack
-from kinolake.operators.joins import keep_matching
+from kinolake.operators.joins import keep_matching, union_all
 from kinolake.sources.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP, TITLE_ID, schema
+from kinolake.sources.scratch import Scratch
 from kinolake.sources.versioned import VersionedTable
+from kinolake.streaming.day_log import DAY, DayLog
 from kinolake.streaming.job import StreamJob
 from kinolake.streaming.ratings import RatingLog
 
-_TITLE_DAY = ["tconst", "observed_date"]
+_TITLE_DAY = ["tconst", DAY]
 
-_GENRE_DAY = schema(
-    observed_date=DATE, genre=STRING, update_count=BIGINT, movie_count=BIGINT, mean_rating=DOUBLE
-)
+_SUMS = schema(update_count=BIGINT, movie_count=BIGINT, ratings=BIGINT, points=DOUBLE)
+_GENRE_DAY = schema(*_SUMS, observed_date=DATE, genre=STRING, batch_id=BIGINT)
 _EXTENT = schema(tconst=STRING, started_at=TIMESTAMP, ended_at=TIMESTAMP, update_count=BIGINT)
 _BURST = schema(*_EXTENT, vote_swing=BIGINT, lowest_rating=DOUBLE, highest_rating=DOUBLE)
-_DAY_RUN = schema(
-    *_EXTENT,
-    observed_date=DATE,
-    fewest_votes=INT,
-    most_votes=INT,
-    lowest_rating=DOUBLE,
-    highest_rating=DOUBLE,
+_RUN = schema(
+    *_EXTENT, fewest_votes=INT, most_votes=INT, lowest_rating=DOUBLE, highest_rating=DOUBLE
 )
+_DAY_RUN = schema(*_RUN, observed_date=DATE)
 
 
 class DailyActivity(StreamJob):
@@ -42,26 +40,47 @@ class DailyActivity(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._movies = movies
+        self._genres = movies.select(F.col(TITLE_ID).alias("tconst"), "genres")
         self._log = RatingLog(spark, folder)
-        self._table = VersionedTable(spark, f"{folder}/days", _GENRE_DAY, ["observed_date"])
+        self._titles = DayLog(spark, f"{folder}/titles", schema(tconst=STRING), ["tconst"])
+        self._totals = VersionedTable(spark, f"{folder}/days", _GENRE_DAY, [DAY])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return self._log.prepare(feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._log.read_days(self._log.land(batch))
-        self._table.upsert(activity_by_genre(touched, self._movies))
+        # The totals change in one step, so they hold a batch entirely or not at all.
+        totals = self._totals.read()
+        if not totals.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        with Scratch(self.spark, "activity") as scratch:
+            updates = self._log.land(batch, batch_id, scratch)
+            first_seen = self._titles.land(updates.select(*_TITLE_DAY), batch_id, scratch)
+            per_title = updates.groupBy(*_TITLE_DAY).agg(
+                F.count("*").alias("update_count"),
+                F.count("averagerating").alias("ratings"),
+                F.sum("averagerating").alias("points"),
+            )
+            gains = (
+                union_all([per_title, first_seen.withColumn("movie_count", F.lit(1))])
+                .join(self._genres, "tconst")
+                .withColumn("genre", F.explode_outer(unpack("genres")))
+            )
+            sums = [F.sum(name).alias(name) for name in _SUMS.names]
+            merged = union_all([totals, gains]).groupBy(DAY, "genre").agg(*sums)
+            self._totals.replace(merged.withColumn("batch_id", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        mean_rating = F.try_divide("points", "ratings").alias("mean_rating")
+        return self._totals.read().select(DAY, "genre", "update_count", "movie_count", mean_rating)
 
 
 class VotingBursts(StreamJob):
     """Runs of at least ``min_updates`` on one title, with no pause longer than ``gap``.
 
-    Runs are found day by day. Those that are long enough, or near enough to midnight to go on in
-    another day, are stored; a title's bursts are these pieces joined.
+    Each batch logs the runs of its own updates, which are joined with the earlier ones of the same
+    title and day. Those that are long enough, or near enough to midnight to go on in another day,
+    are stored as pieces; a title's bursts are its pieces joined.
     """
 
     def __init__(
@@ -71,6 +90,7 @@ class VotingBursts(StreamJob):
         self._gap = gap
         self._min_updates = min_updates
         self._log = RatingLog(spark, folder)
+        self._runs = DayLog(spark, f"{folder}/runs", _RUN, ["tconst", "batch_id", "started_at"])
         self._pieces = VersionedTable(spark, f"{folder}/pieces", _DAY_RUN, _TITLE_DAY)
         self._bursts = VersionedTable(spark, f"{folder}/bursts", _BURST, ["tconst"])
 
@@ -78,14 +98,18 @@ class VotingBursts(StreamJob):
         return self._log.prepare(feed)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = keep_matching(self._log.read_days(self._log.land(batch)), batch, _TITLE_DAY)
         long_enough = F.col("update_count") >= self._min_updates
         near_midnight = utc_date(shifted("started_at", -self._gap)) != utc_date(
             shifted("ended_at", self._gap)
         )
-        self._pieces.upsert(runs_per_day(touched, self._gap).where(long_enough | near_midnight))
-
-        pieces = keep_matching(self._pieces.read(), batch, "tconst")
+        with Scratch(self.spark, "bursts") as scratch:
+            updates = self._log.land(batch, batch_id, scratch)
+            new_runs = scratch.materialize(runs_per_day(updates, self._gap))
+            self._runs.land(new_runs, batch_id, scratch)
+            of_days = join_runs(self._runs.look_up(new_runs), _TITLE_DAY, self._gap)
+            changed = self._pieces.upsert(of_days.where(long_enough | near_midnight))
+
+        pieces = keep_matching(self._pieces.read(), changed, "tconst")
         swing = F.col("most_votes").cast("bigint") - F.col("fewest_votes")
         runs = join_runs(pieces, ["tconst"], self._gap)
         self._bursts.upsert(runs.where(long_enough).withColumn("vote_swing", swing))
@@ -94,25 +118,6 @@ class VotingBursts(StreamJob):
         return self._bursts.read()
 
 
-def activity_by_genre(updates: DataFrame, movies: DataFrame) -> DataFrame:
-    """Summarise updates per day and genre. A title shrinks to one row a day before the join."""
-    per_title = updates.groupBy("observed_date", F.col("tconst").alias(TITLE_ID)).agg(
-        F.count("*").alias("updates"),
-        F.count("averagerating").alias("ratings"),
-        F.sum("averagerating").alias("points"),
-    )
-    return (
-        per_title.join(movies, TITLE_ID)
-        .withColumn("genre", F.explode_outer(unpack("genres")))
-        .groupBy("observed_date", "genre")
-        .agg(
-            F.sum("updates").alias("update_count"),
-            F.count("*").alias("movie_count"),
-            F.try_divide(F.sum("points"), F.sum("ratings")).alias("mean_rating"),
-        )
-    )
-
-
 def runs_per_day(updates: DataFrame, gap: timedelta) -> DataFrame:
     """The runs of each title and day.
 
@@ -133,9 +138,10 @@ def runs_per_day(updates: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def join_runs(runs: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
-    """Join consecutive runs of the same ``keys`` that are at most ``gap`` apart."""
+    """Join runs of the same ``keys`` that overlap or are at most ``gap`` apart."""
     in_order = Window.partitionBy(*keys).orderBy("started_at")
-    after_pause = F.col("started_at") > shifted(F.lag("ended_at").over(in_order), gap)
+    last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.col("started_at") > shifted(last_end, gap)
     pauses_so_far = F.count_if("after_pause").over(in_order)
     return _combine(runs.withColumn("after_pause", after_pause), keys, pauses_so_far)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinolake.ingest import crawl
-from kinolake.sources.schemas import BIGINT, DOCUMENT, TIMESTAMP, schema
+from kinolake.operators.changes import latest_per_key
+from kinolake.sources.schemas import BIGINT, CRAWL_VERSION, DOCUMENT, TIMESTAMP, schema
 from kinolake.sources.tables import ParquetTable
 from kinolake.sources.versioned import VersionedTable
 from kinolake.streaming.job import StreamJob
@@ -19,40 +20,41 @@ _QUARANTINE = replace(
     schema=schema(*crawl.QUARANTINED_FILES.schema, batch_id=BIGINT),
     partition_by=("batch_id",),
 )
+_OUTSIDE_ANY_BATCH = -1
 
 
 class NewestDocuments(StreamJob):
-    """The most recently fetched version of each film, and how many versions were seen."""
+    """The most recently fetched version of each film, and how many versions were seen.
+
+    Files that are unreadable or lack an id go to a quarantine. Each of them passes through the
+    aggregation as a group of its own, so that one stream reads and parses every file once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._table = VersionedTable(spark, f"{folder}/documents", _NEWEST_DOCUMENT, ["id"])
+        self._quarantine = ParquetTable(spark, f"{folder}/quarantine", _QUARANTINE)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        # Files without an id form one group, which is dropped in ``apply``. A filter here would be
-        # pushed below the parsing and have every file parsed several times.
-        return crawl.newest_documents(crawl.parse_files(feed))
+        own_group = F.when(F.col("id").isNull(), F.col("file_name"))
+        judged = crawl.judge_files(feed).withColumn("rejected_file", own_group)
+        versions = F.count("*").alias("versions")
+        return latest_per_key(judged, ["id", "rejected_file"], CRAWL_VERSION, versions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._table.upsert(batch.where(F.col("id").isNotNull()))
+        self._set_aside(batch.where(F.col("id").isNull()), batch_id)
+
+    def account_for(self, empty_files: DataFrame) -> None:
+        """Quarantine the files of zero bytes, which Spark's file streams pass over."""
+        self._set_aside(crawl.judge_files(empty_files), _OUTSIDE_ANY_BATCH)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def read_quarantine(self) -> DataFrame:
+        """The files that were set aside, with their text and the reason."""
+        return self._quarantine.read_or_empty().drop("batch_id")
 
-class BrokenFiles(StreamJob):
-    """The quarantine: files that are unreadable or lack an id, with their text and the reason."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._table = ParquetTable(spark, f"{folder}/files", _QUARANTINE)
-
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return crawl.judge_files(feed).select(*crawl.QUARANTINED_FILES.schema.names)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = batch.where(F.col("reject_reason").isNotNull())
-        self._table.replace_partitions(rejected.withColumn("batch_id", F.lit(batch_id)))
-
-    def read(self) -> DataFrame:
-        return self._table.read_or_empty().drop("batch_id")
+    def _set_aside(self, files: DataFrame, batch_id: int) -> None:
+        self._quarantine.replace_partitions(files.withColumn("batch_id", F.lit(batch_id)))

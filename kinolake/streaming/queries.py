@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kinolake.plans.movie_facts import releases
 from kinolake.scope import AWARD_SCOPE, Scope
 from kinolake.sources.catalogue import Catalogue
+from kinolake.sources.documents import empty_crawl_files
 from kinolake.sources.schemas import TITLE_ID
 from kinolake.sources.scratch import new_folder
 from kinolake.streaming.activity import DailyActivity, VotingBursts
-from kinolake.streaming.documents import BrokenFiles, NewestDocuments
+from kinolake.streaming.documents import NewestDocuments
 from kinolake.streaming.feeds import crawl_feed, rating_feed
-from kinolake.streaming.job import run_together
 from kinolake.streaming.ratings import LatestRatings, RatingLog, RegionalLeaders
 
 _AWARD_YEAR = replace(AWARD_SCOPE, region=None)
@@ -29,10 +29,10 @@ def stream_tmdb_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """The newest document of each crawled film, with broken files set aside."""
-    folder, feed = _folder(spark, output_dir), crawl_feed(Catalogue(spark, data_dir))
-    documents = NewestDocuments(spark, f"{folder}/newest")
-    run_together([documents, BrokenFiles(spark, f"{folder}/quarantine")], feed, every)
-    return documents.read()
+    inputs, job = Catalogue(spark, data_dir), NewestDocuments(spark, _folder(spark, output_dir))
+    if not inputs.typed_path("tmdb_files"):
+        job.account_for(empty_crawl_files(spark, inputs.raw_path("tmdb_files")))
+    return job.run(crawl_feed(inputs), every)
 
 
 def stream_rating_log(

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinolake.functions.dates import utc_date
 from kinolake.ingest.ratings import is_late, newest_readings
-from kinolake.operators.joins import distinct_keys
 from kinolake.operators.ranking import top_k_per_group
 from kinolake.plans.movie_facts import most_voted_first
 from kinolake.sources.schemas import (
     BIGINT,
     BOOLEAN,
-    DATE,
     DOUBLE,
     INT,
     RATING_UPDATES,
@@ -24,15 +20,11 @@ from kinolake.sources.schemas import (
     TITLE_ID,
     schema,
 )
-from kinolake.sources.tables import Layout, ParquetTable
+from kinolake.sources.scratch import Scratch
 from kinolake.sources.versioned import VersionedTable
+from kinolake.streaming.day_log import DAY, DayLog
 from kinolake.streaming.job import StreamJob
 
-_LOG = Layout(
-    schema(*RATING_UPDATES, observed_date=DATE, late=BOOLEAN),
-    partition_by=("observed_date",),
-    sort_by=("tconst",),
-)
 _LATEST = schema(
     tconst=STRING,
     update_id=BIGINT,
@@ -49,36 +41,29 @@ _LEADER = schema(region=STRING, place=INT, imdb_title_id=STRING, votes=INT)
 class RatingLog(StreamJob):
     """Every update exactly once, in a folder per day of observation.
 
-    All copies of an update fall on the same day, so a batch is checked against the days that it
-    touches and nothing else. That catches a redelivery after any length of time without keeping
-    streaming state, and it also makes a repeated batch harmless.
+    All copies of an update fall on the same day, so a batch looks for its ids in those days alone.
+    That catches a redelivery after any length of time without keeping streaming state, and it also
+    makes a repeated batch harmless.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._table = ParquetTable(spark, f"{folder}/log", _LOG)
+        columns = schema(*RATING_UPDATES, late=BOOLEAN)
+        self._log = DayLog(spark, f"{folder}/log", columns, key=["update_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return feed.withColumns({"observed_date": utc_date("observed_at"), "late": is_late()})
+        return feed.withColumns({DAY: utc_date("observed_at"), "late": is_late()})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.land(batch)
-
-    def land(self, batch: DataFrame) -> list[date]:
-        """Append the prepared updates that are new, and return all days that the batch touches."""
-        days = [day for (day,) in batch.select("observed_date").distinct().collect()]
-        ids = distinct_keys(batch, "update_id")
-        # Asked this way, a small batch is looked up in the log without shuffling the log.
-        redelivered = self.read_days(days).join(ids, "update_id", "left_semi")
-        arrivals = batch.dropDuplicates(["update_id"])
-        self._table.append(arrivals.join(redelivered, "update_id", "left_anti"))
-        return days
+        with Scratch(self.spark, "arrivals") as scratch:
+            self.land(batch, batch_id, scratch)
 
-    def read(self) -> DataFrame:
-        return self._table.read_or_empty()
+    def land(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
+        """Append the prepared updates that are new, and return them."""
+        return self._log.land(batch, batch_id, scratch)
 
-    def read_days(self, days: list[date]) -> DataFrame:
-        return self.read().where(F.col("observed_date").isin(days))
+    def read(self) -> DataFrame:
+        return self._log.table.read_or_empty().select(*RATING_UPDATES.names, DAY, "late")
 
 
 class LatestRatings(StreamJob):

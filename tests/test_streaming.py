@@ -1,21 +1,32 @@
 """Streams give the batch answer, however the input is split and wherever they are stopped."""
 
 import time
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kinolake.registry import all_queries, expected_sql
 from kinolake.sources.catalogue import RAW_PATHS, Catalogue
+from kinolake.sources.schemas import BIGINT, schema
+from kinolake.sources.scratch import Scratch
 from kinolake.streaming import queries
-from kinolake.streaming.documents import BrokenFiles
+from kinolake.streaming.day_log import DAY, DayLog
+from kinolake.streaming.documents import NewestDocuments
 from kinolake.streaming.feeds import rating_feed
-from kinolake.streaming.job import StreamJob, run_together
-from kinolake.streaming.ratings import LatestRatings, RatingLog
+from kinolake.streaming.job import StreamJob
+from kinolake.streaming.ratings import LatestRatings
 from tests.awkward_inputs import awkward_tables
-from tests.support import assert_matches_sql, rows_of, started_ahead, utc, write_rows
+from tests.support import (
+    assert_matches_sql,
+    operator_outputs,
+    rows_of,
+    started_ahead,
+    utc,
+    write_rows,
+)
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 FEEDS = ("rating_updates", "tmdb_files")
@@ -100,29 +111,47 @@ def test_a_running_stream_works_off_a_backlog_in_batches(spark, tmp_path, delive
     assert rows_of(job.read(), "tconst", "numvotes") == {("tt1", 30): 1}
 
 
-def test_one_failing_job_ends_the_others_that_run_with_it(spark, tmp_path, deliver):
-    class FailingLog(RatingLog):
-        def apply(self, batch, batch_id):
-            raise OSError("the disk is full")
+@pytest.mark.parametrize(
+    "query",
+    [queries.stream_rating_log, queries.stream_daily_rating_activity, queries.stream_voting_bursts],
+)
+def test_a_small_batch_reads_far_less_than_the_days_it_touches(spark, tmp_path, query):
+    def update(number):
+        at = utc("2022-05-02 10:00") + timedelta(days=number % 3, seconds=number % 3000)
+        return (number, f"tt{number % 50}", 7.0, number, at, at)
 
-    deliver(0)
-    jobs = [RatingLog(spark, str(tmp_path / "sound")), FailingLog(spark, str(tmp_path / "failing"))]
-    with pytest.raises(StreamingQueryException, match="disk is full"):
-        run_together(jobs, rating_feed(Catalogue(spark, str(tmp_path))), "1 second")
-    assert spark.streams.active == []
+    feed, output = tmp_path / RAW_PATHS["rating_updates"], str(tmp_path / "out")
+    write_rows(tmp_path / "title_basics.parquet", "title_basics", [("tt1", "movie", "A", "A", 0)])
+    write_rows(feed / "1.parquet", "rating_updates", [update(n) for n in range(30_000)])
+    query(spark, str(tmp_path), output)
+    write_rows(feed / "2.parquet", "rating_updates", [update(n) for n in range(30_000, 30_006)])
+    with operator_outputs(spark, "Scan parquet") as rows_read:
+        query(spark, str(tmp_path), output)
+    assert 0 < sum(rows_read) < 1500
+
+
+def test_the_log_is_compacted_and_a_repeated_batch_gets_the_same_answer(spark, tmp_path):
+    log = DayLog(spark, str(tmp_path / "log"), schema(id=BIGINT), ["id"], compact_every=3)
+    with Scratch(spark, "test") as scratch:
+        for batch_id in (0, 1, 2, 3, 3):
+            rows = spark.range(batch_id + 1).withColumn(DAY, F.lit(date(2022, 5, 2)))
+            assert rows_of(log.land(rows, batch_id, scratch), "id") == {(batch_id,): 1}
+    assert rows_of(log.table.read(), "id") == {(number,): 1 for number in range(4)}
+    assert len(log.table.read().inputFiles()) == 1
 
 
 def test_a_crawl_of_single_files_is_taken_in_and_quarantined(spark, tmp_path):
-    # The three files, one of them cut off, are made up for the test.
+    # The files, the cut-off and the empty one too, are made up for the test.
     night = tmp_path / RAW_PATHS["tmdb_files"] / "2022-05-02"
     night.mkdir(parents=True)
-    for number, body in enumerate(['{\n "id": 1\n}', '{"id": 2, "bud', '{"status_code": 404}']):
+    for number, body in enumerate(['{\n "id": 1\n}', '{"id": 2, "bud', '{"status_code": 404}', ""]):
         (night / f"{number}.json").write_text(body)
 
     documents = queries.stream_tmdb_files(spark, str(tmp_path), str(tmp_path / "out"))
-    quarantine = BrokenFiles(spark, str(tmp_path / "out" / "quarantine")).read()
+    quarantine = NewestDocuments(spark, str(tmp_path / "out")).read_quarantine()
     assert rows_of(documents, "id", "versions") == {(1, 1): 1}
     assert set(rows_of(quarantine, "body", "reject_reason")) == {
         ('{"id": 2, "bud', "unreadable"),
         ('{"status_code": 404}', "no_id"),
+        ("", "unreadable"),
     }
