@@ -26,7 +26,12 @@ _GNU = {
     "LGPL-3.0": ("Lesser General", "3"),
 }
 _CREATIVE_COMMONS = ["BY", "BY-NC", "BY-NC-ND", "BY-NC-SA", "BY-ND", "BY-SA"]
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 
 # Ways to grant a licence by name.
 _GRANTS = [

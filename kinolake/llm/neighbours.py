@@ -80,7 +80,8 @@ def _usable(rows: DataFrame) -> DataFrame:
         F.col("embedding").cast("array<double>").alias("vector"),
     )
     finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    return vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+    non_zero = F.exists("vector", lambda x: x != 0)
+    return vectors.where(F.col("vec_id").isNotNull() & finite & non_zero)
 
 
 def _points(vectors: DataFrame, queries: DataFrame, keep: int) -> DataFrame:
@@ -109,7 +110,9 @@ def _places(points: DataFrame, orders: ShiftedCurves, dimensions: int) -> DataFr
     return numbered.select("point", "curve", "place")
 
 
-def _exact_neighbours(indexed: DataFrame, probes: pa.Table, keep: int, dimensions: int) -> DataFrame:
+def _exact_neighbours(
+    indexed: DataFrame, probes: pa.Table, keep: int, dimensions: int
+) -> DataFrame:
     """The true nearest points of a bounded set of probes, from one scan in blocks."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,8 +44,8 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        base, found = model.find(texts.to_pylist())
-        return struct_array(base_spans=pa.array(base, _SPAN_LISTS), spans=pa.array(found, _SPAN_LISTS))
+        base, found = (pa.array(lists, _SPAN_LISTS) for lists in model.find(texts.to_pylist()))
+        return struct_array(base_spans=base, spans=found)
 
     spans = chunked_udf(find, f"struct<base_spans: {SPANS}, spans: {SPANS}>", _CHUNK_BYTES)
     return texts_of(documents).select("doc_id", fields(spans("text")))

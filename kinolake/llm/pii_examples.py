@@ -87,7 +87,7 @@ def variations(examples: Sequence[Example], count: int, seed: int) -> list[Examp
             value = "".join(chance.choices(alphabet, k=chance.randint(1, SNIPPET_LENGTH)))
         cut = text.rfind(" ", 0, chance.randint(0, max(SNIPPET_LENGTH - len(value), 0))) + 1
         before = text[:cut] + chance.choice(["", "", "", "", "", "", "(", "<", '"', ": ", "\n"])
-        after = chance.choice([" ", " ", " ", " ", ". ", ", ", ".\n", ") ", "> ", '" ']) + text[cut:]
+        after = chance.choice([*" " * 4, ". ", ", ", ".\n", ") ", "> ", '" ']) + text[cut:]
         spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
         return _excerpt(before + value + (after if chance.random() < 0.95 else ""), spans, 0)
 

@@ -32,7 +32,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words and how many items are benchmark quotations."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = read_table(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     item_ids = F.sort_array(F.col("item_ids").cast("array<string>"))
     return find_contamination(documents, benchmark, window=10).select(
         "doc_id",

@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinolake.functions.binding import let
 from kinolake.llm.batches import fields
 from kinolake.llm.rows import texts_of
-from kinolake.llm.spans import let, located_matches
+from kinolake.llm.spans import located_matches
 
 BASE_KINDS = ("assign", "access", "hex")
 

@@ -11,7 +11,6 @@ each of them one row from which the receiver writes out exactly the variants tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, islice, repeat
 

@@ -58,7 +58,8 @@ def test_dense_overlaps_in_one_pass_or_several(spark, benchmark_bytes):
         return [(n, " ".join(chance.choices("aaabc", k=size))) for n, size in enumerate(sizes)]
 
     rows, items = texts(80, 40), [item for item in texts(40, 16) if len(item[1]) > 5]
-    assert found(spark, rows, items, 6, benchmark_bytes=benchmark_bytes) == brute_force(rows, items, 6)
+    expected = brute_force(rows, items, 6)
+    assert found(spark, rows, items, 6, benchmark_bytes=benchmark_bytes) == expected
 
 
 def test_longest_matches_and_their_locations(spark):

@@ -15,7 +15,8 @@ from tests.llm.support import frame
 def search(spark, rows, every, **options):
     vectors = frame(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
     result = nearest_neighbours(vectors, vectors.where(f"vec_id % {every} = 0"), **options)
-    assert result.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert result.columns == ["query_id", "rank", "vec_id", "score"]
+    assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "double"]
     found = defaultdict(list)
     for query_id, rank, vec_id, score in sorted(result.collect()):
         found[query_id].append((score, vec_id))
@@ -66,7 +67,8 @@ def test_a_third_of_all_rows_are_copies(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
-    rows = [(0, [1, 0]), (0, [1, 0]), (1, [1, 2]), (2, [1, -2]), (2, [9, 9]), (3, [4]), (None, [1, 0])]
+    rows = [(0, [1, 0]), (0, [1, 0]), (1, [1, 2]), (2, [1, -2]), (2, [9, 9]), (3, [4])]
+    rows += [(None, [1, 0])]
     rows += [(100 * n, vector) for n, vector in enumerate(unusable, 1)]
     assert search(spark, rows, 100) == {0: [(2.0, 1), (2.0, 2), (3.0, 3)]}
 

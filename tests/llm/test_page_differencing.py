@@ -41,7 +41,8 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
     def longest(i, j):
         if i == len(own) or j == len(other):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (own[i] == other[j]))
+        paired = longest(i + 1, j + 1) + (own[i] == other[j])
+        return max(longest(i + 1, j), longest(i, j + 1), paired)
 
     places = common_subsequence(np.array(own, int), np.array(other, int)).tolist()
     remaining = iter(other)

@@ -19,6 +19,8 @@ from kinolake.llm.tagger import Tagger
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import rows_of
 
+FRAGMENTS = [*"@. -+(é_a", "b.c", "0.", "25", "256.", "4111", "1111"]
+
 
 def plain_spans(text):
     def digits(value):
@@ -55,7 +57,7 @@ def tiny():
     return tagger, random.integers(5, size=(5, 40)), random.integers(3, size=(5, 40))
 
 
-@given(st.lists(st.sampled_from([*"@. -+(é_a", "b.c", "0.", "25", "256.", "4111", "1111"]), max_size=40))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
 @settings(max_examples=1000, deadline=None)
 def test_patterns_equal_their_plain_form(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
@@ -82,7 +84,8 @@ def test_viterbi_finds_the_best_of_all_paths(tiny):
     scores[:, 0] += np.linspace(-6, 6, scores.shape[2])
     for column, tags in enumerate(tagger.best_tags(scores).T):
         totals = {
-            path: scores[range(5), path, column].sum() + tagger.transitions[path[:-1], path[1:]].sum()
+            path: scores[range(5), path, column].sum()
+            + tagger.transitions[path[:-1], path[1:]].sum()
             for path in itertools.product(range(3), repeat=5)
         }
         assert tuple(tags) == max(totals, key=totals.get)

@@ -39,7 +39,8 @@ def test_held_out_accuracy_and_calibration(tables, model):
 
 
 def test_metadata_teaches_the_content_view_a_new_kind_of_junk(spark, corpus):
-    prose = [text[:400] for _, text in corpus[:300] if text[:400].count(".") > 2 and "|" not in text]
+    openings = (text[:400] for _, text in corpus[:300] if "|" not in text)
+    prose = [text for text in openings if text.count(".") > 2]
     shouting = [text.upper().replace(" ", "!! ") for text in prose[:30]]
     unseen = [text.replace(" ", " ~^ ") for text in prose[30:70]]
     rows = [(text, "farm") for text in shouting] + [(text, "press") for text in prose[:30]]
@@ -79,7 +80,8 @@ def test_odd_rows(spark, model):
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_nothing_to_learn_from(spark, rows):
-    labels = labels_of(spark, [(10_003, 1), (10_003, 1), (-7, 0), (-7, 1), (10_000, 0), (None, None)])
+    useless = [(-7, 0), (-7, 1), (10_000, 0), (None, None)]
+    labels = labels_of(spark, [(10_003, 1), (10_003, 1), *useless])
     source = documents(spark, rows)
     kept = co_train(source, labels).keep_good(source)
     assert rows_of(kept, "doc_id", "text") == Counter(row for row in rows if (row[1] or "").strip())

@@ -73,7 +73,7 @@ def test_span_reports(spark, sample_dir, texts, query, find, kinds):
 
 
 def test_fingerprints_are_written_unsigned(spark, sample_dir, texts):
-    found = {row.doc_id: row.fingerprint for row in queries.simhash_groups(spark, sample_dir).collect()}
+    found = dict(queries.simhash_groups(spark, sample_dir).drop("component_id").collect())
     assert len(found) == len(texts)
     for doc_id, text in texts[:50]:
         assert found[doc_id] == f"{test_simhash.plain_fingerprint(text) % 2**64:016x}"

@@ -29,7 +29,7 @@ def base_spans(text):
 def added(spark, texts, **options):
     rows = scan_secrets(numbered(spark, texts), **options).orderBy("doc_id").collect()
     return [
-        [(span.kind, text[span.start : span.end]) for span in row.spans if span not in row.base_spans]
+        [(s.kind, text[s.start : s.end]) for s in row.spans if s not in row.base_spans]
         for text, row in zip(texts, rows)
     ]
 

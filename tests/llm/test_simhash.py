@@ -59,7 +59,9 @@ def test_corpus_with_odd_rows(spark, corpus):
     assert rows_of(near_duplicate_groups(documents(spark, corpus + edited))) == expected
 
 
-@pytest.mark.parametrize(("radius", "cell_size"), [(0, 99), (1, 99), (3, 9999), (4, 999), (4, 2**19)])
+@pytest.mark.parametrize(
+    ("radius", "cell_size"), [(0, 99), (1, 99), (3, 9999), (4, 999), (4, 2**19)]
+)
 def test_links_connect_what_all_pairs_connect(spark, radius, cell_size):
     chance, values = random.Random(radius), [0, 2**64 - 1, 2**63]
     values += [chance.getrandbits(64) for _ in range(20)]

@@ -71,8 +71,8 @@ def test_corpus_with_odd_rows(spark, corpus):
 
 def test_length_boundary_and_own_repeats(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=200))
-    rows = [(1, text * 2), (2, "x" + text[:49]), (3, text[49:99] + "y"), (4, text[:25]), (5, "é" * 40)]
-    rows += [(6, text[25:50]), (7, "©" + "é" * 30)]
+    rows = [(1, text * 2), (2, "x" + text[:49]), (3, text[49:99] + "y"), (4, text[:25])]
+    rows += [(5, "é" * 40), (6, text[25:50]), (7, "©" + "é" * 30)]
     assert found(spark, rows, 50) == brute_force(rows, 50)
 
 
@@ -80,10 +80,8 @@ def test_length_boundary_and_own_repeats(spark):
 def test_crowded_anchors_go_through_heats(spark, length):
     chance = random.Random(length)
     common = "".join(chance.choices("abc", k=90))
-    rows = [
-        (chance.randrange(500), "".join(chance.choices(["a", "b", common, common[:40], "z" * 70], k=6)))
-        for _ in range(150)
-    ]
+    parts = ["a", "b", common, common[:40], "z" * 70]
+    rows = [(chance.randrange(500), "".join(chance.choices(parts, k=6))) for _ in range(150)]
     assert found(spark, rows, length, crowd=16) == brute_force(rows, length)
 
 
@@ -98,7 +96,7 @@ def test_copies_are_spread_over_shards(spark, monkeypatch):
         return run_heat(job, passages, heat)
 
     monkeypatch.setattr(substring_dedup, "_run_heat", observed)
-    rows = [(doc_id, "exactly one window of fifty bytes, in every copy!!") for doc_id in range(3000)]
+    rows = [(n, "exactly one window of fifty bytes, in every copy!!") for n in range(3000)]
     assert found(spark, rows, 50, crowd=64) == brute_force(rows, 50)
     assert max(loads) < 500
 
