@@ -166,8 +166,9 @@ class _Update:
             raise EmptyTableError("the deliveries would leave movies_titles without rows")
         if folders:
             self._changed_ids[name] = differences.select("id")
-            rows = keep_matching(wanted.select("*", identity[0]), differences, "_folder")
-            self._rewrite(name, rows, ids, [tuple(folder[0]) for folder in folders])
+            if table.layout.partition_by:
+                wanted = keep_matching(wanted.select("*", identity[0]), differences, "_folder")
+            self._rewrite(name, wanted, ids, [tuple(folder[0]) for folder in folders])
         return added, removed
 
     def _rewrite(

@@ -95,12 +95,13 @@ def join_titles_ratings_tmdb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`join_titles_tmdb` by sort-merge joins alone, for inputs whose size is understated."""
-    return finance_fact(_never_broadcast(Catalogue(spark, data_dir), "title_basics", "tmdb_raw"))
+    inputs = ("title_basics", "title_akas", "tmdb_raw")
+    return finance_fact(_never_broadcast(Catalogue(spark, data_dir), *inputs))
 
 
 def movies_ratings_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings fact for all regions and years, with no input copied to every executor."""
-    inputs = ("title_basics", "title_ratings", "tmdb_raw")
+    inputs = ("title_basics", "title_akas", "title_ratings", "tmdb_raw")
     return ratings_fact(_never_broadcast(Catalogue(spark, data_dir), *inputs))
 
 

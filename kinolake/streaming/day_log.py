@@ -50,7 +50,8 @@ class DayLog:
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if batch_id and batch_id % self._compact_every == 0:
             compaction.compact(self.table, partitions=_days(rows))
-        landed = self._matching(rows, self._key).select(*self._key, F.col("batch_id").alias("_in"))
+        landed_in = F.coalesce("batch_id", F.lit(-1)).alias("_in")
+        landed = self._matching(rows, self._key).select(*self._key, landed_in)
         marked = rows.dropDuplicates(self._key).join(landed, self._key, "left")
         own = scratch.materialize(marked.where(F.col("_in").isNull() | (F.col("_in") == batch_id)))
         self.table.append(own.where(F.col("_in").isNull()))

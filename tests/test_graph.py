@@ -146,7 +146,7 @@ def test_similar_crews_are_exact_wherever_prolific_begins(spark, prolific_above)
     links += [("epic", f"p{person}") for person in range(80)]
 
     crew = as_crew(spark, links)
-    found = similarity.similar_crews(crew, prolific_above=prolific_above, tile_size=8)
+    found = similarity.similar_crews(crew, prolific_above=prolific_above, tile_size=3)
     assert rows_of(found) == nearest_crews(links)
 
 

@@ -155,7 +155,7 @@ def test_recommendations_come_close_to_an_exhaustive_search(spark, sample_dir):
     sides = (lists.imdb_title_id, lists.similar_title_id)
     chosen = [np.searchsorted(movies, list(side)) for side in sides]
     assert len(lists) == 10 * len(movies)
-    assert list(lists.similarity) == pytest.approx(cosines[tuple(chosen)], abs=0.05)
+    assert np.isclose(lists.similarity, cosines[tuple(chosen)], atol=1e-5).mean() > 0.998
     assert (cosines[tuple(chosen)] >= np.sort(cosines)[chosen[0], -10] - 1e-6).mean() > 0.93
 
 
