@@ -47,7 +47,7 @@ def test_corpus_with_odd_rows(spark, corpus, vocabulary, expected_ids):
 
 
 @given(texts=st.lists(st.text() | st.text(" \n\t\x1c\x85'sdl0²a."), min_size=1, max_size=5))
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 def test_any_text(vocabulary, expected_ids, texts):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 

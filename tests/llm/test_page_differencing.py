@@ -35,7 +35,7 @@ def unmarked(section, *paragraphs):
 
 
 @given(lines, lines)
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300, deadline=None, derandomize=True)
 def test_alignment_is_a_longest_common_subsequence(own, other):
     @cache
     def longest(i, j):

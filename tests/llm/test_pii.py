@@ -58,7 +58,7 @@ def tiny():
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=40))
-@settings(max_examples=1000, deadline=None)
+@settings(max_examples=1000, deadline=None, derandomize=True)
 def test_patterns_equal_their_plain_form(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))
 

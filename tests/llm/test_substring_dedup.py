@@ -49,7 +49,7 @@ def test_cover_has_every_difference():
 
 
 @given(repetitive | st.binary(max_size=200), st.sampled_from([7, 64, 1000]))
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 def test_blocks_form_the_suffix_array(text, block_size):
     covered = CoveredText(np.frombuffer(text, np.uint8))
     blocks = list(covered.sorted_blocks(np.arange(len(text)), block_size))
@@ -57,7 +57,7 @@ def test_blocks_form_the_suffix_array(text, block_size):
 
 
 @given(repetitive)
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True)
 def test_doubling_forms_the_suffix_array(text):
     order = suffix_array(np.array(list(text), np.int64))
     assert order.tolist() == sorted(range(len(text)), key=lambda at: text[at:])
