@@ -87,6 +87,7 @@ def train_model(
     labelled: DataFrame,
     *,
     max_snippets: int = 8_000,
+    spans_per_text: int = 50,
     made_up_snippets: int = 20_000,
     steps: int = 500,
     hidden: int = 10,
@@ -94,14 +95,14 @@ def train_model(
 ) -> PiiModel:
     """Train on rows of ``text`` and ``spans``, which may name further kinds than the patterns do.
 
-    Spark cuts snippets around the spans and from the rest of each text. At most ``max_snippets``
-    are used, beside ``made_up_snippets`` variations, so an empty table still gives a usable model.
-    Null texts, null lists and incomplete spans count as empty.
+    Spark cuts snippets around up to ``spans_per_text`` spans and from the rest of each text. At
+    most ``max_snippets`` are used, beside ``made_up_snippets`` variations, so an empty table still
+    gives a usable model. Null texts, null lists and incomplete spans count as empty.
     """
 
     def cut(texts: pa.Array, labels: pa.Array) -> pa.Array:
         examples = [
-            list(snippets(text.as_py(), [Span(**span) for span in spans or ()]))
+            list(snippets(text.as_py(), [Span(**span) for span in spans or ()], spans_per_text))
             for text, spans in zip(texts, labels.to_pylist())
         ]
         return pa.array(examples, pa.list_(pa.struct({"text": pa.string(), "spans": _SPAN_LISTS})))

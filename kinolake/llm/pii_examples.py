@@ -54,11 +54,13 @@ _SPARE_WORDS = "alex brown contact example info kim lee mail office post sam smi
 _NOISE = string.ascii_letters + string.punctuation + " \t\n" * 4 + "éßж中…€"
 
 
-def snippets(text: str, spans: Sequence[Span], plain: int = 2) -> Iterator[Example]:
-    """A snippet around each span, and ``plain`` more from anywhere, with their own offsets."""
+def snippets(text: str, spans: Sequence[Span], limit: int, plain: int = 2) -> Iterator[Example]:
+    """Snippets around up to ``limit`` spans and ``plain`` more from anywhere, with own offsets."""
     chance = random.Random(len(text))
-    slack = [max(SNIPPET_LENGTH - (span.end - span.start), 0) for span in spans]
-    starts = [span.start - chance.randint(0, room) for span, room in zip(spans, slack)]
+    starts = [
+        start - chance.randint(0, max(SNIPPET_LENGTH - (end - start), 0))
+        for _, start, end in chance.sample(spans, min(len(spans), limit))
+    ]
     starts += [chance.randint(-SNIPPET_LENGTH // 2, len(text)) for _ in range(plain)]
     for start in starts:
         yield _excerpt(text, spans, max(min(start, len(text) - SNIPPET_LENGTH // 2), 0))
