@@ -28,8 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     with Scratch(links.sparkSession, "components") as scratch:
         links, moves = scratch.materialize(links.toDF("a", "b")), []
+        remaining = links.count()
         for step in count():
-            local = links.hint("rebalance", "a").mapInArrow(
+            # The fuller a task is, the more it can join up, and the fewer steps are needed.
+            shares = links.hint("rebalance", "a").coalesce(remaining // _LINKS_AT_ONCE + 1)
+            local = shares.mapInArrow(
                 partial(_local_roots, step), "node bigint, root bigint, lot bigint"
             )
             move = local.groupBy("node").agg(F.min_by("root", "lot").alias("root"))
@@ -39,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                 links = moved.withColumn(end, F.col("root")).drop("root")
             between = links.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
             links = scratch.materialize(between.toDF("a", "b").distinct())
-            if links.isEmpty():
+            if not (remaining := links.count()):
                 break
 
         roots = moves.pop()

@@ -29,6 +29,7 @@ from kinolake.sources.scratch import materialize
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
+_ROWS_PER_SENDER = 2**25
 
 
 def near_duplicate_groups(
@@ -82,9 +83,12 @@ def link_fingerprints(
     The number of cells grows with the input, so that each holds about ``variants_per_cell``.
     """
     distinct = materialize(fingerprints.select("fingerprint").distinct(), "fingerprints")
-    ball = _Ball(max_distance, distinct.count(), variants_per_cell)
-    steps = F.lit(np.unique(ball.cell_steps))
-    dealt = distinct.select("fingerprint", F.explode(steps).alias("step")).select(
+    count = distinct.count()
+    ball = _Ball(max_distance, count, variants_per_cell)
+    steps = np.unique(ball.cell_steps)
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    senders = distinct.repartition(max(count * len(steps) // _ROWS_PER_SENDER, cores))
+    dealt = senders.select("fingerprint", F.explode(F.lit(steps)).alias("step")).select(
         ball.cell(F.col("fingerprint")).bitwiseXOR(F.col("step")).alias("cell"), "fingerprint"
     )
     links = map_groups(dealt.groupBy("cell"), ball.meet, "a bigint, b bigint")
