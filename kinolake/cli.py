@@ -218,6 +218,7 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Merge the small files of any Parquet table."""
+    compaction.recover(spark, arguments.input_dir)
     table = ParquetTable.discover(spark, arguments.input_dir)
     compaction.compact(table, arguments.target_mib << 20)
     return compaction.file_counts(table)

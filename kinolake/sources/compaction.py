@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinolake.operators.joins import keep_matching
 from kinolake.sources import files
 from kinolake.sources.scratch import Scratch
-from kinolake.sources.tables import ParquetTable
+from kinolake.sources.tables import Layout, ParquetTable
 
 TARGET_BYTES = 128 * 2**20
 
@@ -26,23 +27,25 @@ def compact(
     The rows are first copied beside the table. If the job stops while partitions are being
     replaced, :func:`recover` restores them from that copy; the next compaction does so by itself.
     """
-    recover(table)
+    recover(table.spark, table.path)
     # Merged rows compress better, so a partition may come out small enough to merge again.
     while _merge_small_files(table, table.read_partitions(partitions), target_bytes):
         pass
 
 
-def recover(table: ParquetTable) -> None:
-    """Put back whatever a stopped compaction had taken out. Rows appended since then stay."""
-    if name := files.read_text(table.spark, f"{_workplace(table)}/pending"):
-        copy = table.spark.read.schema(table.layout.schema).parquet(f"{_workplace(table)}/{name}")
-        folder = table.layout.folder().alias("_folder")
-        saved, present = copy.select("*", folder), table.read_or_empty().select("*", folder)
-        with Scratch(table.spark, "recover") as scratch:
-            lost = scratch.materialize(saved.exceptAll(keep_matching(present, saved, "_folder")))
-            if not lost.isEmpty():
-                table.append(lost)
-        files.write_text(table.spark, f"{_workplace(table)}/pending", "")
+def recover(spark: SparkSession, path: str) -> None:
+    """Put back whatever a stopped compaction took out of a table. Rows appended since then stay."""
+    if not (pending := _pending(spark, path)):
+        return
+    copy = spark.read.parquet(f"{_workplace(path)}/{pending['copy']}").drop("_task")
+    layout = Layout(copy.schema, tuple(pending["partition_by"]), tuple(pending["sort_by"]))
+    table, folder = ParquetTable(spark, path, layout), layout.folder().alias("_folder")
+    saved, present = copy.select("*", folder), table.read_or_empty().select("*", folder)
+    with Scratch(spark, "recover") as scratch:
+        lost = scratch.materialize(saved.exceptAll(keep_matching(present, saved, "_folder")))
+        if not lost.isEmpty():
+            table.append(lost)
+    _note_pending(spark, path)
 
 
 def file_counts(table: ParquetTable) -> DataFrame:
@@ -69,7 +72,7 @@ def _merge_small_files(table: ParquetTable, rows: DataFrame, target_bytes: int)
         serial = (F.hash("_metadata.file_path") + F.col("_metadata.row_index")).alias("_serial")
         task = F.pmod(F.hash("_folder") + F.pmod("_serial", "_files"), F.lit(tasks)).cast("int")
         name = uuid.uuid4().hex
-        copy = files.OwnedFolder(spark, f"{_workplace(table)}/{name}")
+        copy = files.OwnedFolder(spark, f"{_workplace(table.path)}/{name}")
         chosen = rows.select("*", folder, serial).join(plan, "_folder")
         chosen.select(*layout.schema.names, task.alias("_task")).write.parquet(copy.path)
 
@@ -78,9 +81,10 @@ def _merge_small_files(table: ParquetTable, rows: DataFrame, target_bytes: int)
         merged = merged.repartitionByRange(tasks, *layout.sort_by)
     else:
         merged = merged.repartitionById(tasks, "_task")
-    files.write_text(spark, f"{_workplace(table)}/pending", name)
+    order = {"partition_by": layout.partition_by, "sort_by": layout.sort_by}
+    _note_pending(spark, table.path, copy=name, **order)
     table.save(merged.drop("_task"), "overwrite", partitionOverwriteMode="dynamic")
-    files.write_text(spark, f"{_workplace(table)}/pending", "")
+    _note_pending(spark, table.path)
     copy.remove()
     return most_files > 1
 
@@ -90,7 +94,19 @@ def _file_sizes(rows: DataFrame, *group: Column | str) -> DataFrame:
     return rows.select(*group, F.col("_metadata.file_path").alias("_file"), size).distinct()
 
 
-def _workplace(table: ParquetTable) -> str:
+def _pending(spark: SparkSession, path: str) -> dict:
+    """The replacement that is under way. A note that was cut off precedes or follows it."""
+    try:
+        return json.loads(files.read_text(spark, f"{_workplace(path)}/pending.json") or "{}")
+    except json.JSONDecodeError:
+        return {}
+
+
+def _note_pending(spark: SparkSession, path: str, **replacement: object) -> None:
+    files.write_text(spark, f"{_workplace(path)}/pending.json", json.dumps(replacement))
+
+
+def _workplace(path: str) -> str:
     """A hidden folder beside the table, which replacing the table therefore leaves alone."""
-    parent, slash, name = table.path.rstrip("/").rpartition("/")
+    parent, slash, name = path.rstrip("/").rpartition("/")
     return f"{parent}{slash}_{name}.compaction"

@@ -46,7 +46,7 @@ class DayLog:
 
         A batch that is repeated after a stop thus writes nothing twice, and gets the same answer.
         """
-        compaction.recover(self.table)
+        compaction.recover(self.table.spark, self.table.path)
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if batch_id and batch_id % self._compact_every == 0:
             compaction.compact(self.table, partitions=_days(rows))

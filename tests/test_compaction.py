@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kinolake import cli
 from kinolake.sources.compaction import compact, file_counts
@@ -68,3 +69,17 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tmp_path, moment)
     compact(table.append(later))
     assert rows_of(table.read()) == rows + rows_of(later)
     assert set(rows_of(file_counts(table), "files")) == {(1,)}
+
+
+def test_a_table_that_vanished_while_being_replaced_is_restored(spark, tmp_path):
+    table = littered(spark, tmp_path, Layout(COLUMNS))
+    rows, save = rows_of(table.read()), ParquetTable.save
+
+    def failing(self, merged, *arguments, **options):
+        save(self, merged.where("isnull(raise_error('executor lost')) OR rand() < 0"), *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException):
+        patch.setattr(ParquetTable, "save", failing)
+        compact(table)
+    cli.execute(spark, cli.parse_arguments(["compact", table.path]))
+    assert rows_of(table.read()) == rows

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kinolake import AWARD_SCOPE, WORLDWIDE, Scope, cli
+from kinolake.analytics.history import RatingHistory
 from kinolake.ingest.masters import Masters, deliveries_in
 from kinolake.lake import reports
 from kinolake.lake.audit import InconsistentLakeError, audit, require_consistent
@@ -451,6 +452,16 @@ def test_commands_build_report_and_answer_sql(spark, raw_dir, tmp_path, capsys):
     assert spark.read.parquet(saved).collect() == [("Harbour", "GB")]
 
 
+def test_commands_export_records_and_look_into_the_past(spark, raw_dir, built, tmp_path, capsys):
+    run_command(spark, "sync", copy_of(built, tmp_path).path, str(tmp_path / "exports"))
+    assert "|insert     |5    |" in capsys.readouterr().out
+
+    history = str(tmp_path / "history")
+    RatingHistory(spark, history).store(Catalogue(spark, raw_dir).table("rating_updates"))
+    run_command(spark, "as-of", raw_dir, history, "2022-05-02T12:00", "--rows", "1")
+    assert "|tt3          |8.8            |6000 " in capsys.readouterr().out
+
+
 def test_converted_inputs_equal_the_raw_ones(spark, raw_dir, tmp_path):
     run_command(spark, "convert", raw_dir, str(tmp_path))
     raw, typed = Catalogue(spark, raw_dir), Catalogue(spark, str(tmp_path))
