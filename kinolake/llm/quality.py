@@ -25,6 +25,7 @@ from kinolake.operators.ranking import top_k_per_group
 from kinolake.sources.scratch import Scratch
 
 _FOLDS = 5
+_POOLS = 256
 _PENALTY = 0.01
 _PSEUDO_LABEL_WEIGHT = 0.25
 
@@ -153,7 +154,10 @@ def _most_confident(
     sure = judged.where(1 / (1 + F.exp(-F.abs("odds"))) >= min_confidence)
     sure = sure.withColumn("good", (F.col("odds") > 0).cast("int"))
     order = [F.abs("odds").desc(), "text_hash", "doc_id"]
-    surest = top_k_per_group(sure, ["teacher", "good"], order, int(quota.max()))
+    # The best of all tasks are merged in two levels, so that they do not meet in just four.
+    surest = sure.withColumn("pool", F.spark_partition_id() % _POOLS)
+    for group in (["teacher", "good", "pool"], ["teacher", "good"]):
+        surest = top_k_per_group(surest, group, order, int(quota.max()))
     lessons = surest.where(F.col("place") <= F.lit(quota)[F.col("good")]).toArrow()
     return lessons.sort_by([(name, "ascending") for name in ("teacher", "good", "place")])
 

@@ -75,8 +75,8 @@ def scan_secrets(
 
     Spans are ``(kind, start, end)`` in code points, ordered by start and then by kind. An
     assignment spans its name and its value. Entropy findings have the kind ``entropy_<class>`` and
-    are left out where an earlier finding covers them. The allow-list (Java patterns) suppresses
-    only entropy findings.
+    are left out if they lie within the finding before them. The allow-list (Java patterns)
+    suppresses only entropy findings.
 
     A null or empty text has no spans. Every input row gives one row, whatever its id, and other
     columns are ignored.
