@@ -25,11 +25,9 @@ def document_key() -> Column:
     Keys sort by id, with a null id last.
     """
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        doc_id.isNull().alias("anonymous"),
-        doc_id.alias("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
+    key = F.struct(doc_id.isNull(), doc_id, F.xxhash64(text_or_empty()))
+    # This is also the type of a stored key. A join that had to cast would shuffle its rows again.
+    return key.cast("struct<anonymous: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def filter_by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
