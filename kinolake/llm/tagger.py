@@ -83,12 +83,8 @@ class Tagger(NamedTuple):
     def best_tags(self, scores: np.ndarray) -> np.ndarray:
         """The most probable tags of each sequence, by the Viterbi algorithm."""
         tags = np.zeros((len(scores), scores.shape[2]), np.int8)
-        # A tag other than 0 alters two transitions. Where that can never make up for its lower
-        # score, the best path is known to be all zeros.
-        gain = 2 * (self.transitions.max() - self.transitions[0, 0])
-        open_ = np.flatnonzero((scores[:, 1:].max(axis=1) + gain >= scores[:, 0]).any(axis=0))
-        if len(open_):
-            best = np.ascontiguousarray(scores[:, :, open_])
+        if len(open_ := np.flatnonzero(self._may_hold_spans(scores))):
+            best = scores.take(open_, axis=2)
             for at in range(1, len(best)):
                 best[at] += (best[at - 1, :, None] + self.transitions[:, :, None]).max(axis=0)
             tags[-1, open_] = following = best[-1].argmax(axis=0)
@@ -135,6 +131,25 @@ class Tagger(NamedTuple):
             by_transition,
         )
 
+    def _may_hold_spans(self, scores: np.ndarray) -> np.ndarray:
+        """False for sequences whose best path is provably all zeros, as most are.
+
+        The transitions between other tags are bounded by a credit for reaching each tag and one for
+        leaving it. What any run of them gains over zeros is then at most a maximum subarray sum.
+        """
+        moves = self.transitions - self.transitions[0, 0]
+        reaching = np.maximum(moves.diagonal()[1:], 0)
+        leaving = np.maximum((moves[1:, 1:] - reaching).max(axis=1), 0)
+        opening, closing = (moves[0, 1:] - reaching).max(), (moves[1:, 0] - leaving).max()
+        credits = (reaching + leaving)[:, None]
+        run, best = np.zeros((2, scores.shape[2]), scores.dtype)
+        for at, step in enumerate(scores):
+            if at:
+                np.maximum(best, run + closing, out=best)
+                np.maximum(run, opening, out=run)
+            run += (step[1:] + credits).max(axis=0) - step[0]
+        return np.maximum(best, run) > 0
+
     def _crf_gradients(
         self, scores: np.ndarray, tags: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:

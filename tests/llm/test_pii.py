@@ -91,6 +91,18 @@ def test_viterbi_finds_the_best_of_all_paths(tiny):
         assert tuple(tags) == max(totals, key=totals.get)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_skipping_sequences_never_changes_a_path(tiny, monkeypatch, seed):
+    random = np.random.default_rng(seed)
+    tagger = tiny[0]._replace(transitions=random.normal(0, 2, (5, 5)))
+    scores = random.normal(0, 2, (6, 5, 2000))
+    scores[:, 0] += np.linspace(0, 20, 2000)
+    assert not tagger._may_hold_spans(scores).all()
+    with_skipping = tagger.best_tags(scores)
+    monkeypatch.setattr(Tagger, "_may_hold_spans", lambda *_: np.ones(2000, bool))
+    assert (with_skipping == tagger.best_tags(scores)).all()
+
+
 def test_held_out_accuracy_of_the_network_alone(model, corpus):
     chance, texts, planted = random.Random(9), [], []
     for _, text in corpus[150:300]:
