@@ -7,8 +7,9 @@ suffixes are dealt into shards by their content, and each shard is sorted on its
    its substrings of about half that length. Equal windows have equal anchors, and so do most
    neighbouring ones, which travel together as one *passage*.
 2. Anchors are counted over the corpus. One that a single document has cannot mark a repeat.
-3. The other passages go to the shard of their anchor. It ranks a difference-cover sample, sorts its
-   suffixes one bucket at a time, and reports the windows that sort beside an earlier document's.
+3. The other passages go to the shard of their anchor, one for all its copies in a task. The shard
+   ranks a difference-cover sample, sorts its suffixes one bucket at a time, and reports the windows
+   that sort beside an earlier document's.
 4. A crowded anchor is spread over many shards. The windows that come first in theirs go on to
    further heats with fewer rivals each, until all equal ones have met.
 
@@ -24,6 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -55,7 +57,10 @@ _RESULT = (
 )
 _TALLY = np.dtype([("anchor", "u8"), ("lot", "u4"), ("passages", "u4"), ("shared", "?")])
 _SHARED = np.dtype([("anchor", "u8"), ("crowding", "u4")])
-_REPEAT = np.dtype([("start", "u4"), ("length", "u4")])
+# Windows of a lot that are repeats, or else are judged like those that start at ``like``.
+_VERDICT = np.dtype([("start", "i4"), ("windows", "i4"), ("like", "i4")])
+_REPEATS = -1
+_OUTCOME = f"{PARCELS}, decided boolean"
 
 # Passages overlap, so a lot that repeats throughout yields several times its size.
 _SHARDS_PER_LOT = 4
@@ -91,23 +96,24 @@ def remove_repeated_substrings(
     shared = map_groups(tallies, lambda _, parcels: job.find_shared_anchors(parcels), PARCELS)
     answered = lots().cogroup(shared.groupBy("destination"))
     passages = answered.applyInArrow(
-        lambda key, rows, parcels: job.deal(key[0].as_py(), rows, parcels), PARCELS
+        lambda key, rows, parcels: job.deal(key[0].as_py(), rows, parcels), _OUTCOME
     )
 
-    repeats = []
+    verdicts = []
     with session_settings(spark, _DROP_FINISHED_SHUFFLES):
         for heat in count():
             outcome = materialize(_run_heat(job, passages, heat), "repeats")
-            repeats.append(outcome.where("repeated").drop("repeated"))
-            passages = outcome.where("NOT repeated").drop("repeated")
+            verdicts.append(outcome.where("decided"))
+            passages = outcome.where("NOT decided")
             if passages.isEmpty():
                 break
-    return lots().cogroup(union_all(repeats).groupBy("destination")).applyInArrow(_cut, _RESULT)
+    judged = lots().cogroup(union_all(verdicts).groupBy("destination"))
+    return judged.applyInArrow(lambda rows, parcels: job.cut(rows, parcels), _RESULT)
 
 
 def _run_heat(job: _Job, passages: DataFrame, heat: int) -> DataFrame:
-    shards, outcome = passages.groupBy("destination"), f"{PARCELS}, repeated boolean"
-    return map_groups(shards, lambda _, parcels: job.sort_shard(parcels, heat), outcome)
+    shards = passages.groupBy("destination")
+    return map_groups(shards, lambda _, parcels: job.sort_shard(parcels, heat), _OUTCOME)
 
 
 class _Lot:
@@ -118,6 +124,20 @@ class _Lot:
         self.doc_ids = rows["doc_id"].combine_chunks()
         self.text, self.bounds = flat_bytes(rows["text"].combine_chunks())
 
+    def without(self, removed: np.ndarray) -> pa.Table:
+        starts, ends = true_runs(removed, self.bounds)
+        owners = owners_of(starts, self.bounds)
+        spans = struct_array(start=starts - self.bounds[owners], end=ends - self.bounds[owners])
+        removed_before = offsets(ends - starts)[np.searchsorted(starts, self.bounds)]
+        return pa.table(
+            {
+                "doc_id": self.doc_ids,
+                "n_bytes": np.diff(self.bounds),
+                "removed": lists_by_owner(spans, owners, len(self.doc_ids)),
+                "kept": binary_array(self.text[~removed], self.bounds - removed_before),
+            }
+        )
+
 
 class _Passages(NamedTuple):
     anchors: np.ndarray
@@ -177,32 +197,33 @@ class _Job:
         return pack(answers, tallies["lot"][shared])
 
     def deal(self, lot_number: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """Send the passages of a lot that have a shared anchor to their shards."""
+        """Send the distinct passages of a lot that have a shared anchor to their shards."""
         lot, shared = _Lot(rows), unpack(parcels, _SHARED)
-        if not len(shared):
-            return pack(shared, shared["anchor"])
-        shared, passages = shared.take(np.argsort(shared["anchor"])), self._passages(lot)
-        order = np.argsort(passages.anchors)
-        answers = shared.take(
-            np.searchsorted(shared["anchor"], passages.anchors[order]), mode="clip"
-        )
-        found = answers["anchor"] == passages.anchors[order]
-        anchors, starts, windows, owners = (column[order[found]] for column in passages)
+        passages = self._passages(lot)
+        answer = pc.index_in(passages.anchors, pa.array(shared["anchor"])).fill_null(-1).to_numpy()
+        anchors, starts, windows, owners = (column[answer >= 0] for column in passages)
+        doc_ids = lot.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()[owners]
         records = records_of(
             self.passage_type,
             len(starts),
-            doc_id=lot.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()[owners],
+            doc_id=doc_ids,
             lot=lot_number,
             start=starts,
             windows=windows,
-            crowding=answers["crowding"][found],
+            crowding=shared["crowding"][answer[answer >= 0]],
             text=self._excerpts(lot.text, starts, windows),
         )
-        return self._to_shards(records, anchors, heat=0)
+        first = self._first_copies(records)
+        sent = first == np.arange(len(first))
+        like = np.where(doc_ids > doc_ids[first], _REPEATS, starts[first])
+        copies = records_of(_VERDICT, len(first), start=starts, windows=windows, like=like)[~sent]
+        to_own_lot = pack(copies, np.full(len(copies), lot_number))
+        return _outcome(to_own_lot, self._to_shards(records[sent], anchors[sent], heat=0))
 
     def sort_shard(self, parcels: pa.Table, heat: int) -> pa.Table:
         """Send a shard's repeats to their lots, and its undecided windows to the next heat."""
-        passages = unpack(parcels, self.passage_type)
+        passing_through = parcels.filter(parcels["decided"])
+        passages = unpack(parcels.filter(pc.invert(parcels["decided"])), self.passage_type)
         windows, bounds = passages["windows"], offsets(passages["windows"])
         text, passage_starts = self._lay_out(passages)
         starts = ranges(passage_starts, windows)
@@ -211,10 +232,11 @@ class _Job:
         firsts, ends = true_runs(repeated, bounds)
         owners = owners_of(firsts, bounds)
         repeats = records_of(
-            _REPEAT,
+            _VERDICT,
             len(firsts),
             start=passages["start"][owners] + firsts - bounds[owners],
-            length=ends - firsts + self.min_length - 1,
+            windows=ends - firsts,
+            like=_REPEATS,
         )
         decided = pack(repeats, passages["lot"][owners])
 
@@ -225,9 +247,24 @@ class _Job:
         singles["windows"] = 1
         singles["text"] = self._excerpts(text, starts[winners], singles["windows"])
         undecided = self._to_shards(singles, np.zeros(len(singles), np.uint64), heat + 1)
-
-        outcome = pa.concat_tables([decided, undecided])
-        return outcome.append_column("repeated", pa.array(np.arange(len(outcome)) < len(decided)))
+        return pa.concat_tables([_outcome(decided, undecided), passing_through])
+
+    def cut(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+        """The result for the documents of a lot, given the verdicts on its windows."""
+        lot, verdicts = _Lot(rows), unpack(parcels, _VERDICT)
+        known, copies = verdicts[verdicts["like"] == _REPEATS], verdicts[verdicts["like"] >= 0]
+        repeated = covered(known["start"], known["start"] + known["windows"], len(lot.text))
+        models = repeated[ranges(copies["like"], copies["windows"])]
+        repeated[ranges(copies["start"], copies["windows"])] = models
+        starts, ends = true_runs(repeated, lot.bounds)
+        return lot.without(covered(starts, ends + self.min_length - 1, len(lot.text)))
+
+    def _first_copies(self, passages: np.ndarray) -> np.ndarray:
+        """For each passage, the first one with the same bytes."""
+        text = passages["text"][self._filled(passages["windows"])]
+        values = binary_array(text, offsets(passages["windows"] + self.min_length - 1))
+        codes = values.dictionary_encode().indices.to_numpy()
+        return np.unique(codes, return_index=True)[1][codes]
 
     def _passages(self, lot: _Lot) -> _Passages:
         """Cut the windows of a lot into runs with one anchor, of at most ``max_windows``."""
@@ -314,18 +351,6 @@ class _Job:
         return repeated
 
 
-def _cut(rows: pa.Table, parcels: pa.Table) -> pa.Table:
-    lot, repeats = _Lot(rows), unpack(parcels, _REPEAT)
-    removed = covered(repeats["start"], repeats["start"] + repeats["length"], len(lot.text))
-    starts, ends = true_runs(removed, lot.bounds)
-    owners = owners_of(starts, lot.bounds)
-    spans = struct_array(start=starts - lot.bounds[owners], end=ends - lot.bounds[owners])
-    removed_before = offsets(ends - starts)[np.searchsorted(starts, lot.bounds)]
-    return pa.table(
-        {
-            "doc_id": lot.doc_ids,
-            "n_bytes": np.diff(lot.bounds),
-            "removed": lists_by_owner(spans, owners, len(lot.doc_ids)),
-            "kept": binary_array(lot.text[~removed], lot.bounds - removed_before),
-        }
-    )
+def _outcome(verdicts: pa.Table, passages: pa.Table) -> pa.Table:
+    parcels = pa.concat_tables([verdicts, passages])
+    return parcels.append_column("decided", pa.array(np.arange(len(parcels)) < len(verdicts)))

@@ -85,20 +85,35 @@ def test_crowded_anchors_go_through_heats(spark, length):
     assert found(spark, rows, length, crowd=16) == brute_force(rows, length)
 
 
-def test_copies_are_spread_over_shards(spark, monkeypatch):
+@pytest.fixture
+def shard_loads(monkeypatch):
+    """The number of passages that each shard gets in each heat."""
     loads, run_heat = [], substring_dedup._run_heat
 
     def observed(job, passages, heat):
-        parcels = passages.toArrow()
+        parcels = passages.where("NOT decided").toArrow()
         destinations = parcels["destination"].to_numpy()
         for shard in set(destinations):
             loads.append(len(unpack(parcels.filter(destinations == shard), job.passage_type)))
         return run_heat(job, passages, heat)
 
     monkeypatch.setattr(substring_dedup, "_run_heat", observed)
+    return loads
+
+
+def test_copies_are_spread_over_shards(spark, shard_loads):
     rows = [(n, "exactly one window of fifty bytes, in every copy!!") for n in range(3000)]
-    assert found(spark, rows, 50, crowd=64) == brute_force(rows, 50)
-    assert max(loads) < 500
+    assert found(spark, rows, 50, crowd=64, lot_bytes=500) == brute_force(rows, 50)
+    assert max(shard_loads) <= 64
+
+
+def test_long_periodic_texts_send_each_passage_once(spark, shard_loads):
+    text = "and so on " * 300_000
+    assert found(spark, [(2, text), (1, text)], 50) == {
+        (1, len(text), (), text.encode()): 1,
+        (2, len(text), ((0, len(text)),), b""): 1,
+    }
+    assert sum(shard_loads) < 10_000
 
 
 def test_empty_table(spark):
