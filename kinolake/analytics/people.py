@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinolake.functions.json import string_array
-from kinolake.operators.joins import keep_matching, skew_join
+from kinolake.operators.joins import distinct_keys, keep_matching, skew_join, union_all
 from kinolake.plans.movie_facts import is_director, is_performer
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
 from kinolake.sources.scratch import materialize
@@ -69,51 +69,63 @@ def _teams(roles: DataFrame) -> DataFrame:
 
 
 def _repeated_pairs(roles: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The pairs of a director and a performer on at least two movies.
-
-    Of two shared movies, at least one is not the director's largest. So that movie's cast is never
-    paired with the director; it is only looked up for the partners found elsewhere.
-    """
-    performers = roles.where(~F.col("directs")).select(
-        TITLE_ID, F.col(NAME_ID).alias("performer_id")
-    )
-    casts = performers.groupBy(TITLE_ID).agg(F.count("*").alias("cast_size"))
-    facts = casts.join(movies, TITLE_ID).join(ratings, TITLE_ID, "left")
-    directed = _without_largest_movie(skew_join(roles.where("directs"), facts, TITLE_ID))
-
-    pair, rating = ["director_id", "performer_id"], F.col("imdb_avg_rating")
-    elsewhere = (
-        skew_join(directed, performers, TITLE_ID)
-        .groupBy(*pair, "largest")
-        .agg(*_count_and_span(), F.sum(rating).alias("points"), F.count(rating).alias("rated"))
-        .withColumn(TITLE_ID, F.col("largest")[TITLE_ID])
-    )
-    in_cast = performers.withColumn("in_largest", F.lit(True))
-    extra = F.when(F.col("in_largest"), F.col("largest"))
-    points = F.zeroifnull("points") + F.zeroifnull(extra["imdb_avg_rating"])
-    rated = F.col("rated") + extra["imdb_avg_rating"].isNotNull().cast("int")
+    """The pairs of a director and a performer on at least two movies."""
     return (
-        skew_join(elsewhere, in_cast, [TITLE_ID, "performer_id"], "left")
-        .select(
-            *pair,
-            (F.col("movie_count") + extra.isNotNull().cast("int")).alias("movie_count"),
-            F.least("first_year", extra["start_year"]).alias("first_year"),
-            F.greatest("last_year", extra["start_year"]).alias("last_year"),
-            F.try_divide(points, rated).alias("mean_rating"),
-        )
+        skew_join(_shared_movies(roles), movies.join(ratings, TITLE_ID, "left"), TITLE_ID)
+        .groupBy("director_id", "performer_id")
+        .agg(*_count_and_span(), F.avg("imdb_avg_rating").alias("mean_rating"))
         .where(F.col("movie_count") > 1)
     )
 
 
-def _without_largest_movie(directed: DataFrame) -> DataFrame:
-    """Each director's other movies, with the one of the ``largest`` cast beside them."""
-    movies = directed.select(
-        F.col(NAME_ID).alias("director_id"),
-        F.struct("cast_size", TITLE_ID, "start_year", "imdb_avg_rating").alias("movie"),
+def _shared_movies(roles: DataFrame) -> DataFrame:
+    """Rows of a director, a performer and their movie, complete for all who share two or more.
+
+    Two people who are both crowded on a movie are not paired on it. They either meet on another
+    movie, or on a pair of movies on which both are crowded, and only then is this one looked up.
+    """
+    roles, crowded = materialize(_mark_crowded(roles), "crowded-roles"), F.col("crowded")
+
+    def directors(chosen: Column) -> DataFrame:
+        return roles.where(F.col("directs") & chosen).select(TITLE_ID, _named("director_id"))
+
+    def performers(chosen: Column) -> DataFrame:
+        return roles.where(~F.col("directs") & chosen).select(TITLE_ID, _named("performer_id"))
+
+    paired = union_all(
+        [
+            skew_join(directors(~crowded), performers(F.lit(True)), TITLE_ID),
+            skew_join(directors(crowded), performers(~crowded), TITLE_ID),
+        ]
+    )
+    in_two_crowds = skew_join(
+        _movie_pairs(directors(crowded), "director_id"),
+        _movie_pairs(performers(crowded), "performer_id"),
+        [TITLE_ID, "second"],
     )
-    largest = movies.groupBy("director_id").agg(F.max("movie").alias("largest"))
-    others = skew_join(movies, largest, "director_id").where(F.col("movie") != F.col("largest"))
-    return others.select("director_id", "largest", "movie.*")
+    met = union_all([keep_matching(paired, performers(crowded), "performer_id"), in_two_crowds])
+    acquainted = distinct_keys(met, ["director_id", "performer_id"])
+    possible = skew_join(acquainted, directors(crowded), "director_id")
+    looked_up = keep_matching(possible, performers(crowded), [TITLE_ID, "performer_id"])
+    return union_all([paired, looked_up])
+
+
+def _mark_crowded(roles: DataFrame) -> DataFrame:
+    """A role is ``crowded`` if its partners outnumber the ordered pairs of the person's movies."""
+    worked = roles.groupBy(NAME_ID, "directs").agg(F.count("*").alias("movies"))
+    other_side = (~F.col("directs")).alias("directs")
+    crews = roles.groupBy(TITLE_ID, other_side).agg(F.count("*").alias("partners"))
+    sized = skew_join(skew_join(roles, worked, [NAME_ID, "directs"]), crews, [TITLE_ID, "directs"])
+    return sized.select(*roles.columns, (F.col("partners") > F.col("movies") ** 2).alias("crowded"))
+
+
+def _movie_pairs(roles: DataFrame, person: str) -> DataFrame:
+    pairs = skew_join(roles, roles.withColumnRenamed(TITLE_ID, "second"), person)
+    return pairs.where(F.col(TITLE_ID) < F.col("second"))
+
+
+def _named(side: str) -> Column:
+    return F.col(NAME_ID).alias(side)
 
 
 def repeated_roles(movies: DataFrame, credits: DataFrame) -> DataFrame:

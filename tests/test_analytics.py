@@ -1,6 +1,9 @@
 """Hand-worked cases at the edges of the analyses."""
 
+import random
+from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 from kinolake.analytics import queries
 from kinolake.analytics.history import RatingHistory
@@ -82,6 +85,41 @@ def test_many_directors_are_not_paired_with_whole_casts(spark, tmp_path):
     assert 0 < max(made) <= len(credits)
 
 
+def test_crowded_movies_are_not_paired_up_even_if_all_careers_differ(spark, tmp_path):
+    size, epics = 200, ["tt1", "tt2"]
+    people = [(f"nm{n}", "director", [*epics, f"tt1-{n}", f"tt2-{n}"]) for n in range(size)]
+    people += [(f"{m}-star{n}", "actor", [m, f"{m}-{n}"]) for m in epics for n in range(size)]
+    people += [("regular", "actress", epics)]
+    credits = [(m, n, name, role) for n, (name, role, on) in enumerate(people) for m in on]
+    titles = [movie(tconst) for tconst in {credit[0] for credit in credits}]
+    folder = write_inputs(tmp_path, title_basics=titles, title_principals=credits)
+    with operator_outputs(spark, "Join") as made:
+        found = rows_of(queries.director_actor_partnerships(spark, folder))
+    assert found == {
+        (f"nm{n}", performer, 2, 2021, 2021, None): 1
+        for n in range(size)
+        for performer in (f"tt1-star{n}", f"tt2-star{n}", "regular")
+    }
+    assert 0 < max(made) <= 2 * len(credits)
+
+
+def test_partnerships_equal_brute_force_on_movies_of_all_sizes(spark, tmp_path):
+    draw, people = random.Random(3), [f"nm{n}" for n in range(150)]
+    sizes = [60, 50, 40, 30, 20, 10] + [draw.randint(1, 5) for _ in range(60)]
+    crews = {f"tt{n}": [draw.sample(people, size) for _ in (0, 1)] for n, size in enumerate(sizes)}
+    credits = [
+        (tconst, 1000 * side + n, name, role)
+        for tconst, crew in crews.items()
+        for side, role in enumerate(("director", "actor"))
+        for n, name in enumerate(crew[side])
+    ]
+    folder = write_inputs(tmp_path, title_basics=list(map(movie, crews)), title_principals=credits)
+    shared = Counter(pair for crew in crews.values() for pair in product(*crew))
+    expected = {(a, b, count): 1 for (a, b), count in shared.items() if count > 1 and a != b}
+    found = queries.director_actor_partnerships(spark, folder)
+    assert rows_of(found, "director_id", "performer_id", "movie_count") == expected
+
+
 def test_the_history_answers_any_instant_without_the_feed(spark, tmp_path):
     hours = [utc(f"2022-05-02 0{hour}:00") for hour in range(5)]
     figures = [(7.0, 10), (7.0, None), (None, 99), (6.0, 30)]
