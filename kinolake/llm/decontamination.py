@@ -28,7 +28,7 @@ from kinolake.llm.batches import (
     struct_array,
     true_runs,
 )
-from kinolake.llm.rows import document_key, filter_by_key, text_or_empty
+from kinolake.llm.rows import document_key, filter_by_key, repeat_rows, text_or_empty
 from kinolake.llm.suffix_sort import suffix_array
 from kinolake.operators.joins import union_all
 from kinolake.sources.scratch import materialize
@@ -62,7 +62,7 @@ def find_contamination(
             for name in ("item_ids", "matches")
         ),
     )
-    return merged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return repeat_rows(merged).select(
         "key.doc_id",
         "n_words",
         _words_covered(F.col("matches")).alias("n_hit"),

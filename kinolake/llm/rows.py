@@ -1,4 +1,4 @@
-"""Identifying and sampling rows without relying on their order or on unique ids."""
+"""Identifying, repeating and sampling rows without relying on their order or on unique ids."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LOTS = 2**48
+_BUNDLE_ROWS = 2**12
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
@@ -36,6 +37,18 @@ def filter_by_key(documents: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return keyed.join(keys.select("key"), "key", how).select("row.*")
 
 
+def repeat_rows(rows: DataFrame) -> DataFrame:
+    """Each row as often as its ``copies`` say. Many copies of one row are made by many tasks."""
+    copies, first = F.col("copies"), F.col("first_copy")
+    firsts = F.sequence(F.lit(1), copies, F.lit(_BUNDLE_ROWS))
+    bundles = rows.withColumn("first_copy", F.explode(firsts))
+    # Bundles are small until they are unpacked, so their partitions must not be merged by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = F.sequence(first, F.least(first + _BUNDLE_ROWS - 1, copies))
+    dealt = bundles.repartition(tasks, *bundles.columns)
+    return dealt.withColumn("copy", F.explode(numbers)).drop("copies", "first_copy", "copy")
+
+
 def bounded_sample(rows: DataFrame, limit: int, *identity: Column | str) -> DataFrame:
     """At most ``limit`` rows, drawn by a hash of ``identity`` and so alike in every run.
 

@@ -46,14 +46,15 @@ from kinolake.llm.batches import (
     true_runs,
 )
 from kinolake.llm.parcels import PARCELS, pack, records_of, unpack
-from kinolake.llm.rows import texts_of
+from kinolake.llm.rows import repeat_rows, texts_of
 from kinolake.llm.suffix_sort import CoveredText
-from kinolake.operators.joins import union_all
+from kinolake.operators.joins import drop_matching, keep_matching, union_all
 from kinolake.session import session_settings
 from kinolake.sources.scratch import materialize
 
 _RESULT = (
-    "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+    "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>,"
+    " kept binary, copies bigint"
 )
 _TALLY = np.dtype([("anchor", "u8"), ("lot", "u4"), ("passages", "u4"), ("shared", "?")])
 _SHARED = np.dtype([("anchor", "u8"), ("crowding", "u4")])
@@ -83,8 +84,8 @@ def remove_repeated_substrings(
     """
     if min_length < 8 or crowd < 2:
         raise ValueError("min_length must be at least 8, and crowd at least 2")
-    spark, texts = documents.sparkSession, texts_of(documents)
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    spark = documents.sparkSession
+    texts, total_bytes, collapsed = _collapse_repeated_rows(texts_of(documents), lot_bytes // 4)
     lot_count = max(total_bytes // lot_bytes + 1, spark.sparkContext.defaultParallelism)
     job = _Job(min_length, lot_count, crowd)
     lot_of_row = F.pmod(F.xxhash64("doc_id", "text"), F.lit(lot_count))
@@ -108,7 +109,31 @@ def remove_repeated_substrings(
             if passages.isEmpty():
                 break
     judged = lots().cogroup(union_all(verdicts).groupBy("destination"))
-    return judged.applyInArrow(lambda rows, parcels: job.cut(rows, parcels), _RESULT)
+    cut = judged.applyInArrow(lambda rows, parcels: job.cut(rows, parcels), _RESULT)
+    return repeat_rows(cut) if collapsed else cut.drop("copies")
+
+
+def _collapse_repeated_rows(texts: DataFrame, spare_bytes: int) -> tuple[DataFrame, int, bool]:
+    """Rows with the ``copies`` that they stand for, their bytes, and whether any were collapsed.
+
+    No hash can part rows that are equal in id and text. Those whose repeats take more than
+    ``spare_bytes`` would swell their lot, so they are counted where they lie and travel as one.
+    """
+    hashed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    size = F.octet_length("text") + 16
+    groups = hashed.groupBy("row_hash").agg(F.sum(size).alias("bytes"), F.max(size).alias("single"))
+    swollen = F.col("bytes") - F.col("single") > spare_bytes
+    travelling = F.when(swollen, F.col("single")).otherwise(F.col("bytes"))
+    total_bytes, any_swollen = groups.agg(F.sum(travelling), F.bool_or(swollen)).first()
+    alone = F.lit(1).cast("long").alias("copies")
+    if not any_swollen:
+        return texts.select("doc_id", "text", alone), total_bytes or 0, False
+
+    hot = materialize(groups.where(swollen).select("row_hash"), "repeated-row-hashes")
+    repeated = keep_matching(hashed, hot, "row_hash").groupBy("doc_id", "text")
+    counted = materialize(repeated.agg(F.count("*").alias("copies")), "repeated-rows")
+    others = drop_matching(hashed, hot, "row_hash").select("doc_id", "text", alone)
+    return union_all([others, counted]), total_bytes, True
 
 
 def _run_heat(job: _Job, passages: DataFrame, heat: int) -> DataFrame:
@@ -121,7 +146,7 @@ class _Lot:
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.doc_ids = rows["doc_id"].combine_chunks()
+        self.doc_ids, self.copies = rows["doc_id"].combine_chunks(), rows["copies"]
         self.text, self.bounds = flat_bytes(rows["text"].combine_chunks())
 
     def without(self, removed: np.ndarray) -> pa.Table:
@@ -135,6 +160,7 @@ class _Lot:
                 "n_bytes": np.diff(self.bounds),
                 "removed": lists_by_owner(spans, owners, len(self.doc_ids)),
                 "kept": binary_array(self.text[~removed], self.bounds - removed_before),
+                "copies": self.copies,
             }
         )
 

@@ -14,6 +14,7 @@ from kinolake.llm.parcels import unpack
 from kinolake.llm.substring_dedup import remove_repeated_substrings
 from kinolake.llm.suffix_sort import COVER, PERIOD, CoveredText, suffix_array
 from tests.llm.support import documents
+from tests.support import operator_outputs
 
 repetitive = st.lists(
     st.tuples(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcab"]), st.integers(1, 70)),
@@ -107,6 +108,14 @@ def test_copies_are_spread_over_shards(spark, shard_loads):
     assert max(shard_loads) <= 64
 
 
+def test_a_row_repeated_thousands_of_times_enters_its_lot_once(spark):
+    text = "".join(random.Random(2).choices("abcdefgh", k=120))
+    rows = [(5, text)] * 9000 + [(None, None)] * 4096 + [(1, text[:60]), (9, text), (9, text)]
+    with operator_outputs(spark, "InArrow") as made:
+        assert found(spark, rows, 50, lot_bytes=20_000) == brute_force(rows, 50)
+    assert 0 < max(made) < 100
+
+
 def test_long_periodic_texts_send_each_passage_once(spark, shard_loads):
     text = "and so on " * 300_000
     assert found(spark, [(2, text), (1, text)], 50) == {
