@@ -169,3 +169,27 @@ def test_every_movie_gets_a_full_list_of_others(spark, awkward_dir):
         assert [row.place for row in rows] == list(range(1, 11))
         assert len({row.similar_title_id for row in rows} - {movie}) == 10
         assert rows == sorted(rows, key=lambda row: -row.similarity)
+
+
+@pytest.mark.parametrize(("buckets_per_movie", "block_size"), [(1, 32), (4, 128)])
+def test_similar_movies_equal_an_exhaustive_search(
+    spark, sample_dir, buckets_per_movie, block_size
+):
+    inputs = Catalogue(spark, sample_dir)
+    tables = inputs.movies(), inputs.credits(), inputs.documents()
+    movies = sorted(row.imdb_title_id for row in tables[0].collect())
+    numbers, buckets = {movie: n for n, movie in enumerate(movies)}, defaultdict(list)
+    for movie, feature, weight in recommendations.weighted_features(*tables).collect():
+        buckets[feature].append((numbers[movie], weight))
+    cosines = np.zeros((len(movies), len(movies)))
+    for members, weights in (zip(*bucket) for bucket in buckets.values()):
+        cosines[np.ix_(members, members)] += np.outer(weights, weights)
+    cosines = cosines.round(6)
+    np.fill_diagonal(cosines, -1)
+    expected = [
+        (movie, place, movies[other], row[other])
+        for movie, row in zip(movies, cosines)
+        for place, other in enumerate(np.argsort(-row, kind="stable")[:10], 1)
+    ]
+    result = recommendations.more_like_this(*tables, 10, buckets_per_movie, block_size)
+    assert sorted(map(tuple, result.collect())) == expected
