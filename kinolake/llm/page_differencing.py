@@ -1,7 +1,8 @@
 """Extracting the main text of web pages by comparing each with its nearest page on the same host.
 
 Pages with similar URLs share a template. So pages are sorted by host and path, the lines of each
-are aligned with those of its neighbour by longest common subsequence, and the shared ones go.
+are aligned with those of the nearest different article by longest common subsequence, and the
+shared ones go. Any number of copies of its own article may lie in between.
 
 Differencing alone would keep rotating adverts and delete paragraphs that two articles share. What a
 page declares to be furniture is therefore dropped first, and two kinds of shared line are spared:
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 from kinolake.llm.batches import chunked_udf
 from kinolake.llm.html_lines import Line, read_page
 from kinolake.llm.rows import text_or_empty
-from kinolake.operators.joins import skew_join
+from kinolake.operators.joins import keep_matching, skew_join, union_all
 from kinolake.operators.ranking import number_rows
 from kinolake.sources.scratch import materialize
 
 _URL = r"(?s)^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _OUTLINE = "struct<title: bigint, longest: bigint, lines: array<bigint>>"
+# A span of pages is made of 2 ** _SPAN_BITS spans of the next smaller size.
+_SPAN_BITS = 4
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -34,8 +37,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by one space, and so is white space within them. A null ``html`` gives the
     empty text. A page keeps all its lines if it has no host, is alone on its host, or has only
-    copies of its own article as neighbours. Every input row gives one row, whatever its id, and
-    other columns are ignored.
+    copies of its own article there. Every input row gives one row, whatever its id, and other
+    columns are ignored.
     """
     identity = F.concat(F.md5(text_or_empty("url")), text_or_empty("html"))
     keyed = pages.select(
@@ -88,9 +91,9 @@ def _shared_lines(pages: DataFrame) -> DataFrame:
         F.explode(F.array(F.col("place") - 1, F.col("place") + 1)).alias("place"),
         F.struct("place", "path", "outline").alias("other"),
     )
-    pairs = ordered.join(beside, ["host", "place"]).where(
-        ~_same_article(F.col("outline"), F.col("other.outline"))
-    )
+    adjacent = ordered.join(beside, ["host", "place"])
+    is_copy = _same_article(F.col("outline"), F.col("other.outline"))
+    pairs = union_all([adjacent.where(~is_copy), *_beyond_copies(adjacent.where(is_copy), ordered)])
     nearness = F.struct(_common_folders(F.col("path"), F.col("other.path")), -F.col("other.place"))
     lines = F.struct(F.col("outline.lines").alias("own"), F.col("other.outline.lines").alias("its"))
     nearest = pairs.groupBy("host", "place", "key").agg(F.max_by(lines, nearness).alias("lines"))
@@ -99,6 +102,70 @@ def _shared_lines(pages: DataFrame) -> DataFrame:
     return overlapping.select("key", aligned.alias("shared"))
 
 
+def _beyond_copies(blocked: DataFrame, ordered: DataFrame) -> list[DataFrame]:
+    """The ``blocked`` pairs, with the first different article past the copy as their ``other``.
+
+    A page passes whole spans of copies at once, and looks into the nearest span that it cannot
+    pass. The rows that a run of copies costs each page grow with the logarithm of its length.
+    """
+    page = ["host", "place", "key", "path", "outline"]
+    step = F.col("other.place") - F.col("place")
+    seekers = blocked.select(*page, step.alias("step"), (F.col("other.place") + step).alias("at"))
+    seekers = materialize(seekers, "seekers")
+    if seekers.isEmpty():
+        return []
+    shifts = range(0, ordered.count().bit_length(), _SPAN_BITS)
+    spans = materialize(_spans(keep_matching(ordered, seekers, "host"), shifts), "spans")
+    ahead = F.inline(F.concat(*map(_spans_ahead, shifts)))
+    entry = F.when(F.col("step") > 0, F.col("first")).otherwise(F.col("last"))
+    stop = F.struct(entry.alias("at"), (F.col("first") == F.col("last")).alias("found"))
+
+    found = []
+    while not seekers.isEmpty():
+        asked = seekers.select("host", "place", "outline", "step", ahead)
+        stops = (
+            skew_join(asked, spans, ["host", "shift", "span"])
+            .where(~_same_article(F.col("outline"), F.col("common")))
+            .groupBy("place", "step")
+            .agg(F.min_by(stop, entry * F.col("step")).alias("stop"))
+        )
+        moved = seekers.join(stops, ["place", "step"]).select(*page, "step", "stop.*")
+        moved = materialize(moved, "seekers")
+        found.append(moved.where("found"))
+        seekers = moved.where("NOT found")
+    other = F.struct("place", "path", "outline").alias("other")
+    partners = ordered.select(F.col("place").alias("at"), other)
+    return [skew_join(union_all(found), partners, "at").select(*page, "other")]
+
+
+def _spans(ordered: DataFrame, shifts: range) -> DataFrame:
+    """The title and lines ``common`` to a host's pages in each ``span`` of 2 ** shift places."""
+    place = [F.col("place").alias(name) for name in ("span", "first", "last")]
+    levels = [ordered.select("host", F.lit(0).alias("shift"), *place, "outline.*")]
+    same_title = (F.count("title") == F.count("*")) & (F.min("title") == F.max("title"))
+    for shift in shifts[1:]:
+        merged = levels[-1].groupBy("host", F.shiftright("span", _SPAN_BITS).alias("span"))
+        level = merged.agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.when(same_title, F.min("title")).alias("title"),
+            F.reduce(F.collect_set("lines"), F.first("lines"), F.array_intersect).alias("lines"),
+        )
+        levels.append(level.withColumn("shift", F.lit(shift)))
+    common = F.struct("title", "lines").alias("common")
+    return union_all(levels).select("host", "shift", "span", "first", "last", common)
+
+
+def _spans_ahead(shift: int) -> Column:
+    """The spans of one size among those that cover all places from ``at`` on, going by ``step``."""
+    own, parts = F.shiftright("at", shift), 2**_SPAN_BITS
+    edge = own - own % parts + F.when(F.col("step") > 0, parts - 1).otherwise(0)
+    numbers = F.sequence(own, edge, F.col("step"))
+    # Smaller spans cover the rest of the one that holds the place itself.
+    numbers = F.array_remove(numbers, own) if shift else numbers
+    return F.transform(numbers, lambda n: F.struct(F.lit(shift).alias("shift"), n.alias("span")))
+
+
 def _same_article(own: Column, other: Column) -> Column:
     """Whether the other page is a copy or revision, which says nothing about the template."""
     nothing_new = F.size(F.array_except(own["lines"], other["lines"])) == 0

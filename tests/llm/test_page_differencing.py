@@ -101,6 +101,30 @@ def test_shared_article_text_is_spared(spark):
     )
 
 
+def test_every_copy_finds_a_different_article_however_far(spark):
+    def copies(url, count, html, text):
+        return [(f"{url}?ref={n}", html, text) for n in range(count)]
+
+    story = "The longest line of all revisions."
+    revisions = [
+        (f"http://b.example/1?v={n}", f"<title>T</title>{unmarked('b', story, n)}", f"{story} {n}")
+        for n in range(20)
+    ]
+    assert_texts(
+        spark,
+        [
+            ("http://a.example/1", unmarked("a", "One."), "One."),
+            *copies("http://a.example/2", 600, unmarked("a", "Two."), "Two."),
+            *revisions,
+            ("http://b.example/2", unmarked("b", "Other."), "Other."),
+            *copies("http://c.example/1", 3, unmarked("c", "A."), "Welcome to c A. Imprint"),
+            *copies("http://d.example/x/1", 3, unmarked("d", "A."), "A."),
+            *copies("http://d.example/y/1", 3, unmarked("d", "A.", "B."), "A. B."),
+            ("http://d.example/y/2", unmarked("d", "C."), "C."),
+        ],
+    )
+
+
 def test_odd_rows(spark):
     long_text = " ".join(["é😀"] * 100_000)
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (1, "", "<p>b"), (None, "http://a.example", None)]
