@@ -1,13 +1,14 @@
 """Finding the licence of every file of a tree, in Spark expressions and joins alone.
 
 Notices are compared with templates by the cosine of sparse TF-IDF vectors, kept as rows of terms.
-A notice is any line, sentence or paragraph that speaks of licensing, at the head of a file or
-anywhere else, and also the whole text of a licence file. A file without a notice of its own
-inherits from the nearest folder above it that has a licence file.
+A notice is any line, sentence, paragraph, run of paragraphs or comment block that speaks of
+licensing, at the head of a file or anywhere else, and also the whole text of a licence file. A file
+without a notice of its own inherits from the nearest folder above it that has a licence file.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,7 @@ from kinolake.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"
 
-# Every notice has one of these in lower case. Templates of your own may need further cues.
+# A notice has one of these in lower case, or a word of a template that has none of them.
 CUES = ("licen", "copyright", "rights", "permission", "public domain", "ed under", "cc by", "cc-by")
 
 _LICENCE_FILE = (
@@ -33,6 +34,11 @@ _LINE_END = r"\n"
 _SENTENCE_END = r"(?<=[.!?;])\s|\n"
 # A line without words, such as a bare comment mark.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+# A delimited comment or docstring, or adjacent lines that start with the same comment mark.
+_COMMENT_BLOCKS = (
+    r"(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(\"{3}|'{3}).*?(?:\1|\z)",
+    r"(?m)^[ \t]*+(//|--|[#*;%!])[^\n]*+(?:\n[ \t]*+\1[^\n]*+)*+",
+)
 
 
 def scan_licences(
@@ -55,20 +61,21 @@ def scan_licences(
     A null text is empty, and a file with a null path inherits nothing. Every input row gives one
     row, whatever its id, and other columns are ignored.
     """
+    templates = templates or standard_templates()
     files = files.select("doc_id", "path", F.lower(text_or_empty()).alias("text"))
     is_licence_file = F.coalesce(F.substring_index("path", "/", -1), F.lit("")).rlike(_LICENCE_FILE)
     listed = files.select(
         "doc_id",
         "path",
         is_licence_file.alias("is_licence_file"),
-        _notices(F.col("text"), is_licence_file, cues).alias("notices"),
+        _notices(F.col("text"), is_licence_file, _cues_for(templates, cues)).alias("notices"),
         F.monotonically_increasing_id().alias("file"),
     )
     listed = materialize(listed, "licence-notices")
     notices = listed.select("file", F.explode("notices").alias("text"))
     notices = notices.withColumn("notice", F.unhex(F.md5("text")))
 
-    wordings = _template_table(files.sparkSession, templates or standard_templates())
+    wordings = _template_table(files.sparkSession, templates)
     distinct = notices.select("notice", "text").distinct()
     matches = _best_templates(distinct, wordings, _Rarity(files, listed.count()), min_similarity)
     preference = F.struct(F.col("license") == RESERVED, -F.col("evidence"), "license")
@@ -101,11 +108,30 @@ def _terms(text: str) -> Column:
     return F.regexp_extract_all(F.regexp_replace(text, _VERSION_NOISE, " "), F.lit(_TERM), 0)
 
 
+def _cues_for(templates: Mapping[str, Sequence[str]], cues: Sequence[str]) -> list[str]:
+    """The ``cues``, and the words of every template that could not be found by them."""
+    derived = set()
+    for wording in (text.lower() for texts in templates.values() for text in texts):
+        if not any(cue in wording for cue in cues):
+            words = re.findall(r"[^\W_]+", re.sub(_VERSION_NOISE, " ", wording))
+            derived.update([word for word in words if not word.isdigit()] or words)
+    return [*cues, *sorted(derived)]
+
+
 def _notices(text: Column, is_licence_file: Column, cues: Sequence[str]) -> Column:
     def has_cue(passage: Column) -> Column:
         return F.exists(F.lit(list(cues)), lambda cue: passage.contains(cue))
 
-    passages = F.concat(*(F.split(text, end) for end in (_LINE_END, _SENTENCE_END, _PARAGRAPH_END)))
+    paragraphs = F.split(text, _PARAGRAPH_END)
+    worded = F.filter(paragraphs, lambda paragraph: paragraph.rlike(_TERM))
+    # No paragraph holds an empty line, so one can mark where a run of paragraphs with cues ends.
+    marked = F.transform(worded, lambda part: F.when(has_cue(part), part).otherwise("\n\n"))
+    passages = F.concat(
+        *(F.split(text, end) for end in (_LINE_END, _SENTENCE_END)),
+        paragraphs,
+        F.split(F.array_join(marked, " "), r" ?\n\n ?"),
+        *(F.regexp_extract_all(text, F.lit(block), 0) for block in _COMMENT_BLOCKS),
+    )
     quoted = F.when(has_cue(text), F.filter(passages, has_cue)).otherwise(F.array())
     return F.array_union(quoted, F.when(is_licence_file, F.array(text)).otherwise(F.array()))
 

@@ -55,6 +55,24 @@ def test_notices_and_inheritance(spark, corpus):
     assert rows_of(result, "path", "license", "license_path") == expected
 
 
+def test_headers_are_scored_whole_and_every_template_can_be_found(spark):
+    templates = standard_templates()
+    cases = [("GPLv3", "GPL-3.0"), ("# LGPL 2.1\ncode", "LGPL-2.1"), ("CC0 1.0", "CC0-1.0")]
+    cases += [(text, name) for name, texts in templates.items() for text in texts]
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        paragraphs = re.split(r"(?<=[.:]) ", " ".join(templates[name][0].split()))
+        headers = [
+            "\n\n".join(paragraphs) + "\n",
+            "# " + "\n#\n# ".join(paragraphs),
+            "/* " + "\n *\n * ".join(paragraphs) + " */",
+            "// " + "\n//\n// ".join(paragraphs).replace("copyright holder", "author"),
+        ]
+        cases += [(f"{header}\nint x;", name) for header in headers]
+    result = scan(spark, [(n, f"src/{n}.c", text) for n, (text, _) in enumerate(cases)])
+    expected = Counter((n, name) for n, (_, name) in enumerate(cases))
+    assert rows_of(result, "doc_id", "declared_license") == expected
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     templates = {"A": ["licence to copy and to share"], "B": ["licence to read only"]}
     texts = ["licence to copy", "licence to read and read only this", "to and to", "licence x y z"]
