@@ -3,6 +3,9 @@
 Two titles are at most one edit apart exactly when they have a pattern in common, where a pattern
 is a title with at most one wildcard. The search is therefore an equi-join on pattern and year.
 Each pattern keeps only its best movie, so popular titles never multiply into pairs.
+
+Spark takes exploded rows to be as small as the table that they came from, and would gather them in
+one process for a broadcast. The joins on halves and on patterns are therefore sort-merge joins.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ def link_documents(documents: DataFrame, titles: DataFrame, year_tolerance: int
     )
     probes = _with_patterns(searches, _replaced, _removed, _inserted)
     return (
-        skew_join(probes, best_per_pattern, ["pattern", "start_year"])
+        skew_join(probes.hint("merge"), best_per_pattern, ["pattern", "start_year"])
         .groupBy("id")
         .agg(F.min(F.struct("edits", "year_gap", TITLE_ID)).alias("best"))
         .select("id", f"best.{TITLE_ID}", "best.edits", "best.year_gap")
@@ -82,7 +85,7 @@ def _worth_comparing(names: DataFrame, searches: DataFrame) -> DataFrame:
     wanted = searches.select(F.explode(F.array(*near_lengths)).alias("half"))
     offered = names.withColumn("half", F.explode(F.array(*halves(length))))
     return (
-        keep_matching(offered, wanted, "half")
+        keep_matching(offered, wanted.hint("merge"), "half")
         .groupBy("name", "start_year")
         .agg(F.min(TITLE_ID).alias(TITLE_ID))
     )

@@ -168,3 +168,16 @@ def test_one_edit_anywhere_in_a_short_or_long_title_still_links(spark, tmp_path)
     assert set(rows_of(link_unmatched_documents(spark, folder))) == {
         (number, tconst, 1, 1) for number, (tconst, _) in enumerate(near)
     }
+
+
+def test_the_patterns_of_unmatched_titles_are_not_broadcast(spark, tmp_path):
+    titles = {number: f"the long voyage number {number:03d}" for number in range(200)}
+    folder = write_inputs(
+        tmp_path,
+        title_basics=[movie(f"tt{number}", title) for number, title in titles.items()],
+        tmdb_raw=[{"id": n, "title": title, "release_date": "2021"} for n, title in titles.items()],
+    )
+    with operator_outputs(spark, "BroadcastExchange") as broadcast:
+        links = set(rows_of(link_unmatched_documents(spark, folder)))
+    assert links == {(number, f"tt{number}", 0, 0) for number in titles}
+    assert sum(broadcast) <= len(titles)
