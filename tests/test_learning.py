@@ -10,7 +10,7 @@ from kinolake.learning import estimates, queries, recommendations
 from kinolake.learning.features import held_out
 from kinolake.learning.genres import predict_genre
 from kinolake.sources.catalogue import Catalogue
-from tests.support import connect, write_inputs
+from tests.support import connect, operator_outputs, write_inputs
 
 MOVIES = "(FROM title_basics WHERE titletype = 'movie' AND isadult = 0)"
 DOCUMENTED = f"SELECT tconst FROM {MOVIES} JOIN tmdb_raw ON imdb_id = tconst"
@@ -193,3 +193,19 @@ def test_similar_movies_equal_an_exhaustive_search(
     ]
     result = recommendations.more_like_this(*tables, 10, buckets_per_movie, block_size)
     assert sorted(map(tuple, result.collect())) == expected
+
+
+def test_movies_that_all_tie_are_not_copied_to_every_tile(spark, tmp_path):
+    movies = [f"tt{number:03d}" for number in range(400)]
+    dramas = [{"tconst": m, "titletype": "movie", "isadult": 0, "genres": "Drama"} for m in movies]
+    inputs = Catalogue(spark, write_inputs(tmp_path, title_basics=dramas))
+    tables = inputs.movies(), inputs.credits(), inputs.documents()
+    with operator_outputs(spark, "Join|Cartesian|Generate|Arrow") as made:
+        lists = recommendations.more_like_this(*tables, 2, 1, 10).collect()
+
+    assert sorted(map(tuple, lists)) == [
+        (movie, place, other, 0.15)
+        for movie in movies
+        for place, other in enumerate([other for other in movies[:3] if other != movie][:2], 1)
+    ]
+    assert 0 < max(made) < 20 * len(movies)
