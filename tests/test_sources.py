@@ -268,3 +268,18 @@ def test_concurrent_jobs_leave_the_callers_settings(spark):
 
     assert run_concurrently(spark, job, [1, 2, 3]) == [(1, "1KB"), (2, "1KB"), (3, "1KB")]
     assert spark.conf.get(key, None) == before
+
+
+def test_small_folders_are_named_as_usual_and_hold_a_single_file(spark, tmp_path):
+    keys = ["tt1", "007", "a/b", "../up", "50%", "x=y:z", " {[^*?]} ", "q\"'\\#", None]
+    rows = pairs(spark, *product(keys, [3, 1, None, 2, 2]))
+    layout = Layout(PAIRS, ("key",), ("value",), small_folders=True)
+    table = ParquetTable(spark, str(tmp_path / "small"), layout).replace(pairs(spark, ("old", 0)))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        table.replace(rows)
+
+    assert rows_of(table.read()) == rows_of(rows)
+    assert (tmp_path / "small" / "_SUCCESS").exists()
+    for key in keys:
+        (file,) = (tmp_path / "small" / files.partition_folder(spark, "key", key)).iterdir()
+        assert pq.ParquetFile(file).read().to_pydict() == {"value": [None, 1, 2, 2, 3]}
