@@ -27,7 +27,15 @@ from kinolake.sources.catalogue import BUILD_INPUTS, RAW_PATHS, Catalogue
 from kinolake.sources.dumps import MissingColumnError
 from kinolake.sources.schemas import RATING_UPDATES
 from kinolake.sources.tables import ParquetTable
-from tests.support import file_states, final_plan, rows_of, utc, write_gzip, write_rows
+from tests.support import (
+    file_states,
+    final_plan,
+    rows_of,
+    utc,
+    write_gzip,
+    write_inputs,
+    write_rows,
+)
 
 DUMPS = {
     "title_basics": r"""
@@ -488,3 +496,26 @@ def test_queries_are_listed_with_their_purpose(capsys):
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "QUERIES.md").read_text()
     assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == all_queries().keys()
+
+
+def one_kept_movie(folder, **deliveries):
+    folder.mkdir()
+    return write_inputs(
+        folder,
+        title_basics=[{"tconst": "tt1", "titletype": "movie", "isadult": 0, "startyear": 2021}],
+        title_akas=[{"titleid": "tt1", "ordering": 1, "region": "US", "language": "en"}],
+        title_principals=[{"tconst": f"tt{n}", "ordering": 1, "nconst": f"nm{n}"} for n in (1, 2)],
+        name_basics=[{"nconst": "nm1"}, {"nconst": "nm2"}],
+        **deliveries,
+    )
+
+
+def test_a_build_does_not_read_its_credit_folders_back(spark, tmp_path, monkeypatch):
+    opened, read = [], ParquetTable.read
+    monkeypatch.setattr(ParquetTable, "read", lambda table: opened.append(table) or read(table))
+    inputs = one_kept_movie(tmp_path / "inputs")
+    lake = build_lake(spark, inputs, str(tmp_path / "lake"), AWARD_SCOPE, credits_per_movie=True)
+
+    assert {Path(table.path).name for table in opened} == {"movies_titles", "tmdb_movies"}
+    for name in ("movies_principal_crew", "movies_crew_names"):
+        assert rows_of(lake.read(name), "imdb_name_id") == Counter([("nm1",)])
