@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinolake.ingest import ratings
-from kinolake.ingest.masters import deliveries_in
+from kinolake.ingest.masters import Masters, deliveries_in
 from kinolake.lake.contents import INPUTS, UPSTREAM, TableContents
 from kinolake.lake.layouts import TABLES
 from kinolake.lake.store import Lake
@@ -67,7 +67,7 @@ def apply_deliveries(lake: Lake, deliveries: Mapping[str, DataFrame]) -> DataFra
     damaged = {name for name in TABLES if not lake.is_complete(name)}
     doubtful = {*build.lagging, *damaged, *(n for n in TABLES if damaged & set(UPSTREAM[n]))}
     with Scratch(lake.spark, "daily") as scratch:
-        update = _Update(lake, contents, changed_ids, doubtful, scratch).of_table
+        update = _Update(lake, masters, contents, changed_ids, doubtful, scratch).of_table
         # The titles go first, because nothing may be written if they would end up empty.
         changes = [update(TABLES[0])]
         changes += run_concurrently(lake.spark, update, TABLES[1:], after=UPSTREAM)
@@ -107,12 +107,14 @@ class _Update:
     def __init__(
         self,
         lake: Lake,
+        masters: Masters,
         contents: TableContents,
         changed_ids: dict[str, DataFrame],
         doubtful: set[str],
         scratch: Scratch,
     ) -> None:
         self._lake = lake
+        self._masters = masters
         self._contents = contents
         self._changed_ids = changed_ids
         self._doubtful = doubtful
@@ -129,14 +131,26 @@ class _Update:
         elif name in self._doubtful:
             added, removed = self._correct(name, None, before)
         elif causes:
-            key = self._lake.table(name).layout.schema.names[0]
-            added, removed = self._correct(name, union_all(c.toDF(key) for c in causes), before)
+            added, removed = self._correct(name, self._affected(name, causes), before)
         else:
             added = removed = 0
         change = TableChange(name, before, before + added - removed, added, removed)
         log.info("%s", change)
         return change
 
+    def _affected(self, name: str, causes: list[DataFrame]) -> DataFrame:
+        """The changed ids that have rows in a table or may get some.
+
+        Several joins broadcast this list, so it is first cut down in one that broadcasts nothing.
+        """
+        table = self._lake.table(name)
+        key = table.layout.schema.names[0]
+        ids = union_all(cause.toDF(key) for cause in causes).distinct()
+        if (eligible := self._contents.eligible(name)) is not None:
+            known = union_all([table.read().select(key), eligible]).distinct()
+            ids = ids.join(known.hint("merge"), key, "left_semi")
+        return self._scratch.materialize(ids)
+
     def _rebuild(self, name: str) -> int:
         if name == "movies_titles":
             self._contents.require_titles()
@@ -147,7 +161,8 @@ class _Update:
         """Recompute the rows of ``ids``, or all rows; return how many were added and removed."""
         table = self._lake.table(name)
         stored = table.read() if ids is None else keep_matching(table.read(), ids, ids.columns)
-        wanted = self._scratch.materialize(self._contents.of(name, ids))
+        inputs = {needed: self._masters.rows(needed, ids) for needed in INPUTS[name]}
+        wanted = self._scratch.materialize(self._contents.of(name, ids, **inputs))
         passed_on = F.col(_PASSED_ON[name]) if name in _PASSED_ON else F.lit("")
         identity = [
             table.layout.folder().alias("_folder"),

@@ -30,6 +30,7 @@ from kinolake.sources.tables import ParquetTable
 from tests.support import (
     file_states,
     final_plan,
+    operator_outputs,
     rows_of,
     utc,
     write_gzip,
@@ -498,7 +499,7 @@ def test_every_query_is_documented():
     assert set(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == all_queries().keys()
 
 
-def one_kept_movie(folder, **deliveries):
+def one_kept_movie(folder):
     folder.mkdir()
     return write_inputs(
         folder,
@@ -506,7 +507,6 @@ def one_kept_movie(folder, **deliveries):
         title_akas=[{"titleid": "tt1", "ordering": 1, "region": "US", "language": "en"}],
         title_principals=[{"tconst": f"tt{n}", "ordering": 1, "nconst": f"nm{n}"} for n in (1, 2)],
         name_basics=[{"nconst": "nm1"}, {"nconst": "nm2"}],
-        **deliveries,
     )
 
 
@@ -519,3 +519,21 @@ def test_a_build_does_not_read_its_credit_folders_back(spark, tmp_path, monkeypa
     assert {Path(table.path).name for table in opened} == {"movies_titles", "tmdb_movies"}
     for name in ("movies_principal_crew", "movies_crew_names"):
         assert rows_of(lake.read(name), "imdb_name_id") == Counter([("nm1",)])
+
+
+def test_a_daily_run_does_not_broadcast_changes_outside_the_scope(spark, tmp_path):
+    inputs = one_kept_movie(tmp_path / "inputs")
+    lake = build_lake(spark, inputs, str(tmp_path / "lake"), AWARD_SCOPE)
+    updates = spark.range(1000).selectExpr(
+        "id AS update_id",
+        "concat('tt', id) AS tconst",
+        "7.5D AS averagerating",
+        "42 AS numvotes",
+        "TIMESTAMP '2022-05-02' AS observed_at",
+        "TIMESTAMP '2022-05-02' AS received_at",
+    )
+    with operator_outputs(spark, "BroadcastExchange") as broadcast:
+        apply_deliveries(lake, {"rating_updates": updates})
+
+    assert rows_of(lake.read("movies_ratings"), "imdb_total_votes") == Counter([(42,)])
+    assert sum(broadcast) < 100
