@@ -130,6 +130,24 @@ def operator_outputs(spark, operators: str) -> Iterator[list[int]]:
                     counts.append(int(values.get(metric.accumulatorId(), "0").replace(",", "")))
 
 
+@contextmanager
+def stage_figures(spark, figure: str) -> Iterator[list[int]]:
+    """Note a figure, such as ``shuffleWriteBytes``, of each stage that runs within the block."""
+    context, figures = spark.sparkContext, []
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+
+    def jobs() -> set[int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    earlier = jobs()
+    yield figures
+    stages = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
+    # In a long session, Spark forgets skipped stages at once.
+    known = filter(tracker.getStageInfo, stages)
+    figures += [getattr(history.lastStageAttempt(stage), figure)() for stage in known]
+
+
 def file_states(folder: Path) -> dict[Path, int]:
     """Every file below a folder with its time of change, to show that nothing was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kinolake.graph import centrality, groups, queries, similarity
 from kinolake.graph.network import Network, degree
-from tests.support import connect, final_plan, operator_outputs, rows_of
+from tests.support import connect, final_plan, operator_outputs, rows_of, stage_figures
 
 CREW_SQL = """
     SELECT DISTINCT tconst, nconst FROM title_principals JOIN title_basics USING (tconst)
@@ -158,6 +158,16 @@ def test_mixed_crews_from_a_small_pool_are_not_all_paired(spark):
     assert 0 < max(made) < movies**2 / 4
 
 
+def test_more_pairs_of_movies_are_spread_over_more_tasks(spark):
+    links = [(f"m{movie}", f"p{movie % 4}-{n}") for movie in range(100) for n in range(3)]
+    pairs = 4 * 3 * (25 * 24 // 2)
+    with stage_figures(spark, "numCompleteTasks") as tasks:
+        found = rows_of(similarity.similar_crews(as_crew(spark, links), pairs_per_task=100))
+    assert found == nearest_crews(links)
+    # One stage makes the pairs, and another counts them.
+    assert sorted(tasks)[-2] >= pairs / 100
+
+
 def nearest_crews(links):
     teams, expected = teams_of(links), Counter()
     for movie, team in teams.items():
