@@ -74,10 +74,9 @@ def communities(crew: DataFrame, passes: int = 5) -> DataFrame:
 
 def _move(network: Network, labels: DataFrame, all_ties: float) -> DataFrame:
     """One pass. ``ties`` counts a person's colleagues, once for each movie shared with them."""
+    votes = network.from_people(labels).withColumn("count", F.lit(1))
     proposals = (
-        network.from_people(labels)
-        .groupBy(TITLE_ID, "label")
-        .count()
+        network.gather(votes, TITLE_ID, ["label"], "count")
         .groupBy(TITLE_ID)
         .agg(
             _best("label", F.col("count")).alias("proposal"),
@@ -86,17 +85,15 @@ def _move(network: Network, labels: DataFrame, all_ties: float) -> DataFrame:
         )
     )
     volumes = labels.groupBy(F.col("label").alias("proposal")).agg(F.sum("ties").alias("volume"))
-    offers = (
-        network.from_movies(skew_join(proposals, volumes, "proposal"))
-        .groupBy(NAME_ID, "proposal", "volume")
-        .agg(F.sum("support").alias("support"), F.count("*").alias("movies"))
-    )
+    sent = network.from_movies(skew_join(proposals, volumes, "proposal"))
+    sent = sent.withColumn("movies", F.lit(1))
+    offers = network.gather(sent, NAME_ID, ["proposal", "volume"], "support", "movies")
     # People are no reason for themselves to stay, so they are taken out of their own circle.
     own = (F.col("proposal") == F.col("label")).cast("int")
     found = F.col("support") - own * F.col("movies")
     by_chance = F.col("ties") * (F.col("volume") - own * F.col("ties")) / all_ties
     return (
-        skew_join(offers, labels, NAME_ID)
+        offers.join(network.copies(labels).hint("merge"), [NAME_ID, "shard"])
         .groupBy(NAME_ID, "ties", "degree")
         .agg(_best("proposal", found - by_chance).alias("label"))
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinolake.operators.joins import skew_join
 from kinolake.sources.schemas import NAME_ID, TITLE_ID
 
 _LINKS_PER_PARTITION = 2_000_000
+_SHARDS = {NAME_ID: "_person_shards", TITLE_ID: "_movie_shards"}
 
 
 def degree() -> Column:
@@ -30,6 +32,17 @@ class Network:
         self._shards = F.ceil(F.col("degree") / links_per_shard).cast("int")
         cores = crew.sparkSession.sparkContext.defaultParallelism
         partitions = max(cores, crew.count() // _LINKS_PER_PARTITION)
+        self._sharded = {}
+        for side, shards in _SHARDS.items():
+            # At most one row for every ``links_per_shard`` links.
+            hot = crew.groupBy(side).agg(degree()).where(self._shards > 1)
+            hot = hot.select(side, self._shards.alias(shards)).toArrow()
+            self._sharded[side] = len(hot) > 0
+            if self._sharded[side]:
+                hot = F.broadcast(crew.sparkSession.createDataFrame(hot))
+                crew = crew.join(hot, side, "left").fillna(1, shards)
+            else:
+                crew = crew.withColumn(shards, F.lit(1))
         self._links = {side: self._lay_out(crew, side, partitions) for side in (NAME_ID, TITLE_ID)}
 
     def __enter__(self) -> Network:
@@ -47,11 +60,34 @@ class Network:
         """One row per link, with the values of its movie."""
         return self._along_links(values, TITLE_ID)
 
+    def gather(self, sent: DataFrame, side: str, topic: Sequence[str], *amounts: str) -> DataFrame:
+        """Sum the ``amounts`` of links by ``topic``, for each person or movie that they lead to.
+
+        The sums stay partitioned by ``side`` and ``shard``, so that they meet the receiver's
+        :meth:`copies` and are reduced further without another shuffle of their own.
+        """
+
+        def summed(rows: DataFrame) -> DataFrame:
+            sums = [F.sum(amount).alias(amount) for amount in amounts]
+            return rows.groupBy(side, "shard", *topic).agg(*sums)
+
+        shards, columns = F.col(_SHARDS[side]), [side, "shard", *topic, *amounts]
+        sent = sent.withColumn("shard", F.pmod(F.hash(*topic), shards))
+        rows = sent.where(shards == 1).select(*columns)
+        if self._sharded[side]:
+            # The links of a hot receiver may all have one topic, so they are summed at the source.
+            rows = rows.unionByName(summed(sent.where(shards > 1)))
+        return summed(rows.repartition(side, "shard"))
+
+    def copies(self, values: DataFrame) -> DataFrame:
+        """The values of each person or movie, once for each ``shard`` of it."""
+        return values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
+
     def _lay_out(self, crew: DataFrame, side: str, partitions: int) -> DataFrame:
-        shard = F.pmod(F.hash(TITLE_ID, NAME_ID), self._shards).alias("shard")
+        shard = F.pmod(F.hash(TITLE_ID, NAME_ID), _SHARDS[side])
         links = (
-            skew_join(crew, crew.groupBy(side).agg(degree()), side)
-            .select(*crew.columns, shard)
+            crew.dropna(subset=side)
+            .withColumn("shard", shard)
             .repartition(partitions, side, "shard")
             .sortWithinPartitions(side, "shard")
             .persist()
@@ -61,5 +97,5 @@ class Network:
         return links
 
     def _along_links(self, values: DataFrame, side: str) -> DataFrame:
-        copies = values.withColumn("shard", F.explode(F.sequence(F.lit(0), self._shards - 1)))
-        return self._links[side].join(copies.hint("merge"), [side, "shard"]).drop("shard")
+        copies = self.copies(values).hint("merge")
+        return self._links[side].join(copies, [side, "shard"]).drop("shard", _SHARDS[side])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kinolake.graph import centrality, groups, queries, similarity
 from kinolake.graph.network import Network, degree
+from kinolake.session import session_settings
 from tests.support import connect, final_plan, operator_outputs, rows_of, stage_figures
 
 CREW_SQL = """
@@ -123,6 +124,30 @@ def test_communities_are_not_merged_by_someone_who_works_everywhere(spark):
     assert found == {"alone": "alone", **{f"{s}{n}": f"{s}0" for s in "abc" for n in range(8)}}
 
 
+def test_a_pass_over_the_communities_shuffles_each_link_only_twice(spark):
+    random = Random(7)
+    links = [(f"m{m}", f"p{p}") for m in range(1000) for p in random.sample(range(1000), 20)]
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        stage_figures(spark, "shuffleWriteRecords") as shuffled,
+    ):
+        groups.communities(as_crew(spark, links).coalesce(1), passes=1)
+    # Two more shuffles lay the links out, and the rest has a few rows per person or movie.
+    assert 0 < sum(shuffled) < 5.5 * len(links)
+
+
+def test_what_a_hot_person_gathers_is_summed_once_per_topic(spark):
+    links = [(f"m{movie}", person) for movie in range(90) for person in ("star", f"p{movie // 5}")]
+    crew = as_crew(spark, links)
+    movies = crew.groupBy("imdb_title_id").agg(degree())
+    with Network(crew, links_per_shard=10) as network:
+        sent = network.from_movies(movies.withColumn("topic", F.right("imdb_title_id", F.lit(1))))
+        sums = network.gather(sent, "imdb_name_id", ["topic"], "degree")
+        found = rows_of(sums, "imdb_name_id", "topic", "degree")
+    expected = Counter((person, movie[-1]) for movie, person in links)
+    assert found == Counter((*key, 2 * count) for key, count in expected.items())
+
+
 def test_communities_of_the_sample_are_modular_and_within_networks(spark, sample_dir):
     links = connect(sample_dir).sql(CREW_SQL).fetchall()
     rows = queries.collaboration_communities(spark, sample_dir).collect()
