@@ -7,6 +7,7 @@ import json
 import re
 from collections import Counter
 from pathlib import Path
+from random import Random
 from shutil import copytree
 
 import pytest
@@ -23,6 +24,7 @@ from kinolake.lake.refresh import apply_deliveries, refresh_ratings, run_daily
 from kinolake.lake.store import IncompleteTableError, Lake
 from kinolake.operators.checks import EmptyTableError
 from kinolake.registry import all_queries
+from kinolake.session import session_settings
 from kinolake.sources.catalogue import BUILD_INPUTS, RAW_PATHS, Catalogue
 from kinolake.sources.dumps import MissingColumnError
 from kinolake.sources.schemas import RATING_UPDATES
@@ -32,6 +34,7 @@ from tests.support import (
     final_plan,
     operator_outputs,
     rows_of,
+    stage_figures,
     utc,
     write_gzip,
     write_inputs,
@@ -537,3 +540,32 @@ def test_a_daily_run_does_not_broadcast_changes_outside_the_scope(spark, tmp_pat
 
     assert rows_of(lake.read("movies_ratings"), "imdb_total_votes") == Counter([(42,)])
     assert sum(broadcast) < 100
+
+
+def test_a_build_shuffles_no_overview_per_region_and_no_unwanted_credits(spark, tmp_path):
+    # The texts are made-up noise, which does not compress.
+    random, movies, length = Random(8), [f"tt{number}" for number in range(100)], 2000
+    inputs = write_inputs(
+        tmp_path,
+        title_basics=[
+            {"tconst": m, "titletype": "movie", "isadult": 0, "startyear": 2021} for m in movies
+        ],
+        title_akas=[
+            {"titleid": m, "ordering": n, "region": f"R{n}", "language": None if n else "en"}
+            for m in movies
+            for n in range(16)
+        ],
+        tmdb_raw=[{"imdb_id": m, "overview": random.randbytes(length // 2).hex()} for m in movies],
+        title_principals=[
+            {"tconst": f"tv{n}", "ordering": 1, "nconst": "nm1", "job": job.hex()}
+            for n, job in enumerate(map(random.randbytes, [length] * 300))
+        ],
+    )
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        stage_figures(spark, "shuffleWriteBytes") as shuffled,
+    ):
+        lake = build_lake(spark, inputs, str(tmp_path / "lake"), WORLDWIDE)
+
+    assert lake.read("movies_titles_details").dropna(subset="overview").count() == 16 * len(movies)
+    assert 0 < sum(shuffled) < 6 * length * len(movies)
